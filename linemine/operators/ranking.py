@@ -1,0 +1,47 @@
+"""Ranking that never brings a whole group, or a whole table, into one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linemine import storage
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``place`` from 1.
+
+    Each input partition offers at most ``n`` rows of a group. Spark arranges that itself for a
+    small ``n``; for a larger one a first ranking within the input partitions does.
+    """
+
+    def first_within(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("place", place).where(f"place <= {n}")
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salted = rows.withColumn("_salt", F.spark_partition_id())
+        rows = first_within(salted, *keys, "_salt").drop("_salt", "place")
+    return first_within(rows, *keys)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 in the given order, as ``position``.
+
+    Rows are sorted into ranges and numbered within each. Only the ranges' sizes are collected.
+    Sorting by the input partition last lets a crowd of equal rows span several ranges.
+    """
+    ranged = rows.withColumn("_salt", F.spark_partition_id()).orderBy(*order, "_salt").drop("_salt")
+    numbered = storage.materialize(
+        ranged.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _row"),
+        "ranges",
+    )
+    shifts, position = ["-1, 0L"], 1
+    for index, first, size in sorted(
+        numbered.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
+    ):
+        shifts.append(f"{index}, {position - first}L")
+        position += size
+    return numbered.select(F.expr(f"_row + map({', '.join(shifts)})[_range] position"), *rows.columns)
