@@ -8,6 +8,16 @@ neither. They are SQL text because they are meant for the bodies of nested lambd
 _BLOCK = 256
 
 
+def let(body: str, **values: str) -> str:
+    """``body`` with each name bound to its value, in order, and that computed exactly once.
+
+    A column would not do: the optimizer may copy its definition into every lambda that uses it.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def count_below(values: str, limit: str) -> str:
     """How many entries of the ascending array ``values`` are below ``limit``, by binary search."""
     bits = f"sequence(int(log2(greatest(size({values}), 1) + 0.5)), 0)"

@@ -52,6 +52,7 @@ def edition_coverage(lines: DataFrame, editions: DataFrame) -> DataFrame:
     needles = lines.select("src", label.alias("needle")).where("needle != ''")
     texts = editions.select("id", flatten_newlines(F.coalesce("text", F.lit(""))).alias("text"))
     first, last = "greatest(at - block * 64, 0)", "least(at + length(needle) - 1 - block * 64, 63)"
+    mask = f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last})"
     blocks = (
         first_occurrences(needles, texts)
         .selectExpr(
@@ -63,7 +64,7 @@ def edition_coverage(lines: DataFrame, editions: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(coalesce(index, 0) = 0) AS labels"),
             F.expr("count_if(index = 0) AS found"),
-            F.expr(f"bit_or(shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last})) mask"),
+            F.expr(f"bit_or({mask}) FILTER (WHERE at IS NOT NULL) AS mask"),
         )
     )
     totals = blocks.groupBy(F.col("src").alias("id")).agg(
