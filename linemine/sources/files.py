@@ -115,6 +115,15 @@ def read_files(
     return with_content(listed, source).drop("length", "name")
 
 
+def read_named_files(wanted: DataFrame, source: str, work_dir: str | None = None) -> DataFrame:
+    """The files of a source whose ``path`` is among the wanted. Others are never opened."""
+    spark = wanted.sparkSession
+    if is_packed(source):
+        return read_files(spark, source).join(wanted, "path", "left_semi")
+    listed = list_files(spark, source, work_dir).join(wanted, "path", "left_semi")
+    return with_content(listed, source).drop("length", "name")
+
+
 def file_status(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """``path``, ``modificationTime`` and ``length`` of a source's files, without opening them."""
     if is_packed(source):

@@ -16,7 +16,6 @@ COMPLETE_MARKER = "_SUCCESS"
 REPLACED = "_replaced"
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -31,13 +30,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(parsed).toString()
 
 
+def split_uri(uri: str) -> tuple[str, str]:
+    """A ``qualified`` URI as its scheme with any host, and its absolute path."""
+    scheme, authority, path = _URI.fullmatch(uri).groups()
+    return f"{scheme}://{authority or ''}", path
+
+
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Resolve a ``qualified`` URI inside a task, where Hadoop's classes are out of reach."""
-    scheme, authority, path = _URI.fullmatch(uri).groups()
-    if scheme == "file":
+    store, path = split_uri(uri)
+    if store == "file://":
         return arrow_fs.LocalFileSystem(), path
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    return arrow_fs.FileSystem.from_uri(f"{scheme}://{authority or ''}{quote(path)}")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + quote(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

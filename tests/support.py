@@ -7,7 +7,10 @@ from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linemine import schemas
 from linemine.queries.collection import TABLES
@@ -52,7 +55,9 @@ def assert_rows(actual, expected) -> None:
 
 
 def frame(spark, rows, schema: str):
-    return spark.createDataFrame(list(rows), schema)
+    struct = StructType.fromDDL(schema)
+    values = pa.array(list(rows), pa.struct(to_arrow_schema(struct)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values), struct)
 
 
 def scored_line(**changes) -> dict:
