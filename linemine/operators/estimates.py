@@ -29,11 +29,6 @@ def _hashed(corpus: DataFrame) -> DataFrame:
     return corpus.select("ref", "id", F.xxhash64("ref", "id").alias("doc"), "text")
 
 
-def _uniform(*columns: str) -> str:
-    """SQL for a repeatable draw between 0 and 1."""
-    return f"(xxhash64({', '.join(columns)}) / pow(2, 64) + 0.5)"
-
-
 def frequent_grams(
     corpus: DataFrame, share: float = 0.025, error: float = 0.004, n: int = Collation.gram_length
 ) -> DataFrame:
@@ -80,7 +75,7 @@ def seed_join_size(
         grams.groupBy("n", "bucket")
         .agg(*sides)
         .selectExpr("n", "bucket", f"{chance} AS chance")
-        .where(f"{_uniform('bucket')} <= chance")
+        .where(f"bucket + 0.5 < chance * {1 << _BUCKET_BITS}")
     )
     totals = (
         grams.join(F.broadcast(chosen), ["n", "bucket"])
@@ -105,8 +100,8 @@ def _finalists(texts: DataFrame, n: int) -> DataFrame:
     sized = texts.withColumn("doc", F.expr("struct(-length(text) AS priority, doc AS hash)"))
     sketch = (
         spread_grams(sized, "doc", [n])
-        .where(f"{_uniform('gram')} < {_SKETCH_SHARE}")
         .select("ref", "doc", "part", F.xxhash64("gram").alias("gram"))
+        .where(F.col("gram") < int((_SKETCH_SHARE - 0.5) * 2**64))
         .distinct()
     )
     rank = F.dense_rank().over(Window.partitionBy("gram").orderBy("doc"))

@@ -38,10 +38,10 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         ranged.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _row"),
         "ranges",
     )
-    shifts, position = ["-1, 0L"], 1
-    for index, first, size in sorted(
-        numbered.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
-    ):
-        shifts.append(f"{index}, {position - first}L")
+    ranges = sorted(numbered.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
+    shifts, position = {0: 0}, 1
+    for index, first, size in ranges:
+        shifts[index] = position - first
         position += size
-    return numbered.select(F.expr(f"_row + map({', '.join(shifts)})[_range] position"), *rows.columns)
+    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts) + 1))
+    return numbered.select(F.expr(f"_row + array({listed})[_range] AS position"), *rows.columns)

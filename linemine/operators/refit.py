@@ -18,7 +18,6 @@ from linemine.operators.characters import PAIR, column_counts
 from linemine.operators.collation import align_lines
 from linemine.operators.grams import Collation
 from linemine.operators.selection import QUALITY_TESTS
-from linemine.session import spread
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +87,8 @@ def refit_alignments(
     would have lost to the default filter.
     """
     witnesses = align_lines(corpus, replace(settings, min_match=_LOOSE_MATCH))
-    best = (
-        spread(witnesses, "id", "begin")
-        .groupBy("id", "begin")
-        .agg(F.expr("min(struct(-matches, src, matches, alg AS srcAlg, alg2 AS dstAlg)) AS best"))
+    best = witnesses.groupBy("id", "begin").agg(
+        F.expr("min(struct(-matches, src, matches, alg AS srcAlg, alg2 AS dstAlg)) AS best")
     )
     rate = match_rate("best.matches", without_gaps("best.dstAlg"), without_gaps("best.srcAlg"))
     lines = storage.materialize(

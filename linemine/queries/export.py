@@ -127,7 +127,7 @@ def patch_training_alto_capped(spark: SparkSession, folder: str) -> DataFrame:
     )
     pages = labelled_pages(export.read_training_files(spark, output))
     text = r"array_join(lines.content, '\n') AS text"
-    return pages.join(export.read_page_report(spark, output), "path").selectExpr(
+    return pages.hint("merge").join(export.read_page_report(spark, output), "path").selectExpr(
         "path AS id", "n_lines", "n_written", "n_cleared", text
     )
 

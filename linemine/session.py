@@ -2,30 +2,43 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Broadcast only what was measured to be small. Estimates ignore how much explode multiplies.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every generation runs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_SPLIT_BYTES = 16 << 20
 
 
 def get_session(name: str = "linemine", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``DEFAULTS``, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    options = {**DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the cluster's owner wants in a wide stage."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks in a wide stage: as configured, or else enough for every core."""
+    configured = spark.conf.get(_PARTITIONS, None)
+    if configured:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

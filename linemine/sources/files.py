@@ -75,7 +75,8 @@ def list_files(spark: SparkSession, folder: str, work_dir: str | None = None) ->
     if not storage.exists(spark, folder):
         raise FileNotFoundError(folder)
     root = storage.qualified(spark, folder)
-    start = spark.sql("SELECT '' AS name, true AS is_folder").to(StructType.fromDDL(_ENTRY))
+    # From a literal row, Spark would conclude that the whole tree is small enough to broadcast.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([("", None, None, True)], 1), _ENTRY)
     top = _descend(start, root, _FOLDERS_WORTH_SHARING)
     files = _descend(spread(top, "name"), root, float("inf"))
     location = F.concat(F.lit(f"{root.rstrip('/')}/"), "name")

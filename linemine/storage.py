@@ -12,6 +12,8 @@ from urllib.parse import quote
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from linemine.session import is_local
+
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED = "_replaced"
 
@@ -118,7 +120,7 @@ def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="linemine-"))
     return context.getCheckpointDir()
