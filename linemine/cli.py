@@ -197,7 +197,9 @@ def _patch_alto(spark, args):
     named = lines.where(args.filter).selectExpr("id AS path").distinct()
     originals = read_named_files(named, args.originals or args.work_dir, args.work_dir)
     _, root = storage.split_uri(storage.qualified(spark, args.work_dir))
-    return export.patch_training_folder(lines, originals, args.output, root, args.filter, args.lines)
+    return export.patch_training_folder(
+        lines, originals, args.output, root, args.filter, args.lines
+    )
 
 
 @_command("compile", INPUT, OUTPUT, *SPLIT)

@@ -42,7 +42,7 @@ def text_blocks(text: str, size: int = _BLOCK) -> str:
 
 
 def text_span(blocks: str, start: str, length: str) -> str:
-    """A span of a text given as ``text_blocks``; ``substring`` would count from the text's start."""
+    """A span of a text given as ``text_blocks``; ``substring`` would count from its start."""
     within = f"{start} % {_BLOCK}"
     count = f"int((bigint({within}) + greatest({length}, 0)) div {_BLOCK}) + 1"
     touched = f"slice({blocks}, int(greatest({start}, 0) div {_BLOCK}) + 1, {count})"

@@ -21,7 +21,9 @@ def _escaped(text: str, special: re.Pattern) -> str:
 
 
 def _open_tag(name: str, attributes: Mapping[str, str]) -> str:
-    pairs = (f' {key}="{_escaped(text, _SPECIAL_IN_ATTRIBUTE)}"' for key, text in attributes.items())
+    pairs = (
+        f' {key}="{_escaped(text, _SPECIAL_IN_ATTRIBUTE)}"' for key, text in attributes.items()
+    )
     return f"<{name}{''.join(pairs)}"
 
 

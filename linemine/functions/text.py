@@ -96,7 +96,8 @@ def unicode_form(text: ColumnOrName, form: str = "NFD") -> Column:
 
 def xml_safe(text: ColumnOrName) -> Column:
     """The text with the control characters that XML forbids as a space or U+FFFD."""
-    return F.regexp_replace(F.regexp_replace(text, _SPACES_OUTSIDE_XML, " "), _OUTSIDE_XML, "\ufffd")
+    spaced = F.regexp_replace(text, _SPACES_OUTSIDE_XML, " ")
+    return F.regexp_replace(spaced, _OUTSIDE_XML, "\ufffd")
 
 
 def xml_escape(text: ColumnOrName) -> Column:

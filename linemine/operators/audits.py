@@ -106,8 +106,9 @@ def align_skipped_lines(
         .where(f"length(needle) >= {min_length}")
     )
     flat_editions = editions.withColumn("text", flatten_newlines("text"))
+    pieces = closest_pieces(candidates, flat_editions, characters_per_edit)
     return (
-        candidates.join(closest_pieces(candidates, flat_editions, characters_per_edit), ["src", "needle"])
+        candidates.join(pieces, ["src", "needle"])
         .groupBy("id", "begin")
         .agg(F.expr("min(struct(edits, src, piece)) AS best"))
         .selectExpr("id", "begin", "best.src", "best.edits", "best.piece AS label")

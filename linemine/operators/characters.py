@@ -78,7 +78,9 @@ def error_model(counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
         .agg(F.sum("n").alias("total"))
     )
     alphabet = totals.agg(F.collect_list("src_char")).scalar()
-    pairs = totals.select("*", F.size(alphabet).alias("size"), F.explode(alphabet).alias("dst_char"))
+    pairs = totals.select(
+        "*", F.size(alphabet).alias("size"), F.explode(alphabet).alias("dst_char")
+    )
     prob = f"(coalesce(n, 0) + {smoothing}D) / (total + {smoothing}D * size) AS prob"
     return pairs.join(counts, PAIR, "left").selectExpr(*PAIR, prob)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.functions.edits import code_points
 from linemine.operators.grams import Collation, chunk_grams, letters_of, spread_grams, text_chunks
-from linemine.operators.ranking import top_per_group
+from linemine.operators.groups import top_per_group
 from linemine.operators.search import search_editions
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import task_count
@@ -77,6 +77,7 @@ def seed_join_size(
         .selectExpr("n", "bucket", f"{chance} AS chance")
         .where(f"bucket + 0.5 < chance * {1 << _BUCKET_BITS}")
     )
+    # There are only so many buckets, however large the corpus, so they are safe to broadcast.
     totals = (
         grams.join(F.broadcast(chosen), ["n", "bucket"])
         .groupBy("n", "gram", "chance")
@@ -120,7 +121,9 @@ def _finalists(texts: DataFrame, n: int) -> DataFrame:
         .agg(F.expr("array(double(count(*)), sum(pow(rivals, -2))) AS tallies"))
         .selectExpr("doc", "src_doc", "posexplode(tallies) AS (tally, votes)")
     )
-    leaders = top_per_group(votes, ["doc", "tally"], [F.desc(F.round("votes", 6)), "src_doc"], _FINALISTS)
+    leaders = top_per_group(
+        votes, ["doc", "tally"], [F.desc(F.round("votes", 6)), "src_doc"], _FINALISTS
+    )
     return leaders.select("doc", "src_doc").distinct()
 
 
@@ -139,8 +142,10 @@ def guess_editions(corpus: DataFrame, n: int = Collation.gram_length) -> DataFra
 
     def count_overlaps(edition: str, pages: list[str]) -> list[tuple[int]]:
         known = gram_hashes(edition)
-        found = (known.take(np.searchsorted(known, h), mode="clip") == h for h in map(gram_hashes, pages))
-        return [(int(hits.sum()),) for hits in found]
+        return [
+            (int(np.sum(known.take(np.searchsorted(known, hashes), mode="clip") == hashes)),)
+            for hashes in map(gram_hashes, pages)
+        ]
 
     texts = _hashed(corpus)
     pages, editions = (texts.where(f"ref = {side}") for side in (OCR_SIDE, EDITION_SIDE))

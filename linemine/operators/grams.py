@@ -132,7 +132,7 @@ def _match_sides(postings: DataFrame, gather_editions: Column, max_docs: int) ->
 
 
 def shared_gram_counts(texts: DataFrame, lengths: Sequence[int], max_docs: int) -> DataFrame:
-    """Per length ``n``, ``src_doc`` and ``dst_doc``, the number of distinct rare grams ``shared``."""
+    """Per length ``n``, ``src_doc`` and ``dst_doc``, the distinct rare grams ``shared``."""
     grams = spread_grams(texts, "doc", lengths)
     postings = grams.select("ref", "doc", "part", "gram").distinct().drop("part")
     matched = _match_sides(postings, F.collect_set("doc"), max_docs)

@@ -1,4 +1,4 @@
-"""Ranking that never brings a whole group, or a whole table, into one task."""
+"""Ranks and totals that never bring a whole group, or a whole table, into one task."""
 
 from collections.abc import Sequence
 
@@ -7,26 +7,41 @@ from pyspark.sql import functions as F
 
 from linemine import storage
 
+_SALTS = 256
+_FEW = 100
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 
-    Each input partition offers at most ``n`` rows of a group. Spark arranges that itself for a
-    small ``n``; for a larger one a first ranking within the input partitions does.
+    Spark lets each input partition offer only its own first ``n``. For a large ``n`` that is still
+    too much for one task, so slices of the group are ranked first.
     """
 
     def first_within(rows: DataFrame, *keys: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("place", place).where(f"place <= {n}")
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_salt", F.spark_partition_id())
+    if n > _FEW:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
         rows = first_within(salted, *keys, "_salt").drop("_salt", "place")
     return first_within(rows, *keys)
 
 
+def with_group_counts(rows: DataFrame, key: str, **conditions: str) -> DataFrame:
+    """Add, for each named SQL condition, the number of rows with the same ``key`` that meet it.
+
+    Slices of a group are counted apart, and each slice then meets its own copy of the totals.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    totals = (f"sum({name}) OVER (PARTITION BY {key}) AS {name}" for name in conditions)
+    slices = salted.groupBy(key, "_salt").agg(*counts).selectExpr(key, "_salt", *totals)
+    return salted.join(slices, [key, "_salt"]).drop("_salt")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in the given order, as ``position``.
 

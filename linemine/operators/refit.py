@@ -92,7 +92,9 @@ def refit_alignments(
     )
     rate = match_rate("best.matches", without_gaps("best.dstAlg"), without_gaps("best.srcAlg"))
     lines = storage.materialize(
-        best.select("id", "begin", "best.src", "best.srcAlg", "best.dstAlg", rate.alias("matchRate")),
+        best.select(
+            "id", "begin", "best.src", "best.srcAlg", "best.dstAlg", rate.alias("matchRate")
+        ),
         "lines",
     )
     costs = settle_costs(lines, min_score, tolerance, max_steps)

@@ -83,12 +83,19 @@ def book_yield(lines: DataFrame, generations: Sequence[str] = GENERATIONS) -> Da
         .groupBy("id")
         .agg(*map(F.expr, ["max(nlines) nlines", "count(*) aligned", "count_if(good) good"]))
     )
-    totals = ["count(*) docs", "coalesce(sum(nlines), 0) ocr_lines", "sum(aligned) aligned", "sum(good) good"]
+    totals = [
+        "count(*) docs",
+        "coalesce(sum(nlines), 0) ocr_lines",
+        "sum(aligned) aligned",
+        "sum(good) good",
+    ]
     previous = Window.partitionBy("book").orderBy("number").rangeBetween(-1, -1)
     return (
         documents.withColumn("number", _generation_number(generations))
         .where("number >= 0")
-        .groupBy(physical_book("id").alias("book"), generation_of("id").alias("generation"), "number")
+        .groupBy(
+            physical_book("id").alias("book"), generation_of("id").alias("generation"), "number"
+        )
         .agg(*map(F.expr, totals))
         .withColumn("good_share", F.try_divide("good", "ocr_lines"))
         .withColumn("gain", F.col("good") - F.sum("good").over(previous))
@@ -99,6 +106,7 @@ def book_yield(lines: DataFrame, generations: Sequence[str] = GENERATIONS) -> Da
 def line_changes(lines: DataFrame, generations: Sequence[str] = GENERATIONS) -> DataFrame:
     """Each physical line's best rate in every generation, and whether retraining won or lost it."""
     last = len(generations) - 1
+    rates = [f"max(if(number = {n}, matchRate, null)) AS rate{n}" for n in range(last + 1)]
     good_number = f"if({DEFAULT_FILTER}, number, null)"
     outcome = f"""CASE WHEN first_good IS NULL THEN 'never' WHEN last_good < {last} THEN 'lost'
         WHEN first_good = 0 THEN 'held' ELSE 'won' END AS outcome"""
@@ -108,7 +116,7 @@ def line_changes(lines: DataFrame, generations: Sequence[str] = GENERATIONS) ->
         .where("number >= 0 AND contains(id, '/')")
         .groupBy(*LINE_KEY)
         .agg(
-            *(F.expr(f"max(if(number = {n}, matchRate, null)) AS rate{n}") for n in range(last + 1)),
+            *map(F.expr, rates),
             F.expr(f"min({good_number}) AS first_good"),
             F.expr(f"max({good_number}) AS last_good"),
         )

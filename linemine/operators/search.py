@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemine.functions.edits import Aligner, code_points
 from linemine.functions.rowwise import per_row
+from linemine.operators.groups import with_group_counts
 from linemine.session import spread
 
 _EXACT_BATCH = 10_000
@@ -31,16 +32,21 @@ def search_editions(
     Editions that are unknown or have no text give no rows.
     """
     needles = needles.select("src", "needle").dropna().distinct()
-    sizes = needles.groupBy("src").agg(F.expr(f"ceil(count(*) / {batch_size}) AS batches"))
     batches = (
-        needles.join(sizes, "src")
-        .groupBy("src", F.expr("pmod(xxhash64(needle), batches) AS batch"))
+        with_group_counts(needles, "src", total="true")
+        .groupBy("src", F.expr(f"pmod(xxhash64(needle), ceil(total / {batch_size})) AS batch"))
         .agg(F.collect_list("needle").alias("needles"))
+    )
+    texts = (
+        needles.groupBy("src")
+        .count()
         .join(editions.selectExpr("id AS src", "text").dropna(), "src")
+        .selectExpr("src", "text", f"explode(sequence(0, ceil(count / {batch_size}) - 1)) AS batch")
     )
     found = per_row(search, f"array<struct<{fields}>>")("text", "needles")
     return (
-        spread(batches, "src", "batch")
+        spread(texts, "src", "batch")
+        .join(batches.hint("merge"), ["src", "batch"])
         .select("src", "needles", found.alias("found"))
         .selectExpr("src", "inline(arrays_zip(needles, found)) AS (needle, found)")
         .select("src", "needle", "found.*")
@@ -79,7 +85,7 @@ class _TrigramFilter:
         self.trigrams = trigrams[self.offsets]
 
     def windows(self, needle: str, edits: int) -> list[tuple[int, int]]:
-        """An edit spoils at most one of the needle's disjoint trigrams and shifts the rest by one."""
+        """An edit spoils at most one of a needle's disjoint trigrams and shifts others by one."""
         wanted = _trigrams(needle)[::3]
         intact = len(wanted) - edits
         firsts, ends = (np.searchsorted(self.trigrams, wanted, side) for side in ("left", "right"))

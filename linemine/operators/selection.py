@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemine.functions.paths import book_key
-from linemine.operators.ranking import top_per_group
+from linemine.operators.groups import top_per_group
 
 # What a good line passes. The last test rejects lines that are only partly aligned.
 QUALITY_TESTS = {

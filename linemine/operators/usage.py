@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linemine.functions.paths import physical_book
 from linemine.functions.text import flatten_newlines, strip
 from linemine.operators.graph import connected_components
-from linemine.operators.ranking import top_per_group
+from linemine.operators.groups import top_per_group, with_group_counts
 from linemine.operators.search import first_occurrences
 
 
@@ -33,13 +33,14 @@ def families(lines: DataFrame, min_lines: int = 3) -> DataFrame:
     # A family's least node is a book, because 'book' sorts before 'edition'.
     members = connected_components(
         links.selectExpr(
-            "struct('book' AS kind, book AS name) AS a", "struct('edition' AS kind, src AS name) AS b"
+            "struct('book' AS kind, book AS name) AS a",
+            "struct('edition' AS kind, src AS name) AS b",
         )
     ).selectExpr("node.*", "root.name AS family")
-    sizes = members.groupBy("family").agg(
-        F.expr("count_if(kind = 'book') AS n_books"), F.expr("count_if(kind != 'book') n_editions")
+    counted = with_group_counts(
+        members, "family", n_books="kind = 'book'", n_editions="kind = 'edition'"
     )
-    return members.join(sizes, "family").select("kind", "name", "family", "n_books", "n_editions")
+    return counted.select("kind", "name", "family", "n_books", "n_editions")
 
 
 def edition_coverage(lines: DataFrame, editions: DataFrame) -> DataFrame:
@@ -70,4 +71,5 @@ def edition_coverage(lines: DataFrame, editions: DataFrame) -> DataFrame:
     totals = blocks.groupBy(F.col("src").alias("id")).agg(
         *map(F.expr, ["sum(labels) labels", "sum(found) found", "sum(bit_count(mask)) covered"])
     )
-    return texts.selectExpr("id", "bigint(length(text)) AS chars").join(totals, "id", "left").fillna(0)
+    sizes = texts.selectExpr("id", "bigint(length(text)) AS chars")
+    return sizes.join(totals, "id", "left").fillna(0)

@@ -63,12 +63,18 @@ class CommandEngine:
 
 
 def recognize_pending(
-    mining: Mining, engine: Engine, images: str, generation: str, model: str, suffixes: Sequence[str]
+    mining: Mining,
+    engine: Engine,
+    images: str,
+    generation: str,
+    model: str,
+    suffixes: Sequence[str],
 ) -> None:
     """Write a generation's ALTO for the scans that have none. A scan that fails stays pending."""
     spark, folder = mining.spark, f"{mining.ocr}/{generation}"
     storage.make_folder(spark, folder)
-    scans, done = file_status(spark, images, mining.work_dir), file_status(spark, folder, mining.ocr)
+    scans = file_status(spark, images, mining.work_dir)
+    done = file_status(spark, folder, mining.ocr)
     pending = pending_pages(scans, done, [generation], suffixes)
     # Scans that differ only in their suffix share an output, so one of them is read.
     chosen = pending.groupBy("alto_path").agg(F.min("img").alias("path")).select("path")

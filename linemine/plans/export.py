@@ -85,7 +85,9 @@ def _report(pages: DataFrame, folder: str) -> Totals:
     return totals
 
 
-def _lay_out(lines: DataFrame, export: Export, sizes: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _lay_out(
+    lines: DataFrame, export: Export, sizes: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """The stored labels and pages of an export, each of which several steps read."""
     chosen = select_lines(lines, export.predicate, export.per_book)
     labels = storage.materialize(training.page_lines(chosen, export.by_generation), "labels")
@@ -155,12 +157,16 @@ def refresh_training_folder(
 
     listed = storage.materialize(list_files(spark, folder).select("path"), "listing")
     old = with_content(listed.where(F.endswith("path", F.lit(".xml"))), folder, "path").selectExpr(
-        "path", "sha2(content, 256) old_digest", "regexp_count(string(content), '<TextLine') old_lines"
+        "path",
+        "sha2(content, 256) old_digest",
+        "regexp_count(string(content), '<TextLine') old_lines",
     )
     action = """CASE WHEN old_digest IS NULL THEN 'added' WHEN digest IS NULL THEN 'removed'
         WHEN digest = old_digest THEN 'unchanged' ELSE 'changed' END AS action"""
     changes = storage.materialize(
-        old.join(new, "path", "full").selectExpr("path", action, "old_lines", "n_written new_lines"),
+        old.join(new, "path", "full").selectExpr(
+            "path", action, "old_lines", "n_written new_lines"
+        ),
         "changes",
     )
 
@@ -194,7 +200,9 @@ def label_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LABEL, keys=LINE_KEY, order=LINE_PREFERENCE)
 
 
-def merge_labels(lines: DataFrame, output: str, batch: str, predicate: str = DEFAULT_FILTER) -> None:
+def merge_labels(
+    lines: DataFrame, output: str, batch: str, predicate: str = DEFAULT_FILTER
+) -> None:
     """Upsert the good lines of a named batch, such as a generation, into a ``label_table``."""
     offers = drop_unidentified(quality_filter(lines, predicate))
     label_table(lines.sparkSession, output).merge(offers, batch)

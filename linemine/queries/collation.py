@@ -75,7 +75,7 @@ def refit_alignment_costs(spark: SparkSession, folder: str) -> DataFrame:
 def validate_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """The witnesses that break the rules of an alignment or misquote their edition."""
     data = Collection(spark, folder)
-    return audits.alignment_problems(data.wide("alignments", "id"), data.table("editions"))
+    return audits.alignment_problems(data.wide("alignments"), data.table("editions"))
 
 
 def witness_order_audit(spark: SparkSession, folder: str) -> DataFrame:

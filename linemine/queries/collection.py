@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemine import schemas, storage
 from linemine.operators.documents import tagged_corpus
 from linemine.operators.selection import quality_filter
-from linemine.session import use_all_cores
+from linemine.session import is_small, spread, use_all_cores
 from linemine.sinks.files import write_files
 from linemine.sinks.tables import write_jsonl
 from linemine.sources.alto import parse_alto
@@ -49,13 +49,14 @@ class Collection:
     def table(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), TABLES[table], "parquet")
 
-    def wide(self, table: str, *keys: str) -> DataFrame:
+    def wide(self, table: str) -> DataFrame:
         """A table for work that is heavy on every row."""
-        return use_all_cores(self.table(table), *keys)
+        return use_all_cores(self.table(table))
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, wide: bool = False) -> DataFrame:
         # As a glob, the path may be a single file as well as a folder.
-        return read_stream(self.spark, f"{self.folder}/{{{table}.parquet}}", TABLES[table])
+        rows = read_stream(self.spark, f"{self.folder}/{{{table}.parquet}}", TABLES[table])
+        return spread(rows) if wide and is_small(self.table(table)) else rows
 
     def files(self, table: str) -> DataFrame:
         return read_files(self.spark, self.path(table))
@@ -66,7 +67,7 @@ class Collection:
         return self.output(table)
 
     def as_jsonl(self, table: str) -> str:
-        write_jsonl(self.wide(table, "id", "begin"), self.output(f"{table}.json"))
+        write_jsonl(self.wide(table), self.output(f"{table}.json"))
         return self.output(f"{table}.json")
 
     def parsed_alto(self) -> DataFrame:

@@ -31,7 +31,9 @@ def _stored_lines(data: Collection) -> DataFrame:
 
 def _lines_in(files: DataFrame, number: str = "int") -> DataFrame:
     """The lines of generated files, with their coordinates as numbers."""
-    sources = dict(width="pageWidth", height="pageHeight", x="hpos", y="vpos", w="width", h="height")
+    sources = dict(
+        width="pageWidth", height="pageHeight", x="hpos", y="vpos", w="width", h="height"
+    )
     numbers = [f"{number}({source}) AS {name}" for name, source in sources.items()]
     return labelled_lines(files).selectExpr(
         "path", "seq", "fileName", *numbers, "points", "baseline", "content"
@@ -59,7 +61,8 @@ def generate_training_alto_capped(spark: SparkSession, folder: str) -> DataFrame
     """The training lines when no book may give more than its best thousand."""
     data = Collection(spark, folder)
     capped = Export(per_book=1000, base=IMAGE_ROOT, by_generation=True)
-    return _lines_in(_generated(data, _stored_lines(data), capped)).select("path", "seq", *_BOX, "content")
+    lines = _lines_in(_generated(data, _stored_lines(data), capped))
+    return lines.select("path", "seq", *_BOX, "content")
 
 
 def generate_training_alto_scaled(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +70,9 @@ def generate_training_alto_scaled(spark: SparkSession, folder: str) -> DataFrame
     data = Collection(spark, folder)
     sizes = read_image_sizes(spark, data.path("page_images"))
     lines = _lines_in(_generated(data, _stored_lines(data), BY_GENERATION, sizes), "double")
-    corner = ("double(split_part(points, ' ', 5)) AS x2", "double(split_part(points, ' ', 6)) AS y2")
+    corner = (
+        "double(split_part(points, ' ', 5)) AS x2", "double(split_part(points, ' ', 6)) AS y2"
+    )
     return lines.selectExpr("path", "seq", "width", "height", *_BOX, *corner, "content")
 
 
@@ -75,7 +80,7 @@ def generate_training_alto_pooled(spark: SparkSession, folder: str) -> DataFrame
     """The lines of the final training set, drawn from all generations' folders together."""
     data = Collection(spark, folder)
     stored = data.output("lines.json")
-    lines = data.wide("scored_lines", "id", "begin").withColumn("generation", generation_of("id"))
+    lines = data.wide("scored_lines").withColumn("generation", generation_of("id"))
     write_table(lines, stored, "json", partition_by="generation")
     pooled = _lines_in(_generated(data, read_lines(spark, stored), POOLED))
     return pooled.select("path", "seq", "width", "height", *_BOX, "content")
@@ -152,7 +157,9 @@ def mine_each_generation(spark: SparkSession, folder: str) -> DataFrame:
     } or {"": data.table("alto_files").where("false")}
     return union_generations(
         *(
-            _lines_in(own).select(F.lit(name).alias("generation"), _image_name(), "seq", *_BOX, "content")
+            _lines_in(own).select(
+                F.lit(name).alias("generation"), _image_name(), "seq", *_BOX, "content"
+            )
             for name, own in files.items()
         )
     )

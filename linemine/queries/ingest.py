@@ -41,7 +41,9 @@ def build_tagged_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The stored corpus of OCR documents and cleaned editions, with the size of each layout."""
     data = Collection(spark, folder)
     output = data.output("corpus")
-    ingest.build_corpus(data.files("alto_files"), clean_editions(data.files("edition_files")), output)
+    ingest.build_corpus(
+        data.files("alto_files"), clean_editions(data.files("edition_files")), output
+    )
     return read_tagged_corpus(spark, output).selectExpr(
         "ref",
         "id",
@@ -76,7 +78,7 @@ def ocr_line_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def ocr_word_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The OCR documents as a table of boxed words."""
-    return documents.word_regions(Collection(spark, folder).wide("ocr_docs", "id"))
+    return documents.word_regions(Collection(spark, folder).wide("ocr_docs"))
 
 
 def page_catalog(spark: SparkSession, folder: str) -> DataFrame:

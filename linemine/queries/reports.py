@@ -14,7 +14,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _wide_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Collection(spark, folder).wide("scored_lines", "id", "begin")
+    return Collection(spark, folder).wide("scored_lines")
 
 
 def filter_rejection_report(spark: SparkSession, folder: str) -> DataFrame:

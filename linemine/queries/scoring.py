@@ -17,7 +17,7 @@ from linemine.sources.tables import read_lines
 
 def locate_aligned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every aligned line with its page and the box around its words."""
-    lines = locate_lines(Collection(spark, folder).wide("alignments", "id"))
+    lines = locate_lines(Collection(spark, folder).wide("alignments"))
     box = ("img", "width", "height", "x", "y", "w", "h")
     return lines.select("id", "nlines", "begin", "dstLength", *box, "lineID")
 
@@ -43,9 +43,11 @@ def score_lines_with_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_lines_from_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's ten best training lines, straight from the alignments."""
-    lines = score_lines(Collection(spark, folder).wide("alignments", "id"))
+    lines = score_lines(Collection(spark, folder).wide("alignments"))
     best = selection.select_lines(lines, per_book=10)
-    return best.select(book_key("id").alias("book"), "id", "begin", "lineID", "srcText", "matchRate")
+    return best.select(
+        book_key("id").alias("book"), "id", "begin", "lineID", "srcText", "matchRate"
+    )
 
 
 def rank_scored_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,9 @@ def rank_scored_lines(spark: SparkSession, folder: str) -> DataFrame:
 def top_lines_per_book(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's ten best lines among those already scored."""
     best = selection.select_lines(Collection(spark, folder).table("scored_lines"), per_book=10)
-    return best.select(book_key("id").alias("book"), "id", "lineID", "begin", "srcText", "matchRate")
+    return best.select(
+        book_key("id").alias("book"), "id", "lineID", "begin", "srcText", "matchRate"
+    )
 
 
 def balanced_pooled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,4 +104,6 @@ def assign_splits(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every label in the form that the trainer expects, and whether that changed it."""
     lines = dataset.normalize_labels(Collection(spark, folder).table("scored_lines"))
-    return lines.select("id", "begin", "label", (F.col("label") != strip("srcText")).alias("changed"))
+    return lines.select(
+        "id", "begin", "label", (F.col("label") != strip("srcText")).alias("changed")
+    )

@@ -13,16 +13,17 @@ def stream_ingest_alto(spark: SparkSession, folder: str) -> DataFrame:
     """The newest valid version of each file that restarted OCR batches delivered."""
     data = Collection(spark, folder)
     output = data.output("documents")
-    jobs.ingest_documents(data.stream("alto_reruns"), output).awaitTermination()
+    jobs.ingest_documents(data.stream("alto_reruns", wide=True), output).awaitTermination()
     counts = ("size(lineIDs) AS n_lines", "size(pages) AS n_pages")
-    return document_table(spark, output).read().selectExpr("id", "modificationTime", "text", *counts)
+    stored = document_table(spark, output).read()
+    return stored.selectExpr("id", "modificationTime", "text", *counts)
 
 
 def stream_score_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """The good lines of the alignments, appended as those arrive."""
     data = Collection(spark, folder)
     output = data.output("lines")
-    jobs.append_good_lines(data.stream("alignments"), output).awaitTermination()
+    jobs.append_good_lines(data.stream("alignments", wide=True), output).awaitTermination()
     return read_lines(spark, output, "parquet").select(
         "id", "begin", "lineID", "img", "x", "y", "w", "h", "srcText", "matchRate"
     )

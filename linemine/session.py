@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -42,7 +43,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by ``keys`` into a fixed number of tasks.
+    """Shuffle by ``keys``, or evenly without any, into a fixed number of tasks.
 
     Adaptive execution sizes partitions by bytes. It would merge rows that are small but costly,
     such as names of files to read or passages to align, into too few tasks.
@@ -50,12 +51,22 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a freshly read table that is too small to give every core a split of its own.
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add ``key_hash`` and bring the rows of each key into one task, for a map over partitions.
 
-    A large table is returned as it is, so this never shuffles more than one split per core.
+    ``spread`` would not do. Spark drops it where a join has already partitioned by the same keys,
+    and may later turn that join into a broadcast, unaware that the map relies on its partitions.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    return spread(rows.withColumn("key_hash", F.xxhash64(*keys)), "key_hash")
+
+
+def is_small(scan: DataFrame) -> bool:
+    """Whether a freshly read table is too small to give every core a split of its own."""
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return scan.repartition(cores, *keys) if size < cores * _SMALL_SPLIT_BYTES else scan
+    return size < scan.sparkSession.sparkContext.defaultParallelism * _SMALL_SPLIT_BYTES
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a small table over all cores. A large one is returned as it is, unshuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if is_small(scan) else scan

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linemine import storage
 from linemine.functions.paths import is_unsafe
-from linemine.session import spread
+from linemine.session import gather, spread
 from linemine.storage import task_filesystem
 
 DRAFT_SUFFIX = ".linemine-draft"
@@ -29,7 +29,7 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _in_file_order(files: DataFrame) -> DataFrame:
     order = ["path", "part"] if "part" in files.columns else ["path"]
-    ordered = spread(files, "path").sortWithinPartitions(*order)
+    ordered = gather(files, "path").sortWithinPartitions(*order)
     return ordered.selectExpr("path", "binary(content) AS content")
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemine import storage
-from linemine.operators.ranking import top_per_group
+from linemine.operators.groups import top_per_group
 from linemine.sinks.tables import write_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,8 @@ class KeyedTable:
         schema = f"{self.schema}, inserted_by string, updates int"
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _current(self, folders: Sequence[str]) -> DataFrame:
-        snapshot = self._scan(folders[:1])
-        if len(folders) <= 1:
-            return snapshot
-        latest = top_per_group(self._scan(folders[1:]), self.keys, [F.desc("updates")], 1)
-        kept = snapshot.join(self._scan(folders[1:]), list(self.keys), "left_anti")
-        return kept.unionByName(latest.drop("place"))
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc("updates")], 1).drop("place")
 
     def _append(self, rows: DataFrame, kind: str) -> None:
         names = storage.child_names(self.spark, self.path)
@@ -63,7 +59,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges don't disturb the DataFrame."""
-        return self._current(self._live_folders())
+        folders = self._live_folders()
+        snapshot = self._scan(folders[:1])
+        if len(folders) <= 1:
+            return snapshot
+        changes = self._scan(folders[1:])
+        untouched = snapshot.join(changes, list(self.keys), "left_anti")
+        return untouched.unionByName(self._latest(changes))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Store each key's greatest row by ``order`` if the key is new or the row is greater.
@@ -79,10 +81,15 @@ class KeyedTable:
             self._append(first, _SNAPSHOT)
             return
 
+        offers = storage.materialize(offers, "offers")
+        versions = self._scan(folders)
+        if offers.count() <= _MAX_BROADCAST_KEYS:
+            # A small batch picks its rivals out of the table, which then needn't be shuffled.
+            offered = F.broadcast(offers.select(*self.keys))
+            versions = versions.join(offered, list(self.keys), "left_semi")
+        stored = self._latest(versions)
         rank = F.struct(*self.order)
-        stored = self._current(folders).select(
-            *self.keys, rank.alias("stored_rank"), "inserted_by", "updates"
-        )
+        stored = stored.select(*self.keys, rank.alias("stored_rank"), "inserted_by", "updates")
         compared = offers.join(stored, list(self.keys), "left")
         changes = compared.where(F.isnull("updates") | (rank > F.col("stored_rank"))).select(
             *columns,

@@ -147,7 +147,9 @@ def parse_alto(files: DataFrame) -> DataFrame:
 
 def valid_documents(parsed: DataFrame, *extra: str) -> DataFrame:
     """The OCR documents of the usable files of ``parse_alto``, with any ``extra`` columns."""
-    return parsed.where("status = 'ok'").selectExpr("path AS id", "text", "lineIDs", "pages", *extra)
+    return parsed.where("status = 'ok'").selectExpr(
+        "path AS id", "text", "lineIDs", "pages", *extra
+    )
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:

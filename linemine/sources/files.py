@@ -60,7 +60,8 @@ def _descend(entries: DataFrame, root: str, until_folders: float) -> DataFrame:
                 parents, level = level, []
                 for parent in parents:
                     found = fs.get_file_info(arrow_fs.FileSelector(parent.path))
-                    yield _entries([info for info in found if info.is_file], base).cast(batch.schema)
+                    files = [info for info in found if info.is_file]
+                    yield _entries(files, base).cast(batch.schema)
                     level += [info for info in found if info.type == arrow_fs.FileType.Directory]
             yield _entries(level, base).cast(batch.schema)
 
@@ -76,7 +77,9 @@ def list_files(spark: SparkSession, folder: str, work_dir: str | None = None) ->
         raise FileNotFoundError(folder)
     root = storage.qualified(spark, folder)
     # From a literal row, Spark would conclude that the whole tree is small enough to broadcast.
-    start = spark.createDataFrame(spark.sparkContext.parallelize([("", None, None, True)], 1), _ENTRY)
+    start = spark.createDataFrame(
+        spark.sparkContext.parallelize([("", None, None, True)], 1), _ENTRY
+    )
     top = _descend(start, root, _FOLDERS_WORTH_SHARING)
     files = _descend(spread(top, "name"), root, float("inf"))
     location = F.concat(F.lit(f"{root.rstrip('/')}/"), "name")
@@ -111,7 +114,7 @@ def read_files(
     """The files of a source. Those that fail ``where``, a test of ``path``, are never opened."""
     wanted = F.lit(True) if where is None else where
     if is_packed(source):
-        return use_all_cores(_packed_files(spark, source), "path").where(wanted)
+        return use_all_cores(_packed_files(spark, source)).where(wanted)
     listed = list_files(spark, source, work_dir).where(wanted)
     return with_content(listed, source).drop("length", "name")
 

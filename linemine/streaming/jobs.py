@@ -22,11 +22,15 @@ PROGRESS = "generation string, day date, files bigint, empty_files bigint, bytes
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, format: str = "parquet", files_per_batch: int = 1000
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    format: str = "parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """The rows of the files that arrive in a folder or match a glob."""
-    reader = spark.readStream.format(format).schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650d", mode="FAILFAST").load(path)
+    options = dict(maxFilesPerTrigger=files_per_batch, maxFileAge="3650d", mode="FAILFAST")
+    return spark.readStream.load(path, format, schema, **options)
 
 
 def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:

@@ -43,7 +43,8 @@ def normalized(label: str) -> str:
 def cleaned_editions(collection: str) -> dict[str, str]:
     editions = {}
     for file in table(collection, "edition_files"):
-        if file["content"] and is_visible(file["path"]) and not file["path"].endswith((".yml", ".md")):
+        is_sidecar = file["path"].endswith((".yml", ".md"))
+        if file["content"] and is_visible(file["path"]) and not is_sidecar:
             text = re.sub(r"(?m)^#META[^\n]*\n*", "", file["content"].decode(errors="replace"))
             text = re.sub(r"PageV\S+|ms\d+", "", re.sub(r"#+CORPUS#\n*", "", text))
             text = "".join({"M": "", "P": " "}.get(unicodedata.category(c)[0], c) for c in text)
@@ -56,7 +57,9 @@ def judged_records(collection: str):
         raise ValueError(constant)
 
     seen = set()
-    for row in sorted(table(collection, "edition_records"), key=lambda r: (r["path"], r["line_no"])):
+    for row in sorted(
+        table(collection, "edition_records"), key=lambda r: (r["path"], r["line_no"])
+    ):
         if not row["record"].strip():
             continue
         try:
@@ -92,7 +95,9 @@ def read_alto(content: bytes) -> dict:
         return dict(status="namespace")
 
     def below(parents, name):
-        return [e for parent in parents for e in parent.getElementsByTagNameNS(root.namespaceURI, name)]
+        return [
+            e for parent in parents for e in parent.getElementsByTagNameNS(root.namespaceURI, name)
+        ]
 
     names = below(below([root], "sourceImageInformation"), "fileName")
     pages = below([root], "Page")
@@ -120,13 +125,17 @@ def read_alto(content: bytes) -> dict:
                 doc["text"] += word.getAttribute("CONTENT")
             doc["text"] += "\n"
             doc["lineIDs"].append((begin, len(doc["text"]) - begin, attribute(line, "ID")))
-        doc["pages"].append((image, *(round(Fraction(attribute(page, n) or 0)) for n in PAGE), regions))
+        doc["pages"].append(
+            (image, *(round(Fraction(attribute(page, n) or 0)) for n in PAGE), regions)
+        )
         doc["counts"].append((len(lines), len(below(lines, "String")), len(regions)))
     return doc | dict(elements=below([root], "TextLine"))
 
 
 def xml_files(collection: str, name: str = "alto_files") -> list[dict]:
-    files = (f for f in table(collection, name) if f["path"].endswith(".xml") and is_visible(f["path"]))
+    files = (
+        f for f in table(collection, name) if f["path"].endswith(".xml") and is_visible(f["path"])
+    )
     return [file | read_alto(file["content"]) for file in files]
 
 
@@ -227,7 +236,9 @@ def passages(editions: dict, pages: dict, n=7, min_shared=5, max_docs=100, link=
                 members = [free.argmax()]
                 free[members] = False
                 for k in members:
-                    near = free & (abs(src_at - src_at[k]) <= link) & (abs(dst_at - dst_at[k]) <= link)
+                    near = free & (abs(src_at - src_at[k]) <= link) & (
+                        abs(dst_at - dst_at[k]) <= link
+                    )
                     members += list(np.flatnonzero(near))
                     free &= ~near
                 if len({seeds[k][1] for k in members}) >= min_shared:

@@ -13,6 +13,7 @@ def pytest_addoption(parser):
         action="append",
         help="compare the queries on this folder of tables instead of the usual ones",
     )
+    parser.addoption("--spark-conf", action="append", help="a Spark setting, as name=value")
 
 
 def pytest_generate_tests(metafunc):
@@ -22,13 +23,16 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
+    for setting in request.config.getoption("--spark-conf", None) or []:
+        name, _, value = setting.partition("=")
+        settings[name] = value
     session = get_session("linemine-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

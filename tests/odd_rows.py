@@ -59,12 +59,13 @@ def _page_images() -> list[dict]:
 
 def _alto_files() -> list[dict]:
     lines = wrapped(WORK)
-    words = '<String CONTENT="a "/><String CONTENT=""/><HYP CONTENT="-"/><String CONTENT="b&#10;c"/>'
+    words = '<String CONTENT="a "/><String CONTENT=""/><HYP CONTENT="-"/>'
+    words += '<String CONTENT="b&#10;c"/>'
     boxed = '<String CONTENT="𐌰&amp;" HPOS="0.5" VPOS="1.5" WIDTH="-2.5" HEIGHT="2.51"/>'
     nested = alto_xml(
-        f'<!-- <Page/> --><Page/><Page PHYSICAL_IMG_NR="2.0"><ComposedBlock><TextLine ID="l1">{words}'
-        f'</TextLine><TextLine ID="l1" WIDTH="7"/></ComposedBlock><TextLine>{boxed}'
-        '<o:String xmlns:o="other"/></TextLine></Page>',
+        '<!-- <Page/> --><Page/><Page PHYSICAL_IMG_NR="2.0"><ComposedBlock>'
+        f'<TextLine ID="l1">{words}</TextLine><TextLine ID="l1" WIDTH="7"/></ComposedBlock>'
+        f'<TextLine>{boxed}<o:String xmlns:o="other"/></TextLine></Page>',
         " ../p.png\n",
     )
     prefixed = f"""<a:alto xmlns:a="{NAMESPACE}"><a:sourceImageInformation><a:fileName>q.png
@@ -76,7 +77,10 @@ def _alto_files() -> list[dict]:
         ("gen2-print/images/b/p.xml", nested, 9),
         ("print/images/b/q.xml", prefixed.encode("utf-16")),
         ("gen1-print/images/b/q.xml", alto_xml("")),
-        ("gen2-print/images/b/q.xml", f'<?xml version="1.0" encoding="latin1"?>{prefixed}'.encode("latin1")),
+        (
+            "gen2-print/images/b/q.xml",
+            f'<?xml version="1.0" encoding="latin1"?>{prefixed}'.encode("latin1"),
+        ),
         ("print/_old/.drafts/p.xml", alto_page(lines[20:24], "images/b/zero.png")),
         ("other/p.xml", alto_page(lines[30:33], "bare.png")),
         ("top.xml", alto_page(["no folder"])),
@@ -87,10 +91,16 @@ def _alto_files() -> list[dict]:
         ("print/bad/encoding.xml", '<?xml version="1.0" encoding="unheard-of"?><alto/>'),
         ("print/bad/namespace.xml", "<alto/>"),
         ("print/bad/name.xml", f'<alto xmlns="{NAMESPACE}"><fileName>p.png</fileName></alto>'),
-        ("print/bad/both.xml", alto_xml('<Page WIDTH="x"/><Page><TextLine><String/></TextLine></Page>')),
+        (
+            "print/bad/both.xml",
+            alto_xml('<Page WIDTH="x"/><Page><TextLine><String/></TextLine></Page>'),
+        ),
         ("print/bad/long.xml", alto_xml('<Page WIDTH="1234567890"/>')),
         ("print/bad/digits.xml", alto_xml('<Page HEIGHT="١٢"/>')),
-        ("print/bad/box.xml", alto_xml('<Page><TextLine><String CONTENT="" HPOS="1"/></TextLine></Page>')),
+        (
+            "print/bad/box.xml",
+            alto_xml('<Page><TextLine><String CONTENT="" HPOS="1"/></TextLine></Page>'),
+        ),
     )
 
 
@@ -109,7 +119,8 @@ def _alto_reruns() -> list[dict]:
 
 
 def _edition_files() -> list[dict]:
-    marked = f"######CORPUS#\n\n#META# a\r\n\n# items12 PageV01P2\x1cms١٢ e{ACUTE}, 𐌰-$ \n ~~PageV x"
+    marked = "######CORPUS#\n\n#META# a\r\n\n"
+    marked += f"# items12 PageV01P2\x1cms١٢ e{ACUTE}, 𐌰-$ \n ~~PageV x"
     return _files(
         ("texts/work.txt", f"# {WORK}\n"),
         ("texts/_drafts/marked.MD", marked),
@@ -139,17 +150,23 @@ def _editions() -> list[dict]:
 
 def _layout(lines: list[str], draw: random.Random) -> dict:
     """Spans and pages for lines, with gaps, empty words, blank pages and words across line ends."""
-    spans, pages, offset = [], [dict(id="images/b/p.png", seq=0, width=1000, height=1400, regions=[])], 0
+    spans, pages, offset = [], [
+        dict(id="images/b/p.png", seq=0, width=1000, height=1400, regions=[])
+    ], 0
     for line in lines:
         if draw.random() < 0.8:
             length = max(len(line) - draw.choice([0, 0, 2, 99]), 0)
-            spans.append(dict(start=offset, length=length, id=draw.choice(["l1", f"l{offset}", None])))
+            spans.append(
+                dict(start=offset, length=length, id=draw.choice(["l1", f"l{offset}", None]))
+            )
         for start in sorted(draw.choices(range(offset, offset + len(line)), k=draw.randint(0, 4))):
             if draw.random() < 0.1:
                 pages.append(pages[0] | dict(id=None, regions=draw.choice([None, []])))
                 pages.append(pages[0] | dict(id=f"images/b/{start}.png", regions=[]))
             coords = {name: draw.randint(0, 99) for name in "xywhb"}
-            pages[-1]["regions"].append(dict(start=start, length=draw.choice([0, 3, 9]), coords=coords))
+            pages[-1]["regions"].append(
+                dict(start=start, length=draw.choice([0, 3, 9]), coords=coords)
+            )
         offset += len(line)
     return dict(lineIDs=spans, pages=pages)
 
@@ -187,7 +204,9 @@ def _alignments() -> list[dict]:
         texts = [f"{misread(line, 0.1, number)}\n" for line in wrapped(WORK, 1 + number % 6)[:15]]
         begins = [len("".join(texts[:n])) for n in range(len(texts))]
         lines = [
-            dict(begin=begin, text=text, wits=[witness(text[:-1]) for _ in range(draw.randint(0, 3))])
+            dict(
+                begin=begin, text=text, wits=[witness(text[:-1]) for _ in range(draw.randint(0, 3))]
+            )
             for begin, text in zip(begins, texts)
         ]
         draw.choice(lines)["wits"] = None
@@ -224,7 +243,10 @@ def _scored_lines() -> list[dict]:
             line[draw.choice([name for name in LINE_COLUMNS if name not in ("id", "begin")])] = None
         lines += [line] * draw.choice([1, 1, 2])
     lines += [scored_line(img=img) for img in ("/etc/p.png", "a/../p.png", "a/..", "_a/..b.png")]
-    lines += [scored_line(id=name, img=f"{n}.png") for n, name in enumerate(["print", "print/", "top.xml"])]
+    lines += [
+        scored_line(id=name, img=f"{n}.png")
+        for n, name in enumerate(["print", "print/", "top.xml"])
+    ]
     return [*lines, scored_line(id="gen2-print/images/b/q.xml", img="images/b/q.png", height=7)]
 
 

@@ -82,8 +82,11 @@ def corpus(spark, editions: dict, pages: dict):
 
 
 def alto_xml(layout: str, image: str = "images/b/p.png") -> str:
-    source = f"<sourceImageInformation><fileName>{escape(image)}</fileName></sourceImageInformation>"
-    return f'<alto xmlns="{NAMESPACE}"><Description>{source}</Description><Layout>{layout}</Layout></alto>'
+    return (
+        f'<alto xmlns="{NAMESPACE}"><Description><sourceImageInformation>'
+        f"<fileName>{escape(image)}</fileName></sourceImageInformation></Description>"
+        f"<Layout>{layout}</Layout></alto>"
+    )
 
 
 def alto_page(lines: list[str], image: str = "images/b/p.png") -> bytes:

@@ -22,7 +22,9 @@ def page_of(text: str) -> str:
 
 
 def test_grams_cross_chunks_and_long_runs_of_punctuation(spark):
-    texts = dict(long=prose(1, 900), sparse="aB" + "." * 999 + "𐐀d\n" + "-" * 200 + "e²gh", short="abcdef")
+    texts = dict(
+        long=prose(1, 900), sparse="aB" + "." * 999 + "𐐀d\n" + "-" * 200 + "e²gh", short="abcdef"
+    )
     expected = [(1, name, at, gram) for name in texts for gram, at, _ in plain.grams(texts[name])]
     assert_rows(shingles(corpus(spark, texts, dict(nothing=None))), expected)
 
@@ -34,11 +36,15 @@ def test_pairs_need_enough_distinct_rare_grams(spark):
     assert_rows(candidate_pairs(rows, Collation(max_docs=3)), [("a", "five", 5)])
 
 
-@pytest.mark.parametrize("settings", [Collation(3, 4, 100, 2), Collation(4, 2, 5, 9), Collation(2, 1, 100, 0)])
+@pytest.mark.parametrize(
+    "settings", [Collation(3, 4, 100, 2), Collation(4, 2, 5, 9), Collation(2, 1, 100, 0)]
+)
 def test_tangled_seeds_are_chained_exactly_across_tiles(spark, settings):
     draw = random.Random(settings.link)
     size = 150 * (settings.link + 1)
-    editions, pages = ({name: "".join(draw.choices("aabc \n", k=size)) for name in "xyz"} for _ in "12")
+    editions, pages = (
+        {name: "".join(draw.choices("aabc \n", k=size)) for name in "xyz"} for _ in "12"
+    )
     editions["z"] = "c" * 40 + "ab" * 200
     expected = plain.passages(editions, pages, *astuple(settings)[:4])
     assert expected
@@ -57,16 +63,23 @@ def test_volume_is_aligned_in_pieces_without_loss(spark):
     rows = corpus(spark, dict(edition=edition), dict(volume=volume))
     longest = max(records(align_passages(rows)), key=lambda row: len(row["alg"]))
     src = edition[longest["src_begin"] : longest["src_end"]]
-    assert plain.check_alignment(longest["alg"], longest["alg2"], longest["matches"]) == (src, volume)
+    assert plain.check_alignment(
+        longest["alg"], longest["alg2"], longest["matches"]
+    ) == (src, volume)
     assert longest["edits"] == plain.edit_distance(plain.one_space(volume), src)
-    assert find_passages(number_documents(rows), Collation()).where("size(src_cuts) >= 3").count() == 1
+    assert find_passages(
+        number_documents(rows), Collation()
+    ).where("size(src_cuts) >= 3").count() == 1
 
 
 def test_planted_lines_get_their_true_text(spark):
     works = {f"work{n}": prose(n, 2800) for n in range(3)}
     truth = dict(clean=works["work0"], noisy=works["work1"][:3000].rpartition(" ")[0])
     truth["foreign"] = prose(9, 300)
-    pages = {name: misread(page_of(text), 0.2 if name == "noisy" else 0.02) for name, text in truth.items()}
+    pages = {
+        name: misread(page_of(text), 0.2 if name == "noisy" else 0.02)
+        for name, text in truth.items()
+    }
     expected = {
         (name, begin, label)
         for name in ("clean", "noisy")
@@ -87,8 +100,12 @@ def test_phrase_that_two_works_share_is_no_witness(spark):
 
 def test_first_witness_is_the_closest_and_fields_pass_through(spark):
     line = "the quick brown fox jumped over the lazy dog"
-    editions = dict(a=line.replace("fox", "red fox") + " ", b=line + " ", c=line.replace("z", "s") + " ")
-    rows = corpus(spark, editions, dict(page=line + "\n", blank=None)).selectExpr("*", "'MS 1' shelfmark")
+    editions = dict(
+        a=line.replace("fox", "red fox") + " ", b=line + " ", c=line.replace("z", "s") + " "
+    )
+    rows = corpus(
+        spark, editions, dict(page=line + "\n", blank=None)
+    ).selectExpr("*", "'MS 1' shelfmark")
     docs = {doc["id"]: doc for doc in records(collate(rows))}
     assert [wit["id"] for wit in docs["page"]["lines"][0]["wits"]] == ["b", "c"]
     assert docs["blank"] == dict(id="blank", ref=0, shelfmark="MS 1", lines=[])
@@ -99,20 +116,26 @@ def test_learned_costs_recover_a_consistently_misread_book(spark):
     confusion = dict(zip("abcdefghiklmno", "0123456789QJXV"))
     draw = random.Random(0)
     # Made-up noise: each of these letters is mostly read as one and the same wrong character.
-    book = "".join(confusion[c] if c in confusion and draw.random() < 0.85 else c for c in page_of(edition))
+    book = "".join(
+        confusion[c] if c in confusion and draw.random() < 0.85 else c for c in page_of(edition)
+    )
     rows = corpus(spark, dict(edition=edition), dict(book=book, foreign=page_of(prose(4, 700))))
     found = records(refit_alignments(rows, Collation(gram_length=4)))
     truth = dict(zip(plain.lines_of(book), wrapped(edition)))
     recovered = [row for row in found if row["recovered"]]
     assert len(recovered) > 40 and all(row["id"] == "book" for row in found)
-    close = [plain.edit_distance(row["srcText"].strip(), truth[row["begin"]]) <= 2 for row in recovered]
+    close = [
+        plain.edit_distance(row["srcText"].strip(), truth[row["begin"]]) <= 2 for row in recovered
+    ]
     assert sum(close) >= 0.9 * len(close)
 
 
 def test_many_needles_meet_one_edition_in_several_batches(spark):
     edition = prose(5, 3000)
     pieces = {edition[at : at + 9] for at in range(0, 12_000)} | {"", "not in there"}
-    needles = frame(spark, [("e", piece) for piece in pieces] + [("gone", "a")], "src string, needle string")
+    needles = frame(
+        spark, [("e", piece) for piece in pieces] + [("gone", "a")], "src string, needle string"
+    )
     found = first_occurrences(needles, frame(spark, [("e", edition)], "id string, text string"))
     assert_rows(found, [("e", p, edition.find(p) if p in edition else None) for p in pieces])
 
@@ -129,19 +152,26 @@ def test_filter_loses_no_close_piece(spark, letters):
 
 def test_much_repeated_grams_are_not_missed_by_the_estimate(spark):
     editions = {f"work{n}": prose(n, 9000) for n in range(12)} | dict(loop="qx" * 5000)
-    (estimate,) = estimates.seed_join_size(corpus(spark, editions, dict(loop="qx" * 500)), [7]).collect()
+    (estimate,) = estimates.seed_join_size(
+        corpus(spark, editions, dict(loop="qx" * 500)), [7]
+    ).collect()
     assert estimate.seeds == 2 * 4997 * 497
     distinct = len(set().union(*map(plain.gram_set, editions.values())))
     assert estimate.grams != distinct and estimate.grams == pytest.approx(distinct, rel=0.03)
 
 
 def test_pruned_counts_still_find_the_stock_phrase(spark):
-    pages = {str(n): prose(n, 3) + " 1234567" * (n % 30 == 0) + " 7654321" * (n % 60 == 1) for n in range(6000)}
+    pages = {
+        str(n): prose(n, 3) + " 1234567" * (n % 30 == 0) + " 7654321" * (n % 60 == 1)
+        for n in range(6000)
+    }
     assert_rows(estimates.frequent_grams(corpus(spark, {}, pages)), [("1234567", 200)])
 
 
 def test_guess_prefers_a_much_copied_work_to_a_rare_quotation(spark):
     common, rare = prose(1, 70), prose(2, 30)
     editions = {f"copy{n}": common for n in range(150)} | dict(rare=rare)
-    guesses = dict(estimates.guess_editions(corpus(spark, editions, dict(p=common + rare, q="x"))).collect())
+    guesses = dict(
+        estimates.guess_editions(corpus(spark, editions, dict(p=common + rare, q="x"))).collect()
+    )
     assert guesses["p"].startswith("copy") and guesses["q"] is None

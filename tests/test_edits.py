@@ -52,7 +52,9 @@ def test_fitted_lines_are_whole_and_quote_the_edition(edition, bodies):
         assert sides == (edition[fit.begin : fit.end], lines[number])
 
 
-EDITION = "once the quick brown fox\njumped over the lazy dog and vanished into the evening woods again"
+EDITION = (
+    "once the quick brown fox\njumped over the lazy dog and vanished into the evening woods again"
+)
 
 
 def labels(*lines, core=None):
@@ -73,18 +75,25 @@ def test_broken_word_leaves_gaps_for_the_hyphen_repair():
 
 
 def test_cut_off_words_show_as_edge_gaps():
-    fit = fit_lines(EDITION, ["ick brown fox jumped over the lazy dog and vani\n"], range(1), 0.4)[0]
-    assert fit.alg2.startswith("--ick") and fit.alg.startswith("quick") and fit.alg.endswith("vani-")
+    fit = fit_lines(
+        EDITION, ["ick brown fox jumped over the lazy dog and vani\n"], range(1), 0.4
+    )[0]
+    assert fit.alg2.startswith("--ick")
+    assert fit.alg.startswith("quick") and fit.alg.endswith("vani-")
 
 
 def test_lines_around_the_core_are_tried_while_they_fit():
-    lines = ("once the qvick", "brawn fox jumqed", "over the lazy dog", "xiv zzz qq", "the evening woods")
+    lines = (
+        "once the qvick", "brawn fox jumqed", "over the lazy dog", "xiv zzz qq", "the evening woods"
+    )
     assert [bool(label) for label in labels(*lines, core=range(2, 3))] == [True] * 3 + [False] * 2
 
 
 @unhurried
 @given(
-    st.lists(st.tuples(st.text("abc", max_size=9), st.text("abc", min_size=1, max_size=9)), max_size=4),
+    st.lists(
+        st.tuples(st.text("abc", max_size=9), st.text("abc", min_size=1, max_size=9)), max_size=4
+    ),
     st.lists(st.integers(-3, 6), min_size=16, max_size=16),
 )
 def test_realignment_is_the_cheapest(pairs, prices):
@@ -93,13 +102,17 @@ def test_realignment_is_the_cheapest(pairs, prices):
     @cache
     def cheapest(src, dst):
         steps = [(n, m) for n, m in ((1, 1), (1, 0), (0, 1)) if n <= len(src) and m <= len(dst)]
-        totals = (costs[src[:n] or "-", dst[:m] or "-"] + cheapest(src[n:], dst[m:]) for n, m in steps)
+        totals = (
+            costs[src[:n] or "-", dst[:m] or "-"] + cheapest(src[n:], dst[m:]) for n, m in steps
+        )
         return min(totals, default=0)
 
     results = realign([Aligner(src).align(dst)[2:4] for src, dst in pairs], costs)
     for pair, (alg, alg2, cost) in zip(pairs, results, strict=True):
         assert plain.check_alignment(alg, alg2) == pair
-        assert cost == pytest.approx(cheapest(*pair)) == sum(costs[column] for column in zip(alg, alg2))
+        assert cost == pytest.approx(cheapest(*pair)) == sum(
+            costs[column] for column in zip(alg, alg2)
+        )
 
 
 def test_long_line_is_realigned_whole():

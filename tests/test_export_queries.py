@@ -27,7 +27,9 @@ def assert_a_tenth_validates(rows):
 
 def test_labels_are_normalized(spark, collection):
     expected = []
-    for name, begin, text in map(itemgetter("id", "begin", "srcText"), table(collection, "scored_lines")):
+    for name, begin, text in map(
+        itemgetter("id", "begin", "srcText"), table(collection, "scored_lines")
+    ):
         label = None if text is None else plain.normalized(text)
         expected.append((name, begin, label, None if text is None else label != text.strip()))
     assert_rows(scoring.normalize_labels(spark, collection), expected)
@@ -38,14 +40,18 @@ def test_alphabet_marks_what_the_first_pass_never_read(spark, collection):
     first_pass = (r for r in table(collection, "scored_lines") if r["id"].startswith("print/"))
     known = set(unicodedata.normalize("NFD", "".join(row["dstText"] or "" for row in first_pass)))
     holding = Counter(c for label in labels for c in set(label))
-    expected = [(ord(c), n, holding[c], c not in known) for c, n in Counter("".join(labels)).items()]
+    expected = [
+        (ord(c), n, holding[c], c not in known) for c, n in Counter("".join(labels)).items()
+    ]
     assert_rows(reports.label_alphabet(spark, collection), expected)
 
 
 def test_error_rates_count_edits_of_code_points(spark, collection):
     good = filter(plain.is_good, table(collection, "scored_lines"))
     usable = (row for row in good if (row["srcText"] or "").strip() and row["dstText"] is not None)
-    books = plain.grouped(usable, lambda r: (r["id"].split("/")[0], "/".join(r["id"].split("/")[1:-1])))
+    books = plain.grouped(
+        usable, lambda r: (r["id"].split("/")[0], "/".join(r["id"].split("/")[1:-1]))
+    )
     expected = []
     for book, rows in books.items():
         edits = sum(plain.edit_distance(r["srcText"].strip(), r["dstText"].strip()) for r in rows)
@@ -61,13 +67,17 @@ def test_coordinates_shrink_to_the_scan(spark, collection):
         if iw and (ratio := round(row["width"] / iw)):
             x, y, w, h = box_of(row)
             numbers = (row["width"], row["height"], x, y, w, h, x + w, y + h)
-            expected.append((row["path"], row["seq"], *(n / ratio for n in numbers), row["content"]))
+            expected.append(
+                (row["path"], row["seq"], *(n / ratio for n in numbers), row["content"])
+            )
     assert_rows(export.generate_training_alto_scaled(spark, collection), expected)
 
 
 def test_unscalable_pages_are_explained(spark, collection):
     sizes, expected = plain.image_sizes(collection), []
-    pages = Counter(map(itemgetter("img", "width", "height"), stated(collection, "best_label_per_box")))
+    pages = Counter(
+        map(itemgetter("img", "width", "height"), stated(collection, "best_label_per_box"))
+    )
     for (img, width, height), labels in pages.items():
         _, iw, _ = sizes.get(img, [None] * 3)
         if not iw or round(width / iw) == 0:
@@ -88,22 +98,30 @@ def test_compiled_lines_are_those_of_the_pooled_files(spark, collection):
 
 def patch_sets(collection, lines):
     """Each valid file that wins a line, with its labels by line ID."""
-    complete = (line for line in lines if None not in (line["img"], line["lineID"], line["srcText"]))
+    complete = (
+        line for line in lines if None not in (line["img"], line["lineID"], line["srcText"])
+    )
     rivals = plain.grouped(complete, itemgetter("img", "lineID")).values()
     winners = [max(rows, key=itemgetter("matchRate", "id", "srcText")) for rows in rivals]
     docs = plain.documents(collection)
-    for path, rows in plain.grouped(sorted(winners, key=itemgetter("srcText")), itemgetter("id")).items():
+    for path, rows in plain.grouped(
+        sorted(winners, key=itemgetter("srcText")), itemgetter("id")
+    ).items():
         if path in docs:
             yield docs[path], {row["lineID"]: row["srcText"].strip() for row in rows}
 
 
 def test_patched_files_hold_the_best_labels(spark, collection):
     expected = []
-    for doc, labels in patch_sets(collection, filter(plain.is_good, table(collection, "scored_lines"))):
+    for doc, labels in patch_sets(
+        collection, filter(plain.is_good, table(collection, "scored_lines"))
+    ):
         folder = "" if "/" in doc["image"] else posixpath.dirname(doc["path"])
         image = posixpath.normpath(posixpath.join("/data", folder, doc["image"]))
         for seq, line in enumerate(doc["elements"], 1):
-            name, baseline, *box = (plain.attribute(line, a) for a in ("ID", "BASELINE", *plain.BOX))
+            name, baseline, *box = (
+                plain.attribute(line, a) for a in ("ID", "BASELINE", *plain.BOX)
+            )
             word = [labels[name], *box] if name in labels else [None] * 5
             expected.append((doc["path"], seq, name, image, baseline, *word))
     assert_rows(export.patch_training_alto(spark, collection), expected)
@@ -119,10 +137,14 @@ def test_patching_follows_a_users_filter_and_cap(spark, collection):
     books = plain.grouped(passing, lambda row: row["id"].rsplit("/", 1)[0]).values()
     taken = {(row["id"], row["lineID"]) for rows in books for row in rows[:20]}
     expected = []
-    for doc, labels in patch_sets(collection, (r for r in passing if (r["id"], r["lineID"]) in taken)):
+    for doc, labels in patch_sets(
+        collection, (r for r in passing if (r["id"], r["lineID"]) in taken)
+    ):
         names = [plain.attribute(line, "ID") for line in doc["elements"]]
         texts = [labels[name] for name in names if name in labels]
-        expected.append((doc["path"], len(labels), len(texts), len(names) - len(texts), "\n".join(texts)))
+        expected.append(
+            (doc["path"], len(labels), len(texts), len(names) - len(texts), "\n".join(texts))
+        )
     assert_rows(export.patch_training_alto_capped(spark, collection), expected)
 
 
@@ -133,9 +155,17 @@ def boxed_lines(collection):
                 words = [box for start, _, box in regions if begin <= start < begin + length]
                 if words:
                     x, y = min(b[0] for b in words), min(b[1] for b in words)
-                    box = x, y, max(b[0] + b[2] for b in words) - x, max(b[1] + b[3] for b in words) - y
+                    box = x, y, max(
+                        b[0] + b[2] for b in words
+                    ) - x, max(b[1] + b[3] for b in words) - y
                     text = doc["text"][begin : begin + length].strip()
-                    yield dict(generation=path.split("/")[0], img=img, box=box, text=text, size=(width, height))
+                    yield dict(
+                        generation=path.split("/")[0],
+                        img=img,
+                        box=box,
+                        text=text,
+                        size=(width, height),
+                    )
 
 
 def assert_mined_well(collection, rows, page_key):

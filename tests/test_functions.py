@@ -30,12 +30,18 @@ CASES = {
     text.fold_case: [("ΟΔΟΣ İ𐐀ß", "οδοσ i𐐨ß")],
     text.characters: [("a𐌰", ["a", "𐌰"]), ("", [])],
     text.unicode_form: [("é²", f"e{ACUTE}²"), ("", ""), (None, None)],
-    text.xml_escape: [('<a & "b">\t\x1c\x00', "&lt;a &amp; &quot;b&quot;&gt;&#9; \N{REPLACEMENT CHARACTER}")],
+    text.xml_escape: [
+        ('<a & "b">\t\x1c\x00', "&lt;a &amp; &quot;b&quot;&gt;&#9; \N{REPLACEMENT CHARACTER}")
+    ],
     paths.generation_of: [("print/a/b.xml", "print"), ("b.xml", "b.xml")],
     paths.book_key: [("print/a/b.xml", "print/a"), ("b.xml", "b.xml"), ("a/", "a")],
     paths.physical_book: [("print/a/b/c.xml", "a/b"), ("print/c.xml", ""), ("c.xml", "")],
-    paths.is_ocr_file: [("_a/b.xml", True), ("a/.b.xml", False), ("_b.xml", False), ("b.XML", False)],
-    paths.is_unsafe: [("/a", True), ("a/../b", True), ("..", True), ("a/..b", False), ("a\nb", True)],
+    paths.is_ocr_file: [
+        ("_a/b.xml", True), ("a/.b.xml", False), ("_b.xml", False), ("b.XML", False)
+    ],
+    paths.is_unsafe: [
+        ("/a", True), ("a/../b", True), ("..", True), ("a/..b", False), ("a\nb", True)
+    ],
     paths.ocr_output_path: [("print", "a.png/b.pdf.TIFF", "print/a.png/b.pdf.xml")],
     alignment.ungapped_length: [(f" a-b{HYPHEN}\n", 3)],
     alignment.label_text: [(f"ex-am{HYPHEN}\n", "exam- ")],
@@ -65,7 +71,9 @@ def test_worked_cases(spark, function):
     cases = CASES[function]
     names = [f"c{n}" for n in range(len(cases[0]) - 1)]
     inputs = frame(spark, (case[:-1] for case in cases), ",".join(f"{n} string" for n in names))
-    assert [value for (value,) in inputs.select(function(*names)).collect()] == [c[-1] for c in cases]
+    assert [
+        value for (value,) in inputs.select(function(*names)).collect()
+    ] == [c[-1] for c in cases]
 
 
 def value_of(spark, column):
@@ -89,18 +97,24 @@ def test_ratio_rounds_halves_to_even(spark, scan, ratio):
 def test_polygon_and_baseline_follow_the_box(spark):
     box = geometry.Box(*map(F.lit, (10, 18, 90, 14)))
     shapes = F.array(*geometry.line_geometry(box), geometry.line_geometry(box, F.lit(2))[1])
-    assert value_of(spark, shapes) == ["10 18 10 32 100 32 100 18", "10 32 100 32", "5.0 16.0 50.0 16.0"]
+    assert value_of(spark, shapes) == [
+        "10 18 10 32 100 32 100 18", "10 32 100 32", "5.0 16.0 50.0 16.0"
+    ]
 
 
 def test_binary_search_agrees_with_bisect(spark):
     rows = [([n // 2 for n in range(size)], limit) for size in range(18) for limit in range(-1, 10)]
-    counts = frame(spark, [*rows, (None, 1)], "a array<int>, b int").selectExpr(offsets.count_below("a", "b"))
+    counts = frame(spark, [*rows, (None, 1)], "a array<int>, b int").selectExpr(
+        offsets.count_below("a", "b")
+    )
     assert [count for (count,) in counts.collect()] == [*(bisect_left(*row) for row in rows), 0]
 
 
 def test_spans_cross_blocks_and_stop_at_the_end(spark):
     whole = "a𐌰\nب" * 300
-    spans = [(start, length) for start in (0, 255, 256, 700, 1199, 5000) for length in (0, 1, 2, 600)]
+    spans = [
+        (start, length) for start in (0, 255, 256, 700, 1199, 5000) for length in (0, 1, 2, 600)
+    ]
     rows = frame(spark, ((whole, *span) for span in spans), "text string, start int, length int")
     pieces = rows.selectExpr(offsets.text_span(offsets.text_blocks("text"), "start", "length"))
     assert [piece for (piece,) in pieces.collect()] == [whole[a : a + n] for a, n in spans]

@@ -6,7 +6,9 @@ from tests.support import assert_rows, table
 
 
 def test_editions_are_cleaned(spark, collection):
-    assert_rows(ingest.import_editions(spark, collection), plain.cleaned_editions(collection).items())
+    assert_rows(
+        ingest.import_editions(spark, collection), plain.cleaned_editions(collection).items()
+    )
 
 
 def test_records_are_judged_as_a_strict_json_parser_would(spark, collection):
@@ -35,10 +37,19 @@ def test_pages_are_listed_with_their_counts(spark, collection):
 
 def test_corpus_holds_both_sides(spark, collection):
     expected = [
-        (0, path, doc["text"], len(doc["lineIDs"]), len(doc["pages"]), sum(c[2] for c in doc["counts"]))
+        (
+            0,
+            path,
+            doc["text"],
+            len(doc["lineIDs"]),
+            len(doc["pages"]),
+            sum(c[2] for c in doc["counts"]),
+        )
         for path, doc in plain.documents(collection).items()
     ]
-    expected += [(1, *edition, None, None, None) for edition in plain.cleaned_editions(collection).items()]
+    expected += [
+        (1, *edition, None, None, None) for edition in plain.cleaned_editions(collection).items()
+    ]
     assert_rows(ingest.build_tagged_corpus(spark, collection), expected)
 
 
@@ -79,7 +90,11 @@ def test_witnesses_are_regrouped_best_first(spark, collection):
 
 def test_drift_pairs_lines_by_id(spark, collection):
     lines = {
-        path: {name: doc["text"][at : at + n] for at, n, name in doc["lineIDs"][::-1] if name is not None}
+        path: {
+            name: doc["text"][at : at + n]
+            for at, n, name in doc["lineIDs"][::-1]
+            if name is not None
+        }
         for path, doc in plain.documents(collection).items()
     }
     earlier, expected = {"gen1-print": "print", "gen2-print": "gen1-print"}, []

@@ -11,16 +11,18 @@ from linemine import schemas
 from linemine.operators import dataset, reports, selection
 from linemine.operators.documents import ocr_text, text_lines
 from linemine.operators.graph import connected_components
+from linemine.operators.groups import top_per_group, with_position
 from linemine.operators.layout import damaged_lines
 from linemine.operators.overlaps import overlapping_boxes
-from linemine.operators.ranking import top_per_group, with_position
 from linemine.operators.scoring import score_lines
 from tests.support import assert_rows, frame, scored_lines
 
 
 def alignment_of(spark, *lines):
     """A page that reads 'The qnick / rown fox', where 'fox' has no box."""
-    boxes = [(0, 3, (10, 20, 30, 10, 10)), (4, 5, (50, 18, 50, 14, 14)), (10, 4, (10, 40, 40, 10, 10))]
+    boxes = [
+        (0, 3, (10, 20, 30, 10, 10)), (4, 5, (50, 18, 50, 14, 14)), (10, 4, (10, 40, 40, 10, 10))
+    ]
     layout = [(0, 10, "l1"), (10, 9, "l2")], [("p.png", 1, 1000, 1400, boxes)]
     return frame(spark, [("print/b/p.xml", 0, *layout, list(lines))], schemas.ALIGNMENT)
 
@@ -35,16 +37,22 @@ def test_worked_page_is_scored(spark):
         )
     )
     assert_rows(
-        lines.select("lineID", "nlines", "x", "y", "w", "h", "matchRate", "maxGap", "leadGap", "tailGap"),
+        lines.select(
+            "lineID", "nlines", "x", "y", "w", "h", "matchRate", "maxGap", "leadGap", "tailGap"
+        ),
         [("l1", 3, 10, 18, 90, 14, 0.8, 0, 0, 0), ("l2", 3, 10, 40, 40, 10, 0.9, 1, 1, 0)],
     )
     assert_rows(selection.quality_filter(lines).select("srcText"), [("the quick ",)])
 
 
 def test_broken_witnesses_are_set_apart(spark):
-    rows = alignment_of(spark, (0, "The qnick\n", [("e", 8, None, "x")]), (10, "rown\n", [("e", 1, "ab", "a")]))
+    rows = alignment_of(
+        spark, (0, "The qnick\n", [("e", 8, None, "x")]), (10, "rown\n", [("e", 1, "ab", "a")])
+    )
     assert score_lines(rows, min_line=0).isEmpty()
-    assert_rows(damaged_lines(rows).select("begin", "reason"), [(0, "null_side"), (10, "unequal_length")])
+    assert_rows(
+        damaged_lines(rows).select("begin", "reason"), [(0, "null_side"), (10, "unequal_length")]
+    )
 
 
 def test_text_is_cut_after_newlines_only(spark):
@@ -68,7 +76,9 @@ def test_caller_may_define_the_book(spark):
 def test_large_top_is_ranked_in_two_steps(spark):
     rows = spark.range(0, 9000, 1, 4).selectExpr("id", "id < 8000 AS large")
     top = top_per_group(rows, ["large"], [F.desc("id")], 1500)
-    expected = [(8000 - n, True, n) for n in range(1, 1501)] + [(9000 - n, False, n) for n in range(1, 1001)]
+    expected = [(8000 - n, True, n) for n in range(1, 1501)] + [
+        (9000 - n, False, n) for n in range(1, 1001)
+    ]
     assert_rows(top, expected)
 
 
@@ -90,7 +100,10 @@ def test_long_chain_and_hub_are_each_one_component(spark):
 
 def test_crowded_page_has_all_its_overlaps_found(spark):
     draw = random.Random(1)
-    boxes = [tuple(draw.randint(*limits) for limits in [(-3, 3)] * 2 + [(0, 17)] * 2) for _ in range(1500)]
+    boxes = [
+        tuple(draw.randint(*limits) for limits in [(-3, 3)] * 2 + [(0, 17)] * 2)
+        for _ in range(1500)
+    ]
 
     def overlap(a, b):
         across, down = (min(a[k] + a[k + 2], b[k] + b[k + 2]) - max(a[k], b[k]) for k in (0, 1))
@@ -109,7 +122,9 @@ def test_split_follows_weights_and_depends_only_on_seed_and_key(spark):
         return dict(dataset.assign_splits(rows, ["id"], (6, 3, 1), **options).collect())
 
     drawn = splits(spark.range(10_000))
-    assert Counter(drawn.values()) == pytest.approx(dict(train=6000, validation=3000, test=1000), abs=150)
+    assert Counter(drawn.values()) == pytest.approx(
+        dict(train=6000, validation=3000, test=1000), abs=150
+    )
     assert splits(spark.range(500, 900).repartition(3)).items() <= drawn.items()
     assert splits(spark.range(10_000), seed=1) != drawn
     with pytest.raises(ValueError, match="weight"):

@@ -44,19 +44,31 @@ def test_wide_and_deep_tree_reads_back_as_written(spark, tmp_path):
     write_files(frame(spark, files.items(), "path string, content binary"), str(tmp_path / "a b"))
     assert set(snapshot(tmp_path / "a b")) == set(files)
     read = read_files(spark, str(tmp_path / "a b"), work_dir=str(tmp_path))
-    assert_rows(read.select("path", "content"), [(f"a b/{name}", data) for name, data in files.items()])
+    assert_rows(
+        read.select("path", "content"), [(f"a b/{name}", data) for name, data in files.items()]
+    )
 
 
 def test_parts_are_joined_in_order(spark, tmp_path):
-    parts = spark.range(25_000).selectExpr("'f' AS path", "-id AS part", "concat(id, 'é') AS content")
+    parts = spark.range(25_000).selectExpr(
+        "'f' AS path", "-id AS part", "concat(id, 'é') AS content"
+    )
     write_files(parts, str(tmp_path))
     expected = "".join(f"{n}é" for n in reversed(range(25_000))).encode()
     assert (tmp_path / "f").read_bytes() == expected
     assert_rows(file_digests(parts), [("f", hashlib.sha256(expected).hexdigest())])
 
 
+def test_parts_stay_together_when_joins_on_the_path_turn_into_broadcasts(spark, tmp_path):
+    names = spark.range(5).selectExpr("string(id) AS path")
+    head, tail = (names.selectExpr("path", f"{n} AS part", f"'{n}' AS content") for n in (0, 1))
+    write_files(head.join(names, "path").union(tail.join(names, "path")), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["01"] * 5
+
+
 @pytest.mark.parametrize(
-    "paths, complaint", [(["a", "a"], "two files"), (["../a"], "not a path within"), (["/a"], "not a path within")]
+    "paths, complaint",
+    [(["a", "a"], "two files"), (["../a"], "not a path within"), (["/a"], "not a path within")],
 )
 def test_repeated_and_escaping_paths_are_refused(spark, tmp_path, paths, complaint):
     files = frame(spark, ((path, "x") for path in paths), "path string, content string")
@@ -73,7 +85,9 @@ def test_missing_folder_is_an_error(spark, tmp_path):
 def test_strict_read_names_the_bad_file(spark, tmp_path):
     line = alto_xml('<Page><TextLine><String CONTENT="日本"/></TextLine></Page>')
     japanese = f'<?xml version="1.0" encoding="Shift_JIS"?>{line}'.encode("shift_jis")
-    files = {"a/p.xml": alto_page(["one two"]), "b/q.xml": japanese, "b/cut.xml": "<alto", "c/log": ""}
+    files = {
+        "a/p.xml": alto_page(["one two"]), "b/q.xml": japanese, "b/cut.xml": "<alto", "c/log": ""
+    }
     folder = write_tree(tmp_path, files)
     documents = read_alto(spark, folder, strict=False)
     assert_rows(documents.select("id", "text"), [("a/p.xml", "one two\n"), ("b/q.xml", "日本\n")])
@@ -93,7 +107,13 @@ def test_records_are_numbered_across_splits(spark, tmp_path):
 
 
 def test_scans_in_a_tree_are_measured(spark, tmp_path):
-    files = {"a.png": tiff(3), "b/b.JPG": jpeg(4), "c.tiff": b"II*\x00\xff\xff\xff\xff", "d.png": b"", "e": b""}
+    files = {
+        "a.png": tiff(3),
+        "b/b.JPG": jpeg(4),
+        "c.tiff": b"II*\x00\xff\xff\xff\xff",
+        "d.png": b"",
+        "e": b"",
+    }
     expected = [("a.png", "tiff", 3, 700), ("b/b.JPG", "jpeg", 4, 700)]
     expected += [(name, None, None, None) for name in ("c.tiff", "d.png")]
     assert_rows(read_image_sizes(spark, write_tree(tmp_path, files)), expected)
@@ -102,7 +122,9 @@ def test_scans_in_a_tree_are_measured(spark, tmp_path):
 BIG_TIFF = b"II" + struct.pack("<HHHQQHHQQHHQQ", 43, 8, 0, 16, 2, 256, 16, 1, 9, 257, 16, 1, 700)
 
 
-@pytest.mark.parametrize("header", [png(9), jpeg(9), tiff(9), tiff(9, order=">"), BIG_TIFF], ids=len)
+@pytest.mark.parametrize(
+    "header", [png(9), jpeg(9), tiff(9), tiff(9, order=">"), BIG_TIFF], ids=len
+)
 def test_header_cut_anywhere_is_unreadable(header):
     assert measure(io.BytesIO(header))[1:] == (9, 700)
     assert not any(measure(io.BytesIO(header[:end])) for end in range(len(header)))
