@@ -19,7 +19,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same characters, escaped for use between the brackets of a regular expression.
 SPACE_CLASS = "".join(f"\\u{ord(space):04x}" for space in WHITE_SPACE)
 
-# Characters that XML 1.0 cannot hold, even as a character reference.
+# Characters that XML 1.0 cannot hold, even escaped.
 _SPACES_OUTSIDE_XML = r"[\x0b\x0c\x1c-\x1f]"
 _OUTSIDE_XML = r"[\x00-\x08\x0e-\x1b\ufffe\uffff]"
 

@@ -40,8 +40,8 @@ class Collation:
 def number_documents(corpus: DataFrame) -> DataFrame:
     """The texts of a tagged corpus with a unique number ``doc``.
 
-    Grams outnumber characters' bytes many times over, so they carry this number rather than a
-    path. Storing the result fixes the numbers and spares later steps the source's parsing.
+    There is a gram for every letter, so grams carry this number rather than a path. Storing the
+    result fixes the numbers, and spares later steps the parsing of the source.
     """
     texts = corpus.where("text != ''").select("ref", "id", "text")
     return storage.materialize(texts.withColumn("doc", F.monotonically_increasing_id()), "texts")

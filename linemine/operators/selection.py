@@ -22,7 +22,7 @@ DEFAULT_FILTER = " AND ".join(QUALITY_TESTS.values())
 PAGE_KEY = ("img", "width", "height")
 BOX_KEY = (*PAGE_KEY, "begin", "x", "y", "w", "h")
 LINE_KEY = ("img", "lineID")
-LINE_PREFERENCE = ("matchRate", "id", "srcText")
+LINE_ORDER = ("matchRate", "id", "srcText")
 
 
 def union_generations(*line_tables: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def drop_unidentified(lines: DataFrame) -> DataFrame:
     return lines.dropna(subset=[*LINE_KEY, "srcText"])
 
 
-def _greatest(lines: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:
-    best = F.max(F.struct(*preference)).alias("best")
+def _greatest(lines: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    best = F.max(F.struct(*order)).alias("best")
     groups = lines.groupBy(*key).agg(best, F.count("*").alias("candidates"))
     return groups.select(*key, "best.*", "candidates")
 
@@ -82,7 +82,7 @@ def best_per_box(lines: DataFrame, key: Sequence[str] = BOX_KEY) -> DataFrame:
 
 def best_per_line(lines: DataFrame) -> DataFrame:
     """One label per line ID of an image, with the OCR file (``id``) that it belongs to."""
-    return _greatest(drop_unidentified(lines), LINE_KEY, LINE_PREFERENCE)
+    return _greatest(drop_unidentified(lines), LINE_KEY, LINE_ORDER)
 
 
 def balanced_lines(lines: DataFrame, per_book: int) -> DataFrame:

@@ -19,7 +19,7 @@ from linemine.operators.patching import patch_alto, patch_sets
 from linemine.operators.selection import (
     DEFAULT_FILTER,
     LINE_KEY,
-    LINE_PREFERENCE,
+    LINE_ORDER,
     drop_unidentified,
     quality_filter,
     select_lines,
@@ -133,10 +133,10 @@ def patch_training_folder(
     """Write relabelled copies of the original files, with image names made absolute."""
     spark = lines.sparkSession
     patches = patch_sets(select_lines(lines, predicate, per_book))
-    patched = storage.materialize(patch_alto(patches, originals, work_dir), "patched")
-    storage.set_aside(spark, folder)
-    write_files(training.accepted(patched), folder)
-    totals = _report(patched.drop("content"), folder)
+    with storage.materialized(patch_alto(patches, originals, work_dir), "patched") as patched:
+        storage.set_aside(spark, folder)
+        write_files(training.accepted(patched), folder)
+        totals = _report(patched.drop("content"), folder)
     write_training_manifest(spark, folder)
     return totals
 
@@ -197,7 +197,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 def label_table(spark: SparkSession, path: str) -> KeyedTable:
     """The best label so far of each line ID of each image."""
-    return KeyedTable(spark, path, LABEL, keys=LINE_KEY, order=LINE_PREFERENCE)
+    return KeyedTable(spark, path, LABEL, keys=LINE_KEY, order=LINE_ORDER)
 
 
 def merge_labels(

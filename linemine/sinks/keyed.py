@@ -81,24 +81,29 @@ class KeyedTable:
             self._append(first, _SNAPSHOT)
             return
 
-        offers = storage.materialize(offers, "offers")
-        versions = self._scan(folders)
+        with (
+            storage.materialized(offers, "offers") as offers,
+            storage.materialized(self._winners(offers, folders, batch), "changes") as changes,
+        ):
+            if changes.isEmpty():
+                return
+            self._append(changes, _CHANGES)
+        if len(folders) >= self.max_folders:
+            self._append(self.read(), _SNAPSHOT)
+
+    def _winners(self, offers: DataFrame, folders: Sequence[str], batch: str) -> DataFrame:
+        """The offers that are new or beat the stored row, as they are to be stored."""
+        keys, rank, versions = list(self.keys), F.struct(*self.order), self._scan(folders)
         if offers.count() <= _MAX_BROADCAST_KEYS:
             # A small batch picks its rivals out of the table, which then needn't be shuffled.
-            offered = F.broadcast(offers.select(*self.keys))
-            versions = versions.join(offered, list(self.keys), "left_semi")
-        stored = self._latest(versions)
-        rank = F.struct(*self.order)
-        stored = stored.select(*self.keys, rank.alias("stored_rank"), "inserted_by", "updates")
-        compared = offers.join(stored, list(self.keys), "left")
-        changes = compared.where(F.isnull("updates") | (rank > F.col("stored_rank"))).select(
-            *columns,
-            F.coalesce("inserted_by", F.lit(batch)).alias("inserted_by"),
-            F.expr("coalesce(updates + 1, 0) AS updates"),
+            versions = versions.join(F.broadcast(offers.select(keys)), keys, "left_semi")
+        stored = self._latest(versions).select(*keys, rank.alias("held"), "inserted_by", "updates")
+        return (
+            offers.join(stored, keys, "left")
+            .where(F.isnull("updates") | (rank > F.col("held")))
+            .select(
+                *offers.columns,
+                F.coalesce("inserted_by", F.lit(batch)).alias("inserted_by"),
+                F.expr("coalesce(updates + 1, 0) AS updates"),
+            )
         )
-        changes = storage.materialize(changes, "changes")
-        if changes.isEmpty():
-            return
-        self._append(changes, _CHANGES)
-        if len(folders) >= self.max_folders:
-            self._append(self.read(), _SNAPSHOT)

@@ -7,6 +7,8 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -134,9 +136,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return fs.makeQualified(parsed).toString()
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which its own new folder is removed."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        fs, parsed = _hadoop(rows.sparkSession, folder)
+        fs.cancelDeleteOnExit(parsed)
+        fs.delete(parsed, True)

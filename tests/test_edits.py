@@ -82,6 +82,12 @@ def test_cut_off_words_show_as_edge_gaps():
     assert fit.alg.startswith("quick") and fit.alg.endswith("vani-")
 
 
+def test_note_in_the_margin_borrows_no_words():
+    assert labels("XIVMCM over the lazy dog and") == ["------ over the lazy dog and "]
+    assert labels("over the lazy dog and XIVMCM") == ["over the lazy dog and------- "]
+    assert labels("over the lazy dog and XIVMCMXX") == ["over the lazy dog and ---------"]
+
+
 def test_lines_around_the_core_are_tried_while_they_fit():
     lines = (
         "once the qvick", "brawn fox jumqed", "over the lazy dog", "xiv zzz qq", "the evening woods"

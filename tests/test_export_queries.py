@@ -60,6 +60,18 @@ def test_error_rates_count_edits_of_code_points(spark, collection):
     assert_rows(reports.character_error_rates(spark, collection), expected)
 
 
+def test_quantiles_have_the_right_rank(spark, collection):
+    rated = (row for row in table(collection, "scored_lines") if row["matchRate"] is not None)
+    generations = plain.grouped(rated, lambda row: row["id"].split("/")[0])
+    quantiles = reports.approx_match_rate_quantiles(spark, collection).collect()
+    assert len(quantiles) == 5 * len(generations)
+    for generation, pct, rate, lines in quantiles:
+        rates = [row["matchRate"] for row in generations[generation]]
+        assert lines == len(rates) and rate in rates
+        assert 100 * sum(other < rate for other in rates) <= (pct + 1) * lines
+        assert 100 * sum(other <= rate for other in rates) >= (pct - 1) * lines
+
+
 def test_coordinates_shrink_to_the_scan(spark, collection):
     sizes, expected = plain.image_sizes(collection), []
     for row in stated(collection, "generate_training_alto"):

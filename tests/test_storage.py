@@ -26,6 +26,13 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     assert storage.qualified(spark, file).startswith(storage.qualified(spark, shared))
 
 
+def test_table_for_a_block_is_gone_after_it(spark):
+    with storage.materialized(spark.range(3), "numbers") as numbers:
+        (file, *_) = numbers.inputFiles()
+        assert numbers.count() == 3
+    assert not storage.exists(spark, file)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
