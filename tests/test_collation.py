@@ -72,6 +72,34 @@ def test_volume_is_aligned_in_pieces_without_loss(spark):
     ).where("size(src_cuts) >= 3").count() == 1
 
 
+def _with_notes(lines: list[str]) -> list[str]:
+    return [f"{line} {prose(n, 9)}" if n % 5 == 0 else line for n, line in enumerate(lines)]
+
+
+REARRANGED = {
+    "skipped lines and notes": lambda lines: _with_notes([x for n, x in enumerate(lines) if n % 7]),
+    "notes in one half": lambda lines: _with_notes(lines[:250]) + lines[250:],
+    "swapped lines": lambda lines: [lines[n ^ 1 if n % 20 < 2 else n] for n in range(len(lines))],
+    "there and back": lambda lines: lines[:200] + lines[200:20:-1] + lines[20:200],
+    "backwards first": lambda lines: lines[400::-1] + lines[:90],
+}
+
+
+def test_cuts_cost_few_edits_in_disorderly_volumes(spark):
+    editions = {name: prose(1000 + n, 3500) for n, name in enumerate(REARRANGED)}
+    volumes = {
+        name: "\n".join(change(wrapped(editions[name]))) for name, change in REARRANGED.items()
+    }
+    texts = corpus(spark, editions, volumes)
+    passages = find_passages(number_documents(texts), Collation())
+    assert passages.where("size(src_cuts) > 1").count() >= 3
+    rows = records(align_passages(texts).where("length(alg) > 13000"))
+    assert {row["id"] for row in rows} == set(REARRANGED)
+    for row in rows:
+        src, dst = plain.check_alignment(row["alg"], row["alg2"], row["matches"])
+        assert row["edits"] <= 1.01 * plain.edit_distance(plain.one_space(dst), src), row["id"]
+
+
 def test_planted_lines_get_their_true_text(spark):
     works = {f"work{n}": prose(n, 2800) for n in range(3)}
     truth = dict(clean=works["work0"], noisy=works["work1"][:3000].rpartition(" ")[0])
