@@ -101,9 +101,8 @@ def _finalists(texts: DataFrame, n: int) -> DataFrame:
     sized = texts.withColumn("doc", F.expr("struct(-length(text) AS priority, doc AS hash)"))
     sketch = (
         spread_grams(sized, "doc", [n])
-        .select("ref", "doc", "part", F.xxhash64("gram").alias("gram"))
-        .where(F.col("gram") < int((_SKETCH_SHARE - 0.5) * 2**64))
-        .distinct()
+        .select("ref", "doc", "repeats", F.xxhash64("gram").alias("gram"))
+        .where(f"gram < {int((_SKETCH_SHARE - 0.5) * 2**64)} AND repeats > 0")
     )
     rank = F.dense_rank().over(Window.partitionBy("gram").orderBy("doc"))
     voters = (
@@ -115,8 +114,10 @@ def _finalists(texts: DataFrame, n: int) -> DataFrame:
     )
     votes = (
         sketch.where(f"ref = {OCR_SIDE}")
+        .selectExpr("doc.hash AS doc", "gram")
+        .distinct()
         .join(voters.hint("merge"), "gram")
-        .selectExpr("doc.hash AS doc", "explode(editions) AS src_doc", "size(editions) AS rivals")
+        .selectExpr("doc", "explode(editions) AS src_doc", "size(editions) AS rivals")
         .groupBy("doc", "src_doc")
         .agg(F.expr("array(double(count(*)), sum(pow(rivals, -2))) AS tallies"))
         .selectExpr("doc", "src_doc", "posexplode(tallies) AS (tally, votes)")

@@ -18,8 +18,9 @@ from linemine.session import spread
 
 _KEPT = r"[\p{L}\p{N}]"
 _SKIPPED = r"[^\p{L}\p{N}]"
-_CHUNK = 128
-_CHUNKS_PER_PART = 32
+_CHUNK = 64
+_CHUNKS_PER_PART = 64
+_PROBE = 8
 
 
 @dataclass(frozen=True)
@@ -60,47 +61,62 @@ def letters_of(text: Column | str) -> Column:
     return fold_case(F.regexp_replace(text, f"{_SKIPPED}+", ""))
 
 
-def text_chunks(texts: DataFrame, longest_gram: int) -> DataFrame:
+def text_chunks(texts: DataFrame, longest_gram: int, size: int = _CHUNK) -> DataFrame:
     """Cut ``text`` into numbered chunks, each followed by enough text to end its last gram."""
-    own = f".{{1,{_CHUNK}}}"
+    own = f".{{1,{size}}}"
     following = f"(?:{_SKIPPED}*+{_KEPT}){{0,{longest_gram - 1}}}"
-    pattern = f"(?s)(?=({_SKIPPED}{{{_CHUNK}}}|{own}{following})){own}"
+    pattern = f"(?s)(?=({_SKIPPED}{{{size}}}|{own}{following})){own}"
     chunks = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("chunk", "piece")
     return texts.select("*", chunks).drop("text")
 
 
-def chunk_grams(chunks: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """One row per ``gram`` of each length ``n``, with its span ``pos`` to ``end`` in the text."""
+def chunk_grams(chunks: DataFrame, lengths: Sequence[int], size: int = _CHUNK) -> DataFrame:
+    """One row per ``gram`` of each length ``n``, at offset ``pos`` in the text.
+
+    A row stands for ``repeats`` occurrences, the last of which spans ``last`` to ``end``. That is
+    just itself, except in a repetitive chunk, where a gram's first row stands for all and the
+    others for none. Dropping those keeps a page of one repeated word from flooding a join.
+    """
     others = [name for name in chunks.columns if name not in ("chunk", "piece")]
-    kept = chunks.withColumn("masked", F.regexp_replace("piece", _SKIPPED, " ")).select(
-        *others,
-        "chunk",
-        fold_case(F.expr("replace(masked, ' ')")).alias("letters"),
-        F.expr(f"length(replace(left(masked, {_CHUNK}), ' ')) AS own"),
-        F.expr(positions_where("masked", "_char != ' '")).alias("offsets"),
-    )
-    last = "least(own - 1, length(letters) - n)"
+    recurs = f"contains(substr(kept, at + 1), substr(kept, at, {_PROBE}))"
+    probes = f"sequence(1, greatest(length(kept) - {_PROBE}, 1), {_PROBE})"
+    per_length = ", ".join(f"{n}, left(kept, own + {n - 1})" for n in lengths)
+    indexes = "if(length(letters) >= n, sequence(0, length(letters) - n), null)"
+    repeats = """CASE WHEN NOT repetitive THEN 1L WHEN instr(letters, gram) <= index THEN 0
+        ELSE regexp_count(letters, '(?=' || gram || ')') END"""
+    last = "if(repetitive, length(letters) - n + 1 - instr(reverse(letters), reverse(gram)), index)"
     return (
-        kept.selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS n")
-        .selectExpr("*", f"explode(if({last} >= 0, sequence(0, {last}), null)) AS index")
+        chunks.withColumn("masked", F.regexp_replace("piece", _SKIPPED, " "))
+        .withColumn("kept", fold_case(F.expr("replace(masked, ' ')")))
+        .selectExpr(
+            *others,
+            "kept",
+            f"chunk * {size} AS base",
+            f"length(replace(left(masked, {size}), ' ')) AS own",
+            f"exists({probes}, at -> {recurs}) AS repetitive",
+            positions_where("masked", "_char != ' '") + " AS offsets",
+        )
+        .selectExpr("*", f"stack({len(lengths)}, {per_length}) AS (n, letters)")
+        .selectExpr("*", f"explode({indexes}) AS index")
+        .selectExpr("*", "substr(letters, index + 1, n) AS gram")
         .selectExpr(
             *others,
             "n",
-            "substr(letters, index + 1, n) AS gram",
-            f"chunk * {_CHUNK} + offsets[index] AS pos",
-            f"chunk * {_CHUNK} + offsets[index + n - 1] + 1 AS end",
+            "gram",
+            "base + offsets[index] AS pos",
+            f"{repeats} AS repeats",
+            f"base + offsets[{last}] AS last",
+            f"base + offsets[{last} + n - 1] + 1 AS end",
         )
     )
 
 
-def spread_grams(texts: DataFrame, key: str, lengths: Sequence[int]) -> DataFrame:
-    """``chunk_grams`` partitioned by ``key`` and ``part``, so a long text is many tasks' work.
-
-    Grouping by those two columns and any others needs no further shuffle.
-    """
-    chunks = text_chunks(texts.select("ref", key, "text"), max(lengths))
-    parts = chunks.selectExpr("*", f"int(chunk div {_CHUNKS_PER_PART}) AS part")
-    return chunk_grams(spread(parts, key, "part"), lengths)
+def spread_grams(
+    texts: DataFrame, key: str, lengths: Sequence[int], size: int = _CHUNK
+) -> DataFrame:
+    """``chunk_grams`` with ``ref`` and ``key``. A long text is cut into parts for many tasks."""
+    chunks = text_chunks(texts.select("ref", key, "text"), max(lengths), size)
+    return chunk_grams(spread(chunks, key, F.expr(f"chunk div {_CHUNKS_PER_PART}")), lengths, size)
 
 
 def shingles(corpus: DataFrame, n: int = Collation.gram_length) -> DataFrame:
@@ -133,8 +149,7 @@ def _match_sides(postings: DataFrame, gather_editions: Column, max_docs: int) ->
 
 def shared_gram_counts(texts: DataFrame, lengths: Sequence[int], max_docs: int) -> DataFrame:
     """Per length ``n``, ``src_doc`` and ``dst_doc``, the distinct rare grams ``shared``."""
-    grams = spread_grams(texts, "doc", lengths)
-    postings = grams.select("ref", "doc", "part", "gram").distinct().drop("part")
+    postings = spread_grams(texts, "doc", lengths).where("repeats > 0").select("ref", "doc", "gram")
     matched = _match_sides(postings, F.collect_set("doc"), max_docs)
     once = matched.select("gram_hash", "gram", "doc", "editions").distinct()
     pairs = once.selectExpr("length(gram) AS n", "explode(editions) AS src_doc", "doc AS dst_doc")
@@ -174,19 +189,13 @@ def parameter_sweep(
 def seeds(texts: DataFrame, settings: Collation) -> DataFrame:
     """The matches of rare grams between editions and OCR documents.
 
-    Repeats of a gram within ``link`` characters chain anyway, so they are merged first. A row thus
-    stands for ``seeds`` matches, from ``first`` to ``last`` on each side, ending at ``end``.
+    Repeats of a gram within a chunk of ``link + 1`` characters chain anyway, so a row stands for
+    ``seeds`` matches, from ``first`` to ``last`` on each side and ending at ``end``.
     """
     postings = (
-        spread_grams(texts, "doc", [settings.gram_length])
-        .groupBy("ref", "doc", "part", "gram", F.expr(f"pos div {settings.link + 1} AS cell"))
-        .agg(
-            F.expr("min(pos) AS first"),
-            F.expr("max(pos) AS last"),
-            F.expr("max(end) AS end"),
-            F.expr("count(*) AS repeats"),
-        )
-        .drop("part", "cell")
+        spread_grams(texts, "doc", [settings.gram_length], settings.link + 1)
+        .where("repeats > 0")
+        .selectExpr("ref", "doc", "gram", "pos AS first", "last", "end", "repeats")
     )
     gather = F.collect_list(F.struct("doc", "first", "last", "end", "repeats"))
     return (
