@@ -1,12 +1,13 @@
 """Training folders and line tables, each returned as it reads back from disk."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemine import storage
 from linemine.functions.paths import GENERATIONS, generation_of
 from linemine.operators import training
-from linemine.operators.selection import union_generations
 from linemine.plans import export
 from linemine.plans.export import Export
 from linemine.plans.mining import Mining
@@ -23,6 +24,7 @@ POOLED = Export(base=IMAGE_ROOT)
 BY_GENERATION = Export(base=IMAGE_ROOT, by_generation=True)
 
 _BOX = ("x", "y", "w", "h")
+_MINED_LINE = "generation string, img string, seq int, x int, y int, w int, h int, content string"
 
 
 def _stored_lines(data: Collection) -> DataFrame:
@@ -151,18 +153,13 @@ def mine_each_generation(spark: SparkSession, folder: str) -> DataFrame:
     data = Collection(spark, folder)
     ocr, editions = data.unpacked("alto_files"), data.unpacked("edition_files")
     mining = Mining(spark, ocr, editions, data.output("mined"), export=POOLED)
-    files = {
-        generation: export.read_training_files(spark, f"{mining.folder_of(generation)}/training")
-        for generation in mining.each_generation()
-    } or {"": data.table("alto_files").where("false")}
-    return union_generations(
-        *(
-            _lines_in(own).select(
-                F.lit(name).alias("generation"), _image_name(), "seq", *_BOX, "content"
-            )
-            for name, own in files.items()
-        )
-    )
+
+    def training_lines(generation: str) -> DataFrame:
+        files = export.read_training_files(spark, f"{mining.folder_of(generation)}/training")
+        return _lines_in(files).select(F.lit(generation), _image_name(), "seq", *_BOX, "content")
+
+    none = spark.createDataFrame([], _MINED_LINE).limit(0)
+    return reduce(DataFrame.union, map(training_lines, mining.each_generation()), none)
 
 
 def mine_pooled_generations(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemine import storage
 from linemine.operators.groups import top_per_group
@@ -21,7 +22,8 @@ class KeyedTable:
 
     A merge writes a new folder and never touches an old one, and readers ignore folders that are
     not marked complete. So a stop at any moment leaves the previous table readable, and a small
-    batch costs a small write. Only one process may merge at a time.
+    batch costs a small write. Only one process may merge at a time. Folders older than the
+    newest snapshot are no longer read.
 
     Every row also records the batch that inserted its key (``inserted_by``) and how often it was
     replaced since (``updates``).
@@ -72,7 +74,7 @@ class KeyedTable:
 
         Merging the same rows again therefore changes nothing, which makes replays safe.
         """
-        columns = self._scan([]).drop("inserted_by", "updates").columns
+        columns = StructType.fromDDL(self.schema).names
         descending = [F.desc(name) for name in self.order]
         offers = top_per_group(rows.select(*columns), self.keys, descending, 1).drop("place")
         folders = self._live_folders()

@@ -25,7 +25,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(request):
     settings = {
-        "spark.master": "local[*]",
+        # A second attempt per task lets tests exercise retries.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

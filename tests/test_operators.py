@@ -11,7 +11,7 @@ from linemine import schemas
 from linemine.operators import dataset, reports, selection
 from linemine.operators.documents import ocr_text, text_lines
 from linemine.operators.graph import connected_components
-from linemine.operators.groups import top_per_group, with_position
+from linemine.operators.groups import top_per_group, with_group_counts, with_position
 from linemine.operators.layout import damaged_lines
 from linemine.operators.overlaps import overlapping_boxes
 from linemine.operators.scoring import score_lines
@@ -82,6 +82,14 @@ def test_large_top_is_ranked_in_two_steps(spark):
     assert_rows(top, expected)
 
 
+def test_totals_reach_every_row_of_a_hot_group(spark):
+    rows = spark.range(3000).selectExpr("id", "least(id, 2) AS key")
+    counted = with_group_counts(rows, "key", size="true", even="id % 2 = 0")
+    assert_rows(
+        counted, [(0, 0, 1, 1), (1, 1, 1, 0), *((2, n, 2998, 1499) for n in range(2, 3000))]
+    )
+
+
 def test_positions_run_through_ties_and_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -7,9 +7,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
-from linemine import storage
-from linemine.sinks.files import file_digests, write_files
+from linemine import sinks, storage
+from linemine.sinks.files import DRAFT_SUFFIX, file_digests, write_files
 from linemine.sinks.keyed import KeyedTable
 from linemine.sinks.tables import write_jsonl
 from linemine.sources.alto import read_alto
@@ -66,6 +67,25 @@ def test_parts_are_joined_in_order(spark, tmp_path):
     assert_rows(file_digests(parts), [("f", hashlib.sha256(expected).hexdigest())])
 
 
+def test_task_that_dies_within_a_file_leaves_only_whole_files(spark, tmp_path, monkeypatch):
+    write = sinks.files._write
+
+    def die_on_first_attempt(fs, base, rows):
+        def until_death():
+            for number, row in enumerate(rows):
+                if number == 15 and TaskContext.get().attemptNumber() == 0:
+                    raise OSError("made-up loss of the executor")
+                yield row
+
+        write(fs, base, until_death())
+
+    monkeypatch.setattr(sinks.files, "_write", die_on_first_attempt)
+    parts = spark.range(400).selectExpr("id div 10 || '.txt' path", "id part", "'ab' content")
+    write_files(parts, str(tmp_path))
+    assert list(tmp_path.glob(f"*{DRAFT_SUFFIX}"))
+    assert [file.read_text() for file in tmp_path.glob("*.txt")] == ["ab" * 10] * 40
+
+
 def test_parts_stay_together_when_joins_on_the_path_turn_into_broadcasts(spark, tmp_path):
     names = spark.range(5).selectExpr("string(id) AS path")
     head, tail = (names.selectExpr("path", f"{n} AS part", f"'{n}' AS content") for n in (0, 1))
