@@ -63,6 +63,9 @@ def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
 INPUT = _arg("input", help="input path")
 LINES = _arg("input", nargs="+", help="folders or globs of scored lines; several are pooled")
 OUTPUT = _arg("output", help="output path")
+OCR = _arg("ocr", help="folder with one subfolder of ALTO files per generation")
+IMAGES = _arg("images", help="folder of scans")
+BATCH = _arg("batch", help="name of this delivery")
 WORK_DIR = _arg("--work-dir", default=".", help="folder to which ids and image names are relative")
 MARKER = _arg("--marker", default=DEFAULT_MARKER, help="what follows the #s that open an edition")
 FORMAT = _arg("--format", choices=["parquet", "json"], default="parquet", help="table format")
@@ -83,10 +86,9 @@ SCORING = (
     _arg("--fix-longs", action="store_true", help="restore the long s"),
     FIELDS,
 )
-SELECTION = (
-    _arg("-f", "--filter", default=DEFAULT_FILTER, help="SQL condition on scored lines"),
-    _arg("-n", "--lines", type=int, help="most lines per book; 0 or none takes all"),
-)
+FILTER = _arg("-f", "--filter", default=DEFAULT_FILTER, help="SQL condition on scored lines")
+SELECTION = (FILTER, _arg("-n", "--lines", type=int, help="most lines per book; 0 takes all"))
+BY_GENERATION = _arg("--by-generation", action="store_true", help="one subfolder per generation")
 BASE = _arg("-b", "--base", default="", help="text put before each image name")
 SCALING = (
     _arg("-s", "--scale", action="store_true", help="shrink coordinates to the stored scans"),
@@ -98,7 +100,7 @@ SPLIT = (
     _arg("--seed", type=int, default=0, help="seed of the split"),
 )
 MINING = (
-    _arg("ocr", help="folder with one subfolder of ALTO files per generation"),
+    OCR,
     _arg("editions", help="folder of marked-up editions, or JSON Lines named *.json"),
     *(OUTPUT, WORK_DIR, MARKER, *COLLATION, *SCORING, *SELECTION, BASE, *SPLIT),
 )
@@ -144,7 +146,7 @@ def _ingest_alto(spark, args):
     ingest.ingest_alto(spark, args.input, args.output, args.work_dir)
 
 
-@_command("merge-documents", INPUT, OUTPUT, _arg("batch", help="name of this delivery"), WORK_DIR)
+@_command("merge-documents", INPUT, OUTPUT, BATCH, WORK_DIR)
 def _merge_documents(spark, args):
     """Upsert ALTO files into a table of the newest valid OCR documents."""
     files = read_files(spark, args.input, args.work_dir, is_ocr_file("path"))
@@ -173,8 +175,7 @@ def _score(spark, args):
 
 @_command(
     "generate-alto",
-    *(LINES, OUTPUT, FIELDS, *SELECTION, BASE, *SCALING),
-    _arg("--by-generation", action="store_true", help="give each generation a subfolder"),
+    *(LINES, OUTPUT, FIELDS, *SELECTION, BASE, *SCALING, BY_GENERATION),
     _arg("--refresh", action="store_true", help="update an existing folder in place"),
 )
 def _generate_alto(spark, args):
@@ -202,13 +203,26 @@ def _patch_alto(spark, args):
     )
 
 
+@_command("merge-labels", LINES, OUTPUT, BATCH, FIELDS, FILTER)
+def _merge_labels(spark, args):
+    """Upsert scored lines into a table of each line's best label."""
+    export.merge_labels(_lines(spark, args), args.output, args.batch, args.filter)
+
+
+@_command("from-alignments", INPUT, OUTPUT, FORMAT, *SCORING, *SELECTION, BASE, BY_GENERATION)
+def _from_alignments(spark, args):
+    """Go from alignments to training files. Run it again to resume."""
+    settings = (_scoring(args), _export(args), args.format)
+    mining.train_from_alignments(spark, args.input, args.output, *settings)
+
+
 @_command("compile", INPUT, OUTPUT, *SPLIT)
 def _compile(spark, args):
     """Compile a training folder into a table of normalized, split lines."""
     export.compile_training_set(spark, args.input, args.output, args.weights, args.seed)
 
 
-@_command("pending", _arg("images", help="the scans"), MINING[0], OUTPUT, WORK_DIR, *SCANS)
+@_command("pending", IMAGES, OCR, OUTPUT, WORK_DIR, *SCANS)
 def _pending(spark, args):
     """List the scans that each generation has yet to read."""
     paths = (args.images, args.ocr, args.output, args.work_dir)
@@ -230,7 +244,7 @@ def _mine(spark, args):
 
 @_command(
     "bootstrap",
-    *(_arg("images", help="the scans"), *MINING, *SCANS),
+    *(IMAGES, *MINING, *SCANS),
     _arg("--model", required=True, help="the starting model"),
     _arg("--recognizer", required=True, type=shlex.split, help="command from a scan to its ALTO"),
     _arg("--trainer", required=True, type=shlex.split, help="command that fine-tunes a model"),

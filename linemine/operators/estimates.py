@@ -15,7 +15,7 @@ from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import task_count
 
 _BUCKET_BITS = 16
-_LEAST_SHARE_OF_BUCKETS = 1 / 32
+_LEAST_SHARE_OF_BUCKETS = 1 / 12
 _GRAMS_COUNTED_EXACTLY = 250_000
 
 _SKETCH_SHARE = 0.25
