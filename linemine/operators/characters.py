@@ -8,6 +8,7 @@ from linemine.functions.paths import GENERATIONS, generation_of, physical_book
 from linemine.functions.text import characters, strip, unicode_form
 from linemine.operators.dataset import normalize_labels
 from linemine.operators.selection import best_per_box, quality_filter
+from linemine.session import spread
 
 PAIR = ["src_char", "dst_char"]
 
@@ -78,7 +79,7 @@ def error_model(counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
         .agg(F.sum("n").alias("total"))
     )
     alphabet = totals.agg(F.collect_list("src_char")).scalar()
-    pairs = totals.select(
+    pairs = spread(totals).select(
         "*", F.size(alphabet).alias("size"), F.explode(alphabet).alias("dst_char")
     )
     prob = f"(coalesce(n, 0) + {smoothing}D) / (total + {smoothing}D * size) AS prob"

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.functions.offsets import positions_where
 from linemine.functions.text import fold_case
-from linemine.schemas import OCR_SIDE
+from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import spread
 
 _KEPT = r"[\p{L}\p{N}]"
 _SKIPPED = r"[^\p{L}\p{N}]"
 _CHUNK = 64
 _CHUNKS_PER_PART = 64
+
+# A chunk counts as repetitive if one of its stretches of this many letters comes again.
 _PROBE = 8
 
 
@@ -65,6 +67,7 @@ def text_chunks(texts: DataFrame, longest_gram: int, size: int = _CHUNK) -> Data
     """Cut ``text`` into numbered chunks, each followed by enough text to end its last gram."""
     own = f".{{1,{size}}}"
     following = f"(?:{_SKIPPED}*+{_KEPT}){{0,{longest_gram - 1}}}"
+    # The look-ahead captures more than is consumed. A chunk without letters needs no more.
     pattern = f"(?s)(?=({_SKIPPED}{{{size}}}|{own}{following})){own}"
     chunks = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("chunk", "piece")
     return texts.select("*", chunks).drop("text")
@@ -128,11 +131,14 @@ def _match_sides(postings: DataFrame, gather_editions: Column, max_docs: int) ->
     """The OCR side's postings of rare grams, each with the array of the ``editions``' postings.
 
     One shuffle both counts a gram's documents and joins its sides. The rank filter runs before
-    that shuffle too, so a task sends on only as much of a stock phrase as proves it to be one.
+    that shuffle too, so a task sends on only as much of a stock phrase as proves it to be one,
+    and no array holds more than ``max_docs + 1`` documents.
     """
     by_gram = Window.partitionBy("gram_hash", "gram")
     by_doc, by_side = by_gram.orderBy("ref", "doc"), by_gram.orderBy("ref")
     whole = by_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = EDITION_SIDE - OCR_SIDE
+    editions_of_page = by_side.rangeBetween(step, step)
     return (
         # Sorting by the hash first settles most comparisons without looking at the strings.
         postings.withColumn("gram_hash", F.xxhash64("gram"))
@@ -141,7 +147,7 @@ def _match_sides(postings: DataFrame, gather_editions: Column, max_docs: int) ->
         .select(
             "*",
             F.max("rank").over(whole).alias("docs"),
-            gather_editions.over(by_side.rangeBetween(1, 1)).alias("editions"),
+            gather_editions.over(editions_of_page).alias("editions"),
         )
         .where(f"ref = {OCR_SIDE} AND docs <= {max_docs} AND size(editions) > 0")
     )

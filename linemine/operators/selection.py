@@ -51,12 +51,16 @@ def keep_selected(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return lines.join(keys, ["id", "lineID"], "left_semi")
 
 
+def cap_per_book(lines: DataFrame, n: int | None) -> DataFrame:
+    """Keep each book's best lines, so that large books don't dominate. None or 0 keeps all."""
+    return keep_selected(lines, top_lines_per_book(lines, n)) if n else lines
+
+
 def select_lines(
     lines: DataFrame, predicate: str = DEFAULT_FILTER, per_book: int | None = None
 ) -> DataFrame:
-    """Filter lines, then cap each book so that large books don't dominate. 0 means no cap."""
-    good = quality_filter(lines, predicate)
-    return keep_selected(good, top_lines_per_book(good, per_book)) if per_book else good
+    """Filter lines, then cap each book."""
+    return cap_per_book(quality_filter(lines, predicate), per_book)
 
 
 def drop_incomplete(lines: DataFrame) -> DataFrame:

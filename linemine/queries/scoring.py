@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemine import storage
 from linemine.functions.paths import GENERATIONS, book_key, generation_of
 from linemine.functions.text import strip
 from linemine.operators import dataset, selection
@@ -43,11 +44,11 @@ def score_lines_with_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_lines_from_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's ten best training lines, straight from the alignments."""
-    lines = score_lines(Collection(spark, folder).wide("alignments"))
-    best = selection.select_lines(lines, per_book=10)
-    return best.select(
-        book_key("id").alias("book"), "id", "begin", "lineID", "srcText", "matchRate"
-    )
+    good = selection.quality_filter(score_lines(Collection(spark, folder).wide("alignments")))
+    # The cap reads its input twice, and scoring is too costly to repeat.
+    good = storage.materialize(good.select("id", "begin", "lineID", "srcText", "matchRate"), "good")
+    best = selection.cap_per_book(good, 10)
+    return best.select(book_key("id").alias("book"), *good.columns)
 
 
 def rank_scored_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,5 +22,5 @@ SELECT id, nlines, "begin", dstText, src, matches, srcAlg, dstAlg, dstLength,
                  FOR side IN [srcAlg, dstAlg]])::INT AS leadGap,
        list_max([length(regexp_extract(side, '(-+)[\t-\r ]*$', 1))
                  FOR side IN [srcAlg, dstAlg]])::INT AS tailGap,
-       coalesce(list_avg(digits), 1) AS digitMatch, lineID
+       coalesce(list_sum(digits) / len(digits), 1) AS digitMatch, lineID
 FROM labelled

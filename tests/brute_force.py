@@ -174,7 +174,8 @@ def image_sizes(collection: str) -> dict[str, tuple]:
 
 def edit_distance(line: str, text: str, anywhere: bool = False) -> int:
     """The full table, one row at a time; ``anywhere`` compares with the text's best piece."""
-    codes, steps = np.array([ord(c) for c in text], int), np.arange(len(text) + 1)
+    codes = np.array([ord(c) for c in text], np.int32)
+    steps = np.arange(len(text) + 1, dtype=np.int32)
     row = steps * (not anywhere)
     for character in line:
         best = row + 1
