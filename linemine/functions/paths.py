@@ -12,6 +12,7 @@ from linemine.functions.text import ColumnOrName
 # The starting model's pass, then the passes of the two retrained models.
 GENERATIONS = ("print", "gen1-print", "gen2-print")
 
+_MAX_NAME_BYTES = 255
 _IMAGE_SUFFIX = r"(?i)\.(png|jpg|tiff)\z"
 
 
@@ -67,3 +68,13 @@ def ocr_output_path(generation: ColumnOrName, img: ColumnOrName) -> Column:
 def is_unsafe(path: ColumnOrName) -> Column:
     """Whether a path would leave the folder it is put under, or cannot stand in a manifest."""
     return F.regexp_like(path, F.lit(r"\A/|(\A|/)\.\.(/|\z)|[\n\x00]"))
+
+
+def has_overlong_name(path: ColumnOrName) -> Column:
+    """Whether a segment is longer than file systems allow."""
+    return F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
+
+
+def canonical(path: ColumnOrName) -> Column:
+    """A relative path without its empty and ``.`` segments, which name no folder."""
+    return F.regexp_replace(path, r"(?<![^/])\.?/", "")

@@ -51,7 +51,10 @@ def number_documents(corpus: DataFrame) -> DataFrame:
 
 
 def with_ids(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace the numbers ``src_doc`` and ``dst_doc`` by the ids ``src`` and ``id``."""
+    """Replace the numbers ``src_doc`` and ``dst_doc`` by the ids ``src`` and ``id``.
+
+    The join on editions comes last, where adaptive execution is free to split a much-copied one.
+    """
     named = pairs.join(texts.selectExpr("doc AS dst_doc", "id"), "dst_doc").join(
         texts.selectExpr("doc AS src_doc", "id AS src"), "src_doc"
     )

@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between different nodes ``a`` and ``b``, each ``node`` with its least ``root``.
 
     This alternates large-star and small-star steps (Kiveris et al. 2014). The number of steps
-    grows with the logarithm of a chain's length, and a hub's neighbours are never gathered.
+    grows with the logarithm of a chain's length, and a hub's neighbours are never gathered:
+    minima are taken before each shuffle, and adaptive execution splits a hub's side of a join.
     """
     oriented = links.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     edges = storage.materialize(oriented.where("child != parent"), "edges")

@@ -5,18 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every generation runs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Broadcast only what was measured to be small. Estimates ignore how much explode multiplies.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every generation runs the same few hundred generated classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -24,9 +26,13 @@ _SMALL_SPLIT_BYTES = 16 << 20
 
 
 def get_session(name: str = "linemine", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with ``DEFAULTS``, overridden by ``settings``."""
-    options = {**DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    """Start or reuse a session. ``DEFAULTS`` fill in what neither caller nor cluster has set."""
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
