@@ -1,9 +1,39 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.operators.joins import salted_join
+
+TASK_LINKS = 250_000
+
+
+def least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links that a task holds, and the least node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(lifted := parents[parents], parents):
+            parents = lifted
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parents]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes."""
+    if held := list(batches):
+        edges = pa.Table.from_batches(held)
+        nodes, roots = least_linked(edges["child"].to_numpy(), edges["parent"].to_numpy())
+        moved = nodes != roots
+        yield pa.record_batch([nodes[moved], roots[moved]], schema=edges.schema)
 
 
 def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
@@ -12,11 +42,9 @@ def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
 
 def _flatten(edges: DataFrame) -> DataFrame:
     """Point children at their grandparents, then a child's parents at the lowest of them."""
-    lifted = edges.join(_lowest_parents(edges, "parent"), "parent", "left").selectExpr(
-        "child", "coalesce(lowest, parent) AS parent"
-    )
-    lifted = lifted.distinct()
-    merged = lifted.join(_lowest_parents(lifted, "child"), "child")
+    lifted = salted_join(edges, _lowest_parents(edges, "parent"), "parent")
+    lifted = lifted.selectExpr("child", "coalesce(lowest, parent) AS parent").distinct()
+    merged = salted_join(lifted, _lowest_parents(lifted, "child"), "child")
     return merged.selectExpr("if(parent = lowest, child, parent) child", "lowest parent").distinct()
 
 
@@ -31,12 +59,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between different nodes ``a`` and ``b``, each ``node`` with its least ``root``.
 
     This alternates large-star and small-star steps (Kiveris et al. 2014). The number of steps
-    grows with the logarithm of a chain's length, and a hub's neighbours are never gathered:
-    minima are taken before each shuffle, and adaptive execution splits a hub's side of a join.
+    grows with the logarithm of a chain's length, and a hub's neighbours are never gathered: minima
+    are taken before each shuffle, and joins are salted. Once no more than ``TASK_LINKS`` edges are
+    left, one task finishes the work. Each step's table is removed when the next has been written.
     """
-    oriented = links.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    edges = storage.materialize(oriented.where("child != parent"), "edges")
-    while not _is_flat(edges):
-        edges = storage.materialize(_flatten(edges), "edges")
-    roots = edges.selectExpr("parent AS node", "parent AS root").distinct()
-    return edges.selectExpr("child AS node", "parent AS root").unionByName(roots)
+    step = links.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+    step = step.where("child != parent")
+    with ExitStack() as tables:
+        while True:
+            with tables.pop_all():
+                edges = tables.enter_context(storage.materialized(step, "edges"))
+            if edges.count() <= TASK_LINKS:
+                edges = edges.coalesce(1).mapInArrow(_contract, edges.schema)
+                break
+            if _is_flat(edges):
+                break
+            step = _flatten(edges)
+        members = edges.selectExpr("explode(array(child, parent)) AS node", "parent AS root")
+        return storage.materialize(members.distinct(), "components")

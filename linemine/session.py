@@ -22,7 +22,7 @@ DEFAULTS = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_SMALL_SPLIT_BYTES = 16 << 20
+_SMALL_SPLIT_BYTES = 4 << 20
 
 
 def get_session(name: str = "linemine", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,7 +36,8 @@ def get_session(name: str = "linemine", settings: Mapping[str, str] | None = Non
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -66,10 +67,15 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return spread(rows.withColumn("key_hash", F.xxhash64(*keys)), "key_hash")
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files of a freshly read table."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether a freshly read table is too small to give every core a split of its own."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return size < scan.sparkSession.sparkContext.defaultParallelism * _SMALL_SPLIT_BYTES
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return stored_bytes(scan) < cores * _SMALL_SPLIT_BYTES
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Nothing here deletes what it did not create. Earlier output is set aside under `
 """
 
 import re
-import tempfile
 import time
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from linemine.session import is_local
@@ -118,14 +118,18 @@ def set_aside(spark: SparkSession, path: str) -> None:
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    """The folder that the session's settings offer to all of its tasks.
+
+    That is ``spark.checkpoint.dir``. A session of one process may leave it unset and use the
+    folder that Spark keeps for the application under ``spark.local.dir``.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linemine-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

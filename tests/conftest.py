@@ -41,7 +41,10 @@ def spark(request):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
