@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -20,9 +21,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def chain_hash(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """One 64-bit hash for each row of some unsigned columns. The columns' order matters."""
-    hashes = np.ones(1, np.uint64)
+def chain_hash(columns: Iterable[np.ndarray], earlier: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash for each row of some unsigned columns, continuing that of ``earlier`` ones."""
+    hashes = np.ones(1, np.uint64) if earlier is None else earlier
     for column in columns:
         hashes = scramble(hashes * GOLDEN + column)
     return hashes
@@ -80,3 +81,22 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return flattened(lists)[0].reshape(len(lists), -1)
+
+
+def run_counts(
+    values: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run's distinct values in ascending order, their counts, and the runs' new offsets."""
+    values = values.copy()
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    changes[offsets] = True
+    starts = np.flatnonzero(changes)
+    return values[starts[:-1]], np.diff(starts), np.searchsorted(starts, offsets)
+
+
+def places_in(known: np.ndarray | pa.Array, values: np.ndarray | pa.Array) -> np.ndarray:
+    """The index of each value among the known ones, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()

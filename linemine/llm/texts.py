@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linemine.llm.arrays import GOLDEN, chain_hash, offsets_of, ranges, run_offsets, scramble
+from linemine.llm.arrays import (
+    GOLDEN,
+    chain_hash,
+    offsets_of,
+    ranges,
+    run_counts,
+    run_offsets,
+    scramble,
+)
 from linemine.session import use_all_cores
 
 _SLICE_BYTES = 1 << 19
@@ -21,6 +29,8 @@ _ASCII_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SIGNS = r"[^\x00-\x7f\pL\pM\pN]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
+Derive = Callable[[pa.Array], Sequence]
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that make a table a corpus."""
@@ -42,23 +52,36 @@ def text_slices(
             yield others[start:end], texts[start:end].fill_null("")
 
 
-def map_texts(rows: DataFrame, derive: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+def map_texts(rows: DataFrame, derive: Derive, added: str, size: int = _SLICE_BYTES) -> DataFrame:
     """Replace ``text`` by the columns ``added``, which ``derive`` makes from a slice of texts."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
     types = to_arrow_schema(StructType.fromDDL(added)).types
     names = schema.names
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for others, texts in text_slices(batches):
+        for others, texts in text_slices(batches, size):
             derived = [pa.array(values, kind) for values, kind in zip(derive(texts), types)]
             yield pa.record_batch(others.columns + derived, names)
 
     return rows.mapInArrow(each_slice, schema)
 
 
-def map_documents(docs: DataFrame, derive: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+def map_documents(
+    docs: DataFrame, derive: Derive, added: str, size: int = _SLICE_BYTES
+) -> DataFrame:
     """One row for each row of a corpus: its ``doc_id`` and what ``derive`` makes of its text."""
-    return map_texts(use_all_cores(id_and_text(docs)), derive, added)
+    return map_texts(use_all_cores(id_and_text(docs)), derive, added, size)
+
+
+def filter_documents(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of a corpus, with all their columns, whose text passes ``keep``."""
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([keep(some) for _, some in slices]))
+
+    return docs.where(is_kept(F.col("text").cast("string")))
 
 
 def characters(texts: pa.Array, code_of: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +140,8 @@ class Terms:
 
     def as_sets(self) -> "Terms":
         """Each text's distinct terms, ascending."""
-        hashes = self.hashes.copy()
-        for start, end in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist()):
-            hashes[start:end].sort()
-        is_new = np.ones(len(hashes) + 1, bool)
-        is_new[1:-1] = hashes[1:] != hashes[:-1]
-        is_new[self.offsets] = True
-        kept = np.flatnonzero(is_new[:-1])
-        return Terms(hashes[kept], np.searchsorted(kept, self.offsets))
+        hashes, _, offsets = run_counts(self.hashes, self.offsets)
+        return Terms(hashes, offsets)
 
 
 def _split(texts: pa.Array, separators: bytes) -> Terms:
