@@ -53,3 +53,10 @@ def positions_where(text: str, condition: str) -> str:
     """The offsets of the characters ``_char`` that meet a condition."""
     marked = f"transform(split({text}, ''), (_char, _at) -> if({condition}, _at, null))"
     return f"array_compact({marked})"
+
+
+def running_sums(values: str) -> str:
+    """Each entry of an array plus all before it, in as many passes as its size has bits."""
+    bits = f"sequence(0, int(log2(greatest(size({values}), 1))))"
+    added = "_sum + coalesce(get(_sums, _at - shiftleft(1, _bit)), 0)"
+    return f"aggregate({bits}, {values}, (_sums, _bit) -> transform(_sums, (_sum, _at) -> {added}))"

@@ -1,7 +1,8 @@
 """Realign a batch of lines under learned character costs, all lines side by side."""
 
-from collections.abc import Mapping, Sequence
-from itertools import islice
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, groupby
 
 import numpy as np
 
@@ -11,9 +12,8 @@ from linemine.functions.edits import code_points
 # Costs of the pairs that nothing was learned about. A negative cost is evidence for a match.
 _EQUAL, _UNEQUAL, _GAPPED = -2.0, 2.0, 4.0
 
-# Longer lines are realigned in stretches of this many columns, which bounds the tables.
-_STRETCH = 256
-_STRETCHES_AT_ONCE = 256
+# The most table cells that are kept at once for tracing paths back.
+_CELLS = 1 << 23
 
 _TAKES_SRC, _TAKES_DST = 1, 2
 
@@ -24,7 +24,7 @@ def _cost_matrix(alphabet: np.ndarray, costs: Costs) -> np.ndarray:
     names = [" " if name.isspace() else name for name in map(chr, alphabet)]
     distinct, index = np.unique(code_points("".join(names)), return_inverse=True)
     place = {chr(code): n for n, code in enumerate(distinct)}
-    matrix = np.where(np.eye(len(distinct), dtype=bool), _EQUAL, _UNEQUAL).astype(np.float32)
+    matrix = np.where(np.eye(len(distinct), dtype=bool), _EQUAL, _UNEQUAL)
     matrix[place[GAP], :] = matrix[:, place[GAP]] = _GAPPED
     for (src, dst), cost in costs.items():
         if src in place and dst in place:
@@ -39,52 +39,68 @@ def _padded(texts: Sequence[str], alphabet: np.ndarray) -> tuple[np.ndarray, np.
     return np.searchsorted(alphabet, code_points(joined)).reshape(len(texts), -1), lengths
 
 
-def _cheapest_paths(pairs: Sequence[tuple[str, str]], costs: Costs) -> list[tuple[str, str, float]]:
-    alphabet = np.unique(code_points(GAP + "".join(src + dst for src, dst in pairs)))
-    matrix, gap = _cost_matrix(alphabet, costs), np.searchsorted(alphabet, ord(GAP))
-    (src, row), (dst, column) = (_padded(side, alphabet) for side in zip(*pairs))
-
-    skipping = np.cumsum(matrix[src, gap], axis=1)
-    best = skipping
-    moves = np.full((dst.shape[1], *src.shape), _TAKES_SRC, np.uint8)
-    for at in range(1, dst.shape[1]):
-        inserted = best + matrix[gap, dst[:, at, None]]
-        arriving = inserted.copy()
-        paired = best[:, :-1] + matrix[src[:, 1:], dst[:, at, None]]
-        np.minimum(paired, inserted[:, 1:], out=arriving[:, 1:])
-        direct = arriving - skipping
-        reached = np.minimum.accumulate(direct, axis=1)
-        moves[at] = np.where(reached < direct, _TAKES_SRC, _TAKES_DST + (arriving < inserted))
-        best = reached + skipping
-    moves[0, :, 0] = 0
-
-    lines, steps = np.arange(len(pairs)), []
-    while (move := moves[column, lines, row]).any():
-        takes_src, takes_dst = move & _TAKES_SRC > 0, move & _TAKES_DST > 0
-        steps.append(np.where([takes_src, takes_dst], [src[lines, row], dst[lines, column]], gap))
-        row, column = row - takes_src, column - takes_dst
-
-    results = []
-    for path in np.stack(steps[::-1], axis=-1).swapaxes(0, 1):
-        path = path[:, (path != gap).any(axis=0)]
-        alg, alg2 = (alphabet[side].tobytes().decode("utf-32-le") for side in path)
-        results.append((alg, alg2, float(matrix[path[0], path[1]].sum())))
-    return results
+class _Tables:
+    """The cost tables of some pairs of texts, side by side."""
+
+    def __init__(self, pairs: Sequence[tuple[str, str]], costs: Costs):
+        self.alphabet = np.unique(code_points(GAP + "".join(src + dst for src, dst in pairs)))
+        self.matrix = _cost_matrix(self.alphabet, costs)
+        self.gap = np.searchsorted(self.alphabet, ord(GAP))
+        sides = (_padded(side, self.alphabet) for side in zip(*pairs))
+        (self.src, self.rows), (self.dst, self.columns) = sides
+
+    def fill(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Column by column, the least cost of each cell and the move that leads to it."""
+        matrix, src, gap = self.matrix, self.src, self.gap
+        best = skipping = np.cumsum(matrix[src, gap], axis=1)
+        yield best, np.broadcast_to(np.arange(src.shape[1]) > 0, src.shape) * _TAKES_SRC
+        for read in self.dst.T[1:, :, None]:
+            inserted = best + matrix[gap, read]
+            arriving = inserted.copy()
+            np.minimum(best[:, :-1] + matrix[src[:, 1:], read], inserted[:, 1:], arriving[:, 1:])
+            direct = arriving - skipping
+            reached = np.minimum.accumulate(direct, axis=1)
+            best = reached + skipping
+            yield best, np.where(reached < direct, _TAKES_SRC, _TAKES_DST + (arriving < inserted))
+
+    def cheapest_paths(self) -> Iterator[tuple[str, str, float]]:
+        moves = np.array([move.astype(np.uint8) for _, move in self.fill()])
+        lines, row, column = np.arange(len(self.src)), self.rows, self.columns
+        steps = [np.full((2, len(lines)), self.gap)]
+        while (move := moves[column, lines, row]).any():
+            takes = move & _TAKES_SRC > 0, move & _TAKES_DST > 0
+            steps.append(np.where(takes, [self.src[lines, row], self.dst[lines, column]], self.gap))
+            row, column = row - takes[0], column - takes[1]
+        for path in np.stack(steps[::-1], axis=-1).swapaxes(0, 1):
+            path = path[:, (path != self.gap).any(axis=0)]
+            alg, alg2 = (self.alphabet[side].tobytes().decode("utf-32-le") for side in path)
+            yield alg, alg2, float(self.matrix[path[0], path[1]].sum())
+
+
+def _traceable(src: str, dst: str, costs: Costs) -> list[tuple[str, str]]:
+    """Halve a pair whose table is too large to keep, at a cell of a best path (Hirschberg 1975)."""
+    if len(src) * len(dst) <= _CELLS or len(dst) < 2:
+        return [(src, dst)]
+    half = len(dst) // 2
+    before, after = (
+        deque(_Tables([pair], costs).fill(), maxlen=1)[0][0][0]
+        for pair in ((src, dst[:half]), (src[::-1], dst[half:][::-1]))
+    )
+    row = int(np.argmin(before + after[::-1]))
+    return _traceable(src[:row], dst[:half], costs) + _traceable(src[row:], dst[half:], costs)
 
 
 def realign(alignments: Sequence[tuple[str, str]], costs: Costs) -> list[tuple[str, str, float]]:
-    """For each alignment, the cheapest one of the same two texts and its cost."""
-    starts = [range(0, len(alg), _STRETCH) for alg, _ in alignments]
-    stretches = [
-        tuple(side[start : start + _STRETCH].replace(GAP, "") for side in sides)
-        for sides, own in zip(alignments, starts)
-        for start in own
-    ]
-    by_size = sorted(set(stretches), key=lambda pair: len(pair[0]) + len(pair[1]))
+    """For each alignment, the cheapest one of the same two whole texts and its cost."""
+
+    def size(pair: tuple[str, str]) -> int:
+        return max(map(len, pair))
+
+    lines = [_traceable(*(side.replace(GAP, "") for side in sides), costs) for sides in alignments]
+    distinct = sorted(dict.fromkeys(pair for pairs in lines for pair in pairs), key=size)
     done = {}
-    for first in range(0, len(by_size), _STRETCHES_AT_ONCE):
-        batch = by_size[first : first + _STRETCHES_AT_ONCE]
-        done.update(zip(batch, _cheapest_paths(batch, costs)))
-    in_order = map(done.get, stretches)
-    joined = (zip(*islice(in_order, len(own))) for own in starts)
+    for bits, alike in groupby(distinct, lambda pair: size(pair).bit_length()):
+        for batch in batched(alike, max(_CELLS >> 2 * bits, 1)):
+            done.update(zip(batch, _Tables(batch, costs).cheapest_paths()))
+    joined = (zip(*map(done.get, pairs)) for pairs in lines)
     return [("".join(algs), "".join(alg2s), sum(parts)) for algs, alg2s, parts in joined]

@@ -1,9 +1,11 @@
 """Flat views of OCR documents, and the corpus that joins them with editions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemine.functions.offsets import positions_where, span_index, text_blocks, text_span
+from linemine.functions.offsets import let, running_sums, span_index, text_blocks, text_span
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 
 
@@ -12,28 +14,31 @@ def ocr_text(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text")
 
 
-def line_spans(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
+def line_spans(docs: DataFrame, keep_empty: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """One row per line of the layout, with its number from 1, span, ID and text.
 
-    With ``keep_empty`` a document without lines gives one row of nulls.
+    With ``keep_empty`` a document without lines gives one row of nulls. ``carried`` names further
+    columns of the documents to keep.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
+    explode, kept = "posexplode_outer" if keep_empty else "posexplode", ("id", *carried)
     line = text_span("blocks", "span.start", "span.length")
     entry = f"struct(span.start, span.length, span.id AS lineID, {line} AS line)"
     return (
-        docs.selectExpr("id", "lineIDs", f"{text_blocks('text')} AS blocks")
-        .selectExpr("id", f"{explode}(transform(lineIDs, span -> {entry})) AS (index, entry)")
-        .selectExpr("id", "index + 1 AS line_no", "entry.*")
+        docs.selectExpr(*kept, "lineIDs", f"{text_blocks('text')} AS blocks")
+        .selectExpr(*kept, f"{explode}(transform(lineIDs, span -> {entry})) AS (index, entry)")
+        .selectExpr(*kept, "index + 1 AS line_no", "entry.*")
     )
 
 
 def text_lines(docs: DataFrame, key: str = "id") -> DataFrame:
     """Cut each text after every newline, giving each line's ``begin`` and ``text``."""
-    breaks = positions_where("text", r"_char = '\n'")
-    begins = f"array_prepend(transform({breaks}, at -> at + 1), 0)"
-    texts = r"regexp_extract_all(text, '[^\n]*\n|[^\n]+', 0)"
-    lines = docs.selectExpr(key, f"inline(arrays_zip({begins}, {texts})) AS (begin, text)")
-    return lines.where("text IS NOT NULL")
+    lines = let(
+        f"zip_with({running_sums('sizes')}, texts, (end, text) -> struct(end - length(text), text))",
+        texts=r"regexp_extract_all(text, '[^\n]*\n|[^\n]+', 0)",
+        sizes="transform(texts, line -> length(line))",
+    )
+    # A plain inline makes Spark filter on the lines first, which would compute them twice more.
+    return docs.selectExpr(key, f"inline_outer({lines}) AS (begin, text)").where("text IS NOT NULL")
 
 
 def word_regions(docs: DataFrame) -> DataFrame:

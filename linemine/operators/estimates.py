@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.functions.edits import code_points
 from linemine.operators.grams import Collation, chunk_grams, letters_of, spread_grams, text_chunks
-from linemine.operators.groups import top_per_group
+from linemine.operators.joins import many_to_many_join
 from linemine.operators.search import search_editions
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import task_count
 
 _BUCKET_BITS = 16
-_LEAST_SHARE_OF_BUCKETS = 1 / 12
-_GRAMS_COUNTED_EXACTLY = 250_000
-
-_SKETCH_SHARE = 0.25
-_EDITIONS_PER_GRAM = 16
-_FINALISTS = 3
 _PAGES_PER_BATCH = 200
 
 
@@ -51,13 +45,18 @@ def frequent_grams(
 
 
 def seed_join_size(
-    corpus: DataFrame, lengths: Sequence[int] = (5, 7, 10), max_docs: int = Collation.max_docs
+    corpus: DataFrame,
+    lengths: Sequence[int] = (5, 7, 10),
+    max_docs: int = Collation.max_docs,
+    sample_rate: float = 1 / 12,
+    least_sample: int = 250_000,
 ) -> DataFrame:
     """For each gram length ``n``, about how many distinct ``grams`` and ``seeds`` there are.
 
-    Grams are hashed into a fixed number of buckets. Some buckets are counted exactly and stand
-    for the rest. The more matches a bucket could hold, the likelier it is among them, so a few
-    much-repeated grams cannot be missed. A small corpus is counted whole.
+    Grams are hashed into a fixed number of buckets. A sample of them is counted exactly and stands
+    for the rest: the share ``sample_rate``, or as many as hold ``least_sample`` occurrences, which
+    bounds the error. The more matches a bucket could hold, the likelier it is in the sample, so a
+    few much-repeated grams cannot be missed.
     """
     grams = spread_grams(_hashed(corpus), "doc", lengths).selectExpr(
         "n",
@@ -68,9 +67,8 @@ def seed_join_size(
     )
     sides = (F.expr("count_if(in_edition) AS src"), F.expr("count_if(NOT in_edition) AS dst"))
     usual = "greatest(avg(src) OVER (PARTITION BY n) * avg(dst) OVER (PARTITION BY n), 1)"
-    affordable = f"{_GRAMS_COUNTED_EXACTLY} / sum(src + dst) OVER (PARTITION BY n)"
-    chance = f"""least(
-        greatest({affordable}, {_LEAST_SHARE_OF_BUCKETS}D) * greatest(src / {usual} * dst, 1), 1)"""
+    affordable = f"{least_sample} / sum(src + dst) OVER (PARTITION BY n)"
+    chance = f"least(greatest({affordable}, {sample_rate}D) * greatest(src / {usual} * dst, 1), 1)"
     chosen = (
         grams.groupBy("n", "bucket")
         .agg(*sides)
@@ -92,46 +90,32 @@ def seed_join_size(
     return every_length.join(totals, "n", "left").fillna(0)
 
 
-def _finalists(texts: DataFrame, n: int) -> DataFrame:
-    """For each OCR ``doc``, the few editions (``src_doc``) that a sketch of its grams votes for.
+def _contenders(texts: DataFrame, n: int, sample_rate: float, deviations: float) -> DataFrame:
+    """For each OCR ``doc``, all editions (``src_doc``) whose vote is within error of the leader's.
 
-    A gram found in many editions votes for the longest of them, which are the likeliest to share
-    more. Votes are ranked both plainly and with rare grams weighing more.
+    Each sampled gram, however common, votes for every edition that has it. The square root of such
+    a count has a variance of about a quarter, whatever its size.
     """
-    sized = texts.withColumn("doc", F.expr("struct(-length(text) AS priority, doc AS hash)"))
-    sketch = (
-        spread_grams(sized, "doc", [n])
-        .select("ref", "doc", "repeats", F.xxhash64("gram").alias("gram"))
-        .where(f"gram < {int((_SKETCH_SHARE - 0.5) * 2**64)} AND repeats > 0")
-    )
-    rank = F.dense_rank().over(Window.partitionBy("gram").orderBy("doc"))
-    voters = (
-        sketch.where(f"ref = {EDITION_SIDE}")
-        .withColumn("rank", rank)
-        .where(f"rank <= {_EDITIONS_PER_GRAM}")
-        .groupBy("gram")
-        .agg(F.collect_set("doc.hash").alias("editions"))
-    )
-    votes = (
-        sketch.where(f"ref = {OCR_SIDE}")
-        .selectExpr("doc.hash AS doc", "gram")
-        .distinct()
-        .join(voters.hint("merge"), "gram")
-        .selectExpr("doc", "explode(editions) AS src_doc", "size(editions) AS rivals")
-        .groupBy("doc", "src_doc")
-        .agg(F.expr("array(double(count(*)), sum(pow(rivals, -2))) AS tallies"))
-        .selectExpr("doc", "src_doc", "posexplode(tallies) AS (tally, votes)")
-    )
-    leaders = top_per_group(
-        votes, ["doc", "tally"], [F.desc(F.round("votes", 6)), "src_doc"], _FINALISTS
-    )
-    return leaders.select("doc", "src_doc").distinct()
-
-
-def guess_editions(corpus: DataFrame, n: int = Collation.gram_length) -> DataFrame:
+    sample = spread_grams(texts, "doc", [n]).select("ref", "doc", F.xxhash64("gram").alias("gram"))
+    sample = sample.where(F.col("gram") <= (sample_rate - 0.5) * 2**64).distinct()
+    sample = storage.materialize(sample, "sketches")
+    pages = sample.where(f"ref = {OCR_SIDE}").select("doc", "gram")
+    editions = sample.where(f"ref = {EDITION_SIDE}").selectExpr("doc AS src_doc", "gram")
+    votes = many_to_many_join(pages, editions, "gram").groupBy("doc", "src_doc").count()
+    lag = F.sqrt(F.max("count").over(Window.partitionBy("doc"))) - F.sqrt("count")
+    return votes.withColumn("lag", lag).where(F.col("lag") <= deviations * 0.5**0.5)
+
+
+def guess_editions(
+    corpus: DataFrame,
+    n: int = Collation.gram_length,
+    sample_rate: float = 1 / 6,
+    deviations: float = 2.5,
+) -> DataFrame:
     """For each OCR document, the edition ``src`` that likely shares most grams with it, or null.
 
-    A sketch names a few finalists, and only their overlaps are counted in full.
+    Editions with the same letters count once. The share ``sample_rate`` of all grams estimates each
+    overlap, and those within ``deviations`` standard errors of the greatest are counted in full.
     """
 
     def gram_hashes(letters: str) -> np.ndarray:
@@ -148,25 +132,21 @@ def guess_editions(corpus: DataFrame, n: int = Collation.gram_length) -> DataFra
             for hashes in map(gram_hashes, pages)
         ]
 
-    texts = _hashed(corpus)
+    texts = _hashed(corpus).withColumn("text", letters_of("text"))
     pages, editions = (texts.where(f"ref = {side}") for side in (OCR_SIDE, EDITION_SIDE))
-    finalists = storage.materialize(
-        _finalists(texts, n)
-        .join(pages.select("doc", "id", letters_of("text").alias("needle")), "doc")
-        .join(editions.selectExpr("doc AS src_doc", "id AS src"), "src_doc")
+    editions = editions.groupBy("ref", "text").agg(F.min("id").alias("id"))
+    editions = storage.materialize(_hashed(editions), "editions")
+    contenders = storage.materialize(
+        _contenders(pages.union(editions), n, sample_rate, deviations)
+        .join(pages.selectExpr("doc", "id", "text AS needle").hint("merge"), "doc")
+        .join(editions.selectExpr("doc AS src_doc", "id AS src").hint("merge"), "src_doc")
         .select("id", "src", "needle"),
-        "finalists",
-    )
-    overlaps = search_editions(
-        finalists,
-        editions.withColumn("text", letters_of("text")),
-        count_overlaps,
-        "overlap:int",
-        _PAGES_PER_BATCH,
+        "contenders",
     )
+    overlaps = search_editions(contenders, editions, count_overlaps, "overlap:int", _PAGES_PER_BATCH)
     best = (
-        finalists.join(overlaps.where("overlap > 0"), ["src", "needle"])
+        contenders.join(overlaps.where("overlap > 0").hint("merge"), ["src", "needle"])
         .groupBy("id")
         .agg(F.expr("min(struct(-overlap, src)).src AS src"))
     )
-    return pages.select("id").join(best, "id", "left")
+    return pages.select("id").join(best.hint("merge"), "id", "left")

@@ -6,11 +6,13 @@ match across the spacing, punctuation and vowel signs in which editions differ f
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.functions.chaining import TILE_CELLS
 from linemine.functions.offsets import positions_where
 from linemine.functions.text import fold_case
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
@@ -18,8 +20,8 @@ from linemine.session import spread
 
 _KEPT = r"[\p{L}\p{N}]"
 _SKIPPED = r"[^\p{L}\p{N}]"
+_IN_WORD = r"[\p{L}\p{N}\p{M}]"
 _CHUNK = 64
-_CHUNKS_PER_PART = 64
 
 # A chunk counts as repetitive if one of its stretches of this many letters comes again.
 _PROBE = 8
@@ -38,16 +40,21 @@ class Collation:
     """Matches this close in both texts belong to the same passage."""
     min_match: float = 0.4
     """Share of a line's characters that a witness must match."""
+    floating: bool = True
+    """Whether grams may start anywhere in a word, or only at its start."""
+    verbatim: int = 0
+    """Lines of this length or more are also sought whole, however often copied. 0 seeks none."""
 
 
-def number_documents(corpus: DataFrame) -> DataFrame:
-    """The texts of a tagged corpus with a unique number ``doc``.
+def number_documents(corpus: DataFrame, *carried: Column) -> DataFrame:
+    """The texts of a tagged corpus with a number ``doc``, unique even if each side is done apart.
 
     There is a gram for every letter, so grams carry this number rather than a path. Storing the
     result fixes the numbers, and spares later steps the parsing of the source.
     """
-    texts = corpus.where("text != ''").select("ref", "id", "text")
-    return storage.materialize(texts.withColumn("doc", F.monotonically_increasing_id()), "texts")
+    doc = F.expr("2 * monotonically_increasing_id() + ref AS doc")
+    texts = corpus.where("text != ''").select("ref", "id", "text", doc, *carried)
+    return storage.materialize(texts, "texts")
 
 
 def with_ids(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -55,10 +62,9 @@ def with_ids(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     The join on editions comes last, where adaptive execution is free to split a much-copied one.
     """
-    named = pairs.join(texts.selectExpr("doc AS dst_doc", "id"), "dst_doc").join(
-        texts.selectExpr("doc AS src_doc", "id AS src"), "src_doc"
-    )
-    return named.selectExpr("src", "id", "* EXCEPT (src, id, src_doc, dst_doc)")
+    for doc, name in (("dst_doc", "id"), ("src_doc", "src")):
+        pairs = pairs.join(texts.select("doc", "id").toDF(doc, name).hint("merge"), doc)
+    return pairs.selectExpr("src", "id", "* EXCEPT (src, id, src_doc, dst_doc)")
 
 
 def letters_of(text: Column | str) -> Column:
@@ -66,17 +72,28 @@ def letters_of(text: Column | str) -> Column:
     return fold_case(F.regexp_replace(text, f"{_SKIPPED}+", ""))
 
 
-def text_chunks(texts: DataFrame, longest_gram: int, size: int = _CHUNK) -> DataFrame:
-    """Cut ``text`` into numbered chunks, each followed by enough text to end its last gram."""
+def _pieces(text: Column | str, longest_gram: int, size: int) -> Column:
     own = f".{{1,{size}}}"
     following = f"(?:{_SKIPPED}*+{_KEPT}){{0,{longest_gram - 1}}}"
     # The look-ahead captures more than is consumed. A chunk without letters needs no more.
     pattern = f"(?s)(?=({_SKIPPED}{{{size}}}|{own}{following})){own}"
-    chunks = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("chunk", "piece")
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def text_chunks(texts: DataFrame, longest_gram: int, size: int = _CHUNK) -> DataFrame:
+    """Cut ``text`` into numbered chunks, each followed by enough text to end its last gram."""
+    chunks = F.posexplode(_pieces("text", longest_gram, size)).alias("chunk", "piece")
     return texts.select("*", chunks).drop("text")
 
 
-def chunk_grams(chunks: DataFrame, lengths: Sequence[int], size: int = _CHUNK) -> DataFrame:
+def _in_parts(chunks: DataFrame, key: str) -> DataFrame:
+    """Spread a text over tasks in numbered parts, each as long as the side of a tile."""
+    return spread(chunks.selectExpr("*", f"int(chunk div {TILE_CELLS}) AS part"), key, "part")
+
+
+def chunk_grams(
+    chunks: DataFrame, lengths: Sequence[int], size: int = _CHUNK, merge_repeats: bool = True
+) -> DataFrame:
     """One row per ``gram`` of each length ``n``, at offset ``pos`` in the text.
 
     A row stands for ``repeats`` occurrences, the last of which spans ``last`` to ``end``. That is
@@ -99,7 +116,7 @@ def chunk_grams(chunks: DataFrame, lengths: Sequence[int], size: int = _CHUNK) -
             "kept",
             f"chunk * {size} AS base",
             f"length(replace(left(masked, {size}), ' ')) AS own",
-            f"exists({probes}, at -> {recurs}) AS repetitive",
+            f"{merge_repeats} AND exists({probes}, at -> {recurs}) AS repetitive",
             positions_where("masked", "_char != ' '") + " AS offsets",
         )
         .selectExpr("*", f"stack({len(lengths)}, {per_length}) AS (n, letters)")
@@ -117,58 +134,84 @@ def chunk_grams(chunks: DataFrame, lengths: Sequence[int], size: int = _CHUNK) -
     )
 
 
-def spread_grams(
-    texts: DataFrame, key: str, lengths: Sequence[int], size: int = _CHUNK
-) -> DataFrame:
-    """``chunk_grams`` with ``ref`` and ``key``. A long text is cut into parts for many tasks."""
-    chunks = text_chunks(texts.select("ref", key, "text"), max(lengths), size)
-    return chunk_grams(spread(chunks, key, F.expr(f"chunk div {_CHUNKS_PER_PART}")), lengths, size)
+def spread_grams(texts: DataFrame, key: str, lengths: Sequence[int]) -> DataFrame:
+    """``chunk_grams`` with ``ref``, ``key`` and the ``part`` of the text that they start in."""
+    chunks = text_chunks(texts.select("ref", key, "text"), max(lengths))
+    return chunk_grams(_in_parts(chunks, key), lengths)
+
+
+def _word_start_grams(texts: DataFrame, key: str, n: int, size: int = _CHUNK) -> DataFrame:
+    """The rows of ``chunk_grams``, unmerged, that no letter or number precedes, marks aside."""
+    text = F.regexp_replace("text", rf"(?:\G|(?<!{_IN_WORD}))\p{{M}}", " ")
+    preceding = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"(?s)(.).{{0,{size - 1}}}"))
+    both = F.arrays_zip(_pieces(text, n, size).alias("piece"), preceding.alias("before"))
+    chunks = texts.select("*", F.posexplode(both).alias("chunk", "both")).selectExpr(
+        "* EXCEPT (text, both)", "both.piece", "both.before || both.piece AS shifted"
+    )
+    grams = chunk_grams(_in_parts(chunks, key), [n], size, merge_repeats=False)
+    return grams.where(~F.expr(f"substr(shifted, pos % {size} + 1, 1)").rlike(_IN_WORD))
 
 
-def shingles(corpus: DataFrame, n: int = Collation.gram_length) -> DataFrame:
-    """Every occurrence of a gram in a tagged corpus. Grams may start anywhere in a word."""
-    return spread_grams(corpus, "id", [n]).select("ref", "id", "pos", "gram")
+def _cell_grams(texts: DataFrame, settings: Collation) -> DataFrame:
+    """A row for each gram of each chunk of ``link + 1`` characters, within which repeats chain."""
+    texts, n, size = texts.drop("id"), settings.gram_length, settings.link + 1
+    if settings.floating:
+        chunks = _in_parts(text_chunks(texts, n, size), "doc")
+        return chunk_grams(chunks, [n], size).where("repeats > 0")
+    cell = *texts.drop("text").columns, "part", "gram", F.expr(f"pos div {size}")
+    merged = "min(pos) AS pos", "max(pos) AS last", "max(end) AS end", "count(*) AS repeats"
+    return _word_start_grams(texts, "doc", n, size).groupBy(*cell).agg(*map(F.expr, merged))
 
 
-def _match_sides(postings: DataFrame, gather_editions: Column, max_docs: int) -> DataFrame:
-    """The OCR side's postings of rare grams, each with the array of the ``editions``' postings.
+def shingles(corpus: DataFrame, n: int = Collation.gram_length, floating: bool = True) -> DataFrame:
+    """Every occurrence of a gram in a tagged corpus: anywhere in a word, or only at its start."""
+    texts = corpus.select("ref", "id", "text")
+    grams = spread_grams(texts, "id", [n]) if floating else _word_start_grams(texts, "id", n)
+    return grams.select("ref", "id", "pos", "gram")
 
-    One shuffle both counts a gram's documents and joins its sides. The rank filter runs before
-    that shuffle too, so a task sends on only as much of a stock phrase as proves it to be one,
-    and no array holds more than ``max_docs + 1`` documents.
+
+def _with_partners(
+    postings: DataFrame, gather: Column, max_docs: int, any_side: bool = False
+) -> DataFrame:
+    """The postings of rare grams, each with an array of ``partners`` among that gram's postings.
+
+    Editions are the partners of OCR documents, or with ``any_side`` all documents those of all.
+    One shuffle both counts a gram's documents and joins them. The rank filter runs before that
+    shuffle too, so a task sends on only as much of a stock phrase as proves it to be one, and no
+    array holds more than ``max_docs + 1`` documents.
     """
     by_gram = Window.partitionBy("gram_hash", "gram")
     by_doc, by_side = by_gram.orderBy("ref", "doc"), by_gram.orderBy("ref")
     whole = by_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = EDITION_SIDE - OCR_SIDE
-    editions_of_page = by_side.rangeBetween(step, step)
+    partners = gather.over(whole if any_side else by_side.rangeBetween(step, step))
     return (
         # Sorting by the hash first settles most comparisons without looking at the strings.
         postings.withColumn("gram_hash", F.xxhash64("gram"))
         .withColumn("rank", F.dense_rank().over(by_doc))
         .where(f"rank <= {max_docs + 1}")
-        .select(
-            "*",
-            F.max("rank").over(whole).alias("docs"),
-            gather_editions.over(editions_of_page).alias("editions"),
-        )
-        .where(f"ref = {OCR_SIDE} AND docs <= {max_docs} AND size(editions) > 0")
+        .select("*", F.max("rank").over(whole).alias("docs"), partners.alias("partners"))
+        .where(f"({any_side} OR ref = {OCR_SIDE}) AND docs <= {max_docs} AND size(partners) > 0")
     )
 
 
 def shared_gram_counts(texts: DataFrame, lengths: Sequence[int], max_docs: int) -> DataFrame:
     """Per length ``n``, ``src_doc`` and ``dst_doc``, the distinct rare grams ``shared``."""
-    postings = spread_grams(texts, "doc", lengths).where("repeats > 0").select("ref", "doc", "gram")
-    matched = _match_sides(postings, F.collect_set("doc"), max_docs)
-    once = matched.select("gram_hash", "gram", "doc", "editions").distinct()
-    pairs = once.selectExpr("length(gram) AS n", "explode(editions) AS src_doc", "doc AS dst_doc")
+    return _count_shared(spread_grams(texts, "doc", lengths), max_docs)
+
+
+def _count_shared(grams: DataFrame, max_docs: int) -> DataFrame:
+    postings = grams.select("ref", "doc", "part", "gram").distinct().drop("part")
+    matched = _with_partners(postings, F.collect_set("doc"), max_docs)
+    once = matched.select("gram_hash", "gram", "doc", "partners").distinct()
+    pairs = once.selectExpr("length(gram) AS n", "explode(partners) AS src_doc", "doc AS dst_doc")
     return pairs.groupBy("n", "src_doc", "dst_doc").agg(F.count("*").alias("shared"))
 
 
 def candidate_pairs(corpus: DataFrame, settings: Collation = Collation()) -> DataFrame:
     """The editions (``src``) and OCR documents (``id``) that share enough distinct grams."""
     texts = number_documents(corpus)
-    counts = shared_gram_counts(texts, [settings.gram_length], settings.max_docs)
+    counts = _count_shared(_cell_grams(texts, settings), settings.max_docs)
     return with_ids(counts.where(f"shared >= {settings.min_shared}").drop("n"), texts)
 
 
@@ -195,25 +238,53 @@ def parameter_sweep(
     return grid.join(totals, ["n", "m"], "left").fillna(0)
 
 
-def seeds(texts: DataFrame, settings: Collation) -> DataFrame:
-    """The matches of rare grams between editions and OCR documents.
+@dataclass(frozen=True)
+class GramIndex:
+    """Numbered ``texts``, and their ``postings``: a gram's ``places`` in one ``tile`` of a ``doc``.
 
-    Repeats of a gram within a chunk of ``link + 1`` characters chain anyway, so a row stands for
-    ``seeds`` matches, from ``first`` to ``last`` on each side and ending at ``end``.
+    A place stands for ``repeats`` occurrences, from ``first`` to ``last`` and ending at ``end``.
+    Those in the last chunk of a tile are also listed for the next tile.
     """
-    postings = (
-        spread_grams(texts, "doc", [settings.gram_length], settings.link + 1)
-        .where("repeats > 0")
-        .selectExpr("ref", "doc", "gram", "pos AS first", "last", "end", "repeats")
-    )
-    gather = F.collect_list(F.struct("doc", "first", "last", "end", "repeats"))
-    return (
-        _match_sides(postings, gather, settings.max_docs)
-        .withColumn("edition", F.explode("editions"))
-        .selectExpr(
-            "gram_hash",
-            "edition.repeats * repeats AS seeds",
-            *(f"edition.{name} AS src_{name}" for name in ("doc", "first", "last", "end")),
-            *(f"{name} AS dst_{name}" for name in ("doc", "first", "last", "end")),
+
+    texts: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def of(cls, corpus: DataFrame, settings: Collation, fields: Sequence[str] = ()) -> "GramIndex":
+        """Index a tagged corpus. The postings carry the named columns in a struct ``fields``."""
+        texts = number_documents(corpus, *[F.struct(*fields).alias("fields")] * bool(fields))
+        tiles = f"sequence(part, int((pos div {settings.link + 1} + 1) div {TILE_CELLS}))"
+        keys = F.xxhash64("gram").alias("gram_hash"), "gram", *texts.drop("id", "text").columns
+        postings = (
+            _cell_grams(texts, settings)
+            .selectExpr("*", f"explode({tiles}) AS tile")
+            .groupBy(*keys, "part", "tile")
+            .agg(F.expr("collect_list(struct(pos AS first, last, end, repeats)) AS places"))
         )
-    )
+        return cls(texts, postings.drop("gram_hash", "part"))
+
+    def union(self, other: "GramIndex") -> "GramIndex":
+        """Add the index of a corpus's other side, made with the same settings."""
+        texts = self.texts.unionByName(other.texts)
+        return GramIndex(texts, self.postings.unionByName(other.postings))
+
+    def matches(self, max_docs: int, pair_filter: str | None = None) -> DataFrame:
+        """For each rare gram and pair of tiles, its ``src_places`` and ``dst_places``.
+
+        Places are not paired here, so a gram that two long texts keep repeating makes a row for
+        each pair of tiles, not for each match. Editions are matched with OCR documents, unless
+        ``pair_filter`` gives an SQL condition on the fields, with the suffix 2 on the ``dst`` side.
+        """
+        own = self.postings.drop("ref", "gram").columns
+        gather = F.collect_list(F.struct(*own))
+        pairs = _with_partners(self.postings, gather, max_docs, pair_filter is not None).select(
+            "gram_hash", F.explode("partners").alias("src"), F.struct(*own).alias("dst")
+        )
+        if pair_filter is not None:
+            names = self.texts.select("fields.*").columns if "fields" in own else []
+            sides = (("src", ""), ("dst", "2"))
+            named = [pairs[side].fields[n].alias(n + suffix) for n in names for side, suffix in sides]
+            offered = pairs.where("src.doc != dst.doc").select(F.struct("*").alias("_pair"), *named)
+            pairs = offered.where(pair_filter).select("_pair.*")
+        columns = product(("src", "dst"), ("doc", "tile", "places"))
+        return pairs.selectExpr("gram_hash", *(f"{s}.{name} AS {s}_{name}" for s, name in columns))

@@ -1,6 +1,6 @@
 """Joins that broadcast only what was measured to be small, and that split hot keys otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
@@ -14,6 +14,10 @@ def _fits_broadcast(stored: DataFrame) -> bool:
     return stored_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
 
 
+def _salt(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Store a table of narrow rows, and mark it for broadcast if it proves small."""
     stored = storage.materialize(table, "measured")
@@ -26,8 +30,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     The rows of a key are dealt into as many slices as there are tasks, and only the slices that
     exist ask for a copy of the table's row. ``rows`` is read twice, so it should be cheap to make.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", _salt(rows))
     copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
@@ -38,3 +41,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, "left")
     return salted_join(rows, stored, key)
+
+
+def many_to_many_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join that spreads a key's pairs over all tasks, even if it is hot on both sides.
+
+    ``rows`` are dealt into slices, and ``others`` are copied to the slices that their key has. Both
+    are read twice.
+    """
+    sliced = rows.withColumn("_slice", _salt(rows))
+    slices = sliced.groupBy(key).agg(F.collect_set("_slice").alias("_slice"))
+    copies = salted_join(others, slices, key).withColumn("_slice", F.explode("_slice"))
+    return sliced.join(copies.hint("merge"), [key, "_slice"]).drop("_slice")

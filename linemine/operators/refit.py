@@ -16,14 +16,11 @@ from linemine.functions.alignment import label_text, match_rate, without_gaps
 from linemine.functions.weighted import Costs, realign
 from linemine.operators.characters import PAIR, column_counts
 from linemine.operators.collation import align_lines
-from linemine.operators.grams import Collation
+from linemine.operators.grams import Collation, GramIndex
 from linemine.operators.selection import QUALITY_TESTS
 
 log = logging.getLogger(__name__)
 
-# The model that tasks receive holds the most frequent pairs; others keep their default cost.
-MAX_LEARNED_PAIRS = 50_000
-
 # Lines are offered for realignment from this share of matching characters.
 _LOOSE_MATCH = 0.2
 
@@ -32,10 +29,13 @@ _REALIGNED = pa.struct({"srcAlg": pa.string(), "dstAlg": pa.string(), "cost": pa
 
 def realign_lines(lines: DataFrame, costs: Costs) -> DataFrame:
     """Realign ``srcAlg`` and ``dstAlg``. ``score`` is the log odds that they are the same text."""
+    # The costs have an entry for each pair of characters that met, so the alphabet bounds them.
+    shared = lines.sparkSession.sparkContext.broadcast(costs)
 
     @F.arrow_udf("srcAlg string, dstAlg string, cost double")
     def cheapest(src: pa.Array, dst: pa.Array) -> pa.Array:
-        return pa.array(realign(list(zip(src.to_pylist(), dst.to_pylist())), costs), _REALIGNED)
+        alignments = list(zip(src.to_pylist(), dst.to_pylist()))
+        return pa.array(realign(alignments, shared.value), _REALIGNED)
 
     return lines.withColumn("new", cheapest.asNondeterministic()("srcAlg", "dstAlg")).selectExpr(
         "* EXCEPT (srcAlg, dstAlg, new)", "new.srcAlg", "new.dstAlg", "-new.cost AS score"
@@ -57,21 +57,24 @@ def fit_costs(lines: DataFrame) -> DataFrame:
     )
 
 
-def settle_costs(lines: DataFrame, min_score: float, tolerance: float, max_steps: int) -> Costs:
-    """Alternate between fitting costs and realigning until a column's mean cost stops moving."""
+def settle_costs(
+    lines: DataFrame, min_score: float, tolerance: float, max_steps: int
+) -> tuple[Costs, bool]:
+    """Alternate between fitting costs and realigning until a column's mean cost stops moving.
+
+    Returns the costs of all pairs that were seen, and whether they settled within ``max_steps``.
+    """
     costs, believed = {}, lines.where(QUALITY_TESTS["rate"])
     for step in range(1, max_steps + 1):
-        fitted = fit_costs(believed).orderBy(F.desc("n"), *PAIR).take(MAX_LEARNED_PAIRS)
+        fitted = fit_costs(believed).collect()
         moved = sum(n * abs(cost - costs.get((src, dst), 0)) for src, dst, n, cost in fitted)
         change = moved / max(sum(pair.n for pair in fitted), 1)
         costs = {(src, dst): cost for src, dst, _, cost in fitted}
         log.info("step %d moved %d costs by %.4f on average", step, len(costs), change)
         if change < tolerance:
-            break
+            return costs, True
         believed = realign_lines(lines, costs).where(F.col("score") >= min_score)
-    else:
-        log.warning("the costs had not settled after %d steps", max_steps)
-    return costs
+    return costs, False
 
 
 def refit_alignments(
@@ -79,14 +82,15 @@ def refit_alignments(
     settings: Collation = Collation(),
     min_score: float = 12.0,
     tolerance: float = 0.01,
-    max_steps: int = 10,
+    max_steps: int = 20,
 ) -> DataFrame:
-    """Each OCR line whose best witness reaches ``min_score`` under the settled costs.
+    """Each OCR line whose best witness reaches ``min_score`` under the refitted costs.
 
     ``matchRate`` is that of the plain alignment, and ``recovered`` marks the lines that it alone
-    would have lost to the default filter.
+    would have lost to the default filter. ``settled`` is false if the costs were still moving.
     """
-    witnesses = align_lines(corpus, replace(settings, min_match=_LOOSE_MATCH))
+    loose = replace(settings, min_match=_LOOSE_MATCH)
+    witnesses = align_lines(GramIndex.of(corpus, loose), loose)
     best = witnesses.groupBy("id", "begin").agg(
         F.expr("min(struct(-matches, src, matches, alg AS srcAlg, alg2 AS dstAlg)) AS best")
     )
@@ -97,9 +101,10 @@ def refit_alignments(
         ),
         "lines",
     )
-    costs = settle_costs(lines, min_score, tolerance, max_steps)
+    costs, settled = settle_costs(lines, min_score, tolerance, max_steps)
     return (
         realign_lines(lines, costs)
         .where(F.col("score") >= min_score)
         .withColumns({"srcText": label_text("srcAlg"), "recovered": ~F.expr(QUALITY_TESTS["rate"])})
+        .withColumn("settled", F.lit(settled))
     )

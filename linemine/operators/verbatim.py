@@ -1,0 +1,71 @@
+"""Find the OCR lines that stand word for word in an edition, however often they were copied.
+
+Collation ignores grams that too many documents share, so it misses a much-copied text altogether.
+This join needs no such limit: of all the editions that hold a line it keeps one, so its cost grows
+with the number of copies on each side, not with their product.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linemine.functions.alignment import GAP, escape_hyphens
+from linemine.functions.offsets import let
+from linemine.functions.text import SPACE_CLASS, unify_spaces
+from linemine.operators.documents import text_lines
+from linemine.operators.joins import salted_join
+from linemine.schemas import EDITION_SIDE, OCR_SIDE
+
+
+def _pieces(editions: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
+    """Where a word of ``src`` starts with a wanted ``opening``, each ``piece`` of so many words.
+
+    A piece ends with the white-space character after its last word, if there is one.
+    """
+    at_each_word = F.lit(f"(?s)(?<![^ ])(?=(.{{1,{min_length}}}))")
+    openings = F.posexplode(F.regexp_extract_all(unify_spaces("text"), at_each_word))
+    starts = editions.select("doc", openings).selectExpr("doc", "pos", "xxhash64(col) AS opening")
+    wishes = (
+        salted_join(starts, wanted, "opening")
+        .selectExpr("doc", "pos", "explode(word_counts) AS n")
+        .groupBy("doc")
+        .agg(F.expr("collect_list(struct(pos, n)) AS wishes"))
+    )
+    pieces = let(
+        "array_distinct(transform(wishes, at -> array_join(slice(words, at.pos + 1, at.n), '')))",
+        words=f"split(text, r'(?<=[{SPACE_CLASS}])')",
+    )
+    found = editions.join(wishes.hint("merge"), "doc")
+    return found.selectExpr("id AS src", f"explode_outer({pieces}) AS piece")
+
+
+def verbatim_witnesses(texts: DataFrame, min_length: int) -> DataFrame:
+    """A witness for each line of numbered ``texts`` that an edition has between white space.
+
+    Lines count from ``min_length`` characters, stripped, and any white-space character equals any
+    other. The witness is the edition with the least id. The columns are those of ``align_lines``.
+    """
+    texts = texts.withColumn("text", escape_hyphens("text"))
+    lines = text_lines(texts.where(f"ref = {OCR_SIDE}")).withColumn("plain", unify_spaces("text"))
+    lines = lines.withColumn("body", F.trim("plain")).where(F.length("body") >= min_length)
+    wanted = lines.groupBy(F.expr(f"xxhash64(left(body, {min_length})) AS opening")).agg(
+        F.expr("collect_set(regexp_count(body, ' ') + 1) AS word_counts")
+    )
+    chosen = (
+        _pieces(texts.where(f"ref = {EDITION_SIDE}"), wanted, min_length)
+        .groupBy(F.rtrim(unify_spaces("piece")).alias("body"))
+        .agg(F.expr("min(struct(src, piece)) AS first"))
+    )
+    indent = f"repeat('{GAP}', length(plain) - length(ltrim(plain)))"
+    return (
+        salted_join(lines, chosen, "body")
+        .where("first IS NOT NULL")
+        .selectExpr("*", "left(first.piece, length(ltrim(plain))) AS piece")
+        .selectExpr(
+            "id",
+            "begin",
+            "first.src",
+            "length(piece) AS matches",
+            f"rpad({indent} || piece, length(text), '{GAP}') AS alg",
+            "text AS alg2",
+        )
+    )

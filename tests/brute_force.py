@@ -6,7 +6,7 @@ import struct
 import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -214,6 +214,17 @@ def grams(text: str, n: int = 7) -> list[tuple[str, int, int]]:
     return [(letters[k : k + n], kept[k], kept[k + n - 1] + 1) for k in range(len(kept) - n + 1)]
 
 
+def word_grams(text: str, n: int = 7) -> list[tuple[str, int, int]]:
+    """The grams that no letter or number precedes, combining marks aside."""
+    starts, in_word = set(), False
+    for at, character in enumerate(text):
+        if not in_word:
+            starts.add(at)
+        if (kind := unicodedata.category(character)[0]) != "M":
+            in_word = kind in "LN"
+    return [gram for gram in grams(text, n) if gram[1] in starts]
+
+
 def gram_set(text: str, n: int = 7) -> set[str]:
     return {gram for gram, _, _ in grams(text, n)}
 
@@ -223,14 +234,27 @@ def document_frequencies(editions: dict, pages: dict, n: int = 7) -> Counter:
 
 
 def passages(editions: dict, pages: dict, n=7, min_shared=5, max_docs=100, link=100) -> list[tuple]:
+    """The passages of all pairs of an edition and a page."""
+    rare = {g for g, docs in document_frequencies(editions, pages, n).items() if docs <= max_docs}
+    return _chained(editions, pages, partial(grams, n=n), rare, lambda *_: True, min_shared, link)
+
+
+def parallels(texts: dict, is_pair, n=7, min_shared=5, max_docs=100, link=100) -> list[tuple]:
+    """The passages of chosen pairs of different texts, by grams that start a word."""
+    frequency = Counter(g for text in texts.values() for g in {g[0] for g in word_grams(text, n)})
+    rare, cut = {g for g, docs in frequency.items() if docs <= max_docs}, partial(word_grams, n=n)
+    return _chained(texts, texts, cut, rare, lambda a, b: a != b and is_pair(a, b), min_shared, link)
+
+
+def _chained(editions: dict, pages: dict, cut, rare: set, is_pair, min_shared, link) -> list[tuple]:
     """Every seed is listed, and each passage is found by a flood from one of them."""
-    frequency = document_frequencies(editions, pages, n)
-    occurrences = ((src, *gram) for src, text in editions.items() for gram in grams(text, n))
-    index = grouped((o for o in occurrences if frequency[o[1]] <= max_docs), lambda o: o[1])
+    occurrences = ((src, *gram) for src, text in editions.items() for gram in cut(text))
+    index = grouped((o for o in occurrences if o[1] in rare), lambda o: o[1])
     found = []
     for name, text in pages.items():
-        matches = ((*o, at, end) for gram, at, end in grams(text, n) for o in index.get(gram, []))
-        for src, seeds in grouped(matches, lambda seed: seed[0]).items():
+        matches = ((*o, at, end) for gram, at, end in cut(text) for o in index.get(gram, []))
+        wanted = (seed for seed in matches if is_pair(seed[0], name))
+        for src, seeds in grouped(wanted, lambda seed: seed[0]).items():
             src_at, src_end, dst_at, dst_end = np.array([seed[2:] for seed in seeds]).T
             free = np.ones(len(seeds), bool)
             while free.any():

@@ -1,16 +1,20 @@
 """Collation on made-up texts whose shared passages are known."""
 
 import random
+from collections import Counter
 from dataclasses import astuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linemine.functions.chaining import whole_groups
 from linemine.operators import estimates
 from linemine.operators.collation import align_lines, align_passages, collate
-from linemine.operators.grams import Collation, candidate_pairs, number_documents, shingles
-from linemine.operators.passages import find_passages, shared_passages
+from linemine.operators.grams import Collation, GramIndex, candidate_pairs, shingles
+from linemine.operators.layout import closest_first
+from linemine.operators.losses import frequent_gram_losses
+from linemine.operators.passages import parallel_passages, seeds, shared_passages
 from linemine.operators.refit import refit_alignments
 from linemine.operators.search import closest_pieces, first_occurrences
 from tests import brute_force as plain
@@ -21,6 +25,10 @@ def page_of(text: str) -> str:
     return "".join(f"{line}\n" for line in wrapped(text))
 
 
+def witnesses(texts, settings: Collation = Collation()) -> list[dict]:
+    return records(align_lines(GramIndex.of(texts, settings), settings))
+
+
 def test_grams_cross_chunks_and_long_runs_of_punctuation(spark):
     texts = dict(
         long=prose(1, 900), sparse="aB" + "." * 999 + "𐐀d\n" + "-" * 200 + "e²gh", short="abcdef"
@@ -57,19 +65,29 @@ def test_groups_with_equal_hashes_are_told_apart():
     assert table["key"].to_pylist() == [3, 4, 5, 5]
 
 
-def test_volume_is_aligned_in_pieces_without_loss(spark):
-    edition = prose(2, 4000)
-    volume = misread(page_of(edition[900:]), 0.08)
-    rows = corpus(spark, dict(edition=edition), dict(volume=volume))
-    longest = max(records(align_passages(rows)), key=lambda row: len(row["alg"]))
-    src = edition[longest["src_begin"] : longest["src_end"]]
-    assert plain.check_alignment(
-        longest["alg"], longest["alg2"], longest["matches"]
-    ) == (src, volume)
-    assert longest["edits"] == plain.edit_distance(plain.one_space(volume), src)
-    assert find_passages(
-        number_documents(rows), Collation()
-    ).where("size(src_cuts) >= 3").count() == 1
+def test_repeated_gram_is_paired_by_many_tasks(spark):
+    refrain = "have mercy on us\n" * 1200
+    texts = corpus(spark, dict(edition=refrain), dict(page=refrain))
+    matches = GramIndex.of(texts, Collation()).matches(100)
+    by_task = seeds(matches).groupBy("gram_hash", F.spark_partition_id()).agg(F.sum("seeds"))
+    shares = plain.grouped(by_task.collect(), lambda row: row[0])
+    assert all(max(r[2] for r in rows) < 0.5 * sum(r[2] for r in rows) for rows in shares.values())
+    assert matches.count() < 1000
+    expected = sum(n * n for n in Counter(gram for gram, _, _ in plain.grams(refrain)).values())
+    size = len(refrain)
+    assert_rows(shared_passages(texts), [("edition", "page", 0, size - 1, 0, size, expected)])
+
+
+def test_any_pairs_are_chained_by_grams_that_start_a_word(spark):
+    draw, settings = random.Random(1), Collation(3, 3, 100, 6, floating=False)
+    texts = {name: "".join(draw.choices("aab\u0301 ,\n", k=1100)) for name in ("x1", "x2", "y1")}
+    rows = corpus(spark, {}, texts).selectExpr("*", "left(id, 1) AS book")
+    starts = [(0, n, at, gram) for n in texts for gram, at, _ in plain.word_grams(texts[n], 3)]
+    assert_rows(shingles(rows, 3, floating=False), starts)
+    found = parallel_passages(rows, ["book"], "book <= book2", settings).drop("ref", "ref2")
+    expected = plain.parallels(texts, lambda a, b: a[0] <= b[0], *astuple(settings)[:4])
+    assert {row[:2] for row in expected} == {("x1", "x2"), ("x2", "x1"), ("x1", "y1"), ("x2", "y1")}
+    assert_rows(found, expected)
 
 
 def _with_notes(lines: list[str]) -> list[str]:
@@ -85,19 +103,22 @@ REARRANGED = {
 }
 
 
-def test_cuts_cost_few_edits_in_disorderly_volumes(spark):
+def test_long_disorderly_passages_have_the_fewest_edits(spark):
     editions = {name: prose(1000 + n, 3500) for n, name in enumerate(REARRANGED)}
     volumes = {
         name: "\n".join(change(wrapped(editions[name]))) for name, change in REARRANGED.items()
     }
-    texts = corpus(spark, editions, volumes)
-    passages = find_passages(number_documents(texts), Collation())
-    assert passages.where("size(src_cuts) > 1").count() >= 3
-    rows = records(align_passages(texts).where("length(alg) > 13000"))
-    assert {row["id"] for row in rows} == set(REARRANGED)
+    refrain, verse = "have mercy on us and keep us safe\n", prose(7, 24) + "\n"
+    editions |= dict(refrain=refrain * 210 + verse + refrain * 250, noisy=prose(2, 4000))
+    volumes["refrain"] = refrain * 250 + verse + refrain * 210
+    volumes["noisy"] = misread(page_of(editions["noisy"][900:]), 0.08)
+    rows = records(align_passages(corpus(spark, editions, volumes)).where("length(alg) > 13000"))
+    assert {row["id"] for row in rows} == set(volumes)
     for row in rows:
         src, dst = plain.check_alignment(row["alg"], row["alg2"], row["matches"])
-        assert row["edits"] <= 1.01 * plain.edit_distance(plain.one_space(dst), src), row["id"]
+        assert src == editions[row["src"]][row["src_begin"] : row["src_end"]]
+        assert dst == volumes[row["id"]][row["dst_begin"] : row["dst_end"]]
+        assert row["edits"] == plain.edit_distance(*map(plain.one_space, (dst, src))), row["id"]
 
 
 def test_planted_lines_get_their_true_text(spark):
@@ -113,20 +134,50 @@ def test_planted_lines_get_their_true_text(spark):
         for name in ("clean", "noisy")
         for begin, label in zip(plain.lines_of(pages[name]), wrapped(truth[name]))
     }
-    rows = records(align_lines(corpus(spark, works, pages)))
+    rows = witnesses(corpus(spark, works, pages))
     found = {(row["id"], row["begin"], row["alg"].replace("-", "").strip()) for row in rows}
     assert len(found & expected) >= 0.97 * max(len(expected), len(found))
     assert all(name != "foreign" for name, _, _ in found)
 
 
-def test_phrase_that_two_works_share_is_no_witness(spark):
+def test_single_quoted_lines_are_found_despite_a_wrong_letter_near_each_end(spark):
+    quoted = [prose(n, 9) for n in range(100)]
+    works = {f"w{n}": f"{prose(200 + n, 40)} {q} {prose(400 + n, 40)}" for n, q in enumerate(quoted)}
+    pages = {
+        f"p{n}": f"{prose(600 + n, 9)}\n{q[:4]}X{q[5:-5]}X{q[-4:]}\n{prose(800 + n, 9)}\n"
+        for n, q in enumerate(quoted)
+    }
+    found = {(row["id"], row["alg"].strip()) for row in witnesses(corpus(spark, works, pages))}
+    assert sum((f"p{n}", line) in found for n, line in enumerate(quoted)) >= 95
+
+
+def test_phrase_that_two_works_share_is_aligned_with_gaps_at_its_edges(spark):
     phrase = "in the name of the merciful"
     page = f"{prose(1, 7)}\n{prose(2, 2)} {phrase} {prose(3, 2)}\n{prose(4, 7)}\n"
     edition = f"{prose(5, 30)} {phrase} {prose(6, 30)}"
-    assert align_lines(corpus(spark, dict(other=edition), dict(page=page))).isEmpty()
-
-
-def test_first_witness_is_the_closest_and_fields_pass_through(spark):
+    (found,) = witnesses(corpus(spark, dict(other=edition), dict(page=page)))
+    assert phrase in found["alg"] and found["alg"].strip().endswith("----")
+
+
+def test_much_copied_lines_are_found_verbatim_and_their_loss_is_reported(spark):
+    first, second, third = prose(1, 7), f"{prose(2, 3)}  well-known {prose(3, 3)}", prose(4, 7)
+    work = f"{first}\n{second} {third}"
+    editions = {f"e{n:03}": work for n in range(120)}
+    page = f"{first}\n \t{second} \n{first[1:]}\n{third[:-1]}\n{third}\n"
+    texts = corpus(spark, editions, dict(page=page, own=prose(5, 9), blank=None))
+    assert not witnesses(texts)
+    found = sorted(witnesses(texts, Collation(verbatim=20)), key=lambda row: row["begin"])
+    labels = [f"{first}\n", f"--{plain.escaped(second)} -", f"{third}-"]
+    assert [(row["src"], row["alg"]) for row in found] == [("e000", label) for label in labels]
+    for row in found:
+        _, line = plain.check_alignment(row["alg"], row["alg2"], row["matches"])
+        assert line == plain.escaped(plain.lines_of(page)[row["begin"]])
+    shared = len(plain.gram_set(page) & plain.gram_set(work))
+    expected = [(name, 0, 0, 0, None, False) for name in ("own", "blank")]
+    assert_rows(frequent_gram_losses(texts), [("page", shared, shared, 0, 121, True), *expected])
+
+
+def test_every_witness_is_kept_and_fields_pass_through(spark):
     line = "the quick brown fox jumped over the lazy dog"
     editions = dict(
         a=line.replace("fox", "red fox") + " ", b=line + " ", c=line.replace("z", "s") + " "
@@ -134,8 +185,13 @@ def test_first_witness_is_the_closest_and_fields_pass_through(spark):
     rows = corpus(
         spark, editions, dict(page=line + "\n", blank=None)
     ).selectExpr("*", "'MS 1' shelfmark")
-    docs = {doc["id"]: doc for doc in records(collate(rows))}
-    assert [wit["id"] for wit in docs["page"]["lines"][0]["wits"]] == ["b", "c"]
+    alignments = collate(rows).cache()
+    docs, reordered = (
+        {doc["id"]: doc for doc in records(table)} for table in (alignments, closest_first(alignments))
+    )
+    alignments.unpersist()
+    assert [wit["id"] for wit in docs["page"]["lines"][0]["wits"]] == ["a", "b", "c"]
+    assert [wit["id"] for wit in reordered["page"]["lines"][0]["wits"]] == ["b", "c", "a"]
     assert docs["blank"] == dict(id="blank", ref=0, shelfmark="MS 1", lines=[])
 
 
@@ -151,7 +207,7 @@ def test_learned_costs_recover_a_consistently_misread_book(spark):
     found = records(refit_alignments(rows, Collation(gram_length=4)))
     truth = dict(zip(plain.lines_of(book), wrapped(edition)))
     recovered = [row for row in found if row["recovered"]]
-    assert len(recovered) > 40 and all(row["id"] == "book" for row in found)
+    assert len(recovered) > 40 and all(row["id"] == "book" and row["settled"] for row in found)
     close = [
         plain.edit_distance(row["srcText"].strip(), truth[row["begin"]]) <= 2 for row in recovered
     ]
@@ -203,3 +259,16 @@ def test_guess_prefers_a_much_copied_work_to_a_rare_quotation(spark):
         estimates.guess_editions(corpus(spark, editions, dict(p=common + rare, q="x"))).collect()
     )
     assert guesses["p"].startswith("copy") and guesses["q"] is None
+
+
+def test_guess_prefers_a_short_work_to_anthologies_that_hold_half_of_it(spark):
+    works = {f"work{n}": prose(n, 120) for n in range(20)}
+    halves = [" ".join(wrapped(text, 60)[half] for text in works.values()) for half in (0, 1)]
+    anthologies = {f"anthology{n}": f"{halves[n % 2]} {prose(100 + n, 9)}" for n in range(40)}
+    guesses = estimates.guess_editions(corpus(spark, works | anthologies, works))
+    assert_rows(guesses, [(name, name) for name in works])
+
+
+def test_costs_that_still_move_are_marked_as_unsettled(spark):
+    rows = corpus(spark, dict(edition=prose(1, 70)), dict(page=page_of(prose(1, 70))))
+    assert_rows(refit_alignments(rows, max_steps=1).select("settled"), [(False,)] * 10)

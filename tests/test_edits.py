@@ -1,14 +1,17 @@
 """The per-row alignment helpers, against full edit tables."""
 
+import random
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linemine.functions import edits, weighted
 from linemine.functions.alignment import HYPHEN
-from linemine.functions.edits import Aligner
+from linemine.functions.edits import Aligner, align_whole
 from linemine.functions.line_fit import fit_lines
 from linemine.functions.weighted import realign
 from tests import brute_force as plain
@@ -35,6 +38,30 @@ def test_free_ends_find_the_closest_piece(src, dst):
     assert found.edits == plain.edit_distance(dst, src, anywhere=True)
 
 
+def assert_best_whole_alignment(src: str, dst: str):
+    found = align_whole(src, dst)
+    assert plain.check_alignment(found.alg, found.alg2, found.matches) == (src, dst)
+    assert found.edits == plain.edit_distance(plain.one_space(dst), plain.one_space(src))
+
+
+@settings(deadline=None, max_examples=400)
+@given(texts, texts, texts, st.integers(1, 6))
+def test_band_is_widened_until_it_holds_a_best_path(first, second, third, stride):
+    with patch.multiple(edits, _STRIDE=stride, _FIRST_REACH=1):
+        assert_best_whole_alignment(first + second, second + third)
+
+
+@settings(deadline=None, max_examples=4)
+@given(st.integers(0, 10**6))
+def test_blocks_moved_within_long_repetitive_texts_cost_no_extra_edits(seed):
+    draw = random.Random(seed)
+    refrain = prose(seed, draw.randint(2, 12)) + "\n"
+    blocks = [refrain * (1 + 1400 // len(refrain))] * 10
+    blocks += [prose(seed + n, draw.randint(5, 300)) for n in range(1, 4)]
+    src, dst = ("".join(draw.sample(blocks, len(blocks))) for _ in range(2))
+    assert_best_whole_alignment(src, misread(dst, draw.choice([0, 0.05])))
+
+
 def test_long_alignment_is_traced_through_recomputed_columns():
     src = prose(1, 600)
     dst = misread(src[:900] + src[1200:], 0.2)
@@ -101,8 +128,9 @@ def test_lines_around_the_core_are_tried_while_they_fit():
         st.tuples(st.text("abc", max_size=9), st.text("abc", min_size=1, max_size=9)), max_size=4
     ),
     st.lists(st.integers(-3, 6), min_size=16, max_size=16),
+    st.sampled_from([4, weighted._CELLS]),
 )
-def test_realignment_is_the_cheapest(pairs, prices):
+def test_realignment_is_the_cheapest(pairs, prices, cells):
     costs = dict(zip(((a, b) for a in "abc-" for b in "abc-"), prices))
 
     @cache
@@ -113,7 +141,8 @@ def test_realignment_is_the_cheapest(pairs, prices):
         )
         return min(totals, default=0)
 
-    results = realign([Aligner(src).align(dst)[2:4] for src, dst in pairs], costs)
+    with patch.object(weighted, "_CELLS", cells):
+        results = realign([Aligner(src).align(dst)[2:4] for src, dst in pairs], costs)
     for pair, (alg, alg2, cost) in zip(pairs, results, strict=True):
         assert plain.check_alignment(alg, alg2) == pair
         assert cost == pytest.approx(cheapest(*pair)) == sum(
@@ -121,8 +150,10 @@ def test_realignment_is_the_cheapest(pairs, prices):
         )
 
 
-def test_long_line_is_realigned_whole():
-    src = prose(2, 200)
-    dst = misread(src, 0.1)
-    ((alg, alg2, cost),) = realign([Aligner(src).align(dst)[2:4]], {})
-    assert plain.check_alignment(alg, alg2) == (src, dst) and cost < 0
+@pytest.mark.parametrize("words", [120, 600])
+def test_long_shifted_line_is_realigned_whole(words):
+    src = prose(2, words)
+    dst = misread(src[150:] + src[:150], 0.1)[: len(src)].ljust(len(src), "x")
+    unit_costs = {(a, b): float(a != b) for a in {*src, "-"} for b in {*dst, "-"}}
+    ((alg, alg2, cost),) = realign([(src, dst)], unit_costs)
+    assert plain.check_alignment(alg, alg2) == (src, dst) and cost == plain.edit_distance(dst, src)
