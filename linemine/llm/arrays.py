@@ -1,6 +1,6 @@
 """Array helpers for work inside a task, where a batch of texts is a few flat arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa

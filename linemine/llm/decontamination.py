@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.llm import arrays
 from linemine.llm.simhash import HammingIndex, running_bit_counts, window_fingerprints
-from linemine.llm.texts import Terms, filter_documents, map_documents, map_texts, plain_words
+from linemine.llm.texts import (
+    Terms,
+    filter_documents,
+    map_documents,
+    map_texts,
+    plain_words,
+    valid_text,
+)
 
 _MATCH = "struct<item_id: long, similarity: double, first_word: long, n_words: long>"
 _STRIP = 1 << 13
@@ -94,8 +101,8 @@ class BenchmarkIndex:
         items, holders, best = Terms(*block["items"]), block["holders"], {}
 
         def weight(shingles: set[int]) -> float:
-            common = [math.log1p(self.n_items / holders[s]) for s in holders.keys() & shingles]
-            return math.fsum(common) + (len(shingles) - len(common)) * math.log1p(self.n_items)
+            common = [math.log(holders[shingle]) for shingle in holders.keys() & shingles]
+            return len(shingles) * math.log1p(self.n_items) - math.fsum(common)
 
         for doc, item, start in sorted(_candidates(docs, block["windows"])):
             wanted, start = items.of(item), start - int(docs.offsets[doc])
@@ -149,7 +156,7 @@ def index_benchmark(
 ) -> BenchmarkIndex:
     """Index the ``text`` of every ``item_id``, about ``block_shingles`` shingles at a time.
 
-    A shingle weighs ``log(1 + items / items that hold it)``, so a prompt that many items share
+    A shingle weighs ``log((1 + items) / items that hold it)``, so a prompt that many items share
     counts little. Items with equal words count once, under the least id. An item that is null or
     shorter than a shingle matches nothing. A worker needs some 250 bytes for each shingle, so a
     benchmark of more than ``max_shingles`` is refused; apply it in parts or raise the bound.
@@ -159,7 +166,7 @@ def index_benchmark(
         found = plain_words(texts).shingles(shingle_words)
         return [arrays.list_array(found.hashes.view(np.int64), found.offsets)]
 
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    rows = benchmark.select(F.col("item_id").cast("long"), valid_text())
     rows = map_texts(rows, shingled, "shingles array<long>").where("size(shingles) > 0")
     distinct = rows.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
     each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")

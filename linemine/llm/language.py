@@ -25,6 +25,7 @@ from linemine.llm.texts import (
     map_documents,
     map_texts,
     text_slices,
+    valid_text,
 )
 from linemine.operators.groups import top_per_group
 from linemine.session import use_all_cores
@@ -190,11 +191,9 @@ def fit_languages(
     ``max_entries`` distinct n-grams in all. Rows with a null label or without a letter teach no
     language, and a repeated document is sampled once. The model takes 0.5 MB per centroid.
     """
-    labelled = docs.select(
-        F.col("doc_id").cast("long"),
-        F.col(label).cast("string").alias("label"),
-        F.col("text").cast("string"),
-    ).where("label IS NOT NULL")
+    language = F.col(label).cast("string").alias("label")
+    labelled = docs.select(F.col("doc_id").cast("long"), language, valid_text())
+    labelled = labelled.where("label IS NOT NULL")
     idf = _inverse_frequencies(labelled)
     names = labelled.select("doc_id", "label").dropna()
     quota = max_rows // max(1, names.select("label").distinct().count())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,9 +32,14 @@ _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 Derive = Callable[[pa.Array], Sequence]
 
 
+def valid_text() -> Column:
+    """The column ``text``, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that make a table a corpus."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), valid_text())
 
 
 def text_slices(
@@ -81,7 +86,7 @@ def filter_documents(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) ->
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([keep(some) for _, some in slices]))
 
-    return docs.where(is_kept(F.col("text").cast("string")))
+    return docs.where(is_kept(valid_text()))
 
 
 def characters(texts: pa.Array, code_of: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:

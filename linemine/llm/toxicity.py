@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
@@ -18,6 +18,8 @@ from linemine.llm import arrays
 from linemine.llm.fitting import collect_examples, labelled_sample, minimize, sigmoid
 from linemine.llm.texts import map_documents, map_texts, plain_words
 
+MAX_GRADES = 32
+
 _MIN_EVIDENCE = 3.0
 _ROUNDED_CORNER = 0.01
 
@@ -71,19 +73,26 @@ class SeverityModel:
 
 
 def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose documents' mean grade lies furthest above the rest, in standard errors."""
+    """The words whose documents lie above some threshold most often, in standard errors."""
 
     def distinct_words(texts: pa.Array) -> list[pa.Array]:
         sets = plain_words(texts).as_sets()
         return [arrays.list_array(sets.hashes.view(np.int64), sets.offsets)]
 
-    total, mean, variance = sample.selectExpr("count(*)", "avg(label)", "var_pop(label)").first()
-    if not variance:
+    sizes = dict(sample.groupBy("label").count().take(MAX_GRADES + 1))
+    if len(sizes) > MAX_GRADES:
+        raise ValueError(f"there may be at most {MAX_GRADES} different grades")
+    if len(sizes) < 2:
         return np.empty(0, np.uint64)
+    n, total = F.count("*"), sum(sizes.values())
+
+    def excess(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other > grade) / total
+        error = F.sqrt(share * (1 - share) * n * (total - n) / total)
+        return F.try_divide(F.count_if(F.col("label") > grade) - n * share, error)
+
+    evidence = F.array_max(F.array(*map(excess, sorted(sizes)[:-1]))).alias("evidence")
     uses = map_texts(sample.drop("doc_id"), distinct_words, "words array<long>")
-    n = F.count("*")
-    error = F.sqrt(variance * n * (total - n) / total)
-    evidence = F.try_divide(F.sum("label") - n * mean, error).alias("evidence")
     ranked = uses.select("label", F.explode("words").alias("word")).groupBy("word")
     ranked = ranked.agg(evidence, n.alias("n")).where(f"n > 1 AND evidence >= {_MIN_EVIDENCE}")
     best = ranked.orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()

@@ -131,9 +131,9 @@ class UrlModel:
         return ratios.select("url", "log_ratio", (0.5 + 0.5 * F.tanh(odds / 2)).alias("p_accept"))
 
 
-def _count(examples: DataFrame, order: int, min_context: int) -> UrlModel:
-    """Count the longest grams, and derive the shorter ones from those counts."""
-    grams = _grams(examples, order).groupBy("gram")
+def count_url_model(examples: DataFrame, *, order: int = 5, min_context: int = 2) -> UrlModel:
+    """The models of ``fit_url_model``, uncalibrated. Shorter grams are derived from the longest."""
+    grams = _grams(examples.selectExpr("url", "accepted AS ok"), order).groupBy("gram")
     grams = grams.agg(F.expr("count_if(ok) AS accepted"), F.expr("count_if(NOT ok) AS rejected"))
     suffixes = _with_suffixes(grams, order).groupBy("suffix", "context")
     suffixes = suffixes.agg(*(F.sum(side).alias(side) for side in _SIDES))
@@ -152,10 +152,8 @@ def _count(examples: DataFrame, order: int, min_context: int) -> UrlModel:
     return UrlModel(order, known.select("suffix", *_SIDES), contexts)
 
 
-def fit_url_model(
-    examples: DataFrame, label: str = "accepted", *, order: int = 5, min_context: int = 2
-) -> UrlModel:
-    """Count both models on all distinct rows of ``url`` and the boolean ``label``, and calibrate.
+def fit_url_model(examples: DataFrame, *, order: int = 5, min_context: int = 2) -> UrlModel:
+    """Count both models on the distinct rows of ``url`` and boolean ``accepted``, and calibrate.
 
     A character is predicted from up to ``order`` characters before it: from the longest context
     that its side has seen ``min_context`` times. A fifth of the URLs are not counted but scored,
@@ -163,15 +161,15 @@ def fit_url_model(
     With under two of them on a side the ratio is used as it is. Rows with a null are ignored, and
     without examples of both sides there is nothing to compare, so every probability is 0.5.
     """
-    rows = examples.select("url", F.col(label).cast("boolean").alias("ok")).dropna().distinct()
+    rows = examples.select("url", "accepted").dropna().distinct()
     reserved = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     with storage.materialized(rows, "url-examples") as rows:
-        model = _count(rows.where(~reserved), order, min_context)
-        if rows.where(~reserved).select("ok").distinct().count() < 2:
+        model = count_url_model(rows.where(~reserved), order=order, min_context=min_context)
+        if rows.where(~reserved).select("accepted").distinct().count() < 2:
             return replace(model, slope=0.0)
         scored = rows.where(reserved).join(model.score(rows.where(reserved)), "url")
         moments = F.expr("count(*) n"), F.expr("avg(log_ratio) mean"), F.expr("var_pop(log_ratio) v")
-        sides = scored.groupBy("ok").agg(*moments).where("n > 1").collect()
+        sides = scored.groupBy("accepted").agg(*moments).where("n > 1").collect()
     if len(sides) < 2:
         return model
     bad, good = sorted(sides)
