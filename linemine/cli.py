@@ -8,12 +8,16 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemine import schemas, storage
 from linemine.functions.markup import DEFAULT_MARKER
 from linemine.functions.paths import GENERATIONS, is_ocr_file
 from linemine.operators.dataset import DEFAULT_WEIGHTS
+from linemine.operators.evaluation import retraining_gain
 from linemine.operators.grams import Collation
+from linemine.operators.losses import frequent_gram_losses
+from linemine.operators.passages import parallel_passages
 from linemine.operators.selection import DEFAULT_FILTER
 from linemine.plans import align, export, ingest, mining
 from linemine.plans.bootstrap import CommandEngine, bootstrap
@@ -69,21 +73,25 @@ BATCH = _arg("batch", help="name of this delivery")
 WORK_DIR = _arg("--work-dir", default=".", help="folder to which ids and image names are relative")
 MARKER = _arg("--marker", default=DEFAULT_MARKER, help="what follows the #s that open an edition")
 FORMAT = _arg("--format", choices=["parquet", "json"], default="parquet", help="table format")
-SCANS = (
-    _arg("--generations", nargs="+", default=GENERATIONS, help="names of the OCR passes, in order"),
-    _arg("--suffixes", nargs="+", default=(".png",), help="suffixes of the scans to read"),
-)
+DOCUMENTS = _arg("documents", help="ingested OCR documents")
+EDITIONS = _arg("editions", help="clean editions")
+TYPED = _arg("transcriptions", help="typed lines, with img, lineID and text")
+PASSES = _arg("--generations", nargs="+", default=GENERATIONS, help="the OCR passes, in order")
+SCANS = (PASSES, _arg("--suffixes", nargs="+", default=(".png",), help="suffixes of the scans"))
 COLLATION = (
     _arg("--gram-length", type=int, default=Collation.gram_length, help="letters in a gram"),
     _arg("--min-shared", type=int, default=Collation.min_shared, help="least grams in a passage"),
     _arg("--max-docs", type=int, default=Collation.max_docs, help="most documents with one gram"),
     _arg("--link", type=int, default=Collation.link, help="widest gap within a passage"),
+    _arg("--word-grams", action="store_true", help="use only the grams that start a word"),
+    _arg("--verbatim", type=int, help="seek lines of this length whole, too; 0 seeks none"),
 )
 FIELDS = _arg("--fields", nargs="+", default=(), help="pass-through fields, as 'name [type]'")
 SCORING = (
     _arg("--min-line", type=int, default=align.Scoring.min_line, help="least length of a line"),
     _arg("--fix-case", action="store_true", help="take the page's capitalization"),
     _arg("--fix-longs", action="store_true", help="restore the long s"),
+    _arg("--witness", choices=["first", "closest"], help="which witness gives the label"),
     FIELDS,
 )
 FILTER = _arg("-f", "--filter", default=DEFAULT_FILTER, help="SQL condition on scored lines")
@@ -103,15 +111,19 @@ MINING = (
     OCR,
     _arg("editions", help="folder of marked-up editions, or JSON Lines named *.json"),
     *(OUTPUT, WORK_DIR, MARKER, *COLLATION, *SCORING, *SELECTION, BASE, *SPLIT),
+    _arg("--by-content", action="store_true", help="read all files to tell which have changed"),
 )
 
 
-def _collation(args: Namespace) -> Collation:
-    return Collation(args.gram_length, args.min_shared, args.max_docs, args.link)
+def _collation(args: Namespace, usual: Collation = Collation()) -> Collation:
+    verbatim = usual.verbatim if args.verbatim is None else args.verbatim
+    limits = (args.gram_length, args.min_shared, args.max_docs, args.link)
+    return Collation(*limits, floating=not args.word_grams, verbatim=verbatim)
 
 
-def _scoring(args: Namespace) -> align.Scoring:
-    return align.Scoring(args.min_line, args.fix_case, args.fix_longs, tuple(args.fields))
+def _scoring(args: Namespace, usual: align.Scoring = align.Scoring()) -> align.Scoring:
+    closest = args.witness == "closest" if args.witness else usual.closest_witness
+    return align.Scoring(args.min_line, args.fix_case, args.fix_longs, tuple(args.fields), closest)
 
 
 def _export(args: Namespace) -> export.Export:
@@ -120,8 +132,10 @@ def _export(args: Namespace) -> export.Export:
 
 def _mining(spark: SparkSession, args: Namespace) -> mining.Mining:
     paths = (args.ocr, args.editions, args.output, args.work_dir)
-    stages = (_collation(args), _scoring(args), _export(args))
-    return mining.Mining(spark, *paths, args.marker, *stages, args.weights, args.seed)
+    usual = mining.Mining
+    stages = (_collation(args, usual.collation), _scoring(args, usual.scoring), _export(args))
+    draw = (args.weights, args.seed)
+    return mining.Mining(spark, *paths, args.marker, *stages, *draw, args.by_content)
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,6 +181,46 @@ def _collate(spark, args):
     align.collate_corpus(corpus, args.output, _collation(args), args.format)
 
 
+@_command(
+    "passages",
+    *(INPUT, OUTPUT, FORMAT, *COLLATION),
+    _arg("--fields", nargs="+", default=["ref"], help="document fields, or 'expression AS name'"),
+    _arg("--filter-pairs", default="ref = 1 AND ref2 = 0", help="SQL condition on two documents"),
+)
+def _passages(spark, args):
+    """Find the passages that any two documents of a corpus share. The second's fields end in 2."""
+    corpus = tables.read_tagged_corpus(spark, args.input, with_stored=True)
+    fields = dict(zip(corpus.selectExpr(*args.fields).columns, map(F.expr, args.fields)))
+    pairs = (list(fields), args.filter_pairs, _collation(args))
+    write_table(parallel_passages(corpus.withColumns(fields), *pairs), args.output, args.format)
+
+
+@_command("losses", INPUT, OUTPUT, FORMAT, *COLLATION)
+def _losses(spark, args):
+    """Report which OCR documents of a corpus --max-docs loses, and what limit would keep them."""
+    corpus = tables.read_tagged_corpus(spark, args.input)
+    write_table(frequent_gram_losses(corpus, _collation(args)), args.output, args.format)
+
+
+@_command("precision", DOCUMENTS, EDITIONS, TYPED, OUTPUT, FORMAT, *COLLATION, *SCORING, FILTER)
+def _precision(spark, args):
+    """Mine proofread pages, and report by match rate how many labels equal the typed text."""
+    align.measure_precision(
+        tables.read_documents(spark, args.documents, args.format),
+        tables.read_corpus(spark, args.editions, args.format),
+        tables.read_transcriptions(spark, args.transcriptions, args.format),
+        *(args.output, _collation(args), _scoring(args), args.filter),
+    )
+
+
+@_command("gain", DOCUMENTS, TYPED, OUTPUT, FORMAT, PASSES)
+def _gain(spark, args):
+    """Report how much better each generation reads the proofread pages than the one before."""
+    docs = tables.read_documents(spark, args.documents, args.format)
+    typed = tables.read_transcriptions(spark, args.transcriptions, args.format)
+    write_table(retraining_gain(docs, typed, args.generations), args.output, args.format)
+
+
 @_command("score", INPUT, OUTPUT, FORMAT, *SCORING)
 def _score(spark, args):
     """Turn alignments into scored lines in JSON Lines."""

@@ -70,9 +70,10 @@ def is_unsafe(path: ColumnOrName) -> Column:
     return F.regexp_like(path, F.lit(r"\A/|(\A|/)\.\.(/|\z)|[\n\x00]"))
 
 
-def has_overlong_name(path: ColumnOrName) -> Column:
-    """Whether a segment is longer than file systems allow."""
-    return F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
+def is_unwritable(path: ColumnOrName) -> Column:
+    """Whether a path has a line break, a character that XML forbids, or an overlong segment."""
+    overlong = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
+    return F.regexp_like(path, F.lit(r"[\x00-\x08\x0a-\x1f\ufffe\uffff]")) | overlong
 
 
 def canonical(path: ColumnOrName) -> Column:

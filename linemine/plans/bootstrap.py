@@ -20,7 +20,8 @@ from linemine.operators.catalog import pending_pages
 from linemine.plans.mining import Mining
 from linemine.plans.stages import run_stage
 from linemine.sinks.files import write_files
-from linemine.sources.files import file_status, read_named_files
+from linemine.sinks.tables import write_jsonl
+from linemine.sources.files import file_status, fingerprint, read_named_files
 
 log = logging.getLogger(__name__)
 
@@ -70,18 +71,29 @@ def recognize_pending(
     model: str,
     suffixes: Sequence[str],
 ) -> None:
-    """Write a generation's ALTO for the scans that have none. A scan that fails stays pending."""
+    """Write a generation's ALTO for the scans that have none.
+
+    Scans that fail are listed in the generation's ``unread.json``, and the next run tries again.
+    """
     spark, folder = mining.spark, f"{mining.ocr}/{generation}"
     storage.make_folder(spark, folder)
-    scans = file_status(spark, images, mining.work_dir)
-    done = file_status(spark, folder, mining.ocr)
-    pending = pending_pages(scans, done, [generation], suffixes)
+
+    def pending() -> DataFrame:
+        scans = file_status(spark, images, mining.work_dir)
+        return pending_pages(scans, file_status(spark, folder, mining.ocr), [generation], suffixes)
+
     # Scans that differ only in their suffix share an output, so one of them is read.
-    chosen = pending.groupBy("alto_path").agg(F.min("img").alias("path")).select("path")
+    chosen = pending().groupBy("alto_path").agg(F.min("img").alias("path")).select("path")
     pages = engine.recognize(read_named_files(chosen, images, mining.work_dir), model)
     placed = pages.withColumn("path", ocr_output_path(F.lit(generation), "path"))
     write_files(placed.where("content IS NOT NULL"), mining.ocr)
 
+    report = f"{mining.folder_of(generation)}/unread.json"
+    with storage.materialized(pending().select("img"), "unread") as unread:
+        run_stage(spark, report, partial(write_jsonl, unread, report), fingerprint(unread))
+        if count := unread.count():
+            log.warning("%s lists %d scans that could not be read", report, count)
+
 
 def bootstrap(
     mining: Mining,
@@ -105,8 +117,7 @@ def bootstrap(
 
     for generation in generations:
         log.info("reading %s with %s", generation, models[-1])
-        read = partial(recognize_pending, mining, engine, images, generation, models[-1], suffixes)
-        run_stage(spark, f"{mining.ocr}/{generation}", read, models[-1])
+        recognize_pending(mining, engine, images, generation, models[-1], suffixes)
         if generation == generations[-1]:
             folder, compiled = mining.pooled_folder, mining.pooled(generations)
         else:

@@ -6,7 +6,8 @@ was left out.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,26 +86,28 @@ def _report(pages: DataFrame, folder: str) -> Totals:
     return totals
 
 
-def _lay_out(
+@contextmanager
+def _laid_out(
     lines: DataFrame, export: Export, sizes: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """The stored labels and pages of an export, each of which several steps read."""
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The labels and pages of an export, stored for as long as its steps read them."""
     chosen = select_lines(lines, export.predicate, export.per_book)
-    labels = storage.materialize(training.page_lines(chosen, export.by_generation), "labels")
-    pages = training.training_pages(labels)
-    if sizes is not None:
-        pages = training.attach_image_sizes(pages, sizes)
-    return labels, storage.materialize(pages, "pages")
+    with storage.materialized(training.page_lines(chosen, export.by_generation), "labels") as labels:
+        pages = training.training_pages(labels)
+        if sizes is not None:
+            pages = training.attach_image_sizes(pages, sizes)
+        with storage.materialized(pages, "pages") as pages:
+            yield labels, pages
 
 
 def write_training_files(
     lines: DataFrame, folder: str, export: Export = Export(), sizes: DataFrame | None = None
 ) -> Totals:
     """Replace a folder by new ALTO files. With the images' ``sizes``, coordinates are rescaled."""
-    labels, pages = _lay_out(lines, export, sizes)
-    storage.set_aside(lines.sparkSession, folder)
-    write_files(training.generate_alto(labels, pages, export.base), folder)
-    return _report(pages, folder)
+    with _laid_out(lines, export, sizes) as (labels, pages):
+        storage.set_aside(lines.sparkSession, folder)
+        write_files(training.generate_alto(labels, pages, export.base), folder)
+        return _report(pages, folder)
 
 
 def write_training_manifest(spark: SparkSession, folder: str) -> None:
@@ -152,8 +155,13 @@ def refresh_training_folder(
     spark = lines.sparkSession
     if not any(storage.exists(spark, f"{folder}/{name}") for name in (MANIFEST, PAGES)):
         raise ValueError(f"{folder} is not a training folder")
-    labels, pages = _lay_out(lines, export, sizes)
-    new = file_digests(training.generate_alto(labels, pages, export.base)).join(pages, "path")
+    with _laid_out(lines, export, sizes) as (labels, pages):
+        return _refresh(labels, pages, folder, export.base)
+
+
+def _refresh(labels: DataFrame, pages: DataFrame, folder: str, base: str) -> DataFrame:
+    spark = labels.sparkSession
+    new = file_digests(training.generate_alto(labels, pages, base)).join(pages, "path")
 
     listed = storage.materialize(list_files(spark, folder).select("path"), "listing")
     old = with_content(listed.where(F.endswith("path", F.lit(".xml"))), folder, "path").selectExpr(
@@ -171,7 +179,7 @@ def refresh_training_folder(
     )
 
     outdated = pages.join(changes.where("action IN ('added', 'changed')"), "path", "left_semi")
-    write_files(training.generate_alto(labels, outdated, export.base), folder)
+    write_files(training.generate_alto(labels, outdated, base), folder)
     _report(pages, folder)
     write_training_manifest(spark, folder)
     drafts = listed.where(F.endswith("path", F.lit(DRAFT_SUFFIX)))

@@ -1,11 +1,14 @@
 """Finding and aligning the text that OCR documents share with editions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linemine.operators import audits, collation, estimates, grams, passages, refit
+from linemine.functions.paths import physical_book
+from linemine.operators import audits, collation, estimates, grams, losses, passages, refit
 from linemine.operators.documents import line_spans
 from linemine.plans.align import collate_corpus
 from linemine.queries.collection import Collection
+from linemine.schemas import OCR_SIDE
 from linemine.sources.alto import valid_documents
 from linemine.sources.tables import read_alignments
 
@@ -30,6 +33,20 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.shared_passages(Collection(spark, folder).corpus())
 
 
+def parallel_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that two books share, or two editions, found by grams that start a word."""
+    book = F.when(F.col("ref") == OCR_SIDE, physical_book("id")).otherwise(F.col("id"))
+    corpus = Collection(spark, folder).corpus().withColumn("book", book)
+    same_side, settings = "ref = ref2 AND book < book2", grams.Collation(floating=False)
+    found = passages.parallel_passages(corpus, ["ref", "book"], same_side, settings)
+    return found.select("ref", "src", "id", *passages.SPANS, "seeds")
+
+
+def frequent_gram_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which OCR documents the limit on a gram's documents loses, and what limit would keep them."""
+    return losses.frequent_gram_losses(Collection(spark, folder).corpus())
+
+
 def align_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each shared passage aligned character by character."""
     return collation.align_passages(Collection(spark, folder).corpus())

@@ -13,7 +13,7 @@ from linemine.sinks.files import write_files
 from linemine.sinks.tables import write_jsonl
 from linemine.sources.alto import parse_alto
 from linemine.sources.files import read_files
-from linemine.sources.tables import read_table, with_fields
+from linemine.sources.tables import read_table
 from linemine.streaming.jobs import read_stream
 
 TABLES = {
@@ -24,8 +24,10 @@ TABLES = {
     "alto_files": schemas.FILE,
     "alto_reruns": schemas.FILE,
     "ocr_docs": schemas.OCR_DOC,
-    "alignments": with_fields(schemas.ALIGNMENT, ["shelfmark"]),
+    "alignments": f"{schemas.ALIGNMENT}, shelfmark string",
     "scored_lines": schemas.LINE,
+    "proofread_docs": schemas.OCR_DOC,
+    "transcriptions": schemas.TRANSCRIPTION,
 }
 
 

@@ -1,6 +1,6 @@
 """Training folders and line tables, each returned as it reads back from disk."""
 
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from linemine import storage
 from linemine.functions.paths import GENERATIONS, generation_of
 from linemine.operators import training
 from linemine.plans import export
+from linemine.plans.align import Scoring, score_alignments
 from linemine.plans.export import Export
 from linemine.plans.mining import Mining
 from linemine.queries.collection import Collection
@@ -24,7 +25,6 @@ POOLED = Export(base=IMAGE_ROOT)
 BY_GENERATION = Export(base=IMAGE_ROOT, by_generation=True)
 
 _BOX = ("x", "y", "w", "h")
-_MINED_LINE = "generation string, img string, seq int, x int, y int, w int, h int, content string"
 
 
 def _stored_lines(data: Collection) -> DataFrame:
@@ -63,7 +63,7 @@ def generate_training_alto_capped(spark: SparkSession, folder: str) -> DataFrame
     """The training lines when no book may give more than its best thousand."""
     data = Collection(spark, folder)
     capped = Export(per_book=1000, base=IMAGE_ROOT, by_generation=True)
-    lines = _lines_in(_generated(data, _stored_lines(data), capped))
+    lines = _lines_in(_generated(data, data.table("scored_lines"), capped))
     return lines.select("path", "seq", *_BOX, "content")
 
 
@@ -71,7 +71,7 @@ def generate_training_alto_scaled(spark: SparkSession, folder: str) -> DataFrame
     """The training lines with coordinates that fit the stored scans."""
     data = Collection(spark, folder)
     sizes = read_image_sizes(spark, data.path("page_images"))
-    lines = _lines_in(_generated(data, _stored_lines(data), BY_GENERATION, sizes), "double")
+    lines = _lines_in(_generated(data, data.table("scored_lines"), BY_GENERATION, sizes), "double")
     corner = (
         "double(split_part(points, ' ', 5)) AS x2", "double(split_part(points, ' ', 6)) AS y2"
     )
@@ -88,6 +88,17 @@ def generate_training_alto_pooled(spark: SparkSession, folder: str) -> DataFrame
     return pooled.select("path", "seq", "width", "height", *_BOX, "content")
 
 
+def export_by_stored_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The training lines under a filter on document fields that were stored with the lines."""
+    data = Collection(spark, folder)
+    stored, scoring = data.output("lines.json"), Scoring(fields=("ref", "shelfmark", "lineIDs"))
+    score_alignments(spark, data.path("alignments"), stored, scoring)
+    catalogued = """matchRate > 0.5 AND maxGap < 4
+        AND ref = 0 AND shelfmark IS NOT NULL AND size(lineIDs) >= 10"""
+    files = _generated(data, read_lines(spark, stored), replace(BY_GENERATION, predicate=catalogued))
+    return _lines_in(files).select("path", "seq", *_BOX, "content")
+
+
 def training_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The files of the pooled training set with their line counts and the grand total."""
     data = Collection(spark, folder)
@@ -129,9 +140,8 @@ def patch_training_alto_capped(spark: SparkSession, folder: str) -> DataFrame:
     """What each patched file receives under a stricter filter and a cap of 20 lines per book."""
     data = Collection(spark, folder)
     output, strict = data.output("training"), "matchRate >= 0.8 AND digitMatch = 1 AND maxGap < 3"
-    export.patch_training_folder(
-        _stored_lines(data), data.table("alto_files"), output, IMAGE_ROOT, strict, per_book=20
-    )
+    lines, originals = data.table("scored_lines"), data.table("alto_files")
+    export.patch_training_folder(lines, originals, output, IMAGE_ROOT, strict, per_book=20)
     pages = labelled_pages(export.read_training_files(spark, output))
     text = r"array_join(lines.content, '\n') AS text"
     return pages.hint("merge").join(export.read_page_report(spark, output), "path").selectExpr(
@@ -153,13 +163,7 @@ def mine_each_generation(spark: SparkSession, folder: str) -> DataFrame:
     data = Collection(spark, folder)
     ocr, editions = data.unpacked("alto_files"), data.unpacked("edition_files")
     mining = Mining(spark, ocr, editions, data.output("mined"), export=POOLED)
-
-    def training_lines(generation: str) -> DataFrame:
-        files = export.read_training_files(spark, f"{mining.folder_of(generation)}/training")
-        return _lines_in(files).select(F.lit(generation), _image_name(), "seq", *_BOX, "content")
-
-    none = spark.createDataFrame([], _MINED_LINE).limit(0)
-    return reduce(DataFrame.union, map(training_lines, mining.each_generation()), none)
+    return mining.training_lines(mining.each_generation())
 
 
 def mine_pooled_generations(spark: SparkSession, folder: str) -> DataFrame:

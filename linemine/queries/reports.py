@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemine.operators import characters, reports, usage
+from linemine.operators import characters, evaluation, reports, usage
 from linemine.operators.selection import quality_filter
-from linemine.plans.align import learn_error_model
+from linemine.plans.align import learn_error_model, measure_precision
 from linemine.queries.collection import Collection
 from linemine.sources.alto import valid_documents
 
@@ -81,3 +81,19 @@ def label_alphabet(spark: SparkSession, folder: str) -> DataFrame:
 def learn_ocr_error_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each edition character is to be read as each OCR character."""
     return learn_error_model(_wide_lines(spark, folder), Collection(spark, folder).output("model"))
+
+
+def label_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels mined from proofread pages, whether each is right, and how often its like are."""
+    data = Collection(spark, folder)
+    tables = map(data.table, ("proofread_docs", "editions", "transcriptions"))
+    return measure_precision(*tables, data.output("precision")).select(
+        *("id", "begin", "img", "lineID", "src", "matches", "srcAlg", "dstAlg", "srcText"),
+        *("matchRate", "good", "correct", "band", "labels", "precision"),
+    )
+
+
+def retraining_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better each retrained model reads the proofread pages, with a confidence interval."""
+    data = Collection(spark, folder)
+    return evaluation.retraining_gain(data.table("proofread_docs"), data.table("transcriptions"))

@@ -10,6 +10,8 @@ EDITION = "id string, text string"
 
 EDITION_RECORD = "path string, line_no bigint, record string"
 
+TRANSCRIPTION = "img string, lineID string, text string"
+
 _LINE_IDS = "lineIDs array<struct<start:int,length:int,id:string>>"
 
 _PAGES = (

@@ -8,10 +8,16 @@ from linemine import storage
 def write_table(
     rows: DataFrame, path: str, format: str = "parquet", partition_by: str | None = None
 ) -> None:
-    """Write a folder and mark it complete, whether or not the cluster's committer does."""
+    """Write a folder and mark it complete, whether or not the cluster's committer does.
+
+    JSON forgets types and null columns, so such a folder also gets a note of its schema.
+    """
     spark = rows.sparkSession
     storage.set_aside(spark, path)
     rows.write.save(path, format=format, partitionBy=partition_by)
+    if format == "json":
+        stored = rows.drop(partition_by) if partition_by else rows
+        storage.write_note(spark, f"{path}/{storage.SCHEMA_NOTE}", stored.schema.json())
     if not storage.is_complete(spark, path):
         storage.mark_complete(spark, path)
 

@@ -5,8 +5,11 @@ Trees are listed and read by tasks. Spark's ``binaryFile`` source would hold eve
 one process, and would skip the empty files that a stopped OCR batch leaves behind.
 """
 
+import os
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,8 +25,10 @@ from linemine.storage import task_filesystem
 
 MAX_GENERATIONS = 1000
 
-_ENTRY = "name string, modificationTime timestamp, length bigint, is_folder boolean"
-_FOLDERS_WORTH_SHARING = 32
+_ENTRY = "name string, is_folder boolean"
+_STATUS = "name string, modificationTime timestamp, length bigint"
+_SHARED_LEVELS = 2
+_ENTRIES_AT_ONCE = 10_000
 _BATCH_BYTES = 16 << 20
 
 
@@ -35,37 +40,60 @@ def _packed_files(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, schemas.FILE, "parquet")
 
 
-def _entries(infos: list[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "name": pa.array([info.path[len(base) :].lstrip("/") for info in infos], pa.string()),
-            "modificationTime": pa.array([info.mtime for info in infos], pa.timestamp("us", "UTC")),
-            "length": pa.array([info.size for info in infos], pa.int64()),
-            "is_folder": pa.array([not info.is_file for info in infos], pa.bool_()),
-        }
-    )
+def _children(fs: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a folder, and whether each is a folder. A mounted one is read as a stream."""
+    if isinstance(fs, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir()) for entry in entries)
+    else:
+        for info in fs.get_file_info(arrow_fs.FileSelector(folder)):
+            yield info.base_name, info.type == arrow_fs.FileType.Directory
 
 
-def _descend(entries: DataFrame, root: str, until_folders: float) -> DataFrame:
-    """Replace folders by their content, level by level, until a level has that many folders."""
+def _descend(batches: Iterable[pa.RecordBatch], root: str, to_leaves: bool) -> Iterator[tuple]:
+    """Replace folders by their content, down to the files or to where the tree first branches."""
+    fs, base = task_filesystem(root)
 
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def below(folder: str) -> Iterator[tuple[str, bool]]:
+        only, seen = None, 0
+        for child, is_folder in _children(fs, posixpath.join(base, folder)):
+            name, seen = posixpath.join(folder, child), seen + is_folder
+            if is_folder and to_leaves:
+                yield from below(name)
+            elif is_folder and seen == 1:
+                only = name
+            else:
+                yield name, is_folder
+        if only:
+            yield from below(only) if seen == 1 else [(only, True)]
+
+    for batch in batches:
+        for name, is_folder in zip(*batch.to_pydict().values()):
+            yield from below(name) if is_folder else [(name, False)]
+
+
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """The ``_STATUS`` of all files. Where the tree branches, its entries are dealt out to tasks."""
+
+    def branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batched(_descend(batches, root, False), _ENTRIES_AT_ONCE):
+            yield pa.record_batch(list(zip(*entries)), ["name", "is_folder"])
+
+    def leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = task_filesystem(root)
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder)
-            names = batch["name"].filter(is_folder).to_pylist()
-            level = [arrow_fs.FileInfo(posixpath.join(base, name)) for name in names]
-            while 0 < len(level) < until_folders:
-                parents, level = level, []
-                for parent in parents:
-                    found = fs.get_file_info(arrow_fs.FileSelector(parent.path))
-                    files = [info for info in found if info.is_file]
-                    yield _entries(files, base).cast(batch.schema)
-                    level += [info for info in found if info.type == arrow_fs.FileType.Directory]
-            yield _entries(level, base).cast(batch.schema)
-
-    return entries.mapInArrow(descend, _ENTRY)
+        for entries in batched(_descend(batches, root, True), _ENTRIES_AT_ONCE):
+            names = [name for name, _ in entries]
+            infos = fs.get_file_info([posixpath.join(base, name) for name in names])
+            times = pa.array([info.mtime for info in infos], pa.timestamp("us", "UTC"))
+            lengths = pa.array([info.size for info in infos], pa.int64())
+            status = pa.record_batch({"name": names, "modificationTime": times, "length": lengths})
+            yield status.filter([info.is_file for info in infos])
+
+    # From a literal row, Spark would conclude that the whole tree is small enough to broadcast.
+    entries = spark.createDataFrame(spark.sparkContext.parallelize([("", True)], 1), _ENTRY)
+    for _ in range(_SHARED_LEVELS):
+        entries = spread(entries.mapInArrow(branches, _ENTRY), "name")
+    return entries.mapInArrow(leaves, _STATUS)
 
 
 def list_files(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -76,15 +104,9 @@ def list_files(spark: SparkSession, folder: str, work_dir: str | None = None) ->
     if not storage.exists(spark, folder):
         raise FileNotFoundError(folder)
     root = storage.qualified(spark, folder)
-    # From a literal row, Spark would conclude that the whole tree is small enough to broadcast.
-    start = spark.createDataFrame(
-        spark.sparkContext.parallelize([("", None, None, True)], 1), _ENTRY
-    )
-    top = _descend(start, root, _FOLDERS_WORTH_SHARING)
-    files = _descend(spread(top, "name"), root, float("inf"))
     location = F.concat(F.lit(f"{root.rstrip('/')}/"), "name")
     path = relative_id(location, storage.qualified(spark, work_dir or folder))
-    return files.select(path.alias("path"), "modificationTime", "length", "name")
+    return _walk(spark, root).select(path.alias("path"), "modificationTime", "length", "name")
 
 
 def with_content(files: DataFrame, folder: str, name: str = "name") -> DataFrame:
@@ -136,13 +158,45 @@ def file_status(spark: SparkSession, source: str, work_dir: str | None = None) -
     return list_files(spark, source, work_dir).drop("name")
 
 
-def list_generations(spark: SparkSession, source: str) -> list[str]:
-    """The names of the folders at the top of a source that hold OCR files."""
-    files = file_status(spark, source).where(is_ocr_file("path") & F.contains("path", F.lit("/")))
-    names = files.select(generation_of("path")).distinct().take(MAX_GENERATIONS + 1)
-    if len(names) > MAX_GENERATIONS:
+def file_versions(
+    spark: SparkSession, source: str, work_dir: str | None = None, by_content: bool = False
+) -> DataFrame:
+    """Each file's ``path``, and a hash as ``version`` that changes with its time or length.
+
+    In a packed source, or with ``by_content``, it also changes with any byte of the file.
+    """
+    files = (read_files if by_content or is_packed(source) else file_status)(spark, source, work_dir)
+    return files.select("path", F.xxhash64(*files.columns).alias("version"))
+
+
+def fingerprint(rows: DataFrame) -> int | None:
+    """A hash of some distinct rows, whatever their order; None if there are none."""
+    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A fingerprint of the names, times and lengths of the files of a stored table."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return fingerprint(files.drop("content"))
+
+
+def generation_fingerprints(
+    spark: SparkSession, source: str, names: Sequence[str] | None = None, by_content: bool = False
+) -> dict[str, int | None]:
+    """A fingerprint of the files of each named generation, or of each top folder with OCR files.
+
+    In the second case, OCR files that lie in no folder are gathered under the empty name.
+    """
+    folders = [source] if not names or is_packed(source) else [f"{source}/{n}" for n in names]
+    files = reduce(DataFrame.union, (file_versions(spark, f, source, by_content) for f in folders))
+    name = F.when(F.contains("path", F.lit("/")), generation_of("path")).otherwise("")
+    sums = files.groupBy(name).agg(F.bit_xor("version"), F.bool_or(is_ocr_file("path")))
+    sums = sums.toDF("name", "fingerprint", "has_ocr")
+    wanted = F.col("has_ocr") if names is None else F.col("name").isin(*names)
+    found = dict(sums.where(wanted).drop("has_ocr").take(MAX_GENERATIONS + 1))
+    if len(found) > MAX_GENERATIONS:
         raise ValueError(f"{source} should hold one folder per OCR pass, not one per book or page")
-    return sorted(name for (name,) in names)
+    return {name: found.get(name) for name in (sorted(found) if names is None else names)}
 
 
 def read_generation(spark: SparkSession, source: str, generation: str) -> DataFrame:

@@ -1,22 +1,29 @@
 """Readers of the tables that jobs store.
 
-Schemas are declared, so no pass over the data is spent on inference, and empty folders and
-all-null columns still resolve.
+Schemas are declared, so that empty folders and all-null columns still resolve. Further columns of
+the user's own keep the types that they are stored with.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
-from linemine import schemas
+from linemine import schemas, storage
 
 Paths = str | Sequence[str]
 
 
-def read_table(spark: SparkSession, paths: Paths, schema: str, format: str) -> DataFrame:
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def read_table(
+    spark: SparkSession, paths: Paths, schema: str | StructType, format: str
+) -> DataFrame:
     """Read one or more folders, files or globs as one table. A broken record fails the job."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.format(format).schema(schema).option("mode", "FAILFAST").load(paths)
+    return spark.read.format(format).schema(schema).option("mode", "FAILFAST").load(_listed(paths))
 
 
 def field_names(fields: Sequence[str]) -> list[str]:
@@ -24,11 +31,27 @@ def field_names(fields: Sequence[str]) -> list[str]:
     return [field.split()[0] for field in fields]
 
 
-def with_fields(schema: str, fields: Sequence[str]) -> str:
-    """Add pass-through fields to a declared schema. One without a type is a string."""
-    declared = field_names(schema.split(", "))
-    added = [field for field in fields if field.split()[0] not in declared]
-    return ", ".join([schema, *(field if " " in field else f"{field} string" for field in added)])
+def _stored_types(spark: SparkSession, paths: Paths, format: str) -> dict:
+    """The type of each stored column. Only JSON that has no schema note needs a pass to tell."""
+    folders = [found for path in _listed(paths) for found in storage.matching_paths(spark, path)]
+    notes = [storage.read_note(spark, f"{folder}/{storage.SCHEMA_NOTE}") for folder in folders]
+    if all(notes):
+        parts = [StructType.fromJson(json.loads(note)) for note in notes]
+    else:
+        parts = [spark.read.format(format).option("mergeSchema", True).load(_listed(paths)).schema]
+    return {field.name: field.dataType for part in reversed(parts) for field in part}
+
+
+def _with_fields(schema: str, fields: Sequence[str], stored: dict) -> StructType:
+    """Add fields to a declared schema: with their given type, their stored one, or as strings."""
+    whole = StructType.fromDDL(schema)
+    for field in fields:
+        if field not in stored and " " in field:
+            (typed,) = StructType.fromDDL(field)
+            field, stored = typed.name, stored | {typed.name: typed.dataType}
+        if field.lower() not in map(str.lower, whole.names):
+            whole.add(field, stored.get(field, StringType()))
+    return whole
 
 
 def read_corpus(spark: SparkSession, path: Paths, format: str = "json") -> DataFrame:
@@ -41,23 +64,36 @@ def read_documents(spark: SparkSession, path: Paths, format: str = "json") -> Da
     return read_table(spark, path, schemas.OCR_DOC, format)
 
 
-def read_tagged_corpus(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Both sides of a corpus from its subfolders ``ref=0`` and ``ref=1``."""
-    return read_table(spark, path, schemas.CORPUS, format)
+def read_tagged_corpus(
+    spark: SparkSession, path: str, format: str = "parquet", with_stored: bool = False
+) -> DataFrame:
+    """Both sides of a corpus from its subfolders ``ref=0`` and ``ref=1``, and any further columns."""
+    stored = _stored_types(spark, path, format) if with_stored else {}
+    return read_table(spark, path, _with_fields(schemas.CORPUS, list(stored), stored), format)
 
 
 def read_alignments(
     spark: SparkSession, path: Paths, format: str = "parquet", fields: Sequence[str] = ()
 ) -> DataFrame:
     """One record per OCR document with its lines, their witnesses and any extra ``fields``."""
-    return read_table(spark, path, with_fields(schemas.ALIGNMENT, fields), format)
+    stored = _stored_types(spark, path, format) if fields else {}
+    return read_table(spark, path, _with_fields(schemas.ALIGNMENT, fields, stored), format)
 
 
 def read_lines(
     spark: SparkSession, paths: Paths, format: str = "json", fields: Sequence[str] = ()
 ) -> DataFrame:
-    """Scored lines. Several paths or a glob pool several generations."""
-    return read_table(spark, paths, with_fields(schemas.LINE, fields), format)
+    """Scored lines with all their stored columns. Several paths or a glob pool several generations.
+
+    ``fields`` is needed only to give a column another type, or to add one that is not stored.
+    """
+    stored = _stored_types(spark, paths, format)
+    return read_table(spark, paths, _with_fields(schemas.LINE, [*fields, *stored], stored), format)
+
+
+def read_transcriptions(spark: SparkSession, path: Paths, format: str = "json") -> DataFrame:
+    """Lines as people have typed them."""
+    return read_table(spark, path, schemas.TRANSCRIPTION, format)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from linemine.session import is_local
 
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED = "_replaced"
+SCHEMA_NOTE = "_SCHEMA"
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
@@ -66,6 +67,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(parsed))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What a path or a glob that stands for few entries names."""
+    fs, parsed = _hadoop(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(parsed) or []]
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a marker."""
     fs, parsed = _hadoop(spark, path)

@@ -250,6 +250,11 @@ def _scored_lines() -> list[dict]:
     return [*lines, scored_line(id="gen2-print/images/b/q.xml", img="images/b/q.png", height=7)]
 
 
+def _transcriptions() -> list[dict]:
+    texts = [None, "", " ", "typed once", "typed\u00a0 once "]
+    return [dict(img="images/b/p.png", lineID=f"l{n % 3}", text=text) for n, text in enumerate(texts)]
+
+
 ODD_ROWS = {
     "page_images": _page_images,
     "alto_files": _alto_files,
@@ -260,6 +265,8 @@ ODD_ROWS = {
     "ocr_docs": _ocr_docs,
     "alignments": _alignments,
     "scored_lines": _scored_lines,
+    "proofread_docs": _ocr_docs,
+    "transcriptions": _transcriptions,
 }
 
 

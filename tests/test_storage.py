@@ -15,7 +15,7 @@ from linemine.sinks.keyed import KeyedTable
 from linemine.sinks.tables import write_jsonl
 from linemine.sources.alto import read_alto
 from linemine.sources.editions import read_records
-from linemine.sources.files import list_generations, read_files
+from linemine.sources.files import generation_fingerprints, read_files
 from linemine.sources.images import measure, read_image_sizes
 from tests.odd_rows import jpeg, png, tiff
 from tests.support import alto_page, alto_xml, assert_rows, frame, snapshot, write_tree
@@ -118,7 +118,7 @@ def test_strict_read_names_the_bad_file(spark, tmp_path):
     folder = write_tree(tmp_path, files)
     documents = read_alto(spark, folder, strict=False)
     assert_rows(documents.select("id", "text"), [("a/p.xml", "one two\n"), ("b/q.xml", "日本\n")])
-    assert list_generations(spark, folder) == ["a", "b"]
+    assert list(generation_fingerprints(spark, folder)) == ["a", "b"]
     with pytest.raises(Exception, match="cannot use b/cut.xml: malformed"):
         read_alto(spark, folder).collect()
 
