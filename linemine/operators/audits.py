@@ -32,7 +32,7 @@ def alignment_problems(alignments: DataFrame, editions: DataFrame) -> DataFrame:
         WHEN NOT whole THEN 'partial_line' END"""
     matching = F.filter(columns_of("wit.alg", "wit.alg2"), lambda c: c["src_char"] == c["dst_char"])
     return (
-        witnesses.join(found.withColumn("known", F.lit(True)), ["src", "needle"], "left")
+        witnesses.join(found.selectExpr("*", "true known").hint("merge"), ["src", "needle"], "left")
         .withColumn("matching", matching["src_char"])
         .withColumn("whole", label_text("wit.alg2") == _as_label("text"))
         # Exploding drops the sound witnesses; a filter would walk their columns three more times.
@@ -108,7 +108,7 @@ def align_skipped_lines(
     flat_editions = editions.withColumn("text", flatten_newlines("text"))
     pieces = closest_pieces(candidates, flat_editions, characters_per_edit)
     return (
-        candidates.join(pieces, ["src", "needle"])
+        candidates.join(pieces.hint("merge"), ["src", "needle"])
         .groupBy("id", "begin")
         .agg(F.expr("min(struct(edits, src, piece)) AS best"))
         .selectExpr("id", "begin", "best.src", "best.edits", "best.piece AS label")

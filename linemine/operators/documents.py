@@ -33,7 +33,7 @@ def line_spans(docs: DataFrame, keep_empty: bool = False, carried: Sequence[str]
 def text_lines(docs: DataFrame, key: str = "id") -> DataFrame:
     """Cut each text after every newline, giving each line's ``begin`` and ``text``."""
     lines = let(
-        f"zip_with({running_sums('sizes')}, texts, (end, text) -> struct(end - length(text), text))",
+        f"zip_with({running_sums('sizes')}, texts, (to, text) -> struct(to - length(text), text))",
         texts=r"regexp_extract_all(text, '[^\n]*\n|[^\n]+', 0)",
         sizes="transform(texts, line -> length(line))",
     )

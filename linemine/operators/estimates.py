@@ -143,7 +143,9 @@ def guess_editions(
         .select("id", "src", "needle"),
         "contenders",
     )
-    overlaps = search_editions(contenders, editions, count_overlaps, "overlap:int", _PAGES_PER_BATCH)
+    overlaps = search_editions(
+        contenders, editions, count_overlaps, "overlap:int", _PAGES_PER_BATCH
+    )
     best = (
         contenders.join(overlaps.where("overlap > 0").hint("merge"), ["src", "needle"])
         .groupBy("id")

@@ -282,8 +282,8 @@ class GramIndex:
         )
         if pair_filter is not None:
             names = self.texts.select("fields.*").columns if "fields" in own else []
-            sides = (("src", ""), ("dst", "2"))
-            named = [pairs[side].fields[n].alias(n + suffix) for n in names for side, suffix in sides]
+            sides = product(names, (("src", ""), ("dst", "2")))
+            named = [pairs[side].fields[name].alias(name + end) for name, (side, end) in sides]
             offered = pairs.where("src.doc != dst.doc").select(F.struct("*").alias("_pair"), *named)
             pairs = offered.where(pair_filter).select("_pair.*")
         columns = product(("src", "dst"), ("doc", "tile", "places"))

@@ -56,7 +56,7 @@ def _is_flat(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between different nodes ``a`` and ``b``, each ``node`` with its least ``root``.
+    """For links between numbers or strings ``a`` and ``b``, each ``node`` with its least ``root``.
 
     This alternates large-star and small-star steps (Kiveris et al. 2014). The number of steps
     grows with the logarithm of a chain's length, and a hub's neighbours are never gathered: minima

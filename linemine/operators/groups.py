@@ -39,7 +39,7 @@ def with_group_counts(rows: DataFrame, key: str, **conditions: str) -> DataFrame
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
     totals = (f"sum({name}) OVER (PARTITION BY {key}) AS {name}" for name in conditions)
     slices = salted.groupBy(key, "_salt").agg(*counts).selectExpr(key, "_salt", *totals)
-    return salted.join(slices, [key, "_salt"]).drop("_salt")
+    return salted.join(slices.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

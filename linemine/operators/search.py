@@ -40,7 +40,7 @@ def search_editions(
     texts = (
         needles.groupBy("src")
         .count()
-        .join(editions.selectExpr("id AS src", "text").dropna(), "src")
+        .join(editions.selectExpr("id AS src", "text").dropna().hint("merge"), "src")
         .selectExpr("src", "text", f"explode(sequence(0, ceil(count / {batch_size}) - 1)) AS batch")
     )
     found = per_row(search, f"array<struct<{fields}>>")("text", "needles")

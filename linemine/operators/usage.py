@@ -31,12 +31,12 @@ def families(lines: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     links = lines_per_book_and_edition(lines).where(f"lines >= {min_lines}")
     # A family's least node is a book, because 'book' sorts before 'edition'.
-    members = connected_components(
-        links.selectExpr(
-            "struct('book' AS kind, book AS name) AS a",
-            "struct('edition' AS kind, src AS name) AS b",
-        )
-    ).selectExpr("node.*", "root.name AS family")
+    nodes = links.selectExpr("'book:' || book AS a", "'edition:' || src AS b")
+    members = connected_components(nodes).selectExpr(
+        "substring_index(node, ':', 1) AS kind",
+        "substr(node, instr(node, ':') + 1) AS name",
+        "substr(root, instr(root, ':') + 1) AS family",
+    )
     counted = with_group_counts(
         members, "family", n_books="kind = 'book'", n_editions="kind = 'edition'"
     )
@@ -72,4 +72,4 @@ def edition_coverage(lines: DataFrame, editions: DataFrame) -> DataFrame:
         *map(F.expr, ["sum(labels) labels", "sum(found) found", "sum(bit_count(mask)) covered"])
     )
     sizes = texts.selectExpr("id", "bigint(length(text)) AS chars")
-    return sizes.join(totals, "id", "left").fillna(0)
+    return sizes.join(totals.hint("merge"), "id", "left").fillna(0)

@@ -92,7 +92,8 @@ def _laid_out(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The labels and pages of an export, stored for as long as its steps read them."""
     chosen = select_lines(lines, export.predicate, export.per_book)
-    with storage.materialized(training.page_lines(chosen, export.by_generation), "labels") as labels:
+    labels = training.page_lines(chosen, export.by_generation)
+    with storage.materialized(labels, "labels") as labels:
         pages = training.training_pages(labels)
         if sizes is not None:
             pages = training.attach_image_sizes(pages, sizes)

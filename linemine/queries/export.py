@@ -95,7 +95,8 @@ def export_by_stored_fields(spark: SparkSession, folder: str) -> DataFrame:
     score_alignments(spark, data.path("alignments"), stored, scoring)
     catalogued = """matchRate > 0.5 AND maxGap < 4
         AND ref = 0 AND shelfmark IS NOT NULL AND size(lineIDs) >= 10"""
-    files = _generated(data, read_lines(spark, stored), replace(BY_GENERATION, predicate=catalogued))
+    settings = replace(BY_GENERATION, predicate=catalogued)
+    files = _generated(data, read_lines(spark, stored), settings)
     return _lines_in(files).select("path", "seq", *_BOX, "content")
 
 

@@ -94,6 +94,6 @@ def label_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retraining_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """How much better each retrained model reads the proofread pages, with a confidence interval."""
+    """How much better each retrained model reads proofread pages, with a confidence interval."""
     data = Collection(spark, folder)
     return evaluation.retraining_gain(data.table("proofread_docs"), data.table("transcriptions"))

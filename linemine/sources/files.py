@@ -165,7 +165,8 @@ def file_versions(
 
     In a packed source, or with ``by_content``, it also changes with any byte of the file.
     """
-    files = (read_files if by_content or is_packed(source) else file_status)(spark, source, work_dir)
+    read = read_files if by_content or is_packed(source) else file_status
+    files = read(spark, source, work_dir)
     return files.select("path", F.xxhash64(*files.columns).alias("version"))
 
 

@@ -67,7 +67,7 @@ def read_documents(spark: SparkSession, path: Paths, format: str = "json") -> Da
 def read_tagged_corpus(
     spark: SparkSession, path: str, format: str = "parquet", with_stored: bool = False
 ) -> DataFrame:
-    """Both sides of a corpus from its subfolders ``ref=0`` and ``ref=1``, and any further columns."""
+    """Both sides of a corpus from ``ref=0`` and ``ref=1``, if asked with all stored columns."""
     stored = _stored_types(spark, path, format) if with_stored else {}
     return read_table(spark, path, _with_fields(schemas.CORPUS, list(stored), stored), format)
 

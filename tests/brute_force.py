@@ -243,7 +243,8 @@ def parallels(texts: dict, is_pair, n=7, min_shared=5, max_docs=100, link=100) -
     """The passages of chosen pairs of different texts, by grams that start a word."""
     frequency = Counter(g for text in texts.values() for g in {g[0] for g in word_grams(text, n)})
     rare, cut = {g for g, docs in frequency.items() if docs <= max_docs}, partial(word_grams, n=n)
-    return _chained(texts, texts, cut, rare, lambda a, b: a != b and is_pair(a, b), min_shared, link)
+    pairs = {(a, b) for a in texts for b in texts if a != b and is_pair(a, b)}
+    return _chained(texts, texts, cut, rare, lambda *pair: pair in pairs, min_shared, link)
 
 
 def _chained(editions: dict, pages: dict, cut, rare: set, is_pair, min_shared, link) -> list[tuple]:

@@ -23,11 +23,12 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(request):
+def spark(request, tmp_path_factory):
     settings = {
         # A second attempt per task lets tests exercise retries.
         "spark.master": "local[*,2]",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

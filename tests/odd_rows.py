@@ -252,7 +252,7 @@ def _scored_lines() -> list[dict]:
 
 def _transcriptions() -> list[dict]:
     texts = [None, "", " ", "typed once", "typed\u00a0 once "]
-    return [dict(img="images/b/p.png", lineID=f"l{n % 3}", text=text) for n, text in enumerate(texts)]
+    return [dict(img="images/b/p.png", lineID=f"l{n % 3}", text=t) for n, t in enumerate(texts)]
 
 
 ODD_ROWS = {

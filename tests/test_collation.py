@@ -142,7 +142,9 @@ def test_planted_lines_get_their_true_text(spark):
 
 def test_single_quoted_lines_are_found_despite_a_wrong_letter_near_each_end(spark):
     quoted = [prose(n, 9) for n in range(100)]
-    works = {f"w{n}": f"{prose(200 + n, 40)} {q} {prose(400 + n, 40)}" for n, q in enumerate(quoted)}
+    works = {
+        f"w{n}": f"{prose(200 + n, 40)} {q} {prose(400 + n, 40)}" for n, q in enumerate(quoted)
+    }
     pages = {
         f"p{n}": f"{prose(600 + n, 9)}\n{q[:4]}X{q[5:-5]}X{q[-4:]}\n{prose(800 + n, 9)}\n"
         for n, q in enumerate(quoted)
@@ -186,9 +188,8 @@ def test_every_witness_is_kept_and_fields_pass_through(spark):
         spark, editions, dict(page=line + "\n", blank=None)
     ).selectExpr("*", "'MS 1' shelfmark")
     alignments = collate(rows).cache()
-    docs, reordered = (
-        {doc["id"]: doc for doc in records(table)} for table in (alignments, closest_first(alignments))
-    )
+    tables = map(records, (alignments, closest_first(alignments)))
+    docs, reordered = ({doc["id"]: doc for doc in table} for table in tables)
     alignments.unpersist()
     assert [wit["id"] for wit in docs["page"]["lines"][0]["wits"]] == ["a", "b", "c"]
     assert [wit["id"] for wit in reordered["page"]["lines"][0]["wits"]] == ["b", "c", "a"]

@@ -74,8 +74,10 @@ def test_gain_and_its_interval_match_a_plain_bootstrap(
                 sums[line[0]] += np.array([1, len(truth), edits[old, line], edits[new, line]])
         images = np.array(list(sums.values()))
         lines, chars, before, after = images.sum(axis=0)
-        assert found[new][1:7] == (len(images), lines, chars, before, after, (before - after) / chars)
-        counts = np.random.default_rng(0).multinomial(len(images), [1 / len(sums)] * len(sums), 50_000)
+        gain, size = (before - after) / chars, len(images)
+        assert found[new][1:7] == (size, lines, chars, before, after, gain)
+        counts = np.random.default_rng(0).multinomial(size, [1 / size] * size, 50_000)
         _, chars, before, after = (counts @ images).T
         bounds = np.quantile((before - after) / chars, [0.01, 0.05, 0.95, 0.99], method="nearest")
-        assert bounds[0] <= found[new].low <= bounds[1] and bounds[2] <= found[new].high <= bounds[3]
+        assert bounds[0] <= found[new].low <= bounds[1]
+        assert bounds[2] <= found[new].high <= bounds[3]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemine import schemas
-from linemine.operators import dataset, reports, selection
+from linemine.operators import dataset, graph, joins, reports, selection
 from linemine.operators.documents import ocr_text, text_lines
 from linemine.operators.graph import connected_components
 from linemine.operators.groups import top_per_group, with_group_counts, with_position
@@ -99,7 +99,25 @@ def test_positions_run_through_ties_and_partitions(spark):
     assert with_position(rows.where("key < 0"), ["key"]).isEmpty()
 
 
-def test_long_chain_and_hub_are_each_one_component(spark):
+def test_hot_key_is_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    keyed = [(n if n < 4 else 0, n) for n in range(200)] + [(None, -1)]
+    rows = frame(session, keyed, "key int, n int")
+    names = frame(session, [(0, "hot"), (1, "one"), (9, "unused")], "key int, name string")
+    expected = [(key, n, {0: "hot", 1: "one"}.get(key)) for key, n in keyed]
+    twice = joins.many_to_many_join(rows, names.union(names), "key")
+    matched = [row for row in expected if row[2]]
+    for joined, wanted in (joins.lookup(rows, names, "key"), expected), (twice, matched * 2):
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+        assert_rows([row[:3] for row in found], wanted)
+        assert len({row.task for row in found if row.key == 0}) > 1
+
+
+@pytest.mark.parametrize("task_links", [0, graph.TASK_LINKS])
+def test_long_chain_and_hub_are_each_one_component(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)
     chain = random.Random(0).sample(range(200), 200)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(500, 600))]
     expected = [(node, 0) for node in chain] + [(node, 500) for node in [900, *range(500, 600)]]

@@ -2,17 +2,19 @@
 
 import hashlib
 import io
+import os
 import struct
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 
 from linemine import sinks, storage
 from linemine.sinks.files import DRAFT_SUFFIX, file_digests, write_files
 from linemine.sinks.keyed import KeyedTable
 from linemine.sinks.tables import write_jsonl
+from linemine.sources import files as file_source
 from linemine.sources.alto import read_alto
 from linemine.sources.editions import read_records
 from linemine.sources.files import generation_fingerprints, read_files
@@ -23,10 +25,16 @@ from tests.support import alto_page, alto_xml, assert_rows, frame, snapshot, wri
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     (file, *_) = storage.materialize(spark.range(3), "numbers").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.qualified(spark, file).startswith(storage.qualified(spark, shared))
 
 
+def test_local_session_needs_no_checkpoint_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default: default)
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    assert SparkFiles.getRootDirectory() in storage.scratch_folder(spark, "rows")
+
+
 def test_table_for_a_block_is_gone_after_it(spark):
     with storage.materialized(spark.range(3), "numbers") as numbers:
         (file, *_) = numbers.inputFiles()
@@ -57,6 +65,24 @@ def test_wide_and_deep_tree_reads_back_as_written(spark, tmp_path):
     )
 
 
+def test_flat_folder_is_listed_in_batches_and_examined_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_source, "_ENTRIES_AT_ONCE", 7)
+    files = {f"only/{n}.txt": b"x" * n for n in range(100)}
+    listed = file_source.list_files(spark, write_tree(tmp_path, files))
+    rows = listed.selectExpr("path", "length", "spark_partition_id() AS task").collect()
+    assert_rows([row[:2] for row in rows], [(name, len(data)) for name, data in files.items()])
+    assert len({row.task for row in rows}) > 1
+
+
+def test_fingerprint_follows_the_names_times_and_lengths_of_files(spark, tmp_path):
+    folder, file = write_tree(tmp_path, {"a/p.xml": "1", "b/p.xml": "1"}), tmp_path / "a/p.xml"
+    seen = [generation_fingerprints(spark, folder)]
+    for change in (lambda: os.utime(file, (9, 9)), lambda: file.rename(file.with_stem("q"))):
+        change()
+        seen.append(generation_fingerprints(spark, folder, ["a", "b"]))
+    assert [len({prints[name] for prints in seen}) for name in "ab"] == [3, 1]
+
+
 def test_parts_are_joined_in_order(spark, tmp_path):
     parts = spark.range(25_000).selectExpr(
         "'f' AS path", "-id AS part", "concat(id, 'é') AS content"

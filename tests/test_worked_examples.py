@@ -57,7 +57,11 @@ DOCUMENTS = [
 def test_ocr_line_spans(run):
     assert_rows(
         run(ingest.ocr_line_spans, ocr_docs=DOCUMENTS),
-        [("d", 1, 0, 5, "l1", "𐐀b c\n"), ("d", 2, 6, 4, None, "e"), ("textless", 1, 0, 1, "l1", None)],
+        [
+            ("d", 1, 0, 5, "l1", "𐐀b c\n"),
+            ("d", 2, 6, 4, None, "e"),
+            ("textless", 1, 0, 1, "l1", None),
+        ],
     )
 
 
@@ -82,7 +86,8 @@ def test_validate_alignments(run):
         "partial_line": ("e", 2, "b ", "b\n"),
     }
     docs = [dict(id="d", lines=[(7, "ab\n", list(witnesses.values()))])]
-    found = run(collation.validate_alignments, alignments=docs, editions=[("e", "ab\nc"), ("empty", None)])
+    editions = [("e", "ab\nc"), ("empty", None)]
+    found = run(collation.validate_alignments, alignments=docs, editions=editions)
     numbered = enumerate(witnesses.items(), 1)
     assert_rows(found, [("d", 7, n, wit[0], problem) for n, (problem, wit) in numbered if problem])
 
@@ -91,7 +96,8 @@ def test_witness_order_audit(run):
     worse_first = [("a", None, "x", "x"), ("b", 4, "p-‐q\n", "p"), ("c", 4, "y", "y")]
     tied = [("a", 2, "x", "x"), ("b", 2, "y", "y")]
     docs = [dict(id="d", lines=[(0, "1\n", worse_first), (2, "2\n", tied), (4, "3\n", None)])]
-    assert_rows(run(collation.witness_order_audit, alignments=docs), [("d", 0, "a", "b", 2, 4, "p-q ")])
+    found = run(collation.witness_order_audit, alignments=docs)
+    assert_rows(found, [("d", 0, "a", "b", 2, 4, "p-q ")])
 
 
 def test_unaligned_line_runs(run):
@@ -106,9 +112,10 @@ def test_unaligned_line_runs(run):
 def test_collation_parameter_sweep(run):
     # The pages share 14 and 9 letters with the edition: 10, 8 and 5 grams, and 5, 3 and none.
     pages = [dict(id="long", text="ABC defg, hijklmn"), dict(id="short", text="abcdefghi")]
-    found = run(collation.collation_parameter_sweep, ocr_docs=pages, editions=[("e", "abcdefghijklmn")])
-    pairs = {5: (2, 2, 1), 7: (2, 1, 0), 10: (1, 1, 0)}
-    assert_rows(found, [(n, m, k, k, min(k, 1)) for n in pairs for m, k in zip((3, 5, 10), pairs[n])])
+    editions = [("e", "abcdefghijklmn")]
+    found = run(collation.collation_parameter_sweep, ocr_docs=pages, editions=editions)
+    pairs = {5: {3: 2, 5: 2, 10: 1}, 7: {3: 2, 5: 1, 10: 0}, 10: {3: 1, 5: 1, 10: 0}}
+    assert_rows(found, [(n, m, k, k, min(k, 1)) for n in pairs for m, k in pairs[n].items()])
 
 
 def test_balanced_pooled_lines(run):
@@ -116,9 +123,8 @@ def test_balanced_pooled_lines(run):
     better = dict(img="b/p", lineID="l61", id="new", matchRate=0.95)
     found = run(scoring.balanced_pooled_lines, scored_lines=lines(*many, better, dict(img="p")))
     expected = [("b", 1, "l61", "new"), *(("b", 91 - n, f"l{n}", "old") for n in range(66, 90))]
-    assert_rows(
-        found.select("book", "place", "lineID", "id"), [*expected, ("p", 1, "l1", scored_line()["id"])]
-    )
+    expected.append(("p", 1, "l1", scored_line()["id"]))
+    assert_rows(found.select("book", "place", "lineID", "id"), expected)
 
 
 def test_filter_rejection_report(run):
@@ -158,26 +164,28 @@ def test_book_yield_by_generation(run):
 def test_generation_line_changes(run):
     rates = dict(never=[0.4], lost=[0.4, 0.9], held=[0.6, 0.3, 0.7], won=[0.5, 0.8, 0.9])
     passes = ("print/p", "gen1-print/p", "gen2-print/p")
-    rows = [dict(id=g, lineID=name, matchRate=r) for name in rates for g, r in zip(passes, rates[name])]
+    rows = [dict(id=g, lineID=n, matchRate=r) for n in rates for g, r in zip(passes, rates[n])]
     expected = [
         ("never", 0.4, None, None, None, None, "never"),
         ("lost", 0.4, 0.9, None, 1, 1, "lost"),
         ("held", 0.6, 0.3, 0.7, 0, 2, "held"),
         ("won", 0.5, 0.8, 0.9, 1, 2, "won"),
     ]
-    assert_rows(run(reports.generation_line_changes, scored_lines=lines(*rows)).drop("img"), expected)
+    found = run(reports.generation_line_changes, scored_lines=lines(*rows))
+    assert_rows(found.drop("img"), expected)
 
 
 def test_edition_coverage(run):
     labels = [" one two", "one two ", "two th-", "One", "-"]
     rows = lines(*(dict(src="e", srcText=text) for text in labels), dict(src="e", maxGap=9))
-    found = run(reports.edition_coverage, scored_lines=rows, editions=[("e", "one\ntwo three one two"), ("f", None)])
+    editions = [("e", "one\ntwo three one two"), ("f", None)]
+    found = run(reports.edition_coverage, scored_lines=rows, editions=editions)
     assert_rows(found, [("e", 21, 3, 2, 10), ("f", 0, 0, 0, 0)])
 
 
 def test_book_main_editions(run):
-    uses = [("z", "print"), ("z", "print"), ("z", "next"), ("c", "print"), ("b", "print"), ("a", "x")]
-    rows = lines(*(dict(src=src, id=f"{generation}/b/p") for src, generation in uses), dict(src=None))
+    uses = [("z", "old"), ("z", "old"), ("z", "new"), ("c", "old"), ("b", "old"), ("a", "new")]
+    rows = lines(*(dict(src=src, id=f"{folder}/b/p") for src, folder in uses), dict(src=None))
     assert_rows(
         run(reports.book_main_editions, scored_lines=rows),
         [("b", 1, "z", 2, 0.4), ("b", 2, "a", 1, 0.2), ("b", 3, "b", 1, 0.2)],
@@ -186,7 +194,9 @@ def test_book_main_editions(run):
 
 def test_character_confusions(run):
     rows = lines(
-        dict(srcAlg="ee- ", dstAlg="ecx\n"), dict(srcAlg="ee", dstAlg="cE"), dict(srcAlg="e", dstAlg="zz")
+        dict(srcAlg="ee- ", dstAlg="ecx\n"),
+        dict(srcAlg="ee", dstAlg="cE"),
+        dict(srcAlg="e", dstAlg="zz"),
     )
     assert_rows(
         run(reports.character_confusions, scored_lines=rows),
