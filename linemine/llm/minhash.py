@@ -12,6 +12,25 @@ from linemine.llm.texts import Terms, words
 
 SKETCH = "n_shingles long, content array<long>, signature array<long>, bands array<long>"
 
+_SHINGLES_AT_ONCE = 4096
+
+
+def intersection_sizes(left: Terms, right: Terms) -> np.ndarray:
+    """How many shingles each left set shares with each right set, exactly."""
+    distinct = (np.unique(sets.hashes, return_counts=True)[0] for sets in (left, right))
+    common = np.intersect1d(*distinct, assume_unique=True)
+    sizes = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
+    for first in range(0, len(common), _SHINGLES_AT_ONCE):
+        some, holds = common[first : first + _SHINGLES_AT_ONCE], []
+        for sets in (left, right):
+            near = np.flatnonzero((sets.hashes >= some[0]) & (sets.hashes <= some[-1]))
+            columns = some.searchsorted(sets.hashes[near])
+            found = some[columns] == sets.hashes[near]
+            holds.append(np.zeros((len(sets.sizes), len(some)), np.float32))
+            holds[-1][sets.offsets.searchsorted(near[found], "right") - 1, columns[found]] = 1
+        sizes += (holds[0] @ holds[1].T).astype(np.int64)
+    return sizes
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -38,7 +57,7 @@ class MinHash:
         return words(texts).shingles(self.shingle_words, keep_short=True).as_sets()
 
     def sketch(self, texts: pa.Array) -> list:
-        """The columns of ``SKETCH``: set size, a 128-bit hash of the set, signature and band keys."""
+        """The columns of ``SKETCH``: the set's size and 128-bit hash, signature and band keys."""
         sets = self.sets(texts)
         filled = sets.sizes > 0
         starts, values = sets.offsets[:-1][filled], sets.hashes.astype(np.uint32)
@@ -52,13 +71,15 @@ class MinHash:
         signature = np.packbits(low_bits.ravel()).view(np.uint64).reshape(len(texts), -1)
         bands = self.minima // self.band_minima
         rows = np.split(least[:, : bands * self.band_minima], self.band_minima, axis=1)
-        sums = [arrays.run_sums(h, sets.offsets) for h in (sets.hashes, arrays.scramble(sets.hashes))]
+        halves = sets.hashes, arrays.scramble(sets.hashes)
+        sums = [arrays.run_sums(hashes, sets.offsets) for hashes in halves]
         matrices = np.column_stack(sums), signature, arrays.chain_hash(rows, seeds[:bands])
         return [sets.sizes, *(arrays.matrix_array(matrix.view(np.int64)) for matrix in matrices)]
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each left and each right signature, corrected for chance agreement."""
-        left, right = (side.view(np.uint64).reshape(len(side), self.bits, -1) for side in (left, right))
+        shape = (-1, self.bits, self.minima // 64)
+        left, right = (side.view(np.uint64).reshape(shape) for side in (left, right))
         differing = left[:, None, 0] ^ right[:, 0]
         for bit in range(1, self.bits):
             differing |= left[:, None, bit] ^ right[:, bit]

@@ -1,15 +1,15 @@
 """Groups of near-duplicate documents.
 
 Equal shingle sets become one node. Nodes that share a MinHash band meet in a bucket, where their
-packed b-bit signatures are screened, and the pairs that pass are confirmed on the full sets.
+packed b-bit signatures are screened, and those that look alike are confirmed on their full sets.
 
-A bucket's pairs are never listed. Its members are first compared with one *pivot*, which joins a
-group of any size with one comparison each. Only pairs that are then still in different groups are
-compared one by one, in tiles. So no bucket is capped, and no link that matters is skipped.
+Pairs are never listed. A bucket's members are first compared with one *pivot*, which joins a group
+of any size with one comparison each. Only members that are then still in different groups are
+compared with each other, in tiles that return just enough links to connect what belongs together.
+So no bucket is capped, and no link that matters is skipped.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -20,39 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemine import storage
-from linemine.llm.minhash import SKETCH, MinHash
-from linemine.llm.texts import id_and_text, map_documents, text_slices
+from linemine.llm import arrays
+from linemine.llm.minhash import SKETCH, MinHash, intersection_sizes
+from linemine.llm.texts import Terms, id_and_text, map_documents, map_texts
 from linemine.llm.tiles import Side, compare_in_tiles, with_slices
-from linemine.operators.graph import connected_components
+from linemine.operators.graph import connected_components, least_linked
 from linemine.operators.joins import lookup, measured
 from linemine.session import spread
 
-_CELL_SHINGLES = 1 << 20
-
-
-def _spanning_links(cell: pa.Table, minhash: MinHash) -> pa.Table:
-    """Confirm the pairs of a cell, except those that its earlier links already connect."""
-    sets, parents, links = defaultdict(list), {}, []
-    for others, texts in text_slices(cell.select(["node", "text"]).to_batches()):
-        shingles = minhash.sets(texts)
-        for row, node in enumerate(others["node"].to_pylist()):
-            sets[node].append(shingles.of(row))
-
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
-
-    def shared(ours: np.ndarray, theirs: np.ndarray) -> int:
-        return np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
-
-    for a, partners in zip(cell["node"].to_pylist(), cell["partners"]):
-        for b, needed in partners.as_py():
-            if root(a) != root(b) and any(shared(x, y) >= needed for x in sets[a] for y in sets[b]):
-                parents[root(b)] = root(a)
-                links.append((a, b))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+# A set of this many shingles fills one place in a tile, and a larger one several.
+_SHINGLES_PER_PLACE = 1024
 
 
 @dataclass(frozen=True)
@@ -66,43 +43,47 @@ class _Linker:
     store: Callable[[DataFrame], DataFrame]
 
     def screen(self, groups: DataFrame) -> DataFrame:
-        """The pairs ``a < b`` of a left and a right node, in different components, that look alike."""
-        minhash = self.minhash
-
-        def compare(left: Side, right: Side) -> tuple[np.ndarray, ...]:
-            alike = minhash.estimate(left["signature"], right["signature"]) >= minhash.least_estimate
-            ours, theirs = np.nonzero(alike & (left["component"][:, None] != right["component"]))
-            sizes = left["n_shingles"][ours], right["n_shingles"][theirs]
-            needed = minhash.least_shared(*sizes)
-            possible = needed <= np.minimum(*sizes)
-            ends = left["node"][ours[possible]], right["node"][theirs[possible]]
-            return np.minimum(*ends), np.maximum(*ends), needed[possible]
+        """Keep the members that look like one on their group's other side, in another component."""
+        minhash, kept = self.minhash, ["key", "node", "component", "n_shingles"]
+
+        def compare(left: Side, right: Side) -> list[np.ndarray]:
+            sizes = left["n_shingles"][:, None], right["n_shingles"]
+            estimates = minhash.estimate(left["signature"], right["signature"])
+            alike = estimates >= minhash.least_estimate
+            alike &= minhash.least_shared(*sizes) <= np.minimum(*sizes)
+            alike &= left["component"][:, None] != right["component"]
+            ours, theirs = alike.any(axis=1), alike.any(axis=0)
+            columns = [np.concatenate((left[name][ours], right[name][theirs])) for name in kept]
+            return [*columns, np.arange(len(columns[0])) < ours.sum()]
 
         details = self.nodes.select("node", "n_shingles", "signature")
-        return compare_in_tiles(groups, compare, ["a", "b", "needed"], self.tile, details).distinct()
-
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """Links ``a``, ``b`` that connect exactly what the truly similar pairs connect.
-
-        Pairs are dealt onto a grid by their two ends, and a text goes once to each cell that
-        needs it, however many pairs it has there.
-        """
-        pairs = self.store(pairs)
-        side = 1 + math.isqrt((pairs.agg(F.sum("needed")).first()[0] or 0) // _CELL_SHINGLES)
-        square = F.expr(f"pmod(xxhash64(a), {side}) * {side} + pmod(xxhash64(b), {side})")
-        cells = with_slices(pairs.withColumn("square", square), "square", _CELL_SHINGLES, pairs.needed)
-        ends = cells.selectExpr("*", "stack(2, a, array(b, needed), b, NULL) AS (node, partner)")
-        wishes = ends.groupBy("square", "slice", "node").agg(F.expr("collect_list(partner) partners"))
-        wanted = measured(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
+        keyed = groups.withColumn("key", F.col("group"))
+        found = compare_in_tiles(keyed, compare, [*kept, "side"], self.tile, details).distinct()
+        return found.selectExpr("key AS group", *kept[1:], "side = 1 AS is_left")
+
+    def confirm(self, groups: DataFrame) -> DataFrame:
+        """Links ``a``, ``b`` that connect what the truly similar left and right members connect."""
+        minhash, groups = self.minhash, self.store(groups)
+
+        def full_sets(texts: pa.Array) -> list:
+            sets = minhash.sets(texts)
+            return [sets.sizes, arrays.list_array(sets.hashes.view(np.int64), sets.offsets)]
+
+        def compare(left: Side, right: Side) -> tuple[np.ndarray, np.ndarray]:
+            sets = (Terms(side["set"], arrays.offsets_of(side["size"])) for side in (left, right))
+            needed = minhash.least_shared(left["size"][:, None], right["size"])
+            ours, theirs = np.nonzero(intersection_sizes(*sets) >= needed)
+            nodes, roots = least_linked(left["component"][ours], right["component"][theirs])
+            return nodes[nodes != roots], roots[nodes != roots]
+
+        wanted = measured(groups.select("node").distinct())
         texts = id_and_text(self.docs).toDF("node", "text").join(wanted, "node", "left_semi")
-        dealt = spread(wishes.join(texts.distinct().hint("merge"), "node"), "square", "slice")
-        minhash = self.minhash
-        return dealt.groupBy("square", "slice").applyInArrow(
-            lambda cell: _spanning_links(cell, minhash), "a long, b long"
-        )
+        sets = map_texts(texts.distinct(), full_sets, "size long, set array<long>")
+        load = f"greatest(n_shingles / {_SHINGLES_PER_PLACE}, 1)"
+        return compare_in_tiles(groups, compare, ["a", "b"], self.tile, sets, load)
 
     def bucket_members(self) -> DataFrame:
-        """The members of the buckets that have several. ``reach`` sums the sizes of a node's buckets."""
+        """The members of buckets that have several. ``reach`` sums a node's buckets' sizes."""
         postings = self.nodes.select("node", F.explode("bands").alias("bucket"))
         dealt = spread(with_slices(postings, "bucket", self.tile), "bucket", "slice")
         size = F.count("*").over(Window.partitionBy("bucket", "slice")) * F.col("slices")
@@ -111,7 +92,7 @@ class _Linker:
         return shared.select("bucket", "slice", "node", reach, F.col("node").alias("component"))
 
     def unsettled(self, members: DataFrame) -> DataFrame:
-        """The buckets that hold several components, with their furthest-reaching member as ``pivot``."""
+        """The buckets with several components, and their furthest-reaching member as ``pivot``."""
         members = self.store(members)
         slices = members.groupBy("bucket", "slice").agg(
             F.max(F.struct("reach", "node", "component")).alias("best"),
@@ -140,9 +121,9 @@ class _Linker:
             rest = members.where("node != pivot.node").join(components, "node", "left")
             rest = rest.withColumn("component", F.coalesce("root", "node")).drop("root", "pivot")
             members, earlier = self.unsettled(rest), work
-            buckets = members.groupBy("bucket").agg(F.count("*"), F.count_if(outside))
-            sums = buckets.toDF("bucket", "n", "outside").selectExpr("sum(n)", "sum(1D * n * outside)")
-            size, work = sums.first()
+            counts = F.count("*").alias("n"), F.count_if(outside).alias("outside")
+            buckets = members.groupBy("bucket").agg(*counts)
+            size, work = buckets.selectExpr("sum(n)", "sum(1D * n * outside)").first()
             if not size:
                 return links
             # Further pivots pay only while much is left and each takes a good part of it away.

@@ -56,18 +56,20 @@ def _visits(nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
 
 
 def _core_links(visits: DataFrame) -> DataFrame:
-    """For the members of cores, ``node``, its ``links`` within the core, and the anchor as ``root``."""
+    """For each ``node`` in a core, its ``links`` within the core, and the anchor as ``root``."""
     core = visits.where("core").drop("vector")
     sums = F.expr("sum(weight) AS everyone"), F.expr("sum(if(resides, weight, 0)) AS residents")
     counted = lookup(core, core.groupBy("group").agg(*sums), "group")
-    return counted.selectExpr("node", "if(resides, everyone - weight, residents) links", "anchor root")
+    links = "if(resides, everyone - weight, residents) AS links"
+    return counted.selectExpr("node", links, "anchor AS root")
 
 
 def _compared_links(visits: DataFrame, threshold: float, tile: int) -> DataFrame:
     """The same for all pairs of a node and a resident that are not both in the core."""
 
     def compare(left: Side, right: Side) -> tuple[np.ndarray, ...]:
-        linked = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= threshold
+        x, y = (unit_rows(side["vector"].reshape(len(side["node"]), -1)) for side in (left, right))
+        linked = x @ y.T >= threshold
         linked &= ~left["resides"][:, None] | (left["node"][:, None] < right["node"])
         ours, theirs = np.nonzero(linked)
         a, b = left["node"][ours], right["node"][theirs]
@@ -79,8 +81,11 @@ def _compared_links(visits: DataFrame, threshold: float, tile: int) -> DataFrame
     # Outside the core a node meets all residents; in it, only the residents outside.
     roles = visits.selectExpr(
         "*",
-        """stack(3, true, core, true, false, false, resides,
-            false, true, resides AND NOT core AND anchor IS NOT NULL) AS (is_left, for_core, plays)""",
+        """stack(3,
+            true, core, true,
+            false, false, resides,
+            false, true, resides AND NOT core AND anchor IS NOT NULL
+        ) AS (is_left, for_core, plays)""",
     )
     rows = roles.where("plays").selectExpr(
         "struct(group, for_core) AS group", "is_left", "node", "weight", "vector", "resides"
@@ -105,8 +110,8 @@ def similar_vectors(
     share ``recall`` of pairs right at the threshold; it finds more of nearer pairs, and all copies.
 
     The component is the least ``vec_id`` that links lead to, and that vector is kept. A vector that
-    is null, empty or zero, or holds a null or non-finite number, is linked with nothing, and so is a
-    row with a null id. Rows that share an id count once, with the least usable label and vector.
+    is null, empty or zero, or holds a null or non-finite number, is linked with nothing, and so is
+    one with a null id. Rows that share an id count once, with the least usable label and vector.
     """
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("long"), label, "embedding")

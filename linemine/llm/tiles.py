@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemine.llm import arrays
@@ -16,26 +16,25 @@ Side = dict[str, np.ndarray]
 _OUTPUT_ROWS = 1 << 16
 
 
-def with_slices(rows: DataFrame, group: str, limit: int, weight: Column | None = None) -> DataFrame:
-    """Add each group's number of ``slices``, of about ``limit`` rows or weight, and a row's ``slice``."""
-    needed = F.ceil(F.sum(F.lit(1) if weight is None else weight) / limit).alias("slices")
-    crowded = rows.groupBy(group).agg(needed).where("slices > 1")
-    counted = lookup(rows, crowded, group).fillna(1, ["slices"])
+def with_slices(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """Add each group's number of ``slices``, of about ``limit`` rows, and each row's ``slice``."""
+    needed = rows.groupBy(group).agg(F.ceil(F.count("*") / limit).alias("slices"))
+    counted = lookup(rows, needed.where("slices > 1"), group).fillna(1, ["slices"])
     return counted.withColumn("slice", F.pmod(F.xxhash64(*rows.columns), F.col("slices")))
 
 
 def _sides(members: pa.Array) -> Iterator[Side]:
-    """Each list of structs as arrays by field. The lists in one field must be equally long."""
-    flat, fields = members.flatten(), {}
+    """Each list of structs as flat arrays by field. A field's lists stand one after another."""
+    flat, fields = members.flatten(), []
+    cuts = arrays.offsets_of(members.value_lengths().to_numpy())
     for field, column in zip(flat.type, flat.flatten()):
-        nested = pa.types.is_list(field.type)
-        fields[field.name] = arrays.flattened(column) if nested else (np.asarray(column), None)
-    cuts = arrays.offsets_of(members.value_lengths().to_numpy()).tolist()
-    for a, b in zip(cuts, cuts[1:]):
-        yield {
-            name: values[a:b] if inner is None else values[inner[a] : inner[b]].reshape(b - a, -1)
-            for name, (values, inner) in fields.items()
-        }
+        if pa.types.is_list(field.type):
+            values, offsets = arrays.flattened(column)
+            fields.append((field.name, values, offsets[cuts].tolist()))
+        else:
+            fields.append((field.name, np.asarray(column), cuts.tolist()))
+    for row in range(len(members)):
+        yield {name: values[at[row] : at[row + 1]] for name, values, at in fields}
 
 
 def compare_in_tiles(
@@ -44,15 +43,17 @@ def compare_in_tiles(
     results: Sequence[str],
     side: int,
     details: DataFrame | None = None,
+    load: str = "1",
 ) -> DataFrame:
     """Let each row with ``is_left`` meet each row of its ``group`` without, in exactly one tile.
 
-    A tile has about ``side`` rows of either kind at most. ``compare`` gets their ``node``, their
-    other columns and the node's ``details``, and returns the integer columns ``results``.
+    A tile has at most about ``side`` rows of either kind, where a row counts as the SQL expression
+    ``load``. ``compare`` gets their ``node``, their other columns and the node's ``details``, and
+    returns the integer columns ``results``.
     """
     sizes = rows.groupBy("group").agg(
-        F.expr(f"ceil(count_if(is_left) / {side}) AS lefts"),
-        F.expr(f"ceil(count_if(NOT is_left) / {side}) AS rights"),
+        F.expr(f"ceil(sum(if(is_left, {load}, 0)) / {side}) AS lefts"),
+        F.expr(f"ceil(sum(if(is_left, 0, {load})) / {side}) AS rights"),
     )
     rows = lookup(rows, sizes.where("lefts > 1 OR rights > 1"), "group")
     rows = rows.fillna(1, ["lefts", "rights"]).where("lefts > 0 AND rights > 0")
