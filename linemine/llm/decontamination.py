@@ -3,7 +3,7 @@
 Windows as long as the items slide over every document a word at a time. A window whose SimHash lies
 within a Hamming radius of one of an item is a candidate, and the exact weighted similarity of their
 word shingles decides. Items of about the same length share a window size: each is indexed by all
-its windows of that size, which covers four fifths of it or so, and so a verbatim copy is always found.
+its windows of that size, about four fifths of its own or more, so a verbatim copy is always found.
 
 The benchmark is a query set that is sent to the documents in blocks of bounded size.
 """
@@ -62,7 +62,7 @@ def _index_windows(items: Terms, radius: int) -> dict[int, tuple]:
 
 
 def _candidates(docs: Terms, windows: dict[int, tuple]) -> set[tuple[int, int, int]]:
-    """Triples of a document, an item, and the place in ``docs.hashes`` where the item would start."""
+    """Triples of a document, an item, and where in ``docs.hashes`` the item would start."""
     found, longest = set(), max(windows)
 
     def probe(size: int, prints: np.ndarray, starts: np.ndarray, length: int) -> None:
@@ -122,7 +122,7 @@ class BenchmarkIndex:
         return matches
 
     def find(self, docs: DataFrame, threshold: float = 0.6) -> DataFrame:
-        """For each input row: ``doc_id``, ``contaminated``, its best ``similarity``, and ``matches``.
+        """For each input row: ``doc_id``, ``contaminated``, the best ``similarity``, ``matches``.
 
         A match names an item that reaches ``threshold`` and its best span, the first in a tie,
         counted in words. Case and punctuation are ignored. A null or empty text matches nothing

@@ -37,7 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 
 def collect_examples(examples: DataFrame, size: Column, max_size: int) -> pa.Table:
-    """Fetch a sample's rows, one for each document, while their sizes sum to at most ``max_size``."""
+    """Fetch a sample's rows, one per document, while their sizes sum to at most ``max_size``."""
     with storage.materialized(examples.withColumn("size", size), "examples") as stored:
         sizes = stored.groupBy("doc_id").agg(F.max("size").alias("size"))
         running = F.sum("size").over(Window.orderBy(*shuffled_order()))

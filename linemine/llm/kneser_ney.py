@@ -108,7 +108,8 @@ class KneserNeyModel:
             add_one = np.log10((stream.counts + 1) / (self.tokens + self.distinct_tokens + 1))
             logs = np.log10(self._probabilities(stream, readers[1:]))
             per_token = (True, stream.counts[stream.codes] > 0, add_one[stream.codes], logs)
-            sums = [arrays.run_sums(part * (stream.codes > 0), stream.offsets) for part in per_token]
+            is_token = stream.codes > 0
+            sums = [arrays.run_sums(part * is_token, stream.offsets) for part in per_token]
             return [*sums, 10 ** (-sums[-1] / sums[0])]
 
         added = "n_tokens long, n_known long, base_score double, score double, perplexity double"

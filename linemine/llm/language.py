@@ -203,7 +203,8 @@ def fit_languages(
 
     def derive(texts: pa.Array) -> list:
         grams = _Grams.of(texts)
-        lists = [arrays.list_array(part, grams.offsets) for part in (grams.dimensions, grams.counts)]
+        parts = grams.dimensions, grams.counts
+        lists = [arrays.list_array(part, grams.offsets) for part in parts]
         return [*lists, grams.lengths]
 
     sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")

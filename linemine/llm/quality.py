@@ -172,7 +172,7 @@ class QualityModel:
         return filter_documents(docs, lambda texts: self._scores(texts)[0] >= threshold)
 
     def label_lines(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and, line by line, the ``marginals`` and whether they are ``good`` (from 0.5)."""
+        """``doc_id`` and, line by line, the ``marginals`` and whether they reach 0.5 (``good``)."""
 
         def derive(texts: pa.Array) -> list[pa.Array]:
             lines = Lines.of(texts)

@@ -48,7 +48,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality, as learned from ``labels.quality``, and the label that it predicts."""
+    """Every document's quality, as learned from ``labels.quality``, and the predicted label."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(5, 0)
     model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
@@ -57,13 +57,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed: by ``URL_RULES``, or else by what they teach the models."""
+    """Whether each page's URL is allowed: by ``URL_RULES``, or else by models that they teach."""
     judged = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "p_accept")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
     docs = read_table(spark, folder, "documents")
     pieces = sequence_pieces(pack_documents(docs, tokenizer_file(), end_id=END_ID))
     digest = F.crc32("ids").alias("ids_crc32")
@@ -80,7 +80,7 @@ def perplexities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in shards of equally many rows, ordered by language, source and size."""
+    """Every document's place in shards of equally many rows, by language, source and size."""
     described = read_table(spark, folder, "documents").selectExpr(
         "doc_id",
         "lang",
@@ -108,11 +108,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected severity on the scale of ``labels.toxic``, and whether it is toxic."""
+    """Every document's expected severity on the scale of ``labels.toxic``, and if it is toxic."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(5, 0)
     model = fit_severity(docs, read_table(spark, folder, "labels").where(~held_out))
-    toxic = (F.col("grade") > 0).alias("toxic")
-    return model.score(docs).select("doc_id", "severity", "grade", toxic, held_out.alias("held_out"))
+    flags = (F.col("grade") > 0).alias("toxic"), held_out.alias("held_out")
+    return model.score(docs).select("doc_id", "severity", "grade", *flags)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's nearest language, as learned from ``lang``, and whether it is too far off."""
+    """Every document's nearest language, as learned from ``lang``, and if it is too far off."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(4, 2)
     named = fit_languages(docs.where(~held_out)).identify(docs)
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

@@ -116,5 +116,5 @@ def write_shards(sharded: DataFrame, folder: str, *, rows_per_file: int = 1_000_
     while name in taken:
         name += "_"
     files = sharded.repartition("shard", F.expr(f"slot DIV {rows_per_file}"))
-    ordered = files.sortWithinPartitions("shard", "slot").select("row.*", F.col("shard").alias(name))
-    ordered.write.partitionBy(name).parquet(folder)
+    ordered = files.sortWithinPartitions("shard", "slot")
+    ordered.select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(folder)

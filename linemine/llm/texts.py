@@ -167,6 +167,6 @@ def words(texts: pa.Array) -> Terms:
 
 
 def plain_words(texts: pa.Array) -> Terms:
-    """Runs of letters, marks and digits in lower case. A Chinese or Japanese character is a word."""
+    """Runs of letters, marks and digits, lowered. A Chinese or Japanese character is a word."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " ")
     return _split(pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 "), _ASCII_SIGNS)

@@ -154,7 +154,8 @@ def fit_severity(
 
         def derive(texts: pa.Array) -> list[pa.Array]:
             found = _Features.of(texts, vocabulary)
-            return [arrays.list_array(part, found.offsets) for part in (found.columns, found.values)]
+            parts = found.columns, found.values
+            return [arrays.list_array(part, found.offsets) for part in parts]
 
         described = map_texts(sample, derive, "columns array<long>, values array<double>")
         examples = collect_examples(described, F.size("columns"), max_entries)

@@ -41,7 +41,7 @@ class Rule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and is in lower case. A URL that is null or has no ``://``
     has an empty host and path. Of equally long rules a blocking one wins; without any that fits,
@@ -83,7 +83,7 @@ def _grams(urls: DataFrame, order: int) -> DataFrame:
 def _with_suffixes(grams: DataFrame, order: int) -> DataFrame:
     """A row for each ``depth`` of context: the gram's ``suffix``, and that suffix's ``context``."""
     deep = grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
-    return deep.selectExpr("*", "right(gram, depth + 1) AS suffix", "left(suffix, depth) AS context")
+    return deep.selectExpr("*", "right(gram, depth + 1) suffix", "left(suffix, depth) context")
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def fit_url_model(examples: DataFrame, *, order: int = 5, min_context: int = 2)
 
     A character is predicted from up to ``order`` characters before it: from the longest context
     that its side has seen ``min_context`` times. A fifth of the URLs are not counted but scored,
-    and a normal distribution for each side, with a common variance, turns scores into probabilities.
+    and a normal distribution for each side, with a common variance, turns scores into chances.
     With under two of them on a side the ratio is used as it is. Rows with a null are ignored, and
     without examples of both sides there is nothing to compare, so every probability is 0.5.
     """
@@ -168,7 +168,7 @@ def fit_url_model(examples: DataFrame, *, order: int = 5, min_context: int = 2)
         if rows.where(~reserved).select("accepted").distinct().count() < 2:
             return replace(model, slope=0.0)
         scored = rows.where(reserved).join(model.score(rows.where(reserved)), "url")
-        moments = F.expr("count(*) n"), F.expr("avg(log_ratio) mean"), F.expr("var_pop(log_ratio) v")
+        moments = map(F.expr, ("count(*) n", "avg(log_ratio) mean", "var_pop(log_ratio) v"))
         sides = scored.groupBy("accepted").agg(*moments).where("n > 1").collect()
     if len(sides) < 2:
         return model

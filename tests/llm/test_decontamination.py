@@ -43,7 +43,8 @@ def test_search_finds_exactly_the_fingerprints_within_the_radius(radius):
 @pytest.mark.parametrize("block_shingles", [250_000, 150])
 def test_planted_items_are_found_and_located(spark, block_shingles):
     odd_items = [(1, None), (3, "?"), (4, "single"), (999, ITEMS[20].upper())]
-    index = index_benchmark(benchmark(spark, [*ITEMS.items(), *odd_items]), block_shingles=block_shingles)
+    items = benchmark(spark, [*ITEMS.items(), *odd_items])
+    index = index_benchmark(items, block_shingles=block_shingles)
     planted = [(n, within(text.upper().replace(" ", ",\n"), n)) for n, text in ITEMS.items()]
     both = (1000, within(f"{ITEMS[14]} single {ITEMS[59]}", 1, before=8170))
     docs = documents(spark, [*planted, both, *odd_rows(), (1001, "single")])
@@ -80,7 +81,8 @@ def test_prompt_that_all_items_share_weighs_little(spark):
 
 def test_empty_tables_and_oversized_benchmarks(spark):
     nothing, some = benchmark(spark, []), benchmark(spark, ITEMS.items())
-    assert_rows(index_benchmark(nothing).find(documents(spark, [(1, "a b")])), [(1, False, 0.0, [])])
+    found = index_benchmark(nothing).find(documents(spark, [(1, "a b")]))
+    assert_rows(found, [(1, False, 0.0, [])])
     assert index_benchmark(some).find(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_shingles"):
         index_benchmark(some, max_shingles=100)

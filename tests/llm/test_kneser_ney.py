@@ -75,7 +75,8 @@ def test_textbook_probabilities_sum_to_one():
 def test_scores_equal_the_textbook(spark, order):
     model = fit_kneser_ney(documents(spark, enumerate(TRAINING)), order=order, shard_tokens=400)
     texts = [*TRAINING[::4], *map(babble, range(100, 120)), *ODD_TEXTS]
-    scored, textbook = by_id(model.score(documents(spark, enumerate(texts)))), Textbook(TRAINING, order)
+    scored = by_id(model.score(documents(spark, enumerate(texts))))
+    textbook = Textbook(TRAINING, order)
     counts = Counter(token for text in TRAINING for token in [*words_of(text), END])
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
     for doc_id, text in enumerate(texts):

@@ -7,7 +7,9 @@ from tests.llm.support import by_id, documents, odd_rows, paragraph, sentence
 from tests.support import assert_rows
 
 # The third language is written in two scripts.
-SCRIPTS = [("one", "aabdeeiklmnrst"), ("two", "adeikoopsstuuz"), ("mix", "абвгдеж"), ("mix", "cfhjqw")]
+SCRIPTS = [
+    ("one", "aabdeeiklmnrst"), ("two", "adeikoopsstuuz"), ("mix", "абвгдеж"), ("mix", "cfhjqw")
+]
 
 
 def rows_of(numbers) -> list[tuple]:

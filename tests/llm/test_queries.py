@@ -6,6 +6,7 @@ import zlib
 import pytest
 
 from linemine.llm import queries
+from linemine.llm.__main__ import main
 from tests.llm.support import by_id
 from tests.support import assert_rows, table
 
@@ -68,3 +69,8 @@ def test_sequences_are_nearly_full(spark, folder):
 )
 def test_every_row_is_answered_once(spark, folder, query, source, key):
     assert_rows(query(spark, folder).select(key), [(row[key],) for row in table(folder, source)])
+
+
+def test_command_line_stores_a_result(spark, folder, tmp_path):
+    main(["benchmark_leaks", folder, str(tmp_path / "leaks.parquet")])
+    assert len(table(str(tmp_path), "leaks")) == len(table(folder, "documents"))

@@ -38,7 +38,8 @@ def test_filter_on_either_skewed_column_skips_most_shards(spark):
     assert_even_runs(records(sharded), 64)
     bounds = shard_bounds(sharded, ["source", "rate"]).collect()
     for column, name in enumerate(["source", "rate"], 1):
-        touched = [sum(b.least[name] <= r[column] <= b.greatest[name] for b in bounds) for r in rows]
+        spans = [(shard.least[name], shard.greatest[name]) for shard in bounds]
+        touched = [sum(low <= row[column] <= high for low, high in spans) for row in rows]
         assert np.mean(touched) < 16
 
 
