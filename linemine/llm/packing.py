@@ -6,6 +6,7 @@ gaps on offer, so most documents find one that they fill. The rule is online, so
 partition is tokenized and packed as one stream, and nothing is shuffled.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from pathlib import Path
@@ -23,7 +24,7 @@ from linemine.llm.tokens import ID_TYPE, Encoder
 
 _SEQUENCE = """ids binary, n_tokens int, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 _BATCH_TOKENS = 1 << 20
 _OPEN_TOKENS = 1 << 23
 
@@ -131,6 +132,7 @@ def pack_documents(
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
         if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for others, texts in text_slices(batches, _SLICE_BYTES):
             ids, offsets = shared.value["encoder"].encode(texts)

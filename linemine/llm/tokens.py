@@ -1,5 +1,6 @@
 """Token ids of texts, by a tokenizer file in the JSON format of the ``tokenizers`` library."""
 
+from collections.abc import Callable
 from itertools import chain, product
 
 import numpy as np
@@ -12,17 +13,37 @@ from linemine.llm import arrays
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 96 << 20
-_CALL_BYTES = 1 << 16
-_PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "́", "語")
-_PROBE_BLANKS = (" ", "  ", "\n", "\t\v\f", "\r\n\n")
+_CALL_BYTES = 1 << 14
+_RUN_WORDS = 64
+_MARKER = " \a "
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "́", "語", "The", "Élan,", "ETC.", "café.")
+_PROBE_BLANKS = (" ", "  ", "\t\v\f", "\r\n\n")
+
+Ids = tuple[np.ndarray, np.ndarray]
+
+
+def _picked(ids: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> Ids:
+    starts = offsets[picks]
+    sizes = offsets[picks + 1] - starts
+    return ids[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], Ids]) -> Ids:
+    """Split texts at white space, and call ``encode`` on their distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    ids, offsets = _picked(*encode(coded.dictionary), coded.indices.to_numpy())
+    return ids, offsets[arrays.offsets_of(split.value_lengths().to_numpy())]
 
 
 class Encoder:
-    """Encodes batches of texts, without adding special tokens.
+    """``encode`` gives the ids of some texts, without special tokens, and each text's offsets.
 
-    Many tokenizers drop white space and never look across it. For those, each distinct word is
-    encoded once and remembered, in bounded memory, which is several times faster and gives the
-    same ids. Any other tokenizer encodes whole texts.
+    Many tokenizers drop white space and never look across it, and some also ignore case and part a
+    word from its full stop or comma. The encoder tries out which holds. It then encodes each
+    distinct word only once and remembers it, in bounded memory, which is several times faster and
+    gives the same ids. Any other tokenizer encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,19 +51,16 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probes = pa.array(map("".join, product(*[_PROBE_BLANKS, _PROBE_WORDS] * 2)))
-        both_ways = zip(self._encode_each(probes), self._encode_by_word(probes))
-        self.by_word = all(np.array_equal(*pair) for pair in both_ways)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's offsets in them."""
-        return self._encode_by_word(texts) if self.by_word else self._encode_each(texts)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*added, *map("".join, product(*[_PROBE_BLANKS, _PROBE_WORDS] * 2))])
+        expected = self.whole_texts(probes)
+        self.encode = next(
+            way
+            for way in (self.bare_words, self.words, self.whole_texts)
+            if all(map(np.array_equal, way(probes), expected))
+        )
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def whole_texts(self, texts: pa.Array) -> Ids:
         starts = arrays.offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
         cuts = arrays.run_offsets(starts // _CALL_BYTES)
         ids, sizes = [np.empty(0, ID_TYPE)], []
@@ -54,27 +72,44 @@ class Encoder:
             sizes.extend(map(len, lists))
         return np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64))
 
-    def _remember(self, distinct: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return every word's place in the memory."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
+    def words(self, texts: pa.Array) -> Ids:
+        return _word_by_word(texts, self._remembered)
+
+    def bare_words(self, texts: pa.Array) -> Ids:
+        def encode(words: pa.Array) -> Ids:
+            bare = pc.ascii_lower(words)
+            bare = pc.replace_substring(pc.replace_substring(bare, ".", " ."), ",", " ,")
+            return self.words(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), bare, words))
+
+        return _word_by_word(texts, encode)
+
+    def _in_runs(self, words: pa.Array) -> Ids:
+        """Starting a text costs more than a word does, so words go in runs, parted by a marker."""
+        marker = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
+        marked = pc.binary_join_element_wise(words, "", _MARKER)
+        cuts = np.append(np.arange(0, len(words), _RUN_WORDS), len(words))
+        ids, _ = self.whole_texts(pc.binary_join(arrays.list_array(marked, cuts), ""))
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self.whole_texts(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _remembered(self, distinct: pa.Array) -> Ids:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        matches = arrays.places_in(distinct, self._words)
+        matches = arrays.places_in(distinct, self._known)
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._words) + np.arange(len(unseen))
+        places[unseen] = len(self._known) + np.arange(len(unseen))
         new_words = distinct.take(unseen).cast(pa.string())
-        ids, offsets = self._encode_each(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
+        ids, offsets = self._in_runs(new_words)
+        self._known = pa.concat_arrays([self._known, new_words])
         self._offsets = np.concatenate((self._offsets, offsets[1:] + len(self._ids)))
         self._ids = np.concatenate((self._ids, ids))
-        return places
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        places, uses = self._remember(coded.dictionary), coded.indices.to_numpy()
-        starts = self._offsets[places]
-        sizes = (self._offsets[places + 1] - starts)[uses]
-        first_words = arrays.offsets_of(split.value_lengths().to_numpy())
-        return self._ids[arrays.ranges(starts[uses], sizes)], arrays.offsets_of(sizes)[first_words]
+        return _picked(self._ids, self._offsets, places)
