@@ -94,7 +94,7 @@ def fit_multi_index(sample: pa.Array, size: int, cosine: float, recall: float) -
     """
     if len(sample) < 2:
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)), 1, 1.0)
-    points = _padded(sample, max(2, sample.value_lengths().to_numpy().max()))
+    points = _padded(sample, max(2, int(np.median(sample.value_lengths().to_numpy()))))
     fitting, tuning = points[::2], points[1::2]
     size = max(1, min(size, len(fitting) // 8))
     first, second = (_kmeans(half, size) for half in np.array_split(fitting, 2, axis=1))
