@@ -1,8 +1,9 @@
 """Sorted arrays of hashes with a row of counts each, written by tasks and memory-mapped by tasks.
 
 A hash's high bits choose a shard file and a bucket in it, and its low 32 bits are stored, in order.
-Rows of counts repeat, so an entry holds only the number of its row. That makes six or seven bytes
-an entry, and about one search in 500 million for an absent hash finds a wrong entry.
+Rows of counts repeat, so an entry holds only the number of its row, and the entries that have the
+commonest row are kept apart and hold nothing. That makes under five bytes an entry. About one
+search in 130 million for an absent hash finds a wrong entry.
 """
 
 import os
@@ -18,7 +19,7 @@ from pyspark import SparkFiles
 from linemine.llm import arrays
 from linemine.storage import task_filesystem
 
-_BUCKET_ENTRIES = 8
+_BUCKET_ENTRIES = 16
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -58,18 +59,35 @@ class HashArrays:
     def _file(self, shard: int) -> str:
         return f"{self.prefix}-{shard:06d}.arrow"
 
-    def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
-        """Store a shard. It gets its name when it is whole, so a task may be retried or doubled."""
+    def _sorted(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each bucket starts, the hashes' remainders, and the order that they were put in."""
         buckets = 1 + len(hashes) // _BUCKET_ENTRIES
         homes = self._bucket_of(hashes, buckets)
         order = np.argsort(homes << _HALF | hashes & _LOW_HALF)
-        coded = pa.array(arrays.chain_hash(columns)).dictionary_encode()
-        codes = coded.indices.to_numpy() + 1
-        rows = np.zeros((len(coded.dictionary) + 1, len(columns)), np.uint64)
+        starts = arrays.offsets_of(np.bincount(homes.view(np.int64), minlength=buckets))
+        return starts, hashes.astype(np.uint32)[order], order
+
+    def _search(self, starts: np.ndarray, remainders: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's place among the remainders, counted from 1, or 0 if it is absent."""
+        if not len(remainders):
+            return np.zeros(len(hashes), np.int64)
+        homes, wanted = self._bucket_of(hashes, len(starts) - 1), hashes.astype(np.uint32)
+        at, end = (starts.take(homes.view(np.int64) + i).astype(np.int32) for i in (0, 1))
+        for power in reversed(range(int((end - at).max(initial=0)).bit_length())):
+            probe = np.minimum(at + (1 << power), end - 1)
+            np.maximum(at, probe * (remainders.take(probe, mode="clip") <= wanted), out=at)
+        return (at + 1) * ((at < end) & (remainders.take(at, mode="clip") == wanted))
+
+    def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+        """Store a shard. It gets its name when it is whole, so a task may be retried or doubled."""
+        kinds = pa.array(arrays.chain_hash(columns)).dictionary_encode().indices.to_numpy()
+        ranks = np.argsort(np.argsort(-np.bincount(kinds, minlength=1), kind="stable"))
+        codes, rows = ranks[kinds] + 1, np.zeros((len(ranks) + 1, len(columns)), np.uint64)
         for index, column in enumerate(columns):
             rows[codes, index] = column
-        starts = arrays.offsets_of(np.bincount(homes.view(np.int64), minlength=buckets))
-        parts = (starts, hashes.astype(np.uint32)[order], codes[order], rows)
+        *usual, _ = self._sorted(hashes[codes == 1])
+        *other, order = self._sorted(hashes[codes > 1])
+        parts = (*usual, *other, np.append(0, codes[codes > 1][order]), rows)
         fs, path = task_filesystem(self._file(shard))
         draft = f"{path}.{uuid.uuid4().hex}"
         with fs.open_output_stream(draft) as stream:
@@ -81,13 +99,13 @@ class HashArrays:
     def _mapped(self, shard: int) -> list[np.ndarray]:
         parts = []
         with pa.memory_map(_mappable(self._file(shard))) as stream:
-            for _ in range(4):
+            for _ in range(6):
                 stream.seek(-stream.tell() % 64, os.SEEK_CUR)
                 parts.append(pa.ipc.read_tensor(stream).to_numpy())
         return parts
 
     def reader(self, decode: Callable = np.asarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from at least one hash to their decoded rows. An absent hash has a row of zeros.
+        """A function from one or more hashes to their decoded rows. An absent one's row is zeros.
 
         Shards are mapped when first needed, and workers of one machine share the mapped pages.
         """
@@ -97,16 +115,11 @@ class HashArrays:
             if shard not in opened:
                 *index, rows = self._mapped(shard)
                 opened[shard] = (*index, decode(rows))
-            starts, remainders, codes, rows = opened[shard]
-            if not len(codes):
-                return rows.repeat(len(hashes), axis=0)
-            homes, wanted = self._bucket_of(hashes, len(starts) - 1), hashes.astype(np.uint32)
-            at, end = (starts.take(homes.view(np.int64) + i).astype(np.int64) for i in (0, 1))
-            for power in reversed(range(int((end - at).max()).bit_length())):
-                probe = np.minimum(at + (1 << power), end - 1)
-                np.maximum(at, probe * (remainders.take(probe, mode="clip") <= wanted), out=at)
-            found = (at < end) & (remainders.take(at, mode="clip") == wanted)
-            return rows.take(codes.take(at, mode="clip") * found, axis=0)
+            *index, codes, rows = opened[shard]
+            found = codes.take(self._search(*index[2:], hashes))
+            rest = np.flatnonzero(found == 0)
+            found[rest] = self._search(*index[:2], hashes[rest]) > 0
+            return rows.take(found, axis=0)
 
         def read(hashes: np.ndarray) -> np.ndarray:
             shards = narrowed(self.shard_of(hashes))

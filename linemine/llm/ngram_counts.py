@@ -17,17 +17,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linemine.llm import arrays
 from linemine.llm.hash_arrays import HashArrays, narrowed
 from linemine.llm.texts import Terms, text_slices, words
-from linemine.session import spread
 
 START, UNKNOWN, _FIRST_WORD = range(3)
 # For each order: how many n-grams have the counts 1, 2, 3, 4 and more, and the sum of all counts.
 TOTALS = 6
 
 _END_HASH = 0
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
+_WORDS_AT_ONCE = 1 << 20
 _PACKET = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "size": pa.int64(),
         "columns": pa.list_(pa.list_(pa.binary())),
         "totals": pa.list_(pa.int64()),
@@ -46,7 +46,7 @@ def _tokens(texts: pa.Array) -> Terms:
 
 @dataclass(frozen=True)
 class Stream:
-    """Tokens with start symbols before each text, as ``codes`` into distinct ``ids`` and ``counts``."""
+    """Tokens, with start symbols before each text, as ``codes`` into ``ids`` and ``counts``."""
 
     codes: np.ndarray
     ids: np.ndarray
@@ -75,10 +75,11 @@ def _summed(hashes: np.ndarray, order: np.ndarray, keys: Columns, values: Column
 def _send(target: HashArrays, keys: Columns, values: Columns, hashes=None) -> list[dict]:
     """Packets for the shards of ``target``. Each byte of a column is compressed by itself."""
     hashes = arrays.chain_hash(keys) if hashes is None else hashes
-    # Ordering a packet by its first column makes that column nearly free.
-    first = keys[0].astype(np.uint64) & np.uint64(0xFFFFF)
-    order = np.argsort(target.shard_of(hashes) << 38 | first << 18 | hashes & np.uint64(0x3FFFF))
-    hashes, keys, values = _summed(hashes, order, keys, values)
+    # Ordering a packet by its first two columns makes much of them compress away.
+    place = target.shard_of(hashes)
+    for column, bits in ((keys[0], 20), (keys[1 % len(keys)] >> 8, 12), (hashes, 10)):
+        place = place << bits | column.astype(np.uint64) & (1 << bits) - 1
+    hashes, keys, values = _summed(hashes, np.argsort(place), keys, values)
     shards, codec = target.shard_of(hashes), pa.Codec("zstd", 1)
 
     def planes(column: np.ndarray) -> list[bytes]:
@@ -119,8 +120,8 @@ def _reduce(packets: DataFrame, shards: int, merge: Callable[[int, pa.Table], li
     def apply(own: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(merge(own["shard"][0].as_py(), own), _PACKET)
 
-    every_shard = packets.sparkSession.range(0, shards, 1, 1).toDF("shard")
-    dealt = spread(packets.unionByName(every_shard, allowMissingColumns=True), "shard")
+    every_shard = packets.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) AS shard")
+    dealt = packets.unionByName(every_shard, True).repartitionById(shards, "shard")
     return dealt.groupBy("shard").applyInArrow(apply, from_arrow_schema(_PACKET))
 
 
@@ -135,9 +136,15 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     """
 
     def packets_of(slices: Iterator[pa.Array]) -> Iterator[list[dict]]:
+        hashes = counts = np.empty(0, np.uint64)
         for some in slices:
-            hashes, counts = np.unique(_tokens(some).hashes, return_counts=True)
-            yield _send(vocabulary, [hashes], [counts], hashes)
+            if len(hashes) > _WORDS_AT_ONCE:
+                yield _send(vocabulary, [hashes], [counts], hashes)
+                hashes = counts = np.empty(0, np.uint64)
+            new, uses = np.unique(_tokens(some).hashes, return_counts=True)
+            hashes, counts = np.append(hashes, new), np.append(counts, uses.view(np.uint64))
+            hashes, _, (counts,) = _summed(hashes, np.argsort(hashes, kind="stable"), [], [counts])
+        yield _send(vocabulary, [hashes], [counts], hashes)
 
     def merge(shard: int, packets: pa.Table) -> list[dict]:
         hashes, counts = _received(packets, 2)
