@@ -20,6 +20,8 @@ from linemine.llm import arrays
 from linemine.storage import task_filesystem
 
 _BUCKET_ENTRIES = 16
+# A process may usually hold about 65,000 mappings, for all its readers together.
+_MAPPED_SHARDS = 10_000
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -113,6 +115,8 @@ class HashArrays:
 
         def search(shard: int, hashes: np.ndarray) -> np.ndarray:
             if shard not in opened:
+                if len(opened) == _MAPPED_SHARDS:
+                    opened.popitem()
                 *index, rows = self._mapped(shard)
                 opened[shard] = (*index, decode(rows))
             *index, codes, rows = opened[shard]
