@@ -170,6 +170,11 @@ def shingles(corpus: DataFrame, n: int = Collation.gram_length, floating: bool =
     return grams.select("ref", "id", "pos", "gram")
 
 
+def _with_hash(grams: DataFrame) -> DataFrame:
+    """Sorting by ``gram_hash`` first settles most comparisons without looking at the strings."""
+    return grams.withColumn("gram_hash", F.xxhash64("gram"))
+
+
 def _with_partners(
     postings: DataFrame, gather: Column, max_docs: int, any_side: bool = False
 ) -> DataFrame:
@@ -186,9 +191,7 @@ def _with_partners(
     step = EDITION_SIDE - OCR_SIDE
     partners = gather.over(whole if any_side else by_side.rangeBetween(step, step))
     return (
-        # Sorting by the hash first settles most comparisons without looking at the strings.
-        postings.withColumn("gram_hash", F.xxhash64("gram"))
-        .withColumn("rank", F.dense_rank().over(by_doc))
+        postings.withColumn("rank", F.dense_rank().over(by_doc))
         .where(f"rank <= {max_docs + 1}")
         .select("*", F.max("rank").over(whole).alias("docs"), partners.alias("partners"))
         .where(f"({any_side} OR ref = {OCR_SIDE}) AND docs <= {max_docs} AND size(partners) > 0")
@@ -202,7 +205,7 @@ def shared_gram_counts(texts: DataFrame, lengths: Sequence[int], max_docs: int)
 
 def _count_shared(grams: DataFrame, max_docs: int) -> DataFrame:
     postings = grams.select("ref", "doc", "part", "gram").distinct().drop("part")
-    matched = _with_partners(postings, F.collect_set("doc"), max_docs)
+    matched = _with_partners(_with_hash(postings), F.collect_set("doc"), max_docs)
     once = matched.select("gram_hash", "gram", "doc", "partners").distinct()
     pairs = once.selectExpr("length(gram) AS n", "explode(partners) AS src_doc", "doc AS dst_doc")
     return pairs.groupBy("n", "src_doc", "dst_doc").agg(F.count("*").alias("shared"))
@@ -254,14 +257,17 @@ class GramIndex:
         """Index a tagged corpus. The postings carry the named columns in a struct ``fields``."""
         texts = number_documents(corpus, *[F.struct(*fields).alias("fields")] * bool(fields))
         tiles = f"sequence(part, int((pos div {settings.link + 1} + 1) div {TILE_CELLS}))"
-        keys = F.xxhash64("gram").alias("gram_hash"), "gram", *texts.drop("id", "text").columns
+        keys = "gram_hash", "gram", *texts.drop("id", "text").columns
+        # Unlike an aggregation, this window leaves the rows in the order that matching needs.
+        same = Window.partitionBy("gram_hash", "gram", "ref", "doc", "part", "tile")
+        places = F.collect_list(F.expr("struct(pos AS first, last, end, repeats)")).over(same)
         postings = (
-            _cell_grams(texts, settings)
+            _with_hash(_cell_grams(texts, settings))
             .selectExpr("*", f"explode({tiles}) AS tile")
-            .groupBy(*keys, "part", "tile")
-            .agg(F.expr("collect_list(struct(pos AS first, last, end, repeats)) AS places"))
+            .withColumn("places", places)
+            .where("pos = places[0].first")
         )
-        return cls(texts, postings.drop("gram_hash", "part"))
+        return cls(texts, postings.select(*keys, "tile", "places"))
 
     def union(self, other: "GramIndex") -> "GramIndex":
         """Add the index of a corpus's other side, made with the same settings."""
@@ -275,7 +281,7 @@ class GramIndex:
         each pair of tiles, not for each match. Editions are matched with OCR documents, unless
         ``pair_filter`` gives an SQL condition on the fields, with the suffix 2 on the ``dst`` side.
         """
-        own = self.postings.drop("ref", "gram").columns
+        own = self.postings.drop("ref", "gram", "gram_hash").columns
         gather = F.collect_list(F.struct(*own))
         pairs = _with_partners(self.postings, gather, max_docs, pair_filter is not None).select(
             "gram_hash", F.explode("partners").alias("src"), F.struct(*own).alias("dst")

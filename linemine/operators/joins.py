@@ -31,7 +31,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     exist ask for a copy of the table's row. ``rows`` is read twice, so it should be cheap to make.
     """
     salted = rows.withColumn("_salt", _salt(rows))
-    copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
+    asked = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = asked.join(table.hint("merge"), key).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
