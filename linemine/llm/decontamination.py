@@ -186,7 +186,7 @@ def index_benchmark(
             block = {
                 "ids": table["item_id"].to_pylist(),
                 "items": (terms.hashes, terms.offsets),
-                "holders": dict(holders.collect()),
+                "holders": {shingle % 2**64: count for shingle, count in holders.collect()},
                 "windows": _index_windows(terms, radius),
             }
             blocks.append(benchmark.sparkSession.sparkContext.broadcast(block))
