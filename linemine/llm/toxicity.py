@@ -2,8 +2,9 @@
 
 ``P(grade > g) = sigmoid(weights . features - threshold[g])``: all grades share the weights, and
 their thresholds ascend (McCullagh 1980). A feature is the damped count of a hashed word. Features
-are not divided by the text's length, so abuse is not diluted by the clean text around it; an L1
-penalty keeps the weights of ordinary words at zero instead.
+are not divided by the text's length, so abuse is not diluted by the clean text around it; a penalty
+keeps the weights of ordinary words near zero instead. It is lighter on words with more evidence
+(Zou 2006), so that each insult gets a full weight even if others would explain the examples.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,6 @@ from linemine.llm.texts import map_documents, map_texts, plain_words
 MAX_GRADES = 32
 
 _MIN_EVIDENCE = 3.0
-_ROUNDED_CORNER = 0.01
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ class SeverityModel:
         return map_documents(docs, derive, added)
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose documents lie above some threshold most often, in standard errors."""
+def _telling_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose documents most often lie above a threshold, and by how many deviations."""
 
     def distinct_words(texts: pa.Array) -> list[pa.Array]:
         sets = plain_words(texts).as_sets()
@@ -83,7 +83,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
     if len(sizes) > MAX_GRADES:
         raise ValueError(f"there may be at most {MAX_GRADES} different grades")
     if len(sizes) < 2:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0)
     n, total = F.count("*"), sum(sizes.values())
 
     def excess(grade: int) -> Column:
@@ -96,7 +96,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
     ranked = uses.select("label", F.explode("words").alias("word")).groupBy("word")
     ranked = ranked.agg(evidence, n.alias("n")).where(f"n > 1 AND evidence >= {_MIN_EVIDENCE}")
     best = ranked.orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()
-    return best["word"].to_numpy().view(np.uint64)
+    return best["word"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _fit(
@@ -119,8 +119,8 @@ def _fit(
         by_weight = np.bincount(features.columns, by_score * features.values, width)
         by_cut = np.bincount(ranks, by_upper)[:-1] + np.bincount(ranks, by_lower)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        sizes = np.hypot(weights, _ROUNDED_CORNER)
-        value = -np.log(likelihood).sum() + penalty * (sizes - _ROUNDED_CORNER).sum()
+        sizes = np.hypot(weights, 1)
+        value = -np.log(likelihood).sum() + penalty * (sizes - 1).sum()
         return value, np.concatenate((by_weight + penalty * weights / sizes, by_gap))
 
     shares = np.cumsum(np.bincount(ranks))[: levels - 1] / len(ranks)
@@ -137,7 +137,7 @@ def fit_severity(
     max_rows: int = 20_000,
     max_words: int = 20_000,
     max_entries: int = 4_000_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     steps: int = 300,
 ) -> SeverityModel:
     """Fit the model to the integer grades in ``label``; greater grades are more severe.
@@ -150,7 +150,7 @@ def fit_severity(
     sample = labelled_sample(docs, labels, label, max_rows).distinct()
     sample = sample.withColumn("label", F.col("label").cast("int"))
     with storage.materialized(sample, "graded") as sample:
-        vocabulary = _telling_words(sample, max_words)
+        vocabulary, evidence = _telling_words(sample, max_words)
 
         def derive(texts: pa.Array) -> list[pa.Array]:
             found = _Features.of(texts, vocabulary)
@@ -164,6 +164,8 @@ def fit_severity(
         only = grades if len(grades) else np.zeros(1, np.int32)
         return SeverityModel(vocabulary, np.zeros(len(vocabulary)), only, np.empty(0))
     columns, offsets = arrays.flattened(examples["columns"])
-    features = _Features(columns, arrays.flattened(examples["values"])[0], offsets)
+    scales = (evidence / _MIN_EVIDENCE) ** 2
+    values = arrays.flattened(examples["values"])[0] * scales[columns]
+    features = _Features(columns, values, offsets)
     weights, thresholds = _fit(features, ranks, len(vocabulary), penalty, steps)
-    return SeverityModel(vocabulary, weights, grades, thresholds)
+    return SeverityModel(vocabulary, weights * scales, grades, thresholds)
