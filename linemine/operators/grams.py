@@ -246,11 +246,13 @@ class GramIndex:
     """Numbered ``texts``, and their ``postings``: a gram's ``places`` in one ``tile`` of a ``doc``.
 
     A place stands for ``repeats`` occurrences, from ``first`` to ``last`` and ending at ``end``.
-    Those in the last chunk of a tile are also listed for the next tile.
+    Those in the last chunk of a tile are also listed for the next tile. ``uses`` is cheaper to
+    compute: just ``gram``, ``ref`` and ``doc``, at least once each.
     """
 
     texts: DataFrame
     postings: DataFrame
+    uses: DataFrame
 
     @classmethod
     def of(cls, corpus: DataFrame, settings: Collation, fields: Sequence[str] = ()) -> "GramIndex":
@@ -261,18 +263,30 @@ class GramIndex:
         # Unlike an aggregation, this window leaves the rows in the order that matching needs.
         same = Window.partitionBy("gram_hash", "gram", "ref", "doc", "part", "tile")
         places = F.collect_list(F.expr("struct(pos AS first, last, end, repeats)")).over(same)
+        grams = _cell_grams(texts, settings)
         postings = (
-            _with_hash(_cell_grams(texts, settings))
+            _with_hash(grams)
             .selectExpr("*", f"explode({tiles}) AS tile")
             .withColumn("places", places)
             .where("pos = places[0].first")
         )
-        return cls(texts, postings.select(*keys, "tile", "places"))
+        uses = grams.select("gram", "ref", "doc")
+        return cls(texts, postings.select(*keys, "tile", "places"), uses)
 
-    def union(self, other: "GramIndex") -> "GramIndex":
-        """Add the index of a corpus's other side, made with the same settings."""
-        texts = self.texts.unionByName(other.texts)
-        return GramIndex(texts, self.postings.unionByName(other.postings))
+    @classmethod
+    def stored(cls, texts: DataFrame, postings: DataFrame) -> "GramIndex":
+        """An index whose two tables were written and read back."""
+        return cls(texts, postings, postings.select("gram", "ref", "doc"))
+
+    def with_editions(self, editions: "GramIndex") -> "GramIndex":
+        """Add to an index of OCR documents one of editions, made with the same settings."""
+
+        def both(pages: DataFrame, others: DataFrame) -> DataFrame:
+            # With constant sides, a step that wants one of them doesn't read the other.
+            others = others.withColumn("ref", F.lit(EDITION_SIDE))
+            return pages.withColumn("ref", F.lit(OCR_SIDE)).unionByName(others)
+
+        return GramIndex(*map(both, vars(self).values(), vars(editions).values()))
 
     def matches(self, max_docs: int, pair_filter: str | None = None) -> DataFrame:
         """For each rare gram and pair of tiles, its ``src_places`` and ``dst_places``.
