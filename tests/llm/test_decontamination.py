@@ -71,7 +71,7 @@ def test_light_edits_are_found_but_stray_phrases_are_not(spark):
 
 def test_prompt_that_all_items_share_weighs_little(spark):
     prompt = prose(1, 41)
-    items = [(n, f"{prompt} {prose(100 + n, 6)}") for n in range(50)]
+    items = [(n, f"{prompt} item{n} {prose(100 + n, 5)}") for n in range(50)]
     index = index_benchmark(benchmark(spark, items))
     docs = documents(spark, [(1, within(f"{prompt} {prose(7, 6)}", 3))])
     common, rare = 40 * math.log(51 / 50), 6 * math.log(51)
