@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,10 +81,11 @@ class MinHash:
         """The similarity of each left and each right signature, corrected for chance agreement."""
         shape = (-1, self.bits, self.minima // 64)
         left, right = (side.view(np.uint64).reshape(shape) for side in (left, right))
-        differing = left[:, None, 0] ^ right[:, 0]
-        for bit in range(1, self.bits):
-            differing |= left[:, None, bit] ^ right[:, bit]
-        agreeing = 1 - np.bitwise_count(differing).sum(axis=2) / self.minima
+        differing = np.zeros((len(left), len(right)), np.uint16)
+        for word in range(shape[-1]):
+            planes = (left[:, None, bit, word] ^ right[:, bit, word] for bit in range(self.bits))
+            differing += np.bitwise_count(reduce(np.bitwise_or, planes))
+        agreeing = 1 - differing / self.minima
         chance = 0.5**self.bits
         return (agreeing - chance) / (1 - chance)
 

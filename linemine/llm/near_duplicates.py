@@ -30,6 +30,7 @@ from linemine.session import spread
 
 # A set of this many shingles fills one place in a tile, and a larger one several.
 _SHINGLES_PER_PLACE = 1024
+_LONERS = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,10 @@ class _Linker:
     store: Callable[[DataFrame], DataFrame]
 
     def screen(self, groups: DataFrame) -> DataFrame:
-        """Keep the members that look like one on their group's other side, in another component."""
+        """Keep the members that look like one on their group's other side, in another component.
+
+        Those that are kept are grouped anew by their ``key``.
+        """
         minhash, kept = self.minhash, ["key", "node", "component", "n_shingles"]
 
         def compare(left: Side, right: Side) -> list[np.ndarray]:
@@ -57,31 +61,52 @@ class _Linker:
             return [*columns, np.arange(len(columns[0])) < ours.sum()]
 
         details = self.nodes.select("node", "n_shingles", "signature")
-        keyed = groups.withColumn("key", F.col("group"))
-        found = compare_in_tiles(keyed, compare, [*kept, "side"], self.tile, details).distinct()
-        return found.selectExpr("key AS group", *kept[1:], "side = 1 AS is_left")
+        found = compare_in_tiles(groups, compare, [*kept, "side"], self.tile, details)
+        return found.distinct().selectExpr("key AS group", *kept[1:], "side = 1 AS is_left")
 
-    def confirm(self, groups: DataFrame) -> DataFrame:
-        """Links ``a``, ``b`` that connect what the truly similar left and right members connect."""
-        minhash, groups = self.minhash, self.store(groups)
+    def full_sets(self, members: DataFrame) -> DataFrame:
+        """The ``set`` of shingles of each ``node`` among some members, and its ``size``."""
+        minhash = self.minhash
 
-        def full_sets(texts: pa.Array) -> list:
+        def derive(texts: pa.Array) -> list:
             sets = minhash.sets(texts)
             return [sets.sizes, arrays.list_array(sets.hashes.view(np.int64), sets.offsets)]
 
+        wanted = measured(members.select("node").distinct())
+        texts = id_and_text(self.docs).toDF("node", "text").join(wanted, "node", "left_semi")
+        return map_texts(texts.distinct(), derive, "size long, set array<long>")
+
+    def confirm(self, groups: DataFrame) -> DataFrame:
+        """Links ``a``, ``b`` that connect what the truly similar left and right members connect."""
+        minhash, groups = self.minhash, self.store(groups)
+
         def compare(left: Side, right: Side) -> tuple[np.ndarray, np.ndarray]:
             sets = (Terms(side["set"], arrays.offsets_of(side["size"])) for side in (left, right))
             needed = minhash.least_shared(left["size"][:, None], right["size"])
-            ours, theirs = np.nonzero(intersection_sizes(*sets) >= needed)
-            nodes, roots = least_linked(left["component"][ours], right["component"][theirs])
+            apart = left["component"][:, None] != right["component"]
+            ours, theirs = np.nonzero(apart & (intersection_sizes(*sets) >= needed))
+            nodes, roots = least_linked(left["node"][ours], right["node"][theirs])
             return nodes[nodes != roots], roots[nodes != roots]
 
-        wanted = measured(groups.select("node").distinct())
-        texts = id_and_text(self.docs).toDF("node", "text").join(wanted, "node", "left_semi")
-        sets = map_texts(texts.distinct(), full_sets, "size long, set array<long>")
-        load = f"greatest(n_shingles / {_SHINGLES_PER_PLACE}, 1)"
+        sets, load = self.full_sets(groups), f"greatest(n_shingles / {_SHINGLES_PER_PLACE}, 1)"
         return compare_in_tiles(groups, compare, ["a", "b"], self.tile, sets, load)
 
+    def with_loners_merged(self, members: DataFrame) -> DataFrame:
+        """Treat as one component those that provably never match, like pages of one template.
+
+        A member's ``own`` shingles, which no other has, enlarge a union but no intersection. A
+        loner has so many that it falls short with any partner that has as many, so no two match.
+        """
+        sets = self.store(self.full_sets(members))
+        holders = sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
+        private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+        sums = "count(size) AS texts", "sum(size) AS size", "count(shingle) AS own"
+        counts = sets.unionByName(private, True).groupBy("node").agg(*map(F.expr, sums))
+        falls_short = F.expr("(size - own) / (size + own)") < self.minhash.threshold - 1e-9
+        loners = counts.where("texts = 1").where(falls_short).select("node", F.lit(_LONERS))
+        marked = members.join(loners.toDF("node", "merged").hint("merge"), "node", "left")
+        return marked.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
     def bucket_members(self) -> DataFrame:
         """The members of buckets that have several. ``reach`` sums a node's buckets' sizes."""
         postings = self.nodes.select("node", F.explode("bands").alias("bucket"))
@@ -112,6 +137,7 @@ class _Linker:
         while True:
             stars = members.where(outside).selectExpr(
                 "pivot.node AS group",
+                "pivot.node AS key",
                 "stack(2, pivot.node, pivot.component, true, node, component, false)"
                 " AS (node, component, is_left)",
             )
@@ -120,6 +146,8 @@ class _Linker:
             links = components.toDF("a", "b")
             rest = members.where("node != pivot.node").join(components, "node", "left")
             rest = rest.withColumn("component", F.coalesce("root", "node")).drop("root", "pivot")
+            if work < math.inf:
+                rest = self.with_loners_merged(rest)
             members, earlier = self.unsettled(rest), work
             counts = F.count("*").alias("n"), F.count_if(outside).alias("outside")
             buckets = members.groupBy("bucket").agg(*counts)
@@ -130,8 +158,9 @@ class _Linker:
             if work <= size * self.tile or work > 0.75 * earlier:
                 break
         sides = F.explode(F.when(outside, F.lit([False, True])).otherwise(F.lit([False])))
-        groups = members.select("bucket", "node", "component", sides)
-        groups = groups.toDF("group", "node", "component", "is_left")
+        # Buckets with one pivot have much the same members, whose sets should travel only once.
+        groups = members.select("bucket", "pivot.node", "node", "component", sides)
+        groups = groups.toDF("group", "key", "node", "component", "is_left")
         return links.union(self.confirm(self.screen(groups)))
 
 

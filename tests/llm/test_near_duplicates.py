@@ -9,7 +9,7 @@ import pytest
 from linemine.llm import arrays
 from linemine.llm import minhash as module
 from linemine.llm.minhash import MinHash
-from linemine.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from linemine.llm.near_duplicates import _Linker, drop_near_duplicates, near_duplicates
 from linemine.llm.tiles import compare_in_tiles
 from tests.llm.support import documents, edited, least_reachable, odd_rows, words_of
 from tests.support import assert_rows, frame, prose
@@ -47,6 +47,21 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tile):
     assert_rows(found, expected_groups(rows, width))
 
 
+def test_pages_that_share_only_a_template_are_never_compared_with_each_other(spark, monkeypatch):
+    sizes, screen = [], _Linker.screen
+
+    def watched(linker, groups):
+        sizes.extend(row[1] for row in groups.where("is_left").groupBy("group").count().collect())
+        return screen(linker, groups)
+
+    monkeypatch.setattr(_Linker, "screen", watched)
+    rows = [(n, f"{prose(0, 85)} {prose(n, 15)}") for n in range(1, 150)]
+    rows.append((150, edited(rows[0][1], 1, 0)))
+    assert_rows(near_duplicates(documents(spark, rows), tile=8), expected_groups(rows, 5))
+    # Besides the pivots, only the two true duplicates have to meet everyone.
+    assert max(sizes) == 2
+
+
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     edge = [(10 * n + k, prose(n, size)) for n in range(20) for k, size in enumerate([41, 51, 64])]
     twice = [(7000, prose(70, 30)), (7000, prose(71, 30)), (7001, prose(71, 31)), (7002, "X")]
