@@ -17,7 +17,7 @@ def is_held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def shuffled_order() -> list[Column]:
+def _shuffled_order() -> list[Column]:
     """An order of documents that looks random but is the same in every run."""
     return [F.xxhash64("doc_id"), F.col("doc_id")]
 
@@ -32,7 +32,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(*shuffled_order()).limit(max_rows)
+    chosen = present.orderBy(*_shuffled_order()).limit(max_rows)
     return docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
 
 
@@ -40,7 +40,7 @@ def collect_examples(examples: DataFrame, size: Column, max_size: int) -> pa.Tab
     """Fetch a sample's rows, one per document, while their sizes sum to at most ``max_size``."""
     with storage.materialized(examples.withColumn("size", size), "examples") as stored:
         sizes = stored.groupBy("doc_id").agg(F.max("size").alias("size"))
-        running = F.sum("size").over(Window.orderBy(*shuffled_order()))
+        running = F.sum("size").over(Window.orderBy(*_shuffled_order()))
         totals = sizes.where(F.col("size") <= max_size).select("doc_id", running.alias("total"))
         fitting = F.broadcast(totals.where(F.col("total") <= max_size))
         kept = stored.join(fitting, "doc_id", "left_semi").dropDuplicates(["doc_id"])

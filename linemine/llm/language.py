@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemine.llm import arrays
-from linemine.llm.fitting import collect_examples, shuffled_order
+from linemine.llm.fitting import collect_examples
 from linemine.llm.texts import (
     characters,
     filter_documents,
@@ -27,7 +27,7 @@ from linemine.llm.texts import (
     text_slices,
     valid_text,
 )
-from linemine.operators.groups import top_per_group
+from linemine.operators.joins import lookup
 from linemine.session import use_all_cores
 
 UNDETERMINED = "und"
@@ -187,7 +187,7 @@ def fit_languages(
     """Learn up to ``centroids`` centroids for each language named in the column ``label``.
 
     IDF is counted over all labelled documents. The centroids are fitted to a repeatable sample of
-    at most ``max_rows`` documents, shared equally among the languages, with at most
+    at most ``max_rows`` documents, shared evenly among the languages, with at most
     ``max_entries`` distinct n-grams in all. Rows with a null label or without a letter teach no
     language, and a repeated document is sampled once. The model takes 0.5 MB per centroid.
     """
@@ -195,11 +195,11 @@ def fit_languages(
     labelled = docs.select(F.col("doc_id").cast("long"), language, valid_text())
     labelled = labelled.where("label IS NOT NULL")
     idf = _inverse_frequencies(labelled)
-    names = labelled.select("doc_id", "label").dropna()
-    quota = max_rows // max(1, names.select("label").distinct().count())
-    if not quota:
-        raise ValueError(f"{label} names more languages than max_rows = {max_rows}")
-    chosen = top_per_group(names.distinct(), ["label"], shuffled_order(), quota).drop("place")
+    # A random number below the size of its language puts about equally many of each first.
+    names = labelled.select("doc_id", "label").dropna().distinct()
+    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    ranked = lookup(names, names.groupBy("label").count(), "label").orderBy(turn, "doc_id", "label")
+    chosen = ranked.limit(max_rows).drop("count")
 
     def derive(texts: pa.Array) -> list:
         grams = _Grams.of(texts)
