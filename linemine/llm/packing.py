@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linemine.llm import arrays
 from linemine.llm.texts import id_and_text, text_slices
 from linemine.llm.tokens import ID_TYPE, Encoder
 
 _SEQUENCE = """ids binary, n_tokens int, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _BATCH_TOKENS = 1 << 20
 _OPEN_TOKENS = 1 << 23
 
@@ -135,7 +136,7 @@ def pack_documents(
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for others, texts in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = shared.value["encoder"].encode(texts)
+            ids, offsets = arrays.flattened(shared.value["encoder"].encode(texts))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             for doc_id, own in zip(others["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 yield Piece(doc_id, 0, len(own), own)

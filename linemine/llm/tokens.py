@@ -12,7 +12,7 @@ from linemine.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 64 << 20
 _CALL_BYTES = 1 << 14
 _RUN_WORDS = 64
 _MARKER = " \a "
@@ -20,25 +20,17 @@ _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "́", "語", "The", "Élan,", "ETC.", "café.")
 _PROBE_BLANKS = (" ", "  ", "\t\v\f", "\r\n\n")
 
-Ids = tuple[np.ndarray, np.ndarray]
 
-
-def _picked(ids: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> Ids:
-    starts = offsets[picks]
-    sizes = offsets[picks + 1] - starts
-    return ids[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)
-
-
-def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], Ids]) -> Ids:
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Split texts at white space, and call ``encode`` on their distinct words."""
     split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    ids, offsets = _picked(*encode(coded.dictionary), coded.indices.to_numpy())
-    return ids, offsets[arrays.offsets_of(split.value_lengths().to_numpy())]
+    first_words, coded = split.offsets, split.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
 class Encoder:
-    """``encode`` gives the ids of some texts, without special tokens, and each text's offsets.
+    """``encode`` gives the list of ids of each of some texts, without adding special tokens.
 
     Many tokenizers drop white space and never look across it, and some also ignore case and part a
     word from its full stop or comma. The encoder tries out which holds. It then encodes each
@@ -54,13 +46,15 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*added, *map("".join, product(*[_PROBE_BLANKS, _PROBE_WORDS] * 2))])
         expected = self.whole_texts(probes)
-        self.encode = next(
-            way
-            for way in (self.bare_words, self.words, self.whole_texts)
-            if all(map(np.array_equal, way(probes), expected))
-        )
+        ways = Encoder.bare_words, Encoder.words, Encoder.whole_texts
+        self.way = next(way for way in ways if way(self, probes).equals(expected))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids = self.way(self, texts)
+        pa.default_memory_pool().release_unused()
+        return ids
 
-    def whole_texts(self, texts: pa.Array) -> Ids:
+    def whole_texts(self, texts: pa.Array) -> pa.ListArray:
         starts = arrays.offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
         cuts = arrays.run_offsets(starts // _CALL_BYTES)
         ids, sizes = [np.empty(0, ID_TYPE)], []
@@ -70,37 +64,38 @@ class Encoder:
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             sizes.extend(map(len, lists))
-        return np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64))
+        return arrays.list_array(np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64)))
 
-    def words(self, texts: pa.Array) -> Ids:
+    def words(self, texts: pa.Array) -> pa.ListArray:
         return _word_by_word(texts, self._remembered)
 
-    def bare_words(self, texts: pa.Array) -> Ids:
-        def encode(words: pa.Array) -> Ids:
+    def bare_words(self, texts: pa.Array) -> pa.ListArray:
+        def encode(words: pa.Array) -> pa.ListArray:
             bare = pc.ascii_lower(words)
             bare = pc.replace_substring(pc.replace_substring(bare, ".", " ."), ",", " ,")
             return self.words(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), bare, words))
 
         return _word_by_word(texts, encode)
 
-    def _in_runs(self, words: pa.Array) -> Ids:
+    def _in_runs(self, words: pa.Array) -> pa.ListArray:
         """Starting a text costs more than a word does, so words go in runs, parted by a marker."""
         marker = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
         marked = pc.binary_join_element_wise(words, "", _MARKER)
         cuts = np.append(np.arange(0, len(words), _RUN_WORDS), len(words))
-        ids, _ = self.whole_texts(pc.binary_join(arrays.list_array(marked, cuts), ""))
+        runs = pc.binary_join(arrays.list_array(marked, cuts), "")
+        ids = self.whole_texts(runs).values.to_numpy()
         ends = np.flatnonzero(np.isin(ids, marker))
         if len(marker) != 1 or len(ends) != len(words):
             return self.whole_texts(words)
-        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return arrays.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._ids = self.whole_texts(self._known)
 
-    def _remembered(self, distinct: pa.Array) -> Ids:
+    def _remembered(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
-        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
+        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         matches = arrays.places_in(distinct, self._known)
         places = np.full(len(distinct), -1)
@@ -108,8 +103,6 @@ class Encoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._known) + np.arange(len(unseen))
         new_words = distinct.take(unseen).cast(pa.string())
-        ids, offsets = self._in_runs(new_words)
+        self._ids = pa.concat_arrays([self._ids, self._in_runs(new_words)])
         self._known = pa.concat_arrays([self._known, new_words])
-        self._offsets = np.concatenate((self._offsets, offsets[1:] + len(self._ids)))
-        self._ids = np.concatenate((self._ids, ids))
-        return _picked(self._ids, self._offsets, places)
+        return self._ids.take(places)

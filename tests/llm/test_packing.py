@@ -38,14 +38,13 @@ def ids_of(tokenizer, text: str | None) -> list[int]:
 
 
 def encoded(encoder, texts: list[str]) -> list[list[int]]:
-    ids, offsets = encoder.encode(pa.array(texts))
-    return [own.tolist() for own in np.split(ids, offsets[1:-1])]
+    return encoder.encode(pa.array(texts)).to_pylist()
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
-    assert encoder.encode == encoder.bare_words
+    assert encoder.way is Encoder.bare_words
     assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
@@ -58,7 +57,7 @@ def test_full_memory_is_emptied_without_harm(tokenizer, encoder, monkeypatch):
 def test_tokenizer_that_keeps_white_space_sees_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     encoder, text = Encoder(definition), "two  words\n"
-    assert encoder.encode == encoder.whole_texts
+    assert encoder.way is Encoder.whole_texts
     assert encoded(encoder, [text, ""]) == [ids_of(Tokenizer.from_str(definition), text), []]
 
 
