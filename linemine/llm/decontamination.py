@@ -125,8 +125,9 @@ class BenchmarkIndex:
         """For each input row: ``doc_id``, ``contaminated``, the best ``similarity``, ``matches``.
 
         A match names an item that reaches ``threshold`` and its best span, the first in a tie,
-        counted in words. Case and punctuation are ignored. A null or empty text matches nothing
-        and has similarity 0. Texts of any length are read whole, and none is shuffled.
+        counted in words. Case and punctuation are ignored. A null or empty text matches nothing and
+        has similarity 0. Texts of any length are read whole, and none is shuffled. Other columns
+        are ignored, whatever their names, and an empty table gives no rows.
         """
         added = f"matches array<{_MATCH}>"
         found = map_documents(docs, lambda texts: [self._matches(texts, threshold)], added)

@@ -94,8 +94,9 @@ class KneserNeyModel:
 
         Tokens are the words between ASCII white space, with A-Z lowered, and then one end token,
         which is all that a null or empty text has. Also returned are ``n_tokens``, the ``n_known``
-        among them, the ``perplexity``, and as ``base_score`` the log10 probability under an
-        add-one unigram model. Texts of any length are read whole.
+        among them, the ``perplexity``, and as ``base_score`` the log10 probability under an add-one
+        unigram model. Texts of any length are read whole. Other columns are ignored, whatever their
+        names, and an empty table gives no rows.
         """
         order, readers = len(self.totals), []
 

@@ -147,6 +147,7 @@ class LanguageModel:
         language and length; it still gets the nearest language, the first by name in a tie. A null
         text, or one without a letter, is ``und`` with score 0 and is rejected. A model that saw no
         example calls every text ``und`` and rejects no other. Texts of any length are read whole.
+        Other columns are ignored, whatever their names, and an empty table gives no rows.
         """
         classify = self._classifier(docs.sparkSession, tolerance)
         return map_documents(docs, classify, "lang_pred string, score double, rejected boolean")

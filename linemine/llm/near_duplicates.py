@@ -171,6 +171,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile: int
     component is the least ``doc_id`` that links lead to, and that document is kept. A text that is
     null or has no word is linked with nothing, and so is a row with a null id, which is kept. Rows
     that share an id are one document with all their texts. Texts of any length are read whole.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     with ExitStack() as tables:
 
@@ -196,7 +197,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile: int
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of each document that ``near_duplicates`` keeps, with all its columns."""
+    """One row of each document that ``near_duplicates`` keeps, with all its columns.
+
+    Of rows that repeat an id, any one stays. Rows with a null id or without a word all stay.
+    """
     groups = near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
     special = measured(groups.where("NOT kept OR count > 1").select("doc_id", "kept"))
     repeated = special.where("kept")

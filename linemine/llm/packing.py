@@ -48,7 +48,10 @@ class Packer:
 
     def __init__(self, length: int, slack: int):
         self.length, self.full = length, length - slack
-        self.counts = np.zeros(length + 1, np.int32)
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
+        self.counts = np.zeros(self.length + 1, np.int32)
         self.windows: list[list[list[Piece]]] = [[] for _ in range(self.full)]
         self.open = 0
 
@@ -78,7 +81,7 @@ class Packer:
     def drain(self) -> Iterator[list[Piece]]:
         """Close all windows, topping up the fullest with pieces cut from the emptiest."""
         waiting = [window for level in reversed(self.windows) for window in level]
-        self.__init__(self.length, self.length - self.full)
+        self._start_afresh()
         for index, window in enumerate(waiting):
             gap = self.length - sum(len(piece.ids) for piece in window)
             while gap > self.length - self.full and index < len(waiting) - 1:
@@ -121,7 +124,8 @@ def pack_documents(
     A document is cut only if it is longer than a sequence or tops up a window that was still open
     when its stream was drained. Every sequence but a stream's last lacks at most ``slack`` ids. A
     null or empty text is just ``end_id``; repeated rows and null ids are packed like any other.
-    Sequence ids are unique, not consecutive. To mix sources, repartition ``docs`` first.
+    Sequence ids are unique, not consecutive. To mix sources, repartition ``docs`` first. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if not 0 <= slack < length:
         raise ValueError("slack must be at least 0 and less than length")

@@ -163,7 +163,8 @@ class QualityModel:
         """``doc_id``, the quality ``score`` from 0 to 1, and ``n_lines`` and ``n_bad_lines``.
 
         Blank lines weigh nothing and are not counted, so a null, empty or blank text scores 0.
-        Texts of any length are read whole.
+        Texts of any length are read whole. Other columns are ignored, whatever their names, and an
+        empty table gives no rows.
         """
         return map_documents(docs, self._scores, "score double, n_lines long, n_bad_lines long")
 

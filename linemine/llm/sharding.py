@@ -74,7 +74,8 @@ def hilbert_shards(
     Shards are numbered from 0 along the curve and differ by at most one row; with fewer rows than
     shards, some are empty. Slots count from 0 within a shard. ``dimensions`` may be of any ordered
     type, and their nulls lie at the low end. Rows of one cell are ordered by ``key``, nulls first,
-    and a crowded cell spans several shards. Repeated rows get a slot each.
+    and a crowded cell spans several shards. Repeated rows get a slot each. Within ``row`` no column
+    name can clash, and an empty table gives no rows.
     """
     if not 0 < bits * len(dimensions) < 64 or shards < 1:
         raise ValueError("there must be a shard, and 1 to 63 bits over all dimensions")

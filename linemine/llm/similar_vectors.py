@@ -112,6 +112,7 @@ def similar_vectors(
     The component is the least ``vec_id`` that links lead to, and that vector is kept. A vector that
     is null, empty or zero, or holds a null or non-finite number, is linked with nothing, and so is
     one with a null id. Rows that share an id count once, with the least usable label and vector.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("long"), label, "embedding")

@@ -17,7 +17,7 @@ _CALL_BYTES = 1 << 14
 _RUN_WORDS = 64
 _MARKER = " \a "
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "́", "語", "The", "Élan,", "ETC.", "café.")
+_PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "\u0301", "語", "The", "Élan,", "ETC.", "café.")
 _PROBE_BLANKS = (" ", "  ", "\t\v\f", "\r\n\n")
 
 

@@ -58,7 +58,8 @@ class SeverityModel:
         """For each input row: ``doc_id``, expected ``severity``, ``grade`` and ``probabilities``.
 
         ``grade`` is the median of the probabilities of the grades, the lower one in a tie. A null
-        or empty text is judged by the thresholds alone. Texts of any length are read whole.
+        or empty text is judged by the thresholds alone. Texts of any length are read whole. Other
+        columns are ignored, whatever their names, and an empty table gives no rows.
         """
 
         def derive(texts: pa.Array) -> tuple:

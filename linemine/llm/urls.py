@@ -187,6 +187,7 @@ def judge_urls(
     Where no rule fits, a URL is allowed if its ``p_accept`` reaches ``threshold``; elsewhere
     ``p_accept`` and ``log_ratio`` are null. Unless a model is given, one is learned from the
     verdicts of the rules. A null URL is scored as the empty one, and long URLs are scored whole.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     ruled = storage.materialize(apply_rules(pages, rules), "ruled-urls")
     if model is None:
