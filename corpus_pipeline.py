@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. All but the last return rows of ``documents``
-unchanged, so a stage can be inspected, rerun or replaced by itself.
+unchanged, so a stage can be inspected, rerun or replaced by itself. Every stage reads whole texts
+of any length, accepts further columns of any name, and turns an empty table into an empty one.
 """
 
 from contextlib import ExitStack
@@ -18,28 +19,43 @@ from linemine.llm.queries import END_ID, QUALITY_THRESHOLD, read_table, tokenize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the line model, fitted to the folder's ``labels``, rejects."""
+    """Drop the documents that the line model, fitted to the folder's ``labels``, rejects.
+
+    Null and blank texts go. If no document has a label, all others stay.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs, QUALITY_THRESHOLD)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are far from every language named in ``lang``."""
+    """Drop the documents that have no letter or are far from every language named in ``lang``.
+
+    A null text goes. A null ``lang`` only keeps its document out of training.
+    """
     return fit_languages(docs).keep_known(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the least id.
+
+    A repeated row stays once. Rows with a null id, a null text or no word have no duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
+    """Drop the documents that hold an item of the folder's ``benchmark``.
+
+    Null and empty texts stay, and null or empty items match nothing.
+    """
     return index_benchmark(read_table(spark, sf_dir, "benchmark")).keep_clean(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of a document, with its token ``ids`` and its place in a sequence."""
+    """A row for each piece of a document, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is one end token, and a repeated row is packed each time.
+    """
     return sequence_pieces(pack_documents(docs, tokenizer_file(), end_id=END_ID))
 
 
