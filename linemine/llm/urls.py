@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linemine import storage
 from linemine.operators.joins import lookup
+from linemine.session import spread
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -74,7 +75,7 @@ def _grams(urls: DataFrame, order: int) -> DataFrame:
     padded = F.concat(F.lit(_OPENING * order), F.lower("url"), F.lit(_CLOSING))
     overlapping = rf"(?s)(?=(.{{{order + 1},{order + _STRETCH}}})).{{1,{_STRETCH}}}"
     stretch = F.explode(F.regexp_extract_all(padded, F.lit(overlapping)))
-    stretches = urls.withColumn("stretch", stretch).drop("url")
+    stretches = spread(urls, "url").withColumn("stretch", stretch).drop("url")
     places = stretches.withColumn("at", F.expr(f"explode(sequence(1, length(stretch) - {order}))"))
     gram = F.expr(f"substring(stretch, at, {order + 1})")
     return places.withColumn("gram", gram).drop("stretch", "at")
@@ -102,7 +103,7 @@ class UrlModel:
         Witten-Bell smoothing mixes each context with the next shorter one, the more so the more
         different characters have followed it. A context that a model lacks changes nothing.
         """
-        steps = _with_suffixes(grams, self.order)
+        steps = _with_suffixes(spread(grams, "gram"), self.order)
         steps = lookup(lookup(steps, self.contexts, "context"), self.suffixes, "suffix").fillna(0)
         counts = [f"{side}{part}" for side in _SIDES for part in ("", "_total", "_kinds")]
         gathered = F.array_sort(F.collect_list(F.struct("depth", *counts)))
