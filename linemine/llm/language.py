@@ -9,6 +9,7 @@ training texts of its length do; short texts are always further away than long o
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from linemine.llm import arrays
 from linemine.llm.fitting import collect_examples
 from linemine.llm.texts import (
-    characters,
+    character_windows,
     filter_documents,
     id_and_text,
     map_documents,
@@ -58,17 +59,31 @@ class _Grams:
     def of(cls, texts: pa.Array) -> "_Grams":
         """The n-grams that end at each letter or word end. A text without a letter has none."""
         lettered = pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, "").cast(pa.string())
-        codes, bounds = characters(pc.binary_join_element_wise(lettered, " ", ""), _folded)
-        inside = codes != _SPACE
-        kept = inside | np.roll(inside, 1)
-        codes, bounds = codes[kept], arrays.offsets_of(arrays.run_sums(kept, bounds))
-        grams, hashes = np.empty((len(codes), _LONGEST_GRAM), np.uint32), np.zeros_like(codes)
-        opens_word = np.roll(codes == _SPACE, 1)
-        for length in range(_LONGEST_GRAM):
-            context = np.where(opens_word, np.uint32(length), np.roll(hashes, 1))
-            hashes = ((context ^ (context >> 15)) * _MULTIPLIER + codes) * _MULTIPLIER
-            grams[:, length] = hashes >> (32 - _BITS)
-        return cls(*arrays.run_counts(grams.ravel(), bounds * _LONGEST_GRAM))
+        return reduce(cls._plus, cls._by_window(pc.binary_join_element_wise(lettered, " ", "")))
+
+    @classmethod
+    def _by_window(cls, texts: pa.Array) -> Iterator["_Grams"]:
+        """The n-grams that end in each window. Its last characters are carried into the next."""
+        carried = _LONGEST_GRAM - 1
+        codes = np.full(carried, _SPACE, np.uint32)
+        for window, bounds in character_windows(texts, _folded):
+            codes = np.concatenate((codes[-carried:], window))
+            opens_word = np.roll(codes == _SPACE, 1)
+            ends = np.flatnonzero(((codes != _SPACE) | ~opens_word)[carried:])
+            grams, hashes = np.empty((len(ends), _LONGEST_GRAM), np.uint32), np.zeros_like(codes)
+            for length in range(_LONGEST_GRAM):
+                context = np.where(opens_word, np.uint32(length), np.roll(hashes, 1))
+                hashes = ((context ^ (context >> 15)) * _MULTIPLIER + codes) * _MULTIPLIER
+                grams[:, length] = hashes[carried:].take(ends) >> (32 - _BITS)
+            yield cls(*arrays.run_counts(grams.ravel(), ends.searchsorted(bounds) * _LONGEST_GRAM))
+
+    def _plus(self, other: "_Grams") -> "_Grams":
+        """Add the counts from another part of the same texts."""
+        keys = [arrays.owners_of(part.offsets) << _BITS | part.dimensions for part in (self, other)]
+        keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(places, np.concatenate((self.counts, other.counts))).astype(np.int64)
+        offsets = keys.searchsorted(np.arange(len(self.offsets)) << _BITS)
+        return _Grams((keys % _DIMENSIONS).astype(np.uint32), counts, offsets)
 
     @property
     def lengths(self) -> np.ndarray:

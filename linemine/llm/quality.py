@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linemine.llm import arrays
 from linemine.llm.fitting import collect_examples, labelled_sample, minimize, sigmoid
-from linemine.llm.texts import characters, filter_documents, map_documents, map_texts, words
+from linemine.llm.texts import character_windows, filter_documents, map_documents, map_texts, words
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _PAUSE, _EMPHASIS, _PUNCTUATION, _SYMBOL = range(9)
 _CLASSES = _SYMBOL + 1
@@ -40,6 +40,22 @@ def _character_class(character: str) -> int:
     return kinds.get(unicodedata.category(character)[0], _SYMBOL)
 
 
+def _classes_of(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's number of characters of each class, and the classes of its first and last."""
+    counts = np.zeros((len(lines), _CLASSES), np.int32)
+    first, last = np.full((2, len(lines)), _SPACE, np.uint8)
+    for classes, bounds in character_windows(lines, _character_class):
+        low, high = bounds.searchsorted(0, "right") - 1, bounds.searchsorted(len(classes))
+        bounds = bounds[low : high + 1]
+        cells = arrays.owners_of(bounds.clip(0, len(classes))) * _CLASSES + classes
+        found = np.bincount(cells, minlength=(high - low) * _CLASSES)
+        counts[low:high] += found.reshape(-1, _CLASSES)
+        for edge, places in ((first, bounds[:-1]), (last, bounds[1:] - 1)):
+            inside = np.flatnonzero((places >= 0) & (places < len(classes)))
+            edge[low + inside] = classes[places[inside]]
+    return counts, first, last
+
+
 @dataclass(frozen=True)
 class Lines:
     """The lines of some documents: their features and lengths, and each document's offsets."""
@@ -54,11 +70,8 @@ class Lines:
         split = pc.split_pattern(texts, "\n")
         offsets = arrays.offsets_of(split.value_lengths().to_numpy())
         lines = pc.utf8_trim_whitespace(split.flatten())
-        classes, bounds = characters(lines, _character_class)
-        lengths = np.diff(bounds)
-        cells = np.repeat(np.arange(len(lines)) * _CLASSES, lengths) + classes
-        counts = np.bincount(cells, minlength=len(lines) * _CLASSES).reshape(-1, _CLASSES)
-        padded = np.append(classes, _SPACE)
+        lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+        counts, first, last = _classes_of(lines)
         tokens = words(lines)
         pairs = tokens.shingles(2)
         stutters = np.append(False, tokens.hashes[1:] == tokens.hashes[:-1])[: len(tokens.hashes)]
@@ -75,11 +88,12 @@ class Lines:
             (tokens.sizes - tokens.as_sets().sizes) * per_word,
             (pairs.sizes - pairs.as_sets().sizes) * per_word,
             copies[kinds] > 1,
-            padded[bounds[:-1]] == _UPPER,
-            padded[bounds[1:] - 1] == _STOP,
+            first == _UPPER,
+            last == _STOP,
         )
-        features = np.column_stack(columns) * (lengths > 0)[:, None]
-        return cls(features.astype(np.float32), lengths, offsets)
+        features = np.column_stack([column.astype(np.float32) for column in columns])
+        features[lengths == 0] = 0
+        return cls(features, lengths, offsets)
 
     @property
     def follows(self) -> np.ndarray:
@@ -101,6 +115,12 @@ class Lines:
         before, after = np.roll(own, 1, axis=0) * follows, np.roll(own * follows, -1, axis=0)
         return np.column_stack((np.ones(len(own)), own, before, after))
 
+    def weighted(self, centre: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``in_context(centre) @ weights``, without holding a wide row for every line."""
+        roles, follows = weights[1:].reshape(3, -1).T, self.follows
+        own, before, after = ((self.features - centre) @ roles).T * (self.lengths > 0)
+        return weights[0] + own + np.roll(before, 1) * follows + np.roll(after * follows, -1)
+
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Multiply 2 x 2 matrices that are stacked along the last axis, and rescale the products."""
@@ -149,7 +169,7 @@ class QualityModel:
     coupling: float
 
     def _good(self, lines: Lines) -> np.ndarray:
-        scores = lines.in_context(self.centre) @ self.weights
+        scores = lines.weighted(self.centre, self.weights)
         return forward_backward(scores, self.coupling * lines.follows)[0]
 
     def _scores(self, texts: pa.Array) -> tuple[np.ndarray, ...]:

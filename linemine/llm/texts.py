@@ -1,5 +1,6 @@
 """Batches of texts as flat arrays of characters, word hashes and shingle hashes."""
 
+import codecs
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from linemine.llm.arrays import (
 )
 from linemine.session import use_all_cores
 
+WINDOW_BYTES = 1 << 20
+
 _SLICE_BYTES = 1 << 19
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANKS = b"\t\n\v\f\r "
@@ -89,13 +92,23 @@ def filter_documents(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) ->
     return docs.where(is_kept(valid_text()))
 
 
-def characters(texts: pa.Array, code_of: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
-    """All characters as the codes that ``code_of`` gives them, and each text's offsets."""
-    points = np.frombuffer(_utf8(texts).decode().encode("utf-32-le"), np.uint32)
-    codes = np.zeros(int(points.max(initial=127)) + 1, np.uint32)
-    present = np.concatenate((np.arange(128), np.unique(points[points > 127])))
-    codes[present] = [code_of(chr(point)) for point in present]
-    return codes.take(points), offsets_of(pc.utf8_length(texts).to_numpy())
+def character_windows(
+    texts: pa.Array, code_of: Callable[[str], int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All characters as the codes that ``code_of`` gives them, ``WINDOW_BYTES`` at a time.
+
+    Each window comes with the texts' offsets counted from its start, which may lie outside it.
+    Work on characters takes tens of bytes for each, so a long text must not be held that way whole.
+    """
+    data, bounds = _utf8(texts), offsets_of(pc.utf8_length(texts).to_numpy())
+    pieces = (data[start : start + WINDOW_BYTES] for start in range(0, len(data), WINDOW_BYTES))
+    for window in codecs.iterdecode(pieces, "utf-8"):
+        points = np.frombuffer(window.encode("utf-32-le"), np.uint32)
+        codes = np.zeros(int(points.max(initial=127)) + 1, np.uint32)
+        present = np.concatenate((np.arange(128), np.unique(points[points > 127])))
+        codes[present] = [code_of(chr(point)) for point in present]
+        yield codes.take(points), bounds
+        bounds = bounds - len(points)
 
 
 def _utf8(texts: pa.Array) -> bytes:
