@@ -9,6 +9,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Every generation runs the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution numbers equal stages differently, and each name would be compiled anew.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
