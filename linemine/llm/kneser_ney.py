@@ -7,7 +7,7 @@ broadcast and scoring shuffles nothing.
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from linemine.session import task_count, use_all_cores
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _DESCRIPTION = "model.json"
 _SLICE_BYTES = 2 << 20
+_TOKENS_AT_ONCE = 1 << 19
 
 
 def discounts(totals: list[int]) -> np.ndarray:
@@ -89,6 +90,15 @@ class KneserNeyModel:
                 weights = longer(hashes)
         return chances
 
+    def _log_probabilities(self, stream: Stream, levels: list[Callable]) -> np.ndarray:
+        """Score a long text in windows, each led by the tokens that its first one depends on."""
+        logs = np.empty(len(stream.codes))
+        for start in range(0, len(logs), _TOKENS_AT_ONCE):
+            lead, end = min(start, len(levels) - 1), start + _TOKENS_AT_ONCE
+            window = replace(stream, codes=stream.codes[start - lead : end])
+            logs[start:end] = np.log10(self._probabilities(window, levels)[lead:])
+        return logs
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each input row, ``doc_id`` and the log10 probability of its text as ``score``.
 
@@ -107,7 +117,7 @@ class KneserNeyModel:
                     readers.append(level.reader(partial(self._weights, n)))
             stream = Stream.of(texts, readers[0], order)
             add_one = np.log10((stream.counts + 1) / (self.tokens + self.distinct_tokens + 1))
-            logs = np.log10(self._probabilities(stream, readers[1:]))
+            logs = self._log_probabilities(stream, readers[1:])
             per_token = (True, stream.counts[stream.codes] > 0, add_one[stream.codes], logs)
             is_token = stream.codes > 0
             sums = [arrays.run_sums(part * is_token, stream.offsets) for part in per_token]

@@ -25,6 +25,7 @@ TOTALS = 6
 _END_HASH = 0
 _SLICE_BYTES = 8 << 20
 _WORDS_AT_ONCE = 1 << 20
+_GRAMS_AT_ONCE = 1 << 21
 _PACKET = pa.schema(
     {
         "shard": pa.int32(),
@@ -194,9 +195,11 @@ def count_ngrams(
         read_words = vocabulary.reader()
         for some in slices:
             stream = Stream.of(some, read_words, len(levels))
-            ids, ends = stream.ids[stream.codes], np.flatnonzero(stream.codes)
-            grams = [ids[ends - back] for back in reversed(range(len(levels)))]
-            yield _send(levels[-1], grams, [np.ones(len(ends), np.uint8)])
+            ids, places = stream.ids[stream.codes], np.flatnonzero(stream.codes)
+            for start in range(0, len(places), _GRAMS_AT_ONCE):
+                ends = places[start : start + _GRAMS_AT_ONCE]
+                grams = [ids[ends - back] for back in reversed(range(len(levels)))]
+                yield _send(levels[-1], grams, [np.ones(len(ends), np.uint8)])
 
     packets = _map(texts, packets_of)
     for n in range(len(levels), 0, -1):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyarrow import fs as arrow_fs
 
-from linemine.llm import hash_arrays
+from linemine.llm import hash_arrays, kneser_ney, ngram_counts
 from linemine.llm.hash_arrays import HashArrays
 from linemine.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_rows, words_of
@@ -87,6 +87,14 @@ def test_scores_equal_the_textbook(spark, order):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_texts_longer_than_a_window_are_counted_and_scored_whole(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TOKENS_AT_ONCE", 7)
+    monkeypatch.setattr(ngram_counts, "_GRAMS_AT_ONCE", 11)
+    docs, textbook = documents(spark, enumerate(TRAINING)), Textbook(TRAINING, 4)
+    scores = [row.score for row in sorted(fit_kneser_ney(docs, order=4).score(docs).collect())]
+    assert scores == pytest.approx(list(map(textbook.score, TRAINING)))
+
+
 def test_stored_model_scores_odd_rows_in_another_run(spark, tmp_path):
     docs = documents(spark, odd_rows())
     model = fit_kneser_ney(docs, str(tmp_path))
