@@ -16,19 +16,26 @@ SKETCH = "n_shingles long, content array<long>, signature array<long>, bands arr
 _SHINGLES_AT_ONCE = 4096
 
 
+def _by_shingle(sets: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets in ascending order, and the set that each belongs to."""
+    order = np.argsort(sets.hashes)
+    return sets.hashes[order], arrays.owners_of(sets.offsets)[order]
+
+
 def intersection_sizes(left: Terms, right: Terms) -> np.ndarray:
     """How many shingles each left set shares with each right set, exactly."""
-    distinct = (np.unique(sets.hashes, return_counts=True)[0] for sets in (left, right))
+    sides = _by_shingle(left), _by_shingle(right)
+    distinct = (hashes[arrays.run_offsets(hashes)[:-1]] for hashes, _ in sides)
     common = np.intersect1d(*distinct, assume_unique=True)
     sizes = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
     for first in range(0, len(common), _SHINGLES_AT_ONCE):
         some, holds = common[first : first + _SHINGLES_AT_ONCE], []
-        for sets in (left, right):
-            near = np.flatnonzero((sets.hashes >= some[0]) & (sets.hashes <= some[-1]))
-            columns = some.searchsorted(sets.hashes[near])
-            found = some[columns] == sets.hashes[near]
-            holds.append(np.zeros((len(sets.sizes), len(some)), np.float32))
-            holds[-1][sets.offsets.searchsorted(near[found], "right") - 1, columns[found]] = 1
+        for (hashes, owners), n_sets in zip(sides, sizes.shape):
+            near = slice(hashes.searchsorted(some[0]), hashes.searchsorted(some[-1], "right"))
+            columns = some.searchsorted(hashes[near])
+            found = some[columns] == hashes[near]
+            holds.append(np.zeros((n_sets, len(some)), np.float32))
+            holds[-1][owners[near][found], columns[found]] = 1
         sizes += (holds[0] @ holds[1].T).astype(np.int64)
     return sizes
 
