@@ -61,31 +61,34 @@ def _index_windows(items: Terms, radius: int) -> dict[int, tuple]:
     }
 
 
-def _candidates(docs: Terms, windows: dict[int, tuple]) -> set[tuple[int, int, int]]:
-    """Triples of a document, an item, and where in ``docs.hashes`` the item would start."""
-    found, longest = set(), max(windows)
+def _candidates(docs: Terms, windows: dict[int, tuple]) -> Iterator[tuple[int, int, int]]:
+    """Triples of a document, an item, and where in ``docs.hashes`` the item would start.
 
-    def probe(size: int, prints: np.ndarray, starts: np.ndarray, length: int) -> None:
+    They come a strip of words at a time, since a repetitive text can have one for every word.
+    """
+    longest = max(windows)
+
+    def probe(size: int, prints: np.ndarray, starts: np.ndarray, length: int) -> set[tuple]:
         index, items, offsets = windows[size]
         asked, filed = HammingIndex(*index).search(prints)
         owners = np.searchsorted(docs.offsets, starts[asked], side="right") - 1
         inside = starts[asked] + length <= docs.offsets[owners + 1]
         triples = np.column_stack((owners, items[filed], starts[asked] - offsets[filed]))
-        found.update(map(tuple, triples[inside].tolist()))
+        return set(map(tuple, triples[inside].tolist()))
 
     strip = max(_STRIP, longest)
     for first in range(0, len(docs.hashes), strip):
         running = running_bit_counts(docs.hashes[first : first + strip + longest - 1], longest)
         starts = np.arange(first, first + strip)
         for size in windows:
-            probe(size, window_fingerprints(running[: strip + size], size), starts, size)
+            yield from probe(size, window_fingerprints(running[: strip + size], size), starts, size)
     # A document that is shorter than a window is its own window.
     sizes = docs.sizes
     short = np.flatnonzero((sizes > 0) & (sizes < longest))
     whole = np.array([_fingerprints(docs.of(doc), int(sizes[doc]))[0] for doc in short], np.uint64)
     for size in windows:
-        probe(size, whole[sizes[short] < size], docs.offsets[short[sizes[short] < size]], 1)
-    return found
+        shorter = sizes[short] < size
+        yield from probe(size, whole[shorter], docs.offsets[short[shorter]], 1)
 
 
 @dataclass(frozen=True)
@@ -104,14 +107,21 @@ class BenchmarkIndex:
             common = [math.log(holders[shingle]) for shingle in holders.keys() & shingles]
             return len(shingles) * math.log1p(self.n_items) - math.fsum(common)
 
-        for doc, item, start in sorted(_candidates(docs, block["windows"])):
-            wanted, start = items.of(item), start - int(docs.offsets[doc])
+        for doc, item, start in _candidates(docs, block["windows"]):
+            start -= int(docs.offsets[doc])
+            known = best.get((doc, item), (0,))
+            # Only an earlier span can beat a verbatim copy.
+            if known >= (1, -start):
+                continue
+            wanted = items.of(item)
             span = docs.of(doc)[max(start, 0) : max(start + len(wanted), 0)]
             ours, theirs = set(span.tolist()), set(wanted.tolist())
             similarity = weight(ours & theirs) / weight(ours | theirs)
-            if similarity >= threshold and similarity > best.get((doc, item), (0,))[0]:
-                best[doc, item] = similarity, max(start, 0), len(span) + self.shingle_words - 1
-        return ((doc, (block["ids"][item], *match)) for (doc, item), match in best.items())
+            if similarity > 0 and similarity >= threshold:
+                best[doc, item] = max(known, (similarity, -start, len(span)))
+        for (doc, item), (similarity, earliness, shingles) in best.items():
+            place = max(-earliness, 0), shingles + self.shingle_words - 1
+            yield doc, (block["ids"][item], similarity, *place)
 
     def _matches(self, texts: pa.Array, threshold: float) -> list[list[tuple]]:
         docs = plain_words(texts).shingles(self.shingle_words)

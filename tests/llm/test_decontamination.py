@@ -69,6 +69,14 @@ def test_light_edits_are_found_but_stray_phrases_are_not(spark):
     assert found[300].similarity == pytest.approx(50 / 58)
 
 
+def test_first_of_many_copies_is_reported_also_after_an_edited_one(spark):
+    index = index_benchmark(benchmark(spark, [(1, "0 " * 20), (2, ITEMS[59])]))
+    copies = " ".join([edited(ITEMS[59], 1, 0), *[ITEMS[59]] * 400])
+    docs = documents(spark, [(1, within("0 " * 100_000, 1)), (2, within(copies, 2))])
+    expected = [(1, True, 1.0, [(1, 1.0, 80, 20)]), (2, True, 1.0, [(2, 1.0, 139, 59)])]
+    assert_rows(index.find(docs), expected)
+
+
 def test_prompt_that_all_items_share_weighs_little(spark):
     prompt = prose(1, 41)
     items = [(n, f"{prompt} item{n} {prose(100 + n, 5)}") for n in range(50)]
