@@ -18,6 +18,7 @@ QUERIES = (
     queries.benchmark_leaks,
     queries.packed_pieces,
     queries.curve_shards,
+    queries.stored_tokens,
 )
 
 

@@ -6,10 +6,8 @@ gaps on offer, so most documents find one that they fill. The rule is online, so
 partition is tokenized and packed as one stream, and nothing is shuffled.
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from itertools import batched
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from linemine.llm import arrays
 from linemine.llm.texts import id_and_text, text_slices
-from linemine.llm.tokens import ID_TYPE, Encoder
+from linemine.llm.tokens import ID_TYPE, shared_encoder
 
 _SEQUENCE = """ids binary, n_tokens int, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -129,18 +127,13 @@ def pack_documents(
     """
     if not 0 <= slack < length:
         raise ValueError("slack must be at least 0 and less than length")
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    encode = shared_encoder(docs.sparkSession, tokenizer_file)
     schema = StructType.fromDDL(_SEQUENCE)
     arrow_schema = to_arrow_schema(schema)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
-        if "encoder" not in shared.value:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["encoder"] = Encoder(shared.value["definition"])
         for others, texts in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = arrays.flattened(shared.value["encoder"].encode(texts))
+            ids, offsets = arrays.flattened(encode(texts))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             for doc_id, own in zip(others["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 yield Piece(doc_id, 0, len(own), own)

@@ -21,6 +21,7 @@ from linemine.llm.packing import pack_documents, sequence_pieces
 from linemine.llm.quality import fit_quality
 from linemine.llm.sharding import hilbert_shards
 from linemine.llm.similar_vectors import similar_vectors
+from linemine.llm.token_store import TokenStore, write_token_store
 from linemine.llm.toxicity import fit_severity
 from linemine.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
@@ -131,3 +132,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(4, 2)
     named = fit_languages(docs.where(~held_out)).identify(docs)
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a new token store and its checksum, as read through the index."""
+    docs = read_table(spark, folder, "documents")
+    output = f"{storage.scratch_folder(spark, 'tokens')}/store"
+    write_token_store(docs, output, tokenizer_file(), end_id=END_ID)
+    stored, digest = TokenStore.load(spark, output).read(spark), F.crc32("ids").alias("ids_crc32")
+    return stored.select("doc_id", "start", "n_tokens", digest, "shard", "offset")

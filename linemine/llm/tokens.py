@@ -1,11 +1,14 @@
 """Token ids of texts, by a tokenizer file in the JSON format of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Callable
 from itertools import chain, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linemine.llm import arrays
@@ -106,3 +109,21 @@ class Encoder:
         self._ids = pa.concat_arrays([self._ids, self._in_runs(new_words)])
         self._known = pa.concat_arrays([self._known, new_words])
         return self._ids.take(places)
+
+
+def greatest_id(tokenizer_file: str) -> int:
+    return max(Tokenizer.from_file(tokenizer_file).get_vocab().values())
+
+
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.ListArray]:
+    """``Encoder.encode`` for use in tasks, which need not be able to read the file."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"].encode(texts)
+
+    return encode
