@@ -17,9 +17,11 @@ from linemine.operators.dataset import DEFAULT_WEIGHTS
 from linemine.operators.evaluation import retraining_gain
 from linemine.operators.grams import Collation
 from linemine.operators.losses import frequent_gram_losses
+from linemine.operators.near_lines import LineSearch
 from linemine.operators.passages import parallel_passages
 from linemine.operators.selection import DEFAULT_FILTER
-from linemine.plans import align, export, ingest, mining
+from linemine.operators.variants import scribal_variants
+from linemine.plans import align, books, export, ingest, labels, mining
 from linemine.plans.bootstrap import CommandEngine, bootstrap
 from linemine.queries import collation as collation_queries
 from linemine.queries import export as export_queries
@@ -78,13 +80,15 @@ EDITIONS = _arg("editions", help="clean editions")
 TYPED = _arg("transcriptions", help="typed lines, with img, lineID and text")
 PASSES = _arg("--generations", nargs="+", default=GENERATIONS, help="the OCR passes, in order")
 SCANS = (PASSES, _arg("--suffixes", nargs="+", default=(".png",), help="suffixes of the scans"))
+PER_EDIT = _arg("--per-edit", type=int, default=LineSearch.per_edit, help="characters per edit")
 COLLATION = (
     _arg("--gram-length", type=int, default=Collation.gram_length, help="letters in a gram"),
     _arg("--min-shared", type=int, default=Collation.min_shared, help="least grams in a passage"),
     _arg("--max-docs", type=int, default=Collation.max_docs, help="most documents with one gram"),
     _arg("--link", type=int, default=Collation.link, help="widest gap within a passage"),
     _arg("--word-grams", action="store_true", help="use only the grams that start a word"),
-    _arg("--verbatim", type=int, help="seek lines of this length whole, too; 0 seeks none"),
+    _arg("--whole-lines", type=int, help="seek lines of this length whole, too; 0 seeks none"),
+    PER_EDIT,
 )
 FIELDS = _arg("--fields", nargs="+", default=(), help="pass-through fields, as 'name [type]'")
 SCORING = (
@@ -116,9 +120,12 @@ MINING = (
 
 
 def _collation(args: Namespace, usual: Collation = Collation()) -> Collation:
-    verbatim = usual.verbatim if args.verbatim is None else args.verbatim
+    least = args.whole_lines
+    if least is None and usual.whole_lines:
+        least = usual.whole_lines.min_length
+    search = LineSearch(least, args.per_edit) if least else None
     limits = (args.gram_length, args.min_shared, args.max_docs, args.link)
-    return Collation(*limits, floating=not args.word_grams, verbatim=verbatim)
+    return Collation(*limits, floating=not args.word_grams, whole_lines=search)
 
 
 def _scoring(args: Namespace, usual: align.Scoring = align.Scoring()) -> align.Scoring:
@@ -181,6 +188,23 @@ def _collate(spark, args):
     align.collate_corpus(corpus, args.output, _collation(args), args.format)
 
 
+@_command(
+    "label-lines",
+    *(DOCUMENTS, EDITIONS, OUTPUT, FORMAT, PER_EDIT, WORK_DIR, MARKER),
+    _arg("--min-line", type=int, default=LineSearch.min_length, help="least length of a line"),
+    _arg("--raw", action="store_true", help="the inputs are folders of ALTO and edition files"),
+)
+def _label_lines(spark, args):
+    """Align each OCR line with the closest text of any edition, however often that is copied."""
+    settings = (args.output, LineSearch(args.min_line, args.per_edit), args.format)
+    if args.raw:
+        folders = (args.documents, args.editions)
+        return labels.label_files(spark, *folders, *settings, args.work_dir, args.marker).count()
+    docs = tables.read_documents(spark, args.documents, args.format)
+    editions = tables.read_corpus(spark, args.editions, args.format)
+    return labels.label_documents(docs, editions, *settings).count()
+
+
 @_command(
     "passages",
     *(INPUT, OUTPUT, FORMAT, *COLLATION),
@@ -263,6 +287,19 @@ def _merge_labels(spark, args):
     export.merge_labels(_lines(spark, args), args.output, args.batch, args.filter)
 
 
+@_command("books", OCR, LINES, OUTPUT, FIELDS, FILTER, PASSES)
+def _books(spark, args):
+    """Write each book's running text: its newest OCR, with mined labels where there are any."""
+    books.assemble_books(_lines(spark, args), args.ocr, args.output, args.generations, args.filter)
+
+
+@_command("variants", LINES, OUTPUT, FORMAT, FIELDS, FILTER)
+def _variants(spark, args):
+    """List the words that all generations read alike but unlike the edition."""
+    found = scribal_variants(_lines(spark, args), predicate=args.filter)
+    write_table(found, args.output, args.format)
+
+
 @_command("from-alignments", INPUT, OUTPUT, FORMAT, *SCORING, *SELECTION, BASE, BY_GENERATION)
 def _from_alignments(spark, args):
     """Go from alignments to training files. Run it again to resume."""

@@ -1,21 +1,19 @@
 """Estimates that help to plan a collation. Each reads every text but shuffles only summaries."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemine import storage
-from linemine.functions.edits import code_points
-from linemine.operators.grams import Collation, chunk_grams, letters_of, spread_grams, text_chunks
-from linemine.operators.joins import many_to_many_join
-from linemine.operators.search import search_editions
+from linemine.operators.grams import Collation, chunk_grams, spread_grams, text_chunks
+from linemine.operators.holders import first_holders, holder_limits, with_held
+from linemine.operators.joins import lookup, salted_join
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import task_count
 
 _BUCKET_BITS = 16
-_PAGES_PER_BATCH = 200
 
 
 def _hashed(corpus: DataFrame) -> DataFrame:
@@ -90,65 +88,73 @@ def seed_join_size(
     return every_length.join(totals, "n", "left").fillna(0)
 
 
-def _contenders(texts: DataFrame, n: int, sample_rate: float, deviations: float) -> DataFrame:
-    """For each OCR ``doc``, all editions (``src_doc``) whose vote is within error of the leader's.
+def _gram_classes(texts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """What pages ask for and what editions hold, with all that is interchangeable merged.
 
-    Each sampled gram, however common, votes for every edition that has it. The square root of such
-    a count has a variance of about a quarter, whatever its size.
+    Editions with the same grams count once. Grams with the same editions become one ``gram``, which
+    has so many ``holders``, and of which a page has ``weight`` many.
     """
-    sample = spread_grams(texts, "doc", [n]).select("ref", "doc", F.xxhash64("gram").alias("gram"))
-    sample = sample.where(F.col("gram") <= (sample_rate - 0.5) * 2**64).distinct()
-    sample = storage.materialize(sample, "sketches")
-    pages = sample.where(f"ref = {OCR_SIDE}").select("doc", "gram")
-    editions = sample.where(f"ref = {EDITION_SIDE}").selectExpr("doc AS src_doc", "gram")
-    votes = many_to_many_join(pages, editions, "gram").groupBy("doc", "src_doc").count()
-    lag = F.sqrt(F.max("count").over(Window.partitionBy("doc"))) - F.sqrt("count")
-    return votes.withColumn("lag", lag).where(F.col("lag") <= deviations * 0.5**0.5)
+    uses = spread_grams(texts, "doc", [n]).select("ref", "doc", F.xxhash64("gram").alias("gram"))
+    uses = storage.materialize(uses.distinct(), "uses")
+    editions = uses.where(f"ref = {EDITION_SIDE}")
+    sets = editions.groupBy("doc").agg(F.expr("count(*) size"), F.expr("bit_xor(gram) content"))
+    distinct = sets.groupBy("size", "content").agg(F.min("doc").alias("doc")).drop("content")
+    editions = lookup(editions, distinct, "doc").dropna()
+    classes = editions.groupBy("gram").agg(
+        F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(doc)) AS class")
+    )
+    both = editions.unionByName(uses.where(f"ref = {OCR_SIDE}"), allowMissingColumns=True)
+    merged = salted_join(both, classes, "gram").where("holders > 0")
+    merged = merged.groupBy("ref", "doc", "size", "holders", F.expr("class AS gram"))
+    merged = storage.materialize(merged.agg(F.expr("count(*) AS weight")), "classes")
+    return (
+        merged.where(f"ref = {OCR_SIDE}").select("doc", "gram", "holders", "weight"),
+        merged.where(f"ref = {EDITION_SIDE}").selectExpr("gram", "doc AS src_doc", "size"),
+    )
 
 
-def guess_editions(
-    corpus: DataFrame,
-    n: int = Collation.gram_length,
-    sample_rate: float = 1 / 6,
-    deviations: float = 2.5,
-) -> DataFrame:
-    """For each OCR document, the edition ``src`` that likely shares most grams with it, or null.
+def _leaders(asked: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+    """Each page's leading edition, its exact ``overlap``, and a ``bound`` on every other's.
 
-    Editions with the same letters count once. The share ``sample_rate`` of all grams estimates each
-    overlap, and those within ``deviations`` standard errors of the greatest are counted in full.
+    A gram votes for its first ``limit`` holders. Of a gram that has more, it is only known that the
+    leader has it or not, so all others are given the benefit of the doubt.
     """
-
-    def gram_hashes(letters: str) -> np.ndarray:
-        codes = code_points(letters).astype(np.uint64)
-        hashes = np.zeros(max(len(codes) - n + 1, 0), np.uint64)
-        for shift in range(n):
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[shift : shift + len(hashes)]
-        return np.unique(hashes)
-
-    def count_overlaps(edition: str, pages: list[str]) -> list[tuple[int]]:
-        known = gram_hashes(edition)
-        return [
-            (int(np.sum(known.take(np.searchsorted(known, hashes), mode="clip") == hashes)),)
-            for hashes in map(gram_hashes, pages)
-        ]
-
-    texts = _hashed(corpus).withColumn("text", letters_of("text"))
-    pages, editions = (texts.where(f"ref = {side}") for side in (OCR_SIDE, EDITION_SIDE))
-    editions = editions.groupBy("ref", "text").agg(F.min("id").alias("id"))
-    editions = storage.materialize(_hashed(editions), "editions")
-    contenders = storage.materialize(
-        _contenders(pages.union(editions), n, sample_rate, deviations)
-        .join(pages.selectExpr("doc", "id", "text AS needle").hint("merge"), "doc")
-        .join(editions.selectExpr("doc AS src_doc", "id AS src").hint("merge"), "src_doc")
-        .select("id", "src", "needle"),
-        "contenders",
+    votes = first_holders(asked, held, limit).groupBy("doc", "src_doc", "size").agg(
+        F.expr("sum(weight) AS votes"), F.expr(f"sum(if(holders <= {limit}, weight, 0)) AS sure")
     )
-    overlaps = search_editions(
-        contenders, editions, count_overlaps, "overlap:int", _PAGES_PER_BATCH
+    order = Window.partitionBy("doc").orderBy(F.desc("votes"), F.desc("size"), "src_doc")
+    leaders = votes.withColumn("leads", F.row_number().over(order) == 1).groupBy("doc").agg(
+        F.expr("max(src_doc) FILTER (WHERE leads) AS src_doc"),
+        F.expr("max(if(leads, sure, 0)) AS overlap"),
+        F.expr("max(if(leads, 0, sure)) AS bound"),
     )
-    best = (
-        contenders.join(overlaps.where("overlap > 0").hint("merge"), ["src", "needle"])
-        .groupBy("id")
-        .agg(F.expr("min(struct(-overlap, src)).src AS src"))
-    )
-    return pages.select("id").join(best.hint("merge"), "id", "left")
+    leaders = storage.materialize(leaders, "leaders")
+    doubtful = asked.where(f"holders > {limit}").join(leaders.hint("merge"), "doc")
+    rest = with_held(doubtful, held).selectExpr("doc", "src_doc", "if(held, weight, 0)", "weight")
+    totals = (F.sum(name).alias(name) for name in ("overlap", "bound"))
+    return leaders.union(rest).groupBy("doc", "src_doc").agg(*totals)
+
+
+@storage.stored("guesses")
+def guess_editions(
+    corpus: DataFrame, n: int = Collation.gram_length, share: float = 0.8, least_overlap: int = 50
+) -> DataFrame:
+    """For each OCR document, an edition ``src`` that shares many distinct grams with it, or null.
+
+    The edition provably has at least ``share`` of the greatest overlap that any has, unless none
+    reaches ``least_overlap``. Rare grams name the candidates. A document goes on to the editions of
+    commoner grams only while those could still hide a much better one, so a stock phrase that
+    every edition has costs a document a few rows, not one for each edition.
+    """
+    texts = _hashed(corpus)
+    (asked, held), guesses = _gram_classes(texts, n), []
+    is_proved = F.expr(f"overlap >= {share} * bound OR bound < {least_overlap}")
+    for limit in holder_limits():
+        leaders = storage.materialize(_leaders(asked, held, limit), "guesses")
+        guesses.append(leaders.where(is_proved))
+        if (unproved := leaders.where(~is_proved)).isEmpty():
+            break
+        asked = storage.materialize(asked.join(unproved.hint("merge"), "doc", "left_semi"), "asked")
+    names = texts.where(f"ref = {EDITION_SIDE}").selectExpr("doc AS src_doc", "id AS src")
+    named = salted_join(reduce(DataFrame.union, guesses), names.distinct(), "src_doc").hint("merge")
+    return texts.where(f"ref = {OCR_SIDE}").join(named, "doc", "left").select("id", "src")

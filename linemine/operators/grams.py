@@ -15,6 +15,7 @@ from linemine import storage
 from linemine.functions.chaining import TILE_CELLS
 from linemine.functions.offsets import positions_where
 from linemine.functions.text import fold_case
+from linemine.operators.near_lines import LineSearch
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import spread
 
@@ -42,8 +43,8 @@ class Collation:
     """Share of a line's characters that a witness must match."""
     floating: bool = True
     """Whether grams may start anywhere in a word, or only at its start."""
-    verbatim: int = 0
-    """Lines of this length or more are also sought whole, however often copied. 0 seeks none."""
+    whole_lines: LineSearch | None = None
+    """Which lines are also sought whole, with few edits, however often their text was copied."""
 
 
 def number_documents(corpus: DataFrame, *carried: Column) -> DataFrame:
@@ -67,11 +68,6 @@ def with_ids(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.selectExpr("src", "id", "* EXCEPT (src, id, src_doc, dst_doc)")
 
 
-def letters_of(text: Column | str) -> Column:
-    """The characters of a text that grams are made of."""
-    return fold_case(F.regexp_replace(text, f"{_SKIPPED}+", ""))
-
-
 def _pieces(text: Column | str, longest_gram: int, size: int) -> Column:
     own = f".{{1,{size}}}"
     following = f"(?:{_SKIPPED}*+{_KEPT}){{0,{longest_gram - 1}}}"
@@ -247,12 +243,14 @@ class GramIndex:
 
     A place stands for ``repeats`` occurrences, from ``first`` to ``last`` and ending at ``end``.
     Those in the last chunk of a tile are also listed for the next tile. ``uses`` is cheaper to
-    compute: just ``gram``, ``ref`` and ``doc``, at least once each.
+    compute: just ``gram``, ``ref`` and ``doc``, at least once each. ``passages`` are the editions'
+    ``numbered_classes``, if they were stored.
     """
 
     texts: DataFrame
     postings: DataFrame
     uses: DataFrame
+    passages: DataFrame | None = None
 
     @classmethod
     def of(cls, corpus: DataFrame, settings: Collation, fields: Sequence[str] = ()) -> "GramIndex":
@@ -274,9 +272,9 @@ class GramIndex:
         return cls(texts, postings.select(*keys, "tile", "places"), uses)
 
     @classmethod
-    def stored(cls, texts: DataFrame, postings: DataFrame) -> "GramIndex":
-        """An index whose two tables were written and read back."""
-        return cls(texts, postings, postings.select("gram", "ref", "doc"))
+    def stored(cls, texts: DataFrame, postings: DataFrame, passages: DataFrame) -> "GramIndex":
+        """An index of editions whose tables were written and read back."""
+        return cls(texts, postings, postings.select("gram", "ref", "doc"), passages)
 
     def with_editions(self, editions: "GramIndex") -> "GramIndex":
         """Add to an index of OCR documents one of editions, made with the same settings."""
@@ -286,7 +284,8 @@ class GramIndex:
             others = others.withColumn("ref", F.lit(EDITION_SIDE))
             return pages.withColumn("ref", F.lit(OCR_SIDE)).unionByName(others)
 
-        return GramIndex(*map(both, vars(self).values(), vars(editions).values()))
+        ours, theirs = ((index.texts, index.postings, index.uses) for index in (self, editions))
+        return GramIndex(*map(both, ours, theirs), editions.passages)
 
     def matches(self, max_docs: int, pair_filter: str | None = None) -> DataFrame:
         """For each rare gram and pair of tiles, its ``src_places`` and ``dst_places``.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.session import task_count
 
 _SALTS = 256
 _FEW = 100
@@ -60,3 +61,27 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         position += size
     listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts) + 1))
     return numbered.select(F.expr(f"_row + array({listed})[_range] AS position"), *rows.columns)
+
+
+def with_running_totals(
+    rows: DataFrame, key: str, order: Sequence[Column | str], **amounts: str
+) -> DataFrame:
+    """Add, for each named SQL expression, its sum over the earlier rows with the same ``key``.
+
+    Rows are sorted into ranges, which a large group spans many of. Each range sums its own rows,
+    and only the ranges' totals are summed per group. ``key`` must not be null, nor ``order`` tied.
+    """
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), key, *order)
+    ranged = storage.materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy(key, "_range").agg(
+        *(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
+    )
+    earlier = f"OVER (PARTITION BY {key} ORDER BY _range)"
+    bases = totals.selectExpr(key, "_range", *(f"sum({n}) {earlier} - {n} _{n}" for n in amounts))
+    within = Window.partitionBy(key, "_range").orderBy(*order)
+    sums = {
+        name: F.col(f"_{name}") + F.sum(F.expr(amount)).over(within) - F.expr(amount)
+        for name, amount in amounts.items()
+    }
+    joined = ranged.join(bases.hint("merge"), [key, "_range"])
+    return joined.withColumns(sums).select(*rows.columns, *amounts)

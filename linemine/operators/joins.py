@@ -1,5 +1,7 @@
 """Joins that broadcast only what was measured to be small, and that split hot keys otherwise."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,17 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``salted_join``, or a broadcast join if the table of narrow rows proves small."""
+def lookup_in(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` as a function of the rows alone, for a table that several joins share."""
     stored = storage.materialize(table, "lookup")
     if _fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), key, "left")
-    return salted_join(rows, stored, key)
+        return lambda rows: rows.join(F.broadcast(stored), key, "left")
+    return lambda rows: salted_join(rows, stored, key)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``salted_join``, or a broadcast join if the table of narrow rows proves small."""
+    return lookup_in(table, key)(rows)
 
 
 def many_to_many_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from linemine.functions.paths import physical_book
 from linemine.operators import audits, collation, estimates, grams, losses, passages, refit
 from linemine.operators.documents import line_spans
 from linemine.plans.align import collate_corpus
+from linemine.plans.labels import label_documents
 from linemine.queries.collection import Collection
 from linemine.schemas import OCR_SIDE
 from linemine.sources.alto import valid_documents
@@ -74,6 +75,13 @@ def collate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def label_misread_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest text of any edition for each OCR line, within one edit per twenty characters."""
+    data = Collection(spark, folder)
+    tables = map(data.table, ("ocr_docs", "editions"))
+    return label_documents(*tables, data.output("labelled")).drop("text", "following")
+
+
 def docwise_witnesses(spark: SparkSession, folder: str) -> DataFrame:
     """Scored lines regrouped into one record per OCR file, with all its lines and witnesses."""
     data = Collection(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.functions.paths import GENERATIONS, generation_of
 from linemine.operators import training
-from linemine.plans import export
+from linemine.plans import books, export
 from linemine.plans.align import Scoring, score_alignments
 from linemine.plans.export import Export
 from linemine.plans.mining import Mining
@@ -159,6 +159,14 @@ def compile_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return export.read_line_table(spark, table).drop("content")
 
 
+def assemble_book_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each book's running text: mined labels where there are any, else newest OCR."""
+    data = Collection(spark, folder)
+    output = data.output("books")
+    books.assemble_books(data.table("scored_lines"), data.unpacked("alto_files"), output)
+    return books.read_book_lines(spark, output).drop("file")
+
+
 def mine_each_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Each generation's training lines, mined from folders of raw OCR and edition files."""
     data = Collection(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemine.operators import characters, evaluation, reports, usage
+from linemine.operators import characters, evaluation, reports, usage, variants
 from linemine.operators.selection import quality_filter
 from linemine.plans.align import learn_error_model, measure_precision
 from linemine.queries.collection import Collection
@@ -78,6 +78,11 @@ def label_alphabet(spark: SparkSession, folder: str) -> DataFrame:
     return characters.label_alphabet(_wide_lines(spark, folder))
 
 
+def scribal_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that every generation reads alike but unlike the edition, so that labels err."""
+    return variants.scribal_variants(_wide_lines(spark, folder))
+
+
 def learn_ocr_error_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each edition character is to be read as each OCR character."""
     return learn_error_model(_wide_lines(spark, folder), Collection(spark, folder).output("model"))

@@ -1,8 +1,9 @@
 """Whole files as rows of ``path``, ``modificationTime`` and ``content``.
 
 A file source is a folder tree, or a Parquet table of such rows whose name ends in ``.parquet``.
-Trees are listed and read by tasks. Spark's ``binaryFile`` source would hold every file's name in
-one process, and would skip the empty files that a stopped OCR batch leaves behind.
+Mounted trees are listed and read by tasks, and those on other stores in pages; see ``stores``.
+Given a whole tree, Spark's ``binaryFile`` source would hold every file's name in one process, and
+would skip the empty files that a stopped OCR batch leaves behind.
 """
 
 import os
@@ -12,7 +13,6 @@ from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from linemine import schemas, storage
 from linemine.functions.paths import generation_of, is_ocr_file, relative_id
 from linemine.session import spread, use_all_cores
+from linemine.sources import stores
 from linemine.sources.tables import read_table
 from linemine.storage import task_filesystem
 
@@ -40,23 +41,19 @@ def _packed_files(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, schemas.FILE, "parquet")
 
 
-def _children(fs: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The names in a folder, and whether each is a folder. A mounted one is read as a stream."""
-    if isinstance(fs, arrow_fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from ((entry.name, entry.is_dir()) for entry in entries)
-    else:
-        for info in fs.get_file_info(arrow_fs.FileSelector(folder)):
-            yield info.base_name, info.type == arrow_fs.FileType.Directory
+def _children(folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a mounted folder, as a stream, and whether each is a folder."""
+    with os.scandir(folder) as entries:
+        yield from ((entry.name, entry.is_dir()) for entry in entries)
 
 
 def _descend(batches: Iterable[pa.RecordBatch], root: str, to_leaves: bool) -> Iterator[tuple]:
     """Replace folders by their content, down to the files or to where the tree first branches."""
-    fs, base = task_filesystem(root)
+    _, base = task_filesystem(root)
 
     def below(folder: str) -> Iterator[tuple[str, bool]]:
         only, seen = None, 0
-        for child, is_folder in _children(fs, posixpath.join(base, folder)):
+        for child, is_folder in _children(posixpath.join(base, folder)):
             name, seen = posixpath.join(folder, child), seen + is_folder
             if is_folder and to_leaves:
                 yield from below(name)
@@ -106,12 +103,18 @@ def list_files(spark: SparkSession, folder: str, work_dir: str | None = None) ->
     root = storage.qualified(spark, folder)
     location = F.concat(F.lit(f"{root.rstrip('/')}/"), "name")
     path = relative_id(location, storage.qualified(spark, work_dir or folder))
-    return _walk(spark, root).select(path.alias("path"), "modificationTime", "length", "name")
+    listed = (_walk if stores.is_mounted(root) else stores.list_tree)(spark, root)
+    return listed.select(path.alias("path"), "modificationTime", "length", "name")
 
 
 def with_content(files: DataFrame, folder: str, name: str = "name") -> DataFrame:
     """Add the ``content`` of the file that each row names within a folder."""
     root = storage.qualified(files.sparkSession, folder)
+    if not stores.tasks_can_open(files.sparkSession, root):
+        contents = stores.read_contents(files.select(name).toDF("name"), root)
+        return spread(files, name).join(contents.toDF(name, "content").hint("merge"), name).select(
+            *files.columns, "content"
+        )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = task_filesystem(root)

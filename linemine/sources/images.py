@@ -17,6 +17,7 @@ from linemine.functions.paths import is_image
 from linemine.functions.rowwise import per_row
 from linemine.session import spread
 from linemine.sources.files import is_packed, list_files, read_files
+from linemine.sources.stores import tasks_can_open
 from linemine.storage import task_filesystem
 
 _SIZE = "format string, iw int, ih int"
@@ -107,10 +108,10 @@ def image_sizes(files: DataFrame) -> DataFrame:
 
 
 def read_image_sizes(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
-    """``image_sizes`` of a file source. In a folder tree only the headers are fetched."""
-    if is_packed(source):
-        return image_sizes(read_files(spark, source))
+    """``image_sizes`` of a file source. Where tasks can open it, only the headers are fetched."""
     root = storage.qualified(spark, source)
+    if is_packed(source) or not tasks_can_open(spark, root):
+        return image_sizes(read_files(spark, source, work_dir, is_image("path")))
 
     @F.arrow_udf(_SIZE)
     def size_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

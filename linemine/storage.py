@@ -4,10 +4,12 @@ Nothing here deletes what it did not create. Earlier output is set aside under `
 """
 
 import re
+import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -22,16 +24,19 @@ SCHEMA_NOTE = "_SCHEMA"
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
+# For each thread that is within a ``stored`` function, the scratch folders made there so far.
+_INTERMEDIATE: dict[int, list[str]] = {}
 
-def _hadoop(spark: SparkSession, path: str):
+
+def session_filesystem(spark: SparkSession, path: str):
     """The Hadoop file system of a path, with the session's credentials, and the parsed path."""
     parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+    return parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), parsed
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """An absolute URI, which means the same on every machine of the cluster."""
-    fs, parsed = _hadoop(spark, path)
+    fs, parsed = session_filesystem(spark, path)
     return fs.makeQualified(parsed).toString()
 
 
@@ -50,18 +55,18 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, parsed = _hadoop(spark, path)
+    fs, parsed = session_filesystem(spark, path)
     return fs.exists(parsed)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    fs, parsed = _hadoop(spark, path)
+    fs, parsed = session_filesystem(spark, path)
     fs.mkdirs(parsed)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder that holds few entries; none if the folder is missing."""
-    fs, parsed = _hadoop(spark, folder)
+    fs, parsed = session_filesystem(spark, folder)
     if not fs.exists(parsed):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(parsed))
@@ -69,13 +74,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """What a path or a glob that stands for few entries names."""
-    fs, parsed = _hadoop(spark, pattern)
+    fs, parsed = session_filesystem(spark, pattern)
     return [status.getPath().toString() for status in fs.globStatus(parsed) or []]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a marker."""
-    fs, parsed = _hadoop(spark, path)
+    fs, parsed = session_filesystem(spark, path)
     stream = fs.create(parsed, True)
     try:
         stream.write(text.encode())
@@ -83,18 +88,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if it is missing."""
-    fs, parsed = _hadoop(spark, path)
-    if not fs.exists(parsed):
-        return None
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    fs, parsed = session_filesystem(spark, path)
     stream = fs.open(parsed)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is missing."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     write_note(spark, f"{folder}/{COMPLETE_MARKER}", "")
 
@@ -113,13 +121,13 @@ def set_aside(spark: SparkSession, path: str) -> None:
 
     A mistyped output path or a bad rerun thus loses nothing.
     """
-    fs, parsed = _hadoop(spark, path)
+    fs, parsed = session_filesystem(spark, path)
     if not fs.exists(parsed):
         return
     parsed = fs.makeQualified(parsed)
     archive = f"{parsed.getParent().toString()}/{REPLACED}"
     make_folder(spark, archive)
-    _, target = _hadoop(spark, f"{archive}/{unique_name(parsed.getName())}")
+    _, target = session_filesystem(spark, f"{archive}/{unique_name(parsed.getName())}")
     if not fs.rename(parsed, target):
         raise OSError(f"cannot move the earlier output {path} to {archive}")
 
@@ -141,12 +149,26 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    fs, parsed = _hadoop(spark, f"{_scratch_root(spark)}/{unique_name(f'linemine-{label}')}")
+    name = unique_name(f"linemine-{label}")
+    fs, parsed = session_filesystem(spark, f"{_scratch_root(spark)}/{name}")
     fs.mkdirs(parsed)
     fs.deleteOnExit(parsed)
     return fs.makeQualified(parsed).toString()
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    fs, parsed = session_filesystem(spark, folder)
+    fs.cancelDeleteOnExit(parsed)
+    fs.delete(parsed, True)
+
+
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """A ``scratch_folder`` that, within a ``stored`` function, lasts only until that returns."""
+    folder = scratch_folder(spark, label)
+    _INTERMEDIATE.get(threading.get_ident(), []).append(folder)
+    return folder
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -154,7 +176,7 @@ def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives any executor."""
-    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+    return _stored_in(scratch_table(rows.sparkSession, label), rows)
 
 
 @contextmanager
@@ -164,6 +186,30 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _stored_in(folder, rows)
     finally:
-        fs, parsed = _hadoop(rows.sparkSession, folder)
-        fs.cancelDeleteOnExit(parsed)
-        fs.delete(parsed, True)
+        _remove_scratch(rows.sparkSession, folder)
+
+
+def stored(label: str) -> Callable:
+    """Make an operator ``materialize`` its result, and remove the tables that it made on the way.
+
+    The operator's first argument must be a DataFrame.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+            spark, thread, made = rows.sparkSession, threading.get_ident(), []
+            folder, outer = scratch_table(spark, label), _INTERMEDIATE.get(thread)
+            _INTERMEDIATE[thread] = made
+            try:
+                return _stored_in(folder, operator(rows, *arguments, **options))
+            finally:
+                del _INTERMEDIATE[thread]
+                if outer is not None:
+                    _INTERMEDIATE[thread] = outer
+                for table in made:
+                    _remove_scratch(spark, table)
+
+        return run
+
+    return decorate

@@ -1,4 +1,6 @@
 import os
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -40,6 +42,16 @@ def spark(request, tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def remote(spark, tmp_path) -> Iterator[str]:
+    """``tmp_path`` under a URI that only this session's settings explain."""
+    store = uuid.uuid4().hex
+    setting = f"fs.viewfs.mounttable.{store}.link./files"
+    spark.conf.set(setting, tmp_path.as_uri())
+    yield f"viewfs://{store}/files"
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     folder = os.environ.get("TEST_DATA_DIR")

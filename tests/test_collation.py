@@ -14,6 +14,7 @@ from linemine.operators.collation import align_lines, align_passages, collate
 from linemine.operators.grams import Collation, GramIndex, candidate_pairs, shingles
 from linemine.operators.layout import closest_first
 from linemine.operators.losses import frequent_gram_losses
+from linemine.operators.near_lines import LineSearch
 from linemine.operators.passages import parallel_passages, seeds, shared_passages
 from linemine.operators.refit import refit_alignments
 from linemine.operators.search import closest_pieces, first_occurrences
@@ -161,16 +162,16 @@ def test_phrase_that_two_works_share_is_aligned_with_gaps_at_its_edges(spark):
     assert phrase in found["alg"] and found["alg"].strip().endswith("----")
 
 
-def test_much_copied_lines_are_found_verbatim_and_their_loss_is_reported(spark):
+def test_much_copied_lines_are_found_whole_and_their_loss_is_reported(spark):
     first, second, third = prose(1, 7), f"{prose(2, 3)}  well-known {prose(3, 3)}", prose(4, 7)
     work = f"{first}\n{second} {third}"
     editions = {f"e{n:03}": work for n in range(120)}
     page = f"{first}\n \t{second} \n{first[1:]}\n{third[:-1]}\n{third}\n"
     texts = corpus(spark, editions, dict(page=page, own=prose(5, 9), blank=None))
     assert not witnesses(texts)
-    found = sorted(witnesses(texts, Collation(verbatim=20)), key=lambda row: row["begin"])
-    labels = [f"{first}\n", f"--{plain.escaped(second)} -", f"{third}-"]
-    assert [(row["src"], row["alg"]) for row in found] == [("e000", label) for label in labels]
+    found = witnesses(texts, Collation(whole_lines=LineSearch()))
+    assert len(found) == 5
+    assert_rows(found, witnesses(corpus(spark, dict(e000=work), dict(page=page))))
     for row in found:
         _, line = plain.check_alignment(row["alg"], row["alg2"], row["matches"])
         assert line == plain.escaped(plain.lines_of(page)[row["begin"]])
