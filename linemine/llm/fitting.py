@@ -1,15 +1,28 @@
-"""What the classifiers share: folds, bounded training samples and a small optimizer."""
+"""What the classifiers share: folds, stratified training samples and a small optimizer.
 
+Examples stay in Spark. Each step of a fit is one job, in which tasks sum over their own examples,
+so only the number of documents bounds a sample and their length does not matter.
+"""
+
+import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemine import storage
-from linemine.llm.texts import id_and_text
+from linemine.llm.texts import Derive, id_and_text, map_texts
+from linemine.operators.joins import lookup
+from linemine.session import task_count
+
+log = logging.getLogger(__name__)
+
+_EXAMPLES_PER_TASK = 600
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 
 def is_held_out(folds: int, fold: int) -> Column:
@@ -17,34 +30,48 @@ def is_held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _shuffled_order() -> list[Column]:
-    """An order of documents that looks random but is the same in every run."""
-    return [F.xxhash64("doc_id"), F.col("doc_id")]
+def stratified(names: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the distinct rows ``doc_id``, ``label``, the same ones in every run.
+
+    Labels share the rows about evenly, so a rare one gives all it has, and none is left out if
+    there are no more labels than rows. ``weight``, which is 1 on average, restores their
+    proportions.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64
+    sizes = names.groupBy("label").agg(F.count("*").alias("size"), F.min(draw).alias("first"))
+    # Scaled by its label's size, a random number is about the row's rank within that label.
+    turn = (draw - F.col("first")) * F.col("size")
+    chosen = lookup(names, sizes, "label").orderBy(turn, "doc_id", "label").limit(max_rows)
+    stands_for = F.col("size") / F.count("*").over(Window.partitionBy("label"))
+    weight = F.expr("stands_for / avg(stands_for) OVER () AS weight")
+    return F.broadcast(chosen.withColumn("stands_for", stands_for).select(*names.columns, weight))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` for at most ``max_rows`` labelled documents.
+    """``doc_id``, ``text``, ``label`` and ``weight`` of a ``stratified`` sample of documents.
 
     Only ids are ranked and broadcast; no text is shuffled. Null ids, labels and texts are left
     out, and of several labels for one document the greatest counts.
     """
-    docs = id_and_text(docs)
-    known = labels.select(F.col("doc_id").cast("long"), F.col(label).alias("label")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    docs = id_and_text(docs.where("text IS NOT NULL"))
+    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
+    known = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(*_shuffled_order()).limit(max_rows)
-    return docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    return docs.join(stratified(storage.materialize(present, "labelled"), max_rows), "doc_id")
 
 
-def collect_examples(examples: DataFrame, size: Column, max_size: int) -> pa.Table:
-    """Fetch a sample's rows, one per document, while their sizes sum to at most ``max_size``."""
-    with storage.materialized(examples.withColumn("size", size), "examples") as stored:
-        sizes = stored.groupBy("doc_id").agg(F.max("size").alias("size"))
-        running = F.sum("size").over(Window.orderBy(*_shuffled_order()))
-        totals = sizes.where(F.col("size") <= max_size).select("doc_id", running.alias("total"))
-        fitting = F.broadcast(totals.where(F.col("total") <= max_size))
-        kept = stored.join(fitting, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        return kept.toArrow().sort_by("doc_id").combine_chunks()
+@contextmanager
+def stored_examples(
+    sample: DataFrame, derive: Derive, added: str, max_rows: int
+) -> Iterator[tuple[DataFrame, dict]]:
+    """A sample's features, a row per document and label, and how many rows each label has."""
+    tasks = min(task_count(sample.sparkSession), 1 + max_rows // _EXAMPLES_PER_TASK)
+    distinct = map_texts(sample, derive, added).dropDuplicates(["doc_id", "label"])
+    dealt = distinct.repartition(tasks, "doc_id").sortWithinPartitions("label", "doc_id")
+    with storage.materialized(dealt, "examples") as examples:
+        counts = dict(sorted(examples.groupBy("label").count().collect()))
+        log.info("fitting to so many examples by label: %s", counts)
+        yield examples, counts
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -52,31 +79,41 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int
+    objective: Objective, start: np.ndarray, steps: int, tolerance: float = 1e-3
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for an objective that also returns its gradient."""
-    point, (value, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=12)
+    """Descend until a step gains less than the share ``tolerance``, in few calls of ``objective``.
+
+    That returns its value, gradient and curvature. A matrix as curvature gives Newton steps. Its
+    diagonal alone is corrected by the last few steps, as in limited-memory BFGS.
+    """
+    point, (value, gradient, curvature) = start, objective(start)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=12 * (curvature.ndim == 1))
     for _ in range(steps):
         direction, shares = -gradient, []
         for moved, turned in reversed(history):
             shares.append(moved @ direction / (moved @ turned))
             direction = direction - shares[-1] * turned
-        if history:
+        if curvature.ndim == 2:
+            direction = np.linalg.solve(curvature, direction)
+        elif history:
             moved, turned = history[-1]
-            direction = direction * (moved @ turned) / (turned @ turned)
+            direction = direction / curvature * (moved @ turned) / (turned @ (turned / curvature))
         else:
-            direction = direction / max(1.0, np.linalg.norm(gradient))
+            direction = direction / curvature
+            direction *= min(1, value / max(-gradient @ direction, 1e-12))
         for (moved, turned), share in zip(history, reversed(shares)):
             direction = direction + (share - turned @ direction / (moved @ turned)) * moved
-        for _ in range(30):
-            next_value, next_gradient = objective(point + direction)
-            if next_value <= value + 1e-4 * gradient @ direction:
+        for _ in range(20):
+            next_value, next_gradient, curvature = objective(point + direction)
+            if next_value <= value + 1e-4 * gradient @ direction + 1e-12:
                 break
-            direction = direction / 2
-        if value - next_value <= 1e-7 * max(1.0, abs(value)):
+            direction = direction / 3
+        else:
             break
         if direction @ (next_gradient - gradient) > 1e-12:
             history.append((direction, next_gradient - gradient))
-        point, value, gradient = point + direction, next_value, next_gradient
+        point, gain = point + direction, value - next_value
+        value, gradient = next_value, next_gradient
+        if gain <= tolerance * max(1.0, abs(value)):
+            break
     return point

@@ -8,8 +8,9 @@ training texts of its length do; short texts are always further away than long o
 
 import unicodedata
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemine import storage
 from linemine.llm import arrays
-from linemine.llm.fitting import collect_examples
+from linemine.llm.fitting import stored_examples, stratified
+from linemine.llm.sums import accumulate_in_tasks
 from linemine.llm.texts import (
     character_windows,
     filter_documents,
-    id_and_text,
     map_documents,
-    map_texts,
     text_slices,
     valid_text,
 )
-from linemine.operators.joins import lookup
 from linemine.session import use_all_cores
 
 UNDETERMINED = "und"
@@ -103,21 +103,70 @@ def _cosines(vectors: list[tuple[np.ndarray, np.ndarray]], centroids: np.ndarray
     return np.array([values @ centroids.take(dimensions, axis=0) for dimensions, values in vectors])
 
 
-def _cluster(vectors: list[tuple[np.ndarray, np.ndarray]], k: int, steps: int) -> np.ndarray:
-    """Spherical k-means. Returns at most ``k`` unit centroids as columns."""
-    chosen = np.arange(len(vectors)) % k
+def _by_language(examples: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, _Grams]]:
+    """Each language of some stored examples, with its documents' ids and n-grams."""
+    for language in examples["label"].unique():
+        own = examples.filter(pc.equal(examples["label"], language))
+        stored = own["grams"].to_pylist()
+        dimensions, counts = np.frombuffer(b"".join(stored), np.uint32).reshape(-1, 2).T
+        offsets = arrays.offsets_of([len(grams) // 8 for grams in stored])
+        yield language.as_py(), own["doc_id"].to_numpy(), _Grams(dimensions, counts, offsets)
+
+
+def _cluster(
+    examples: DataFrame, idf: np.ndarray, sizes: dict[str, int], steps: int
+) -> dict[str, np.ndarray]:
+    """Spherical k-means within each language: at most so many unit centroids, as columns.
+
+    Tasks add their examples to the nearest centroid of their language, at first to a random one.
+    """
+    firsts = dict(zip(sizes, arrays.offsets_of(list(sizes.values()))))
+    shape, centroids, sums = (sum(sizes.values()), _DIMENSIONS), {}, None
     for _ in range(steps):
-        sums = np.zeros((_DIMENSIONS, k), np.float32)
-        for (dimensions, values), cluster in zip(vectors, chosen):
-            sums[dimensions, cluster] += values
-        sums = np.ascontiguousarray(sums[:, sums.any(axis=0)])
-        centroids = sums / np.linalg.norm(sums, axis=0)
-        previous, chosen = chosen, _cosines(vectors, centroids).argmax(axis=1)
-        if np.array_equal(previous, chosen):
+        shared = examples.sparkSession.sparkContext.broadcast((idf, centroids))
+
+        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            weights, known = shared.value
+            for language, ids, grams in _by_language(batch):
+                vectors = grams.vectors(weights)
+                if known:
+                    chosen = _cosines(vectors, known[language]).argmax(axis=1)
+                else:
+                    chosen = arrays.scramble(ids.view(np.uint64)) % np.uint64(sizes[language])
+                for (dimensions, values), cluster in zip(vectors, chosen.tolist()):
+                    total[firsts[language] + cluster, dimensions] += values
+
+        earlier, sums = sums, accumulate_in_tasks(examples, add, shape, few_tasks=True)
+        shared.destroy()
+        for language, first in firsts.items():
+            own = sums[first : first + sizes[language]]
+            own = own[own.any(axis=1)].T
+            centroids[language] = np.ascontiguousarray(own / np.linalg.norm(own, axis=0), "f4")
+        if np.array_equal(earlier, sums):
             break
     return centroids
 
 
+def _nearest_cosines(
+    examples: DataFrame, idf: np.ndarray, centroids: dict[str, np.ndarray]
+) -> pa.Table:
+    """Each example's ``label``, ``length`` and ``cosine`` with its language's nearest centroid."""
+    shared = examples.sparkSession.sparkContext.broadcast((idf, centroids))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, known = shared.value
+        for language, ids, grams in chain.from_iterable(map(_by_language, batches)):
+            cosines = _cosines(grams.vectors(weights), known[language]).max(axis=1)
+            columns = [language] * len(ids), ids, grams.lengths.astype(np.int64), cosines
+            yield pa.record_batch(list(columns), ["label", "doc_id", "length", "cosine"])
+
+    found = examples.mapInArrow(measure, "label string, doc_id long, length long, cosine float")
+    try:
+        return found.toArrow().sort_by("doc_id")
+    finally:
+        shared.destroy()
+
+
 def _usual_cosines(lengths: np.ndarray, cosines: np.ndarray) -> tuple[float, float]:
     """Fit ``1 / cosine**2 = far + noise / length`` to the medians of bands of similar length.
 
@@ -138,6 +187,8 @@ class LanguageModel:
     centroids: np.ndarray
     languages: np.ndarray
     usual: np.ndarray
+    examples: dict[str, int] = field(default_factory=dict)
+    """How many documents of each language the centroids were fitted to."""
 
     def _classifier(self, spark: SparkSession, tolerance: float) -> Callable[[pa.Array], tuple]:
         shared = spark.sparkContext.broadcast((self.idf, self.centroids))
@@ -197,45 +248,40 @@ def fit_languages(
     *,
     centroids: int = 4,
     max_rows: int = 4_000,
-    max_entries: int = 5_000_000,
     steps: int = 8,
 ) -> LanguageModel:
     """Learn up to ``centroids`` centroids for each language named in the column ``label``.
 
     IDF is counted over all labelled documents. The centroids are fitted to a repeatable sample of
-    at most ``max_rows`` documents, shared evenly among the languages, with at most
-    ``max_entries`` distinct n-grams in all. Rows with a null label or without a letter teach no
+    at most ``max_rows`` whole documents of any length, shared evenly among the languages, so that
+    even a language of one document is learned. Rows with a null label or without a letter teach no
     language, and a repeated document is sampled once. The model takes 0.5 MB per centroid.
     """
     language = F.col(label).cast("string").alias("label")
     labelled = docs.select(F.col("doc_id").cast("long"), language, valid_text())
     labelled = labelled.where("label IS NOT NULL")
     idf = _inverse_frequencies(labelled)
-    # A random number below the size of its language puts about equally many of each first.
-    names = labelled.select("doc_id", "label").dropna().distinct()
-    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
-    ranked = lookup(names, names.groupBy("label").count(), "label").orderBy(turn, "doc_id", "label")
-    chosen = ranked.limit(max_rows).drop("count")
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}")).fillna({"doc_id": -(2**63)})
 
     def derive(texts: pa.Array) -> list:
         grams = _Grams.of(texts)
-        parts = grams.dimensions, grams.counts
-        lists = [arrays.list_array(part, grams.offsets) for part in parts]
-        return [*lists, grams.lengths]
-
-    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    described = map_texts(sample, derive, "dimensions array<int>, counts array<int>, length long")
-    examples = collect_examples(described.where("length > 0"), F.size("counts"), max_entries)
-    if not len(examples):
-        nothing = np.zeros((_DIMENSIONS, 1), np.float32)
-        return LanguageModel(idf, nothing, np.array([UNDETERMINED]), np.array([[np.inf, 0]]))
-    columns, languages, usual = [], [], []
-    for language in sorted(examples["label"].unique().to_pylist()):
-        own = examples.filter(pc.equal(examples["label"], language))
-        grams = _Grams(arrays.flattened(own["dimensions"])[0], *arrays.flattened(own["counts"]))
-        vectors = grams.vectors(idf)
-        columns.append(_cluster(vectors, min(centroids, 1 + len(own) // _BAND_EXAMPLES), steps))
-        fit = _usual_cosines(grams.lengths, _cosines(vectors, columns[-1]).max(axis=1))
-        languages += [language] * columns[-1].shape[1]
-        usual += [fit] * columns[-1].shape[1]
-    return LanguageModel(idf, np.hstack(columns), np.array(languages), np.array(usual))
+        pairs = np.column_stack((grams.dimensions, grams.counts)).astype(np.uint32)
+        return [[own.tobytes() for own in np.split(pairs, grams.offsets[1:-1])]]
+
+    with storage.materialized(lettered.select("doc_id", "label").distinct(), "names") as names:
+        sample = lettered.join(stratified(names, max_rows), names.columns)
+        with stored_examples(sample, derive, "grams binary", max_rows) as (examples, counts):
+            if not counts:
+                nothing, anywhere = np.zeros((_DIMENSIONS, 1), np.float32), np.array([[np.inf, 0]])
+                return LanguageModel(idf, nothing, np.array([UNDETERMINED]), anywhere)
+            sizes = {name: min(centroids, 1 + n // _BAND_EXAMPLES) for name, n in counts.items()}
+            columns = _cluster(examples, idf, sizes, steps)
+            measured = _nearest_cosines(examples, idf, columns)
+    languages, usual = [], []
+    for language, own_columns in columns.items():
+        own = measured.filter(pc.equal(measured["label"], language))
+        fit = _usual_cosines(own["length"].to_numpy(), own["cosine"].to_numpy())
+        languages += [language] * own_columns.shape[1]
+        usual += [fit] * own_columns.shape[1]
+    matrix = np.hstack(list(columns.values()))
+    return LanguageModel(idf, matrix, np.array(languages), np.array(usual), counts)

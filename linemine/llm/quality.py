@@ -9,17 +9,19 @@ of the documents' labels under that weighted mean.
 """
 
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from linemine.functions.text import SPACE_CLASS
 from linemine.llm import arrays
-from linemine.llm.fitting import collect_examples, labelled_sample, minimize, sigmoid
-from linemine.llm.texts import character_windows, filter_documents, map_documents, map_texts, words
+from linemine.llm.fitting import labelled_sample, minimize, sigmoid, stored_examples
+from linemine.llm.sums import sum_in_tasks
+from linemine.llm.texts import character_windows, filter_documents, map_documents, words
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _PAUSE, _EMPHASIS, _PUNCTUATION, _SYMBOL = range(9)
 _CLASSES = _SYMBOL + 1
@@ -108,19 +110,20 @@ class Lines:
         totals = np.maximum(arrays.run_sums(self.lengths, self.offsets), 1)
         return self.lengths / np.repeat(totals, np.diff(self.offsets))
 
-    def in_context(self, centre: np.ndarray) -> np.ndarray:
-        """A constant, and the centred features of each line and of its two neighbours."""
-        own = (self.features - centre) * (self.lengths > 0)[:, None]
-        follows = self.follows[:, None]
-        before, after = np.roll(own, 1, axis=0) * follows, np.roll(own * follows, -1, axis=0)
-        return np.column_stack((np.ones(len(own)), own, before, after))
-
     def weighted(self, centre: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``in_context(centre) @ weights``, without holding a wide row for every line."""
+        """Each line's score, from a constant and the centred features of it and its neighbours."""
         roles, follows = weights[1:].reshape(3, -1).T, self.follows
         own, before, after = ((self.features - centre) @ roles).T * (self.lengths > 0)
         return weights[0] + own + np.roll(before, 1) * follows + np.roll(after * follows, -1)
 
+    def by_weight(self, centre: np.ndarray, by_score: np.ndarray) -> np.ndarray:
+        """Turn derivatives by the lines' scores into each document's by the weights."""
+        follows, starts = self.follows, self.offsets[:-1]
+        own = (self.features - centre) * (self.lengths > 0)[:, None]
+        roles = by_score, np.roll(by_score * follows, -1), np.roll(by_score, 1) * follows
+        sums = (np.add.reduceat(own * role[:, None], starts) for role in roles)
+        return np.column_stack((np.add.reduceat(by_score, starts), *sums))
+
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Multiply 2 x 2 matrices that are stacked along the last axis, and rescale the products."""
@@ -167,6 +170,8 @@ class QualityModel:
     centre: np.ndarray
     weights: np.ndarray
     coupling: float
+    examples: dict[int, int] = field(default_factory=dict)
+    """How many documents of each label it was fitted to."""
 
     def _good(self, lines: Lines) -> np.ndarray:
         scores = lines.weighted(self.centre, self.weights)
@@ -203,26 +208,53 @@ class QualityModel:
         return map_documents(docs, derive, "marginals array<double>, good array<boolean>")
 
 
-def _fit(lines: Lines, labels: np.ndarray, penalty: float, steps: int) -> QualityModel:
-    centre = np.average(lines.features, axis=0, weights=lines.lengths)
-    inputs, follows, shares = lines.in_context(centre), lines.follows, lines.shares
+def _lines_of(examples: pa.RecordBatch) -> Lines:
+    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float32)
+    return Lines(features.reshape(-1, _FEATURES), *arrays.flattened(examples["lengths"]))
+
+
+def _feature_sums(examples: pa.RecordBatch) -> np.ndarray:
+    """The sums for a mean in which documents count by their weight, not by their length."""
+    lines = _lines_of(examples)
+    shares = lines.shares * np.repeat(examples["weight"].to_numpy(), np.diff(lines.offsets))
+    return np.append(shares @ lines.features, shares.sum())
+
+
+def _loss_terms(examples: pa.RecordBatch, centre: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """Some documents' negative log-likelihood, its gradient, and their Fisher information."""
+    lines, weights = _lines_of(examples), examples["weight"].to_numpy()
+    is_good, follows, shares = examples["label"].to_numpy() > 0, lines.follows, lines.shares
+    scores = lines.weighted(centre, parameters[:-1])
+    couplings = parameters[-1].clip(-20, 20) * follows
+    good, agree = forward_backward(scores, couplings)
+    # The marginals' Jacobian is symmetric, so one nudged pass gives the gradients (Domke 2010).
+    moved_good, moved_agree = forward_backward(scores + _PERTURBATION * shares, couplings)
+    by_coupling = arrays.run_sums((moved_agree - agree) * follows, lines.offsets)
+    slopes = np.column_stack((lines.by_weight(centre, moved_good - good), by_coupling))
+    slopes /= _PERTURBATION
+    quality = arrays.run_sums(good * shares, lines.offsets)
+    if_good, if_bad = quality + 1e-4, 1 - quality + 1e-4
+    loss = -weights @ np.log(np.where(is_good, if_good, if_bad))
+    gradient = weights / np.where(is_good, -if_good, if_bad) @ slopes
+    information = slopes.T * (weights / (if_good * if_bad)) @ slopes
+    return np.concatenate(([loss], gradient, information.ravel()))
+
+
+def _fit(examples: DataFrame, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray, float]:
+    sums = sum_in_tasks(examples, _feature_sums, _FEATURES + 1, few_tasks=True)
     # Neighbours and the coupling are held back more, so that a line is judged mainly by itself.
     penalties = penalty * np.repeat([1, 10], [1 + _FEATURES, 2 * _FEATURES + 1])
+    centre, n = sums[:-1] / sums[-1], len(penalties)
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        scores, couplings = inputs @ parameters[:-1], parameters[-1].clip(-20, 20) * follows
-        good, agree = forward_backward(scores, couplings)
-        quality = arrays.run_sums(good * shares, lines.offsets)
-        likelihood = np.where(labels, quality, 1 - quality) + 1e-4
-        pull = np.repeat(np.where(labels, -1, 1) / likelihood, np.diff(lines.offsets)) * shares
-        # The marginals' Jacobian is symmetric, so one nudged pass gives the gradient (Domke 2010).
-        moved_good, moved_agree = forward_backward(scores + _PERTURBATION * pull, couplings)
-        gradient = np.append((moved_good - good) @ inputs, (moved_agree - agree) @ follows)
-        value = -np.log(likelihood).sum() + 0.5 * penalties @ parameters**2
-        return value, gradient / _PERTURBATION + penalties * parameters
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        summand = partial(_loss_terms, centre=centre, parameters=point)
+        terms = sum_in_tasks(examples, summand, 1 + n + n * n, few_tasks=True)
+        (loss,), gradient, information = np.split(terms, [1, 1 + n])
+        curvature = information.reshape(n, n) + np.diag(penalties)
+        return loss + 0.5 * penalties @ point**2, gradient + penalties * point, curvature
 
-    parameters = minimize(objective, np.zeros(len(penalties)), steps)
-    return QualityModel(centre, parameters[:-1], float(parameters[-1].clip(-20, 20)))
+    parameters = minimize(objective, np.zeros(n), steps)
+    return centre, parameters[:-1], float(parameters[-1].clip(-20, 20))
 
 
 def fit_quality(
@@ -231,28 +263,25 @@ def fit_quality(
     label: str = "quality",
     *,
     max_rows: int = 5_000,
-    max_lines: int = 100_000,
     penalty: float = 0.05,
     steps: int = 60,
 ) -> QualityModel:
-    """Fit the field to documents whose ``label`` is 1 (good) or 0 (bad).
+    """Fit the field to documents whose ``label`` is 1 (good) or 0 (bad), by Fisher scoring.
 
-    It learns from a repeatable sample of at most ``max_rows`` whole documents with at most
-    ``max_lines`` lines in all. Null labels and blank texts teach nothing, and a repeated document
-    counts once. Without any example, every line is good with probability 0.5.
+    It learns from a repeatable, stratified sample of at most ``max_rows`` whole documents. A very
+    long one counts like any other. Null labels and blank texts teach nothing, and a repeated
+    document counts once. Without any example, every line is good with probability 0.5.
     """
 
-    def derive(texts: pa.Array) -> list[pa.Array]:
+    def derive(texts: pa.Array) -> list:
         lines = Lines.of(texts)
-        features = arrays.list_array(lines.features.ravel(), lines.offsets * _FEATURES)
+        features = [own.tobytes() for own in np.split(lines.features, lines.offsets[1:-1])]
         return [features, arrays.list_array(lines.lengths, lines.offsets)]
 
-    sample = labelled_sample(docs, labels, label, max_rows)
-    described = map_texts(sample, derive, "features array<float>, lengths array<long>")
-    described = described.where("array_max(lengths) > 0")
-    examples = collect_examples(described, F.size("lengths"), max_lines)
-    if not len(examples):
-        return QualityModel(np.zeros(_FEATURES), np.zeros(1 + 3 * _FEATURES), 0.0)
-    features = arrays.flattened(examples["features"])[0].reshape(-1, _FEATURES)
-    lines = Lines(features, *arrays.flattened(examples["lengths"]))
-    return _fit(lines, examples["label"].to_numpy() > 0, penalty, steps)
+    filled = docs.where(docs["text"].rlike(f"[^{SPACE_CLASS}]"))
+    sample = labelled_sample(filled, labels, label, max_rows)
+    added = "features binary, lengths array<long>"
+    with stored_examples(sample, derive, added, max_rows) as (examples, counts):
+        if not counts:
+            return QualityModel(np.zeros(_FEATURES), np.zeros(1 + 3 * _FEATURES), 0.0)
+        return QualityModel(*_fit(examples, penalty, steps), counts)

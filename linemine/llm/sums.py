@@ -32,13 +32,13 @@ def _added(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     return total
 
 
-def sum_in_tasks(
+def accumulate_in_tasks(
     rows: DataFrame,
-    summand: Callable[[pa.RecordBatch], np.ndarray],
+    add: Callable[[pa.RecordBatch, np.ndarray], object],
     shape: int | tuple[int, ...],
     few_tasks: bool = False,
 ) -> np.ndarray:
-    """The sum of an array of fixed ``shape`` that ``summand`` makes of each batch of rows.
+    """An array of fixed ``shape``, to which ``add`` has added what each batch of rows contributes.
 
     Every task adds up its own batches. Unless the caller knows that there are ``few_tasks``, their
     sums meet block by block in a second stage, so that each entry is fetched only once.
@@ -46,12 +46,26 @@ def sum_in_tasks(
     size = int(np.prod(shape))
 
     def own_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        total = np.zeros(shape)
         for batch in filter(len, batches):
-            total += summand(batch).ravel()
-        return _parts(total)
+            add(batch, total)
+        return _parts(total.ravel())
 
     parts = rows.mapInArrow(own_sum, _PART)
     if not few_tasks:
         parts = spread(parts, "block").mapInArrow(lambda some: _parts(_added(some, size)), _PART)
     return _added(parts.toArrow().to_batches(), size).reshape(shape)
+
+
+def sum_in_tasks(
+    rows: DataFrame,
+    summand: Callable[[pa.RecordBatch], np.ndarray],
+    shape: int | tuple[int, ...],
+    few_tasks: bool = False,
+) -> np.ndarray:
+    """The sum of the arrays that ``summand`` makes of each batch of rows."""
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total += summand(batch)
+
+    return accumulate_in_tasks(rows, add, shape, few_tasks)

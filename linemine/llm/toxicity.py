@@ -8,6 +8,7 @@ keeps the weights of ordinary words near zero instead. It is lighter on words wi
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,21 @@ from pyspark.sql import functions as F
 
 from linemine import storage
 from linemine.llm import arrays
-from linemine.llm.fitting import collect_examples, labelled_sample, minimize, sigmoid
-from linemine.llm.texts import map_documents, map_texts, plain_words
+from linemine.llm.fitting import labelled_sample, minimize, sigmoid, stored_examples
+from linemine.llm.sums import sum_in_tasks
+from linemine.llm.texts import map_documents, plain_words
 
 MAX_GRADES = 32
 
 _MIN_EVIDENCE = 3.0
+# Words are hashed into a space of so many bits. That bounds the model, and drops no word.
+_FEATURE_BITS = 24
+
+
+def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of every word, and each text's offsets among them."""
+    tokens = plain_words(texts)
+    return (tokens.hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32), tokens.offsets
 
 
 @dataclass(frozen=True)
@@ -34,10 +44,10 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> "_Features":
-        tokens = plain_words(texts)
-        places = arrays.places_in(vocabulary, tokens.hashes)
+        features, offsets = _word_features(texts)
+        places = arrays.places_in(vocabulary, features)
         known = np.flatnonzero(places >= 0)
-        offsets = np.searchsorted(known, tokens.offsets)
+        offsets = np.searchsorted(known, offsets)
         columns, counts, offsets = arrays.run_counts(places[known], offsets)
         return cls(columns, np.log2(1 + counts), offsets)
 
@@ -53,6 +63,8 @@ class SeverityModel:
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
+    examples: dict[int, int]
+    """How many documents of each grade it was fitted to."""
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each input row: ``doc_id``, expected ``severity``, ``grade`` and ``probabilities``.
@@ -73,18 +85,8 @@ class SeverityModel:
         return map_documents(docs, derive, added)
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words whose documents most often lie above a threshold, and by how many deviations."""
-
-    def distinct_words(texts: pa.Array) -> list[pa.Array]:
-        sets = plain_words(texts).as_sets()
-        return [arrays.list_array(sets.hashes.view(np.int64), sets.offsets)]
-
-    sizes = dict(sample.groupBy("label").count().take(MAX_GRADES + 1))
-    if len(sizes) > MAX_GRADES:
-        raise ValueError(f"there may be at most {MAX_GRADES} different grades")
-    if len(sizes) < 2:
-        return np.empty(0, np.uint64), np.empty(0)
+def _telling_words(examples: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All features whose documents often lie above a threshold, and by how many deviations."""
     n, total = F.count("*"), sum(sizes.values())
 
     def excess(grade: int) -> Column:
@@ -93,38 +95,82 @@ def _telling_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
         return F.try_divide(F.count_if(F.col("label") > grade) - n * share, error)
 
     evidence = F.array_max(F.array(*map(excess, sorted(sizes)[:-1]))).alias("evidence")
-    uses = map_texts(sample.drop("doc_id"), distinct_words, "words array<long>")
-    ranked = uses.select("label", F.explode("words").alias("word")).groupBy("word")
-    ranked = ranked.agg(evidence, n.alias("n")).where(f"n > 1 AND evidence >= {_MIN_EVIDENCE}")
-    best = ranked.orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()
-    return best["word"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    uses = examples.select("label", F.explode("features").alias("word")).groupBy("word")
+    telling = uses.agg(evidence, n.alias("n")).where(f"n > 1 AND evidence >= {_MIN_EVIDENCE}")
+    found = telling.toArrow().sort_by("word")
+    return found["word"].to_numpy(), found["evidence"].to_numpy()
+
+
+def _restricted(examples: DataFrame, vocabulary: np.ndarray, scales: np.ndarray) -> DataFrame:
+    """The examples with the ``columns`` and scaled ``values`` of a vocabulary's features alone."""
+
+    def restrict(batch: pa.RecordBatch) -> pa.RecordBatch:
+        features, offsets = arrays.flattened(batch["features"])
+        places = arrays.places_in(vocabulary, features)
+        known = np.flatnonzero(places >= 0)
+        columns, offsets = places[known], known.searchsorted(offsets)
+        values = np.log2(1 + arrays.flattened(batch["counts"])[0][known]) * scales[columns]
+        lists = arrays.list_array(columns, offsets), arrays.list_array(values, offsets)
+        names = ["label", "weight", "columns", "values"]
+        return pa.record_batch([batch["label"], batch["weight"], *lists], names)
+
+    schema = "label int, weight double, columns array<int>, values array<double>"
+    return examples.mapInArrow(lambda batches: map(restrict, batches), schema)
+
+
+def _loss_terms(
+    examples: pa.RecordBatch, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+) -> np.ndarray:
+    """Some documents' loss, then its gradient and its curvature by weights and by gaps."""
+    columns, offsets = arrays.flattened(examples["columns"])
+    features = _Features(columns, arrays.flattened(examples["values"])[0], offsets)
+    ranks, shares = grades.searchsorted(examples["label"].to_numpy()), examples["weight"].to_numpy()
+    scores, cuts = features.times(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
+    upper, lower = sigmoid(cuts[ranks + 1] - scores), sigmoid(cuts[ranks] - scores)
+    likelihood = upper - lower + 1e-12
+    at_upper, at_lower = shares * upper * (1 - upper), shares * lower * (1 - lower)
+
+    def by_weight(by_score: np.ndarray, power: int) -> np.ndarray:
+        terms = np.repeat(by_score, np.diff(offsets)) * features.values**power
+        return np.bincount(columns, terms, len(weights))
+
+    def by_gap(by_upper: np.ndarray, by_lower: np.ndarray, power: int) -> np.ndarray:
+        above, below = (np.bincount(ranks, own, len(grades)) for own in (by_upper, by_lower))
+        later = np.cumsum((above[:-1] + below[1:])[::-1])[::-1]
+        return later * np.append(1, np.diff(thresholds)) ** power
+
+    return np.concatenate(
+        (
+            [-shares @ np.log(likelihood)],
+            by_weight((at_upper - at_lower) / likelihood, 1),
+            by_gap(-at_upper / likelihood, at_lower / likelihood, 1),
+            by_weight(at_upper + at_lower, 2),
+            by_gap(at_upper, at_lower, 2),
+        )
+    )
 
 
 def _fit(
-    features: _Features, ranks: np.ndarray, width: int, penalty: float, steps: int
+    examples: DataFrame, grades: np.ndarray, width: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds. The gaps between thresholds are fitted as logarithms."""
-    levels = ranks.max() + 1
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, (first, *gaps) = parameters[:width], parameters[width:]
         return weights, np.cumsum([first, *np.exp(np.minimum(gaps, 20))])
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = unpack(parameters)
-        scores, cuts = features.times(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
-        upper, lower = sigmoid(cuts[ranks + 1] - scores), sigmoid(cuts[ranks] - scores)
-        likelihood = upper - lower + 1e-12
-        by_upper, by_lower = -upper * (1 - upper) / likelihood, lower * (1 - lower) / likelihood
-        by_score = np.repeat(-(by_upper + by_lower), np.diff(features.offsets))
-        by_weight = np.bincount(features.columns, by_score * features.values, width)
-        by_cut = np.bincount(ranks, by_upper)[:-1] + np.bincount(ranks, by_lower)[1:]
-        by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.diff(thresholds))
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        weights, thresholds = unpack(point)
+        summand = partial(_loss_terms, grades=grades, weights=weights, thresholds=thresholds)
+        terms = sum_in_tasks(examples, summand, 1 + 2 * len(point), few_tasks=True)
+        (loss,), gradient, curvature = np.split(terms, [1, 1 + len(point)])
         sizes = np.hypot(weights, 1)
-        value = -np.log(likelihood).sum() + penalty * (sizes - 1).sum()
-        return value, np.concatenate((by_weight + penalty * weights / sizes, by_gap))
+        gradient[:width] += penalty * weights / sizes
+        curvature[:width] += penalty / sizes
+        return loss + penalty * (sizes - 1).sum(), gradient, curvature + 1e-6
 
-    shares = np.cumsum(np.bincount(ranks))[: levels - 1] / len(ranks)
+    totals = [total for _, total in sorted(examples.groupBy("label").sum("weight").collect())]
+    shares = np.cumsum(totals)[:-1] / sum(totals)
     odds = np.log(shares / (1 - shares))
     start = np.concatenate((np.zeros(width), odds[:1], np.log(np.diff(odds))))
     return unpack(minimize(objective, start, steps))
@@ -136,37 +182,31 @@ def fit_severity(
     label: str = "toxic",
     *,
     max_rows: int = 20_000,
-    max_words: int = 20_000,
-    max_entries: int = 4_000_000,
     penalty: float = 1.0,
     steps: int = 300,
 ) -> SeverityModel:
     """Fit the model to the integer grades in ``label``; greater grades are more severe.
 
-    It learns from a repeatable sample of at most ``max_rows`` documents. Spark counts their words
-    and picks at most ``max_words`` that go with severity; the fitted matrix has at most
-    ``max_entries`` cells. Null labels and texts teach nothing, and a repeated document counts
+    It learns from a repeatable sample of at most ``max_rows`` whole documents of any length, in
+    which rare grades get their share and are weighted back. Every hashed word that goes with
+    severity gets a weight. Null labels and texts teach nothing, and a repeated document counts
     once. With a single grade every text gets that grade, and without any example grade 0.
     """
-    sample = labelled_sample(docs, labels, label, max_rows).distinct()
-    sample = sample.withColumn("label", F.col("label").cast("int"))
-    with storage.materialized(sample, "graded") as sample:
-        vocabulary, evidence = _telling_words(sample, max_words)
-
-        def derive(texts: pa.Array) -> list[pa.Array]:
-            found = _Features.of(texts, vocabulary)
-            parts = found.columns, found.values
-            return [arrays.list_array(part, found.offsets) for part in parts]
-
-        described = map_texts(sample, derive, "columns array<long>, values array<double>")
-        examples = collect_examples(described, F.size("columns"), max_entries)
-    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        only = grades if len(grades) else np.zeros(1, np.int32)
-        return SeverityModel(vocabulary, np.zeros(len(vocabulary)), only, np.empty(0))
-    columns, offsets = arrays.flattened(examples["columns"])
-    scales = (evidence / _MIN_EVIDENCE) ** 2
-    values = arrays.flattened(examples["values"])[0] * scales[columns]
-    features = _Features(columns, values, offsets)
-    weights, thresholds = _fit(features, ranks, len(vocabulary), penalty, steps)
-    return SeverityModel(vocabulary, weights * scales, grades, thresholds)
+
+    def derive(texts: pa.Array) -> list[pa.Array]:
+        *parts, offsets = arrays.run_counts(*_word_features(texts))
+        return [arrays.list_array(part, offsets) for part in parts]
+
+    sample = labelled_sample(docs, labels, label, max_rows)
+    added = "features array<int>, counts array<int>"
+    with stored_examples(sample, derive, added, max_rows) as (examples, counts):
+        grades = np.array(list(counts) or [0], np.int32)
+        if len(grades) > MAX_GRADES:
+            raise ValueError(f"there may be at most {MAX_GRADES} different grades")
+        if len(grades) < 2:
+            return SeverityModel(np.empty(0, np.int32), np.empty(0), grades, np.empty(0), counts)
+        vocabulary, evidence = _telling_words(examples, counts)
+        scales = (evidence / _MIN_EVIDENCE) ** 2
+        with storage.materialized(_restricted(examples, vocabulary, scales), "telling") as telling:
+            weights, thresholds = _fit(telling, grades, len(vocabulary), penalty, steps)
+    return SeverityModel(vocabulary, weights * scales, grades, thresholds, counts)

@@ -1,6 +1,11 @@
 """Nearest-centroid identification of made-up languages."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from linemine.llm.language import fit_languages
 from tests.llm.support import by_id, documents, odd_rows, paragraph, sentence
@@ -60,3 +65,38 @@ def test_without_examples_nothing_with_letters_is_rejected(spark):
     model = fit_languages(documents(spark, []))
     assert model.identify(documents(spark, [])).isEmpty()
     assert_rows(model.identify(documents(spark, [(1, "text")])), [(1, "und", 0.0, False)])
+
+
+def test_small_languages_survive_beside_a_large_one_and_a_very_long_text(spark):
+    alphabets = {f"small{n}": "".join(chr(0x4E00 + 9 * n + k) for k in range(9)) for n in range(10)}
+    small = [(name, paragraph(n, 40, own)) for name, own in alphabets.items() for n in range(10)]
+    rows = [(n, text, name) for n, (name, text) in enumerate(small)]
+    rows += [(100, "".join(map(chr, range(0x5000, 0x9000))) * 100, "large"), (101, "ქარ", "single")]
+    large = documents(spark, [(n, paragraph(n, 40), "large") for n in range(50)])
+    large = large.withColumn("doc_id", F.expr("explode(sequence(1000 + doc_id, 20999, 50))"))
+    model = fit_languages(documents(spark, rows).union(large))
+    assert model.examples == dict.fromkeys(alphabets, 10) | {"single": 1, "large": 3899}
+    named = model.identify(documents(spark, rows[:100])).drop("score")
+    assert_rows(named, [(n, name, False) for n, _, name in rows[:100]])
+
+
+def test_scores_are_cosines_with_the_mean_of_unit_vectors(spark):
+    def grams(text: str) -> Counter:
+        padded = [f"  {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
+        longest = [word[at : at + 3] for word in padded for at in range(len(word) - 2)]
+        return Counter(gram[skipped:] for gram in longest for skipped in range(3))
+
+    def unit(vector: Counter) -> Counter:
+        norm = math.hypot(*vector.values())
+        return Counter({gram: value / norm for gram, value in vector.items()})
+
+    rows = rows_of(range(12))
+    holders = Counter(gram for _, text, _ in rows for gram in grams(text))
+    idf = {gram: 1 + math.log((1 + len(rows)) / (1 + n)) for gram, n in holders.items()}
+    vectors = [unit({g: n**0.5 * idf[g] for g, n in grams(text).items()}) for _, text, _ in rows]
+    docs = documents(spark, rows)
+    for row in fit_languages(docs).identify(docs).collect():
+        own = (vectors[n] for n, _, lang in rows if lang == row.lang_pred)
+        centroid = unit(sum(own, Counter()))
+        cosine = sum(value * centroid[gram] for gram, value in vectors[row.doc_id].items())
+        assert (row.lang_pred, row.score) == (rows[row.doc_id][2], pytest.approx(cosine, abs=0.005))

@@ -50,7 +50,13 @@ def test_lines_are_scored_as_in_training(texts):
     lines, random = Lines.of(pa.array(texts)), np.random.default_rng(0)
     centre = random.random(lines.features.shape[1])
     weights = random.standard_normal(1 + 3 * len(centre))
-    assert lines.weighted(centre, weights) == pytest.approx(lines.in_context(centre) @ weights)
+    own = (lines.features - centre) * (lines.lengths > 0)[:, None]
+    padded = (np.pad(some, ((1, 1), (0, 0))) for some in np.split(own, lines.offsets[1:-1]))
+    inputs = np.vstack([np.hstack((some[1:-1], some[:-2], some[2:])) for some in padded])
+    inputs, pulls = np.column_stack((np.ones(len(own)), inputs)), random.standard_normal(len(own))
+    assert lines.weighted(centre, weights) == pytest.approx(inputs @ weights)
+    expected = np.add.reduceat(inputs * pulls[:, None], lines.offsets[:-1])
+    assert lines.by_weight(centre, pulls) == pytest.approx(expected)
 
 
 @describers

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from linemine.llm.fitting import collect_examples, labelled_sample
+from linemine.llm.fitting import labelled_sample
 from linemine.llm.quality import fit_quality, forward_backward
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_rows, paragraph, sentence
 from tests.support import assert_rows, frame
@@ -84,10 +84,20 @@ def test_without_examples_every_line_is_even(spark):
     assert model.score(documents(spark, [(1, "Any text.")])).first().score == 0.5
 
 
-def test_sample_keeps_its_bounds_whatever_the_partitioning(spark):
-    docs = documents(spark, [(n, "x" * (1 + n % 9)) for n in range(200)])
-    labels = frame(spark, [(n, 1) for n in range(100, 400)], LABELS)
-    sample = labelled_sample(docs, labels, "quality", 30)
-    assert_rows(labelled_sample(docs.repartition(7), labels, "quality", 30), sample.collect())
-    sizes = collect_examples(sample, sample.doc_id % 9 + 1, 60)["size"].to_pylist()
-    assert sample.count() == 30 and 51 < sum(sizes) <= 60
+def test_sample_is_bounded_and_stratified_whatever_the_partitioning(spark):
+    docs = documents(spark, [(n, "x" * (1 + n % 9)) for n in range(2000)])
+    labels = frame(spark, [(n, int(n % 250 > 0)) for n in range(1000, 4000)], LABELS)
+    sample = labelled_sample(docs, labels, "quality", 30).collect()
+    assert_rows(labelled_sample(docs.repartition(7), labels, "quality", 30), sample)
+    rare = [row.weight for row in sample if row.label == 0]
+    assert (len(sample), len(rare)) == (30, 4) and sum(rare) == pytest.approx(30 * 4 / 1000)
+
+
+def test_one_very_long_example_changes_little(spark, model):
+    rows = [(n, "A line.\n" * 99_998 if n == 3 else text_of(n)) for n in range(240)]
+    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(240)], LABELS)
+    other = fit_quality(documents(spark, rows), labels)
+    assert other.examples == model.examples == {0: 60, 1: 180}
+    unseen = documents(spark, [(n, text_of(n)) for n in range(1000, 1200)])
+    usual, changed = by_id(model.score(unseen)), by_id(other.score(unseen))
+    assert sum((usual[n].score >= 0.3) == (changed[n].score >= 0.3) for n in usual) >= 198

@@ -31,6 +31,8 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = by_id(queries.toxicity_scores(spark, folder))
     assert held_out_accuracy(rows, table(folder, "labels"), "toxic", "grade") >= 0.97
+    toxic = [row for row in table(folder, "labels") if row["toxic"]]
+    assert held_out_accuracy(rows, toxic, "toxic", "grade") >= 0.85
 
 
 def test_language_is_predicted_for_held_out_documents(spark, folder):
