@@ -1,27 +1,39 @@
-"""Find benchmark items inside documents, verbatim or lightly edited.
+"""Find benchmark items inside documents, verbatim or edited.
 
-Windows as long as the items slide over every document a word at a time. A window whose SimHash lies
-within a Hamming radius of one of an item is a candidate, and the exact weighted similarity of their
-word shingles decides. Items of about the same length share a window size: each is indexed by all
-its windows of that size, about four fifths of its own or more, so a verbatim copy is always found.
+Windows about as long as the items slide over every document. A window whose SimHash lies near one
+of an item is a candidate, and the exact weighted similarity of word shingles, for every span around
+it, decides. The fingerprints' width and the Hamming radius follow from the threshold.
 
-The benchmark is a query set that is sent to the documents in blocks of bounded size.
+Items of about the same length share a window size, and each is indexed by all its windows of that
+size. It has at least as many as the words by which a document's window advances, so one of them is
+always in step, and a verbatim copy is always found.
+
+Tasks index the benchmark in blocks, into files that the searching tasks memory-map. So a benchmark
+may have any size, and a document is fingerprinted once for all of it.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
 from linemine.llm import arrays
-from linemine.llm.simhash import HammingIndex, running_bit_counts, window_fingerprints
+from linemine.llm.mapped import map_arrays, write_arrays
+from linemine.llm.simhash import (
+    HammingIndex,
+    Search,
+    majorities,
+    running_bit_counts,
+    widened,
+    window_fingerprints,
+)
 from linemine.llm.texts import (
     Terms,
     filter_documents,
@@ -32,115 +44,170 @@ from linemine.llm.texts import (
 )
 
 _MATCH = "struct<item_id: long, similarity: double, first_word: long, n_words: long>"
-_STRIP = 1 << 13
+_STRIDE = 4
+_STRIP = 1 << 15
+_ROUNDING = 1e-9
 
 
 def window_size(shingles: int) -> int:
-    """The greatest of the odd sizes 1, 3, ..., 13, 17, 21, 27, ... that an item can fill."""
-    size = 1
-    while (larger := max(size + 2, size * 5 // 4 | 1)) <= shingles:
+    """The greatest of the sizes 1, 3, ..., 9, or 8, 12, 16, 24, 32, 44, ... that serves an item."""
+    if shingles < 3 * _STRIDE - 1:
+        return (shingles - 1) | 1
+    size = 2 * _STRIDE
+    while (larger := math.ceil(size * 4 / 3 / _STRIDE) * _STRIDE) + _STRIDE - 1 <= shingles:
         size = larger
     return size
 
 
-def _fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
-    return window_fingerprints(running_bit_counts(hashes, size), size)
+def _stride(size: int) -> int:
+    return 1 if size % 2 else _STRIDE
 
 
-def _index_windows(items: Terms, radius: int) -> dict[int, tuple]:
-    """By window size: the index of the items' windows, and each window's item and offset."""
+def _window_indexes(items: Terms, search: Search) -> Iterator[np.ndarray]:
+    """For each window size: that, each window's item and offset, and the parts of an index."""
     windows = defaultdict(list)
     for item, length in enumerate(items.sizes.tolist()):
         size = window_size(length)
-        prints, offsets = np.unique(_fingerprints(items.of(item), size), return_index=True)
+        running = running_bit_counts(widened(items.of(item), search.words), size)
+        prints, offsets = np.unique(window_fingerprints(running, size), return_index=True, axis=0)
         windows[size].append((prints, np.full(len(prints), item), offsets))
-    joined = {size: list(map(np.concatenate, zip(*parts))) for size, parts in windows.items()}
-    return {
-        size: (tuple(HammingIndex.of(prints, radius)), *origin)
-        for size, (prints, *origin) in joined.items()
-    }
+    for size, parts in windows.items():
+        prints, *origin = map(np.concatenate, zip(*parts))
+        yield from (np.array([size]), *origin, *HammingIndex.of(prints, search.radius))
 
 
-def _candidates(docs: Terms, windows: dict[int, tuple]) -> Iterator[tuple[int, int, int]]:
-    """Triples of a document, an item, and where in ``docs.hashes`` the item would start.
+def _windows(docs: Terms, sizes: list[int], words: int) -> Iterator[tuple]:
+    """A size, and the fingerprints, documents and offsets of some windows that stand for it.
 
-    They come a strip of words at a time, since a repetitive text can have one for every word.
+    They come a strip of words at a time. Documents are padded, so that each starts in step.
     """
-    longest = max(windows)
-
-    def probe(size: int, prints: np.ndarray, starts: np.ndarray, length: int) -> set[tuple]:
-        index, items, offsets = windows[size]
-        asked, filed = HammingIndex(*index).search(prints)
-        owners = np.searchsorted(docs.offsets, starts[asked], side="right") - 1
-        inside = starts[asked] + length <= docs.offsets[owners + 1]
-        triples = np.column_stack((owners, items[filed], starts[asked] - offsets[filed]))
-        return set(map(tuple, triples[inside].tolist()))
-
+    padding, longest = -docs.sizes % _STRIDE, max(sizes)
+    hashes = np.insert(docs.hashes, docs.offsets[1:].repeat(padding), 0)
+    bounds, lengths = arrays.offsets_of(docs.sizes + padding), docs.sizes
     strip = max(_STRIP, longest)
-    for first in range(0, len(docs.hashes), strip):
-        running = running_bit_counts(docs.hashes[first : first + strip + longest - 1], longest)
-        starts = np.arange(first, first + strip)
-        for size in windows:
-            yield from probe(size, window_fingerprints(running[: strip + size], size), starts, size)
-    # A document that is shorter than a window is its own window.
-    sizes = docs.sizes
-    short = np.flatnonzero((sizes > 0) & (sizes < longest))
-    whole = np.array([_fingerprints(docs.of(doc), int(sizes[doc]))[0] for doc in short], np.uint64)
-    for size in windows:
-        shorter = sizes[short] < size
-        yield from probe(size, whole[shorter], docs.offsets[short[shorter]], 1)
+    for first, stride in product(range(0, len(hashes), strip), set(map(_stride, sizes))):
+        wide = widened(hashes[first : first + strip + longest + _STRIDE], words)
+        running = running_bit_counts(wide, longest, stride)
+        starts = np.arange(first, min(first + strip, len(hashes)), stride)
+        owners = bounds.searchsorted(starts, "right") - 1
+        starts -= bounds[owners]
+        for size in (size for size in sizes if _stride(size) == stride):
+            prints = window_fingerprints(running, size, stride)
+            inside = np.flatnonzero(starts + size <= lengths[owners])
+            # A document that is shorter than a window is its own window.
+            short = np.flatnonzero((starts == 0) & (lengths[owners] < size))
+            own = lengths[owners[short]]
+            whole = majorities(running[short], running[short - own // -stride], own[:, None])
+            both = np.concatenate((inside, short))
+            yield size, np.vstack((prints.take(inside, axis=0), whole)), owners[both], starts[both]
+
+
+class _Searcher:
+    """The mapped files of a benchmark, within one task."""
+
+    def __init__(self, index: "BenchmarkIndex"):
+        self.index, self.blocks, self.windows = index, [], defaultdict(list)
+        self.common = [map_arrays(file) for file in index.weight_files]
+        for block, file in enumerate(index.item_files):
+            ids, unnamed, hashes, offsets, *by_size = map_arrays(file)
+            self.blocks.append((ids, unnamed, Terms(hashes, offsets)))
+            for (size,), items, starts, *hamming in batched(by_size, 6):
+                self.windows[int(size)].append((block, items, starts, HammingIndex(*hamming)))
+
+    def weights(self, shingles: np.ndarray) -> np.ndarray:
+        holders = np.ones(len(shingles))
+        for known, counts in self.common:
+            places = known.searchsorted(shingles).clip(max=len(known) - 1)
+            holders = np.where(known[places] == shingles, counts[places], holders)
+        return np.log((1 + self.index.n_items) / holders)
+
+    def candidates(self, docs: Terms) -> Iterator[tuple[int, int, int, int]]:
+        """A block, a document, an item, and after how many of its own lengths it would start."""
+        search = self.index.search
+        for size, prints, owners, starts in _windows(docs, list(self.windows), search.words):
+            for block, items, offsets, hamming in self.windows[size]:
+                asked, filed = hamming.search(prints, search)
+                own, bounds = items[filed], self.blocks[block][-1].offsets
+                stretches = (starts[asked] - offsets[filed]) // (bounds[own + 1] - bounds[own])
+                found = np.stack((owners[asked], own, stretches))
+                firsts = np.unique(arrays.chain_hash(found.view(np.uint64)), return_index=True)[1]
+                yield from ((block, *triple) for triple in sorted(found[:, firsts].T.tolist()))
+
+    def best_span(self, doc: np.ndarray, item: np.ndarray, stretch: int, best: tuple) -> tuple:
+        """The greatest ``(similarity, -start, size)`` of ``best`` and the spans near a stretch.
+
+        The weight that a span shares with the item bounds its similarity, so few are compared.
+        """
+        size = len(item)
+        starts = np.arange(stretch * size - size // 2, (stretch + 1) * size + size // 2)
+        if best >= (1, -starts[0]):
+            return best
+        begins, ends = starts.clip(0, len(doc)), (starts + size).clip(0, len(doc))
+        region, begins, ends = doc[begins[0] : ends[-1]], begins - begins[0], ends - begins[0]
+        both = np.concatenate((region, item))
+        weights = dict(zip(both.tolist(), self.weights(both).tolist()))
+        shingles, theirs = region.tolist(), set(item.tolist())
+
+        def weight(some: set[int]) -> float:
+            return math.fsum(map(weights.get, some))
+
+        shared = np.cumsum([0, *(weights[shingle] * (shingle in theirs) for shingle in shingles)])
+        bounds = (shared[ends] - shared[begins]) / weight(theirs)
+        for at in np.argsort(-bounds).tolist():
+            if bounds[at] + _ROUNDING < best[0] or not bounds[at]:
+                break
+            ours = set(shingles[begins[at] : ends[at]])
+            similarity = weight(ours & theirs) / weight(ours | theirs)
+            best = max(best, (similarity, -int(starts[at]), int(ends[at] - begins[at])))
+        return best
+
+    def matches(self, texts: pa.Array, threshold: float) -> list[list[tuple]]:
+        """The best span of each item in each text, by weighted Jaccard similarity."""
+        width, matches, best = self.index.shingle_words, [[] for _ in range(len(texts))], {}
+        docs, nothing = plain_words(texts).shingles(width), (threshold - _ROUNDING, -math.inf)
+        for block, doc, item, stretch in self.candidates(docs) if self.blocks else ():
+            key, wanted = (doc, block, item), self.blocks[block][-1].of(item)
+            best[key] = self.best_span(docs.of(doc), wanted, stretch, best.get(key, nothing))
+        for (doc, block, item), found in best.items():
+            if found != nothing:
+                (similarity, earliness, size), (ids, unnamed, _) = found, self.blocks[block]
+                name = None if unnamed[item] else int(ids[item])
+                matches[doc].append((name, similarity, max(-earliness, 0), size + width - 1))
+        return matches
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Blocks of indexed items, and the number of items that the shingles' weights refer to."""
+    """Files of indexed items and of the shingles that several of the ``n_items`` hold."""
 
-    blocks: list[Broadcast]
+    item_files: list[str]
+    weight_files: list[str]
     n_items: int
     shingle_words: int
+    threshold: float
+    search: Search
+
+    def _matcher(self, threshold: float | None) -> Callable[[pa.Array], list[list[tuple]]]:
+        opened = []
+
+        def matches(texts: pa.Array) -> list[list[tuple]]:
+            if not opened:
+                opened.append(_Searcher(self))
+            return opened[0].matches(texts, self.threshold if threshold is None else threshold)
 
-    def _verified(self, docs: Terms, block: dict, threshold: float) -> Iterator[tuple[int, tuple]]:
-        """The best span of each item in each document, by weighted Jaccard similarity."""
-        items, holders, best = Terms(*block["items"]), block["holders"], {}
-
-        def weight(shingles: set[int]) -> float:
-            common = [math.log(holders[shingle]) for shingle in holders.keys() & shingles]
-            return len(shingles) * math.log1p(self.n_items) - math.fsum(common)
-
-        for doc, item, start in _candidates(docs, block["windows"]):
-            start -= int(docs.offsets[doc])
-            known = best.get((doc, item), (0,))
-            # Only an earlier span can beat a verbatim copy.
-            if known >= (1, -start):
-                continue
-            wanted = items.of(item)
-            span = docs.of(doc)[max(start, 0) : max(start + len(wanted), 0)]
-            ours, theirs = set(span.tolist()), set(wanted.tolist())
-            similarity = weight(ours & theirs) / weight(ours | theirs)
-            if similarity > 0 and similarity >= threshold:
-                best[doc, item] = max(known, (similarity, -start, len(span)))
-        for (doc, item), (similarity, earliness, shingles) in best.items():
-            place = max(-earliness, 0), shingles + self.shingle_words - 1
-            yield doc, (block["ids"][item], similarity, *place)
-
-    def _matches(self, texts: pa.Array, threshold: float) -> list[list[tuple]]:
-        docs = plain_words(texts).shingles(self.shingle_words)
-        matches = [[] for _ in range(len(texts))]
-        for block in self.blocks:
-            for doc, match in self._verified(docs, block.value, threshold):
-                matches[doc].append(match)
         return matches
 
-    def find(self, docs: DataFrame, threshold: float = 0.6) -> DataFrame:
+    def find(self, docs: DataFrame, threshold: float | None = None) -> DataFrame:
         """For each input row: ``doc_id``, ``contaminated``, the best ``similarity``, ``matches``.
 
-        A match names an item that reaches ``threshold`` and its best span, the first in a tie,
-        counted in words. Case and punctuation are ignored. A null or empty text matches nothing and
+        A match names an item that reaches the threshold and its best span, the first in a tie,
+        counted in words. Another ``threshold`` than the index's may be given, but below that one
+        more is missed. Case and punctuation are ignored. A null or empty text matches nothing and
         has similarity 0. Texts of any length are read whole, and none is shuffled. Other columns
         are ignored, whatever their names, and an empty table gives no rows.
         """
-        added = f"matches array<{_MATCH}>"
-        found = map_documents(docs, lambda texts: [self._matches(texts, threshold)], added)
+        matches = self._matcher(threshold)
+        found = map_documents(docs, lambda texts: [matches(texts)], f"matches array<{_MATCH}>")
         return found.selectExpr(
             "doc_id",
             "size(matches) > 0 AS contaminated",
@@ -148,57 +215,68 @@ class BenchmarkIndex:
             "array_sort(matches) AS matches",
         )
 
-    def keep_clean(self, docs: DataFrame, threshold: float = 0.6) -> DataFrame:
+    def keep_clean(self, docs: DataFrame, threshold: float | None = None) -> DataFrame:
         """The rows in which ``find`` finds nothing, unchanged."""
+        matches = self._matcher(threshold)
+        return filter_documents(docs, lambda texts: np.array([not own for own in matches(texts)]))
+
+
+def _write_blocks(
+    rows: DataFrame, key: str, n_blocks: int, prefix: str, content: Callable[[pa.Table], Iterator]
+) -> list[str]:
+    """Deal rows into blocks by a hash, let tasks write each block's arrays, and list the files."""
 
-        def is_clean(texts: pa.Array) -> np.ndarray:
-            return np.array([not matches for matches in self._matches(texts, threshold)])
+    def write(own: pa.Table) -> pa.Table:
+        file = f"{prefix}-{own['block'][0].as_py():06d}.arrow"
+        write_arrays(file, content(own))
+        return pa.table({"file": [file]})
 
-        return filter_documents(docs, is_clean)
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+    blocks = blocks.repartition(n_blocks, "block").groupBy("block")
+    return sorted(row.file for row in blocks.applyInArrow(write, "file string").collect())
 
 
 def index_benchmark(
     benchmark: DataFrame,
     *,
     shingle_words: int = 2,
-    radius: int = 11,
-    block_shingles: int = 250_000,
-    max_shingles: int = 4_000_000,
+    threshold: float = 0.6,
+    recall: float = 0.98,
+    block_shingles: int = 100_000,
 ) -> BenchmarkIndex:
-    """Index the ``text`` of every ``item_id``, about ``block_shingles`` shingles at a time.
+    """Index the ``text`` of every ``item_id``, about ``block_shingles`` shingles to a task.
 
-    A shingle weighs ``log((1 + items) / items that hold it)``, so a prompt that many items share
-    counts little. Items with equal words count once, under the least id. An item that is null or
-    shorter than a shingle matches nothing. A worker needs some 250 bytes for each shingle, so a
-    benchmark of more than ``max_shingles`` is refused; apply it in parts or raise the bound.
+    The index is made to find about the share ``recall`` of the copies whose similarity is just
+    ``threshold``, and more of closer ones. Its files take about a kilobyte for each shingle.
+
+    A shingle weighs ``log((1 + items) / items that hold it)`` over the whole benchmark, so a prompt
+    that many items share counts little. Items with equal words count once, under the least id. An
+    item that is null or shorter than a shingle matches nothing.
     """
+    search = Search.for_similarity(threshold, recall)
 
     def shingled(texts: pa.Array) -> list[pa.Array]:
         found = plain_words(texts).shingles(shingle_words)
         return [arrays.list_array(found.hashes.view(np.int64), found.offsets)]
 
+    def indexed(items: pa.Table) -> Iterator[np.ndarray]:
+        ids, (hashes, offsets) = items["item_id"], arrays.flattened(items["shingles"])
+        yield from (ids.fill_null(0).to_numpy(), ids.is_null().to_numpy().view(np.uint8))
+        yield from (hashes.view(np.uint64), offsets)
+        yield from _window_indexes(Terms(hashes.view(np.uint64), offsets), search)
+
+    def in_order(shared: pa.Table) -> Iterator[np.ndarray]:
+        shingles = shared["shingle"].to_numpy().view(np.uint64)
+        return (column[shingles.argsort()] for column in (shingles, shared["count"].to_numpy()))
+
     rows = benchmark.select(F.col("item_id").cast("long"), valid_text())
     rows = map_texts(rows, shingled, "shingles array<long>").where("size(shingles) > 0")
     distinct = rows.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
-    each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    folder = storage.scratch_folder(benchmark.sparkSession, "benchmark")
     with storage.materialized(distinct, "items") as items:
         n_items, total = items.selectExpr("count(*)", "coalesce(sum(size(shingles)), 0)").first()
-        if total > max_shingles:
-            raise ValueError(f"the benchmark has {total} shingles; max_shingles is {max_shingles}")
-        shared = items.select(each_shingle).groupBy("shingle").count().where("count > 1")
-        blocks, n_blocks = [], math.ceil(total / block_shingles)
-        for number in range(n_blocks):
-            own = items.where(F.pmod(F.xxhash64("shingles"), F.lit(n_blocks)) == number)
-            if not len(table := own.toArrow()):
-                continue
-            hashes, offsets = arrays.flattened(table["shingles"])
-            terms = Terms(hashes.view(np.uint64), offsets)
-            holders = shared.join(own.select(each_shingle).hint("merge"), "shingle", "left_semi")
-            block = {
-                "ids": table["item_id"].to_pylist(),
-                "items": (terms.hashes, terms.offsets),
-                "holders": {shingle % 2**64: count for shingle, count in holders.collect()},
-                "windows": _index_windows(terms, radius),
-            }
-            blocks.append(benchmark.sparkSession.sparkContext.broadcast(block))
-    return BenchmarkIndex(blocks, n_items, shingle_words)
+        uses = items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+        shared, n = uses.groupBy("shingle").count().where("count > 1"), 1 + total // block_shingles
+        item_files = _write_blocks(items, "shingles", n, f"{folder}/items", indexed)
+        weight_files = _write_blocks(shared, "shingle", n, f"{folder}/weights", in_order)
+    return BenchmarkIndex(item_files, weight_files, n_items, shingle_words, threshold, search)

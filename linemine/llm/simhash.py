@@ -1,69 +1,127 @@
-"""SimHash fingerprints of sliding windows, and a search for all of them within a Hamming radius."""
+"""SimHash fingerprints of sliding windows, and a search for all of them within a Hamming radius.
 
+A fingerprint is a row of 64-bit words. The lower the similarity that has to be found, the more.
+"""
+
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 from linemine.llm import arrays
 
-_BLOCKS = 4
-_KEYS = 1 << 16
+_BLOCK_BITS = 16
+_BLOCK_RADIUS = 2
+_KEYS = 1 << _BLOCK_BITS
+_WORD_BLOCKS = 64 // _BLOCK_BITS
+
+
+class Search(NamedTuple):
+    """How many ``words`` a fingerprint has, and how far from it others are sought.
+
+    All within ``radius`` bits are found. Further ones that turn up on the way are kept as well if
+    they lie within ``reach`` bits, and within ``word_reach`` in the word that is compared first.
+    """
+
+    words: int
+    radius: int
+    reach: int
+    word_reach: int
+
+    @classmethod
+    def for_similarity(cls, jaccard: float, recall: float) -> "Search":
+        """The narrowest search that finds the share ``recall`` of the pairs with this similarity.
+
+        A bit differs with a probability of the angle between two sets over pi (Charikar 2002).
+        """
+        if not (0 < jaccard <= 1 and 0 < recall < 1):
+            raise ValueError("the similarity must lie in (0, 1], and the recall in (0, 1)")
+        flip = math.acos(2 * jaccard / (1 + jaccard)) / math.pi
+
+        def at_most(bits: int) -> np.ndarray:
+            return np.cumsum(np.polynomial.polynomial.polypow([1 - flip, flip], bits, bits))
+
+        missed = 1 - at_most(_BLOCK_BITS).take(_BLOCK_RADIUS, mode="clip")
+        words, loss = 1, 1 - recall
+        while missed ** (words * _WORD_BLOCKS) > 0.8 * loss:
+            words += 1
+        radius = words * _WORD_BLOCKS * (_BLOCK_RADIUS + 1) - 1
+        reach = int(at_most(64 * words).searchsorted(1 - loss / 10))
+        beside_block = int(at_most(64 - _BLOCK_BITS).searchsorted(1 - loss))
+        word_reach = max(_BLOCK_RADIUS + beside_block, radius // words)
+        return cls(words, radius, max(radius, reach), word_reach)
+
+
+def widened(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A row of independent hashes for each. Zero, which serves as padding, has no bit set."""
+    factors = arrays.chain_hash([np.arange(words, dtype=np.uint64)]) | np.uint64(1)
+    return arrays.scramble(hashes[:, None] * factors)
 
 
-def running_bit_counts(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """For each prefix of ``hashes``, how often each of the 64 bits is set.
+def running_bit_counts(hashes: np.ndarray, longest: int, stride: int = 1) -> np.ndarray:
+    """For every ``stride``-th prefix of some rows of hashes, how often each bit is set.
 
     The counters are just wide enough for a window of ``longest`` hashes and are added a machine
     word at a time. They overflow into each other, but that cancels in the difference of two rows.
     """
-    bits = np.zeros((len(hashes) + 1, 64), np.min_scalar_type(longest))
-    bits[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    return np.cumsum(bits.view(np.uint64), axis=0).view(bits.dtype)
+    steps, width = len(hashes) // stride, 64 * hashes.shape[1]
+    counts = np.zeros((steps + 1, width), np.min_scalar_type(longest))
+    for phase in range(stride):
+        own = np.ascontiguousarray(hashes[phase : steps * stride : stride])
+        counts[1:] += np.unpackbits(own.view(np.uint8)).reshape(-1, width)
+    return np.cumsum(counts.view(np.uint64), axis=0).view(counts.dtype)
 
 
-def window_fingerprints(running: np.ndarray, size: int) -> np.ndarray:
-    """For each window of ``size`` hashes, the bits that most of them have set (Charikar 2002)."""
-    wide = running.view(np.uint64)
-    counts = (wide[size:] - wide[:-size]).view(running.dtype)
-    return np.packbits(counts.ravel() > size // 2).view(np.uint64)
+def majorities(earlier: np.ndarray, later: np.ndarray, sizes: int | np.ndarray) -> np.ndarray:
+    """The bits that most of the hashes between two rows of running counts have set."""
+    counts = (later.view(np.uint64) - earlier.view(np.uint64)).view(later.dtype)
+    return np.packbits(counts > sizes // 2).view(np.uint64).reshape(-1, later.shape[1] // 64)
+
+
+def window_fingerprints(running: np.ndarray, size: int, stride: int = 1) -> np.ndarray:
+    """The fingerprint of every ``stride``-th window of ``size`` hashes, a multiple of that."""
+    return majorities(running[: -(size // stride)], running[size // stride :], size)
 
 
 class HammingIndex(NamedTuple):
-    """Multi-index hashing (Norouzi et al. 2012) of 64-bit fingerprints in four blocks of 16 bits.
+    """Multi-index hashing (Norouzi et al. 2012) of fingerprints in blocks of 16 bits.
 
-    Two fingerprints within ``radius`` differ by at most ``radius // 4`` bits in some block. Each
-    is filed under all keys that near to each of its blocks, so four exact probes miss nothing.
+    Two fingerprints within a radius have a word with at most its share of the differing bits, and
+    in that a block with at most its share. Each fingerprint is filed under all keys that near to
+    each of its blocks, so one exact probe per block misses nothing.
     """
 
-    radius: int
-    fingerprints: np.ndarray
-    occupied: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
     entries: np.ndarray
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, radius: int) -> "HammingIndex":
-        keys = np.arange(_KEYS, dtype=np.uint16)
-        flips = keys[np.bitwise_count(keys) <= radius // _BLOCKS]
-        blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
-        filed = (blocks[:, :, None] ^ flips).reshape(_BLOCKS, -1)
-        sizes = np.array([np.bincount(block, minlength=_KEYS) for block in filed])
-        offsets = np.array([arrays.offsets_of(block) for block in sizes], np.int32)
-        entries = np.argsort(filed, axis=1, kind="stable") // len(flips)
-        return cls(radius, fingerprints, sizes > 0, offsets, entries.astype(np.int32))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a query and a fingerprint within the radius, by index, some repeatedly."""
-        askers, answers = [], []
-        for block, keys in enumerate(queries.view(np.uint16).reshape(-1, _BLOCKS).T):
-            asking = np.flatnonzero(self.occupied[block].take(keys))
-            keys = keys[asking].astype(np.intp)
+        keys, blocks = np.arange(_KEYS, dtype=np.uint16), fingerprints.view(np.uint16).T
+        flips = keys[np.bitwise_count(keys) <= radius // len(blocks)]
+        offsets, entries = [], []
+        for block in blocks:
+            filed = (block[:, None] ^ flips).ravel()
+            offsets.append(arrays.narrowed(arrays.offsets_of(np.bincount(filed, minlength=_KEYS))))
+            entries.append(arrays.narrowed(np.argsort(filed, kind="stable") // len(flips)))
+        return cls(fingerprints.T.copy(), np.array(offsets), np.array(entries))
+
+    def search(self, queries: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a near fingerprint, by index, some repeatedly."""
+        askers, answers, asked = [], [], queries.T.copy()
+        for block, keys in enumerate(queries.view(np.uint16).T.astype(np.intp, order="C")):
             starts = self.offsets[block].take(keys)
-            sizes = self.offsets[block].take(keys + 1) - starts
-            asking = asking.repeat(sizes)
-            filed = self.entries[block].take(arrays.ranges(starts, sizes))
-            distances = np.bitwise_count(queries.take(asking) ^ self.fingerprints.take(filed))
-            near = np.flatnonzero(distances <= self.radius)
+            sizes = self.offsets[block, 1:].take(keys) - starts
+            asking = np.flatnonzero(sizes > 0)
+            sizes = sizes.take(asking).astype(np.intp)
+            filed = self.entries[block].take(arrays.ranges(starts.take(asking), sizes))
+            word, asking = block // _WORD_BLOCKS, asking.repeat(sizes)
+            apart = np.bitwise_count(asked[word].take(asking) ^ self.words[word].take(filed))
+            near = np.flatnonzero(apart <= search.word_reach)
             askers.append(asking[near])
             answers.append(filed[near])
-        return np.concatenate(askers), np.concatenate(answers)
+        asking, filed = np.concatenate(askers), np.concatenate(answers).astype(np.intp)
+        apart = np.zeros(len(asking), np.uint16)
+        for ours, theirs in zip(asked, self.words):
+            apart += np.bitwise_count(ours.take(asking) ^ theirs.take(filed))
+        return asking[apart <= search.reach], filed[apart <= search.reach]

@@ -1,12 +1,15 @@
 """SimHash search against brute force, and made-up benchmark items planted in documents."""
 
 import math
+import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from linemine.llm.decontamination import index_benchmark
-from linemine.llm.simhash import HammingIndex, running_bit_counts, window_fingerprints
+from linemine.llm.simhash import HammingIndex, Search, running_bit_counts, window_fingerprints
 from tests.llm.support import by_id, documents, edited, odd_rows, with_clashing_columns
 from tests.support import assert_rows, frame, prose
 
@@ -21,23 +24,70 @@ def within(text: str, seed: int, before: int = 80) -> str:
     return f"{prose(seed, before)} {text} {prose(seed + 1, 50)}"
 
 
-@pytest.mark.parametrize("size", [1, 13, 255, 301])
-def test_fingerprints_are_the_majority_bits(size):
-    hashes = np.random.default_rng(size).integers(0, 2**64, 1500, np.uint64)
-    bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    majorities = (bits[at : at + size].sum(axis=0) * 2 > size for at in range(1501 - size))
-    expected = [sum(1 << int(bit) for bit in np.flatnonzero(most)) for most in majorities]
-    assert window_fingerprints(running_bit_counts(hashes, size), size).tolist() == expected
-
-
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_search_finds_exactly_the_fingerprints_within_the_radius(radius):
-    random = np.random.default_rng(radius)
-    filed = random.integers(0, 2**64, 200, np.uint64).repeat(2)
-    flips = random.random((4000, 64)) < random.random((4000, 1)) * 0.3
-    queries = random.choice(filed, 4000) ^ np.packbits(flips).view(np.uint64)
-    near = np.nonzero(np.bitwise_count(queries[:, None] ^ filed) <= radius)
-    assert set(zip(*HammingIndex.of(filed, radius).search(queries))) == set(zip(*near)) != set()
+@pytest.mark.parametrize(
+    ("size", "stride"), [(1, 1), (13, 1), (255, 1), (301, 1), (8, 4), (300, 4)]
+)
+def test_fingerprints_are_the_majority_bits(size, stride):
+    hashes = np.random.default_rng(size).integers(0, 2**64, (1500, 3), np.uint64)
+    places = np.arange(64, dtype=np.uint64)
+    bits = hashes[:, :, None] >> places & 1
+    majorities = [bits[at : at + size].sum(0) * 2 > size for at in range(0, 1501 - size, stride)]
+    found = window_fingerprints(running_bit_counts(hashes, size, stride), size, stride)
+    assert np.array_equal(found, (np.array(majorities, np.uint64) << places).sum(axis=2))
+
+
+@pytest.mark.parametrize(("words", "radius"), [(1, 0), (1, 3), (1, 6), (1, 11), (4, 47)])
+def test_search_finds_exactly_the_fingerprints_within_the_radius(words, radius):
+    draw = np.random.default_rng(radius)
+    filed = draw.integers(0, 2**64, (200, words), np.uint64).repeat(2, axis=0)
+    flips = draw.random((4000, 64 * words)) < draw.random((4000, 1)) * 0.3
+    queries = draw.choice(filed, 4000) ^ np.packbits(flips, axis=1).view(np.uint64)
+    near = np.nonzero(np.bitwise_count(queries[:, None] ^ filed).sum(axis=2) <= radius)
+    search = Search(words, radius, radius, radius // words)
+    found = HammingIndex.of(filed, radius).search(queries, search)
+    assert set(zip(*found)) == set(zip(*near)) != set()
+
+
+def test_lower_thresholds_get_wider_fingerprints():
+    searches = [Search.for_similarity(jaccard, 0.98) for jaccard in (1, 0.8, 0.6, 0.5)]
+    assert searches == sorted(set(searches)) and searches[0].words == 1
+
+
+def planted_copies(items: list[str], count: int) -> list[tuple[int, str, float]]:
+    """An item, a text with a copy that was edited on purpose, and their true best similarity."""
+    sets = [set(pairwise(text.split())) for text in items]
+    holders, planted = Counter(shingle for own in sets for shingle in own), []
+
+    def weight(shingles: set) -> float:
+        return sum(math.log((1 + len(items)) / holders.get(own, 1)) for own in shingles)
+
+    for number in range(count):
+        draw, item = random.Random(number), number % len(items)
+        words = items[item].split()
+        size, run = len(words) - 1, draw.randrange(len(words) // 2)
+        for edit in range(draw.randint(1, len(words) // (3 if number % 5 == 0 else 6))):
+            at = run + edit if number % 5 == 0 else draw.randrange(len(words))
+            words[at : at + draw.choice([1, 1, 1, 0])] = [f"new{edit}"] * draw.choice([1, 1, 1, 0])
+        text = within(" ".join(words), number, before=draw.randint(0, 70))
+        shingles = list(pairwise(text.split()))
+        spans = (set(shingles[max(at, 0) : at + size]) for at in range(1 - size, len(shingles)))
+        best = max(weight(span & sets[item]) / weight(span | sets[item]) for span in spans)
+        planted.append((item, text, best))
+    return planted
+
+
+def test_edited_copies_are_found_down_to_the_threshold(spark):
+    items = [f"{prose(n % 3, 3)} {prose(70_000 + n, 5 + n % 56)}" for n in range(168)]
+    planted = planted_copies(items, 2000)
+    index = index_benchmark(benchmark(spark, enumerate(items)), block_shingles=2000)
+    found = by_id(index.find(documents(spark, [(n, own[1]) for n, own in enumerate(planted)])))
+    copies, caught = Counter(), Counter()
+    for number, (item, _, similarity) in enumerate(planted):
+        matches, band = [match[:2] for match in found[number].matches], int(10 * similarity + 1e-8)
+        assert matches in ([], [(item, pytest.approx(similarity))] * (band >= 6))
+        copies[band], caught[band] = copies[band] + 1, caught[band] + len(matches)
+    assert copies[6] > 400 and caught[6] >= 0.95 * copies[6]
+    assert all(caught[band] >= 0.99 * copies[band] > 0 for band in (7, 8, 9))
 
 
 @pytest.mark.parametrize("block_shingles", [250_000, 150])
@@ -87,10 +137,10 @@ def test_prompt_that_all_items_share_weighs_little(spark):
     assert index.find(docs, 0.01).first().similarity == pytest.approx(common / (common + 2 * rare))
 
 
-def test_empty_tables_and_oversized_benchmarks(spark):
+def test_empty_tables_and_an_item_without_id(spark):
     nothing, some = benchmark(spark, []), benchmark(spark, ITEMS.items())
     found = index_benchmark(nothing).find(documents(spark, [(1, "a b")]))
     assert_rows(found, [(1, False, 0.0, [])])
     assert index_benchmark(some).find(documents(spark, [])).isEmpty()
-    with pytest.raises(ValueError, match="max_shingles"):
-        index_benchmark(some, max_shingles=100)
+    unnamed = index_benchmark(benchmark(spark, [(None, "a b")]))
+    assert unnamed.find(documents(spark, [(1, "a b")])).first().matches == [(None, 1.0, 0, 2)]
