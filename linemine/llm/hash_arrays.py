@@ -3,21 +3,18 @@
 A hash's high bits choose a shard file and a bucket in it, and its low 32 bits are stored, in order.
 Rows of counts repeat, so an entry holds only the number of its row, and the entries that have the
 commonest row are kept apart and hold nothing. That makes under five bytes an entry. About one
-search in 130 million for an absent hash finds a wrong entry.
+search in 130 million for an absent hash finds a wrong entry, unless hashes are stored ``whole``.
 """
 
-import os
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark import SparkFiles
 
 from linemine.llm import arrays
-from linemine.storage import task_filesystem
+from linemine.llm.arrays import narrowed
+from linemine.llm.mapped import map_arrays, write_arrays
 
 _BUCKET_ENTRIES = 16
 # A process may usually hold about 65,000 mappings, for all its readers together.
@@ -26,30 +23,13 @@ _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def narrowed(values: np.ndarray) -> np.ndarray:
-    """Non-negative integers in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
-
-
-def _mappable(uri: str) -> str:
-    """A local path to a file. From a remote store, each executor fetches it once."""
-    fs, path = task_filesystem(uri)
-    if isinstance(fs, arrow_fs.LocalFileSystem):
-        return path
-    local = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, uri).hex)
-    if not os.path.exists(local):
-        draft = os.path.abspath(f"{local}.{uuid.uuid4().hex}")
-        arrow_fs.copy_files(path, draft, source_filesystem=fs)
-        os.replace(draft, local)
-    return local
-
-
 @dataclass(frozen=True)
 class HashArrays:
     """The files ``<prefix>-<shard>.arrow``."""
 
     prefix: str
     shards: int
+    whole: bool = False
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> _HALF) * np.uint64(self.shards) >> _HALF
@@ -58,6 +38,9 @@ class HashArrays:
         within_shard = (hashes >> _HALF) * np.uint64(self.shards) & _LOW_HALF
         return within_shard * np.uint64(buckets) >> _HALF
 
+    def _remainders(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes if self.whole else hashes.astype(np.uint32)
+
     def _file(self, shard: int) -> str:
         return f"{self.prefix}-{shard:06d}.arrow"
 
@@ -65,15 +48,15 @@ class HashArrays:
         """Where each bucket starts, the hashes' remainders, and the order that they were put in."""
         buckets = 1 + len(hashes) // _BUCKET_ENTRIES
         homes = self._bucket_of(hashes, buckets)
-        order = np.argsort(homes << _HALF | hashes & _LOW_HALF)
+        order = np.argsort(hashes if self.whole else homes << _HALF | hashes & _LOW_HALF)
         starts = arrays.offsets_of(np.bincount(homes.view(np.int64), minlength=buckets))
-        return starts, hashes.astype(np.uint32)[order], order
+        return starts, self._remainders(hashes)[order], order
 
     def _search(self, starts: np.ndarray, remainders: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Each hash's place among the remainders, counted from 1, or 0 if it is absent."""
         if not len(remainders):
             return np.zeros(len(hashes), np.int64)
-        homes, wanted = self._bucket_of(hashes, len(starts) - 1), hashes.astype(np.uint32)
+        homes, wanted = self._bucket_of(hashes, len(starts) - 1), self._remainders(hashes)
         at, end = (starts.take(homes.view(np.int64) + i).astype(np.int32) for i in (0, 1))
         for power in reversed(range(int((end - at).max(initial=0)).bit_length())):
             probe = np.minimum(at + (1 << power), end - 1)
@@ -81,7 +64,7 @@ class HashArrays:
         return (at + 1) * ((at < end) & (remainders.take(at, mode="clip") == wanted))
 
     def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
-        """Store a shard. It gets its name when it is whole, so a task may be retried or doubled."""
+        """Store a shard of distinct hashes."""
         kinds = pa.array(arrays.chain_hash(columns)).dictionary_encode().indices.to_numpy()
         ranks = np.argsort(np.argsort(-np.bincount(kinds, minlength=1), kind="stable"))
         codes, rows = ranks[kinds] + 1, np.zeros((len(ranks) + 1, len(columns)), np.uint64)
@@ -90,34 +73,20 @@ class HashArrays:
         *usual, _ = self._sorted(hashes[codes == 1])
         *other, order = self._sorted(hashes[codes > 1])
         parts = (*usual, *other, np.append(0, codes[codes > 1][order]), rows)
-        fs, path = task_filesystem(self._file(shard))
-        draft = f"{path}.{uuid.uuid4().hex}"
-        with fs.open_output_stream(draft) as stream:
-            for part in parts:
-                stream.write(bytes(-stream.tell() % 64))
-                pa.ipc.write_tensor(pa.Tensor.from_numpy(narrowed(part)), stream)
-        fs.move(draft, path)
-
-    def _mapped(self, shard: int) -> list[np.ndarray]:
-        parts = []
-        with pa.memory_map(_mappable(self._file(shard))) as stream:
-            for _ in range(6):
-                stream.seek(-stream.tell() % 64, os.SEEK_CUR)
-                parts.append(pa.ipc.read_tensor(stream).to_numpy())
-        return parts
-
-    def reader(self, decode: Callable = np.asarray) -> Callable[[np.ndarray], np.ndarray]:
+        write_arrays(self._file(shard), map(narrowed, parts))
+
+    def reader(self, decode: Callable = np.asarray, keep: bool = True) -> Callable:
         """A function from one or more hashes to their decoded rows. An absent one's row is zeros.
 
-        Shards are mapped when first needed, and workers of one machine share the mapped pages.
+        Shards are mapped when first needed. Unless it is to ``keep`` them, it holds one at a time.
         """
         opened: dict[int, tuple] = {}
 
         def search(shard: int, hashes: np.ndarray) -> np.ndarray:
             if shard not in opened:
-                if len(opened) == _MAPPED_SHARDS:
+                if len(opened) == (_MAPPED_SHARDS if keep else 1):
                     opened.popitem()
-                *index, rows = self._mapped(shard)
+                *index, rows = map_arrays(self._file(shard), keep)
                 opened[shard] = (*index, decode(rows))
             *index, codes, rows = opened[shard]
             found = codes.take(self._search(*index[2:], hashes))

@@ -2,7 +2,8 @@
 
 Spark counts every n-gram of the training texts; none is pruned. The counts lie in sorted hash
 arrays on shared storage, which the scoring tasks memory-map, so the model is never collected or
-broadcast and scoring shuffles nothing.
+broadcast and scoring shuffles nothing. If the model is too large for every machine to map, the
+look-ups go to the tasks that map their shards instead, with the same scores.
 """
 
 import json
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linemine import storage
 from linemine.llm import arrays
 from linemine.llm.hash_arrays import HashArrays
-from linemine.llm.ngram_counts import Stream, count_ngrams, count_words
+from linemine.llm.ngram_counts import Stream, count_ngrams, count_words, row_width
+from linemine.llm.routed import map_with_lookups
 from linemine.llm.texts import id_and_text, map_documents
 from linemine.session import task_count, use_all_cores
 
@@ -42,7 +44,7 @@ def discounts(totals: list[int]) -> np.ndarray:
 
 
 def _vocabulary(folder: str, shards: int) -> HashArrays:
-    return HashArrays(f"{folder}/words", shards)
+    return HashArrays(f"{folder}/words", shards, whole=True)
 
 
 def _levels(folder: str, order: int, shards: int) -> list[HashArrays]:
@@ -99,7 +101,16 @@ class KneserNeyModel:
             logs[start:end] = np.log10(self._probabilities(window, levels)[lead:])
         return logs
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def _scores(self, texts: pa.Array, readers: list[Callable]) -> list[np.ndarray]:
+        stream = Stream.of(texts, readers[0], len(self.totals))
+        add_one = np.log10((stream.counts + 1) / (self.tokens + self.distinct_tokens + 1))
+        logs = self._log_probabilities(stream, readers[1:])
+        per_token = (True, stream.counts[stream.codes] > 0, add_one[stream.codes], logs)
+        is_token = stream.codes > 0
+        sums = [arrays.run_sums(part * is_token, stream.offsets) for part in per_token]
+        return [*sums, 10 ** (-sums[-1] / sums[0])]
+
+    def score(self, docs: DataFrame, *, mapped_tokens: int = 2_000_000_000) -> DataFrame:
         """For each input row, ``doc_id`` and the log10 probability of its text as ``score``.
 
         Tokens are the words between ASCII white space, with A-Z lowered, and then one end token,
@@ -107,23 +118,25 @@ class KneserNeyModel:
         among them, the ``perplexity``, and as ``base_score`` the log10 probability under an add-one
         unigram model. Texts of any length are read whole. Other columns are ignored, whatever their
         names, and an empty table gives no rows.
+
+        A model takes about five bytes per training token. With more than ``mapped_tokens`` of them,
+        no task maps more than one shard of a table at a time, but texts and look-ups are shuffled.
         """
         order, readers = len(self.totals), []
+        words = _vocabulary(self.folder, self.word_shards), 2, np.asarray
+        grams = [
+            (level, row_width(n, order), partial(self._weights, n))
+            for n, level in enumerate(_levels(self.folder, order, self.gram_shards), 1)
+        ]
+        added = "n_tokens long, n_known long, base_score double, score double, perplexity double"
+        if self.tokens > mapped_tokens:
+            return map_with_lookups(docs, [[words], grams], self._scores, added, _SLICE_BYTES)
 
         def derive(texts: pa.Array) -> list[np.ndarray]:
             if not readers:
-                readers.append(_vocabulary(self.folder, self.word_shards).reader())
-                for n, level in enumerate(_levels(self.folder, order, self.gram_shards), 1):
-                    readers.append(level.reader(partial(self._weights, n)))
-            stream = Stream.of(texts, readers[0], order)
-            add_one = np.log10((stream.counts + 1) / (self.tokens + self.distinct_tokens + 1))
-            logs = self._log_probabilities(stream, readers[1:])
-            per_token = (True, stream.counts[stream.codes] > 0, add_one[stream.codes], logs)
-            is_token = stream.codes > 0
-            sums = [arrays.run_sums(part * is_token, stream.offsets) for part in per_token]
-            return [*sums, 10 ** (-sums[-1] / sums[0])]
+                readers.extend(table.reader(decode) for table, _, decode in (words, *grams))
+            return self._scores(texts, readers)
 
-        added = "n_tokens long, n_known long, base_score double, score double, perplexity double"
         return map_documents(docs, derive, added, _SLICE_BYTES)
 
 

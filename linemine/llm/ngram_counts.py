@@ -2,11 +2,15 @@
 
 Counts are summed within a task before they are shuffled, and an n-gram's shard depends on all its
 words, so neither a common word nor a much-copied text makes a shard large. They travel as one
-compressed packet for each task and shard, at a tenth of the size of a row for each n-gram.
+compressed packet for each task and shard, at a tenth of the size of a row for each n-gram. With
+many shards such packets would be tiny, so they are then addressed to a range of shards and split on
+the way.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linemine.llm import arrays
-from linemine.llm.hash_arrays import HashArrays, narrowed
+from linemine.llm.arrays import narrowed
+from linemine.llm.hash_arrays import HashArrays
 from linemine.llm.texts import Terms, text_slices, words
 
 START, UNKNOWN, _FIRST_WORD = range(3)
@@ -26,6 +31,7 @@ _END_HASH = 0
 _SLICE_BYTES = 8 << 20
 _WORDS_AT_ONCE = 1 << 20
 _GRAMS_AT_ONCE = 1 << 21
+_MOST_ADDRESSES = 128
 _PACKET = pa.schema(
     {
         "shard": pa.int32(),
@@ -73,15 +79,24 @@ def _summed(hashes: np.ndarray, order: np.ndarray, keys: Columns, values: Column
     return hashes[firsts], [key[firsts] for key in keys], sums
 
 
-def _send(target: HashArrays, keys: Columns, values: Columns, hashes=None) -> list[dict]:
-    """Packets for the shards of ``target``. Each byte of a column is compressed by itself."""
+def _spans(shards: int) -> list[int]:
+    """How many shards one address stands for at each stop of a packet's way, down to 1."""
+    stops = max(math.ceil(math.log(shards, _MOST_ADDRESSES)), 1)
+    return [math.ceil(shards ** (1 / stops)) ** stop for stop in reversed(range(stops))]
+
+
+def _send(
+    target: HashArrays, keys: Columns, values: Columns, hashes=None, stop: int = 0
+) -> list[dict]:
+    """Packets towards the shards of ``target``. Each byte of a column is compressed by itself."""
     hashes = arrays.chain_hash(keys) if hashes is None else hashes
+    span = np.uint64(_spans(target.shards)[stop])
     # Ordering a packet by its first two columns makes much of them compress away.
-    place = target.shard_of(hashes)
+    place = target.shard_of(hashes) // span
     for column, bits in ((keys[0], 20), (keys[1 % len(keys)] >> 8, 12), (hashes, 10)):
         place = place << bits | column.astype(np.uint64) & (1 << bits) - 1
     hashes, keys, values = _summed(hashes, np.argsort(place), keys, values)
-    shards, codec = target.shard_of(hashes), pa.Codec("zstd", 1)
+    shards, codec = target.shard_of(hashes) // span * span, pa.Codec("zstd", 1)
 
     def planes(column: np.ndarray) -> list[bytes]:
         shifts = range(0, int(column.max()).bit_length(), 8)
@@ -115,6 +130,26 @@ def _map(texts: DataFrame, packets_of: Callable[[Iterator[pa.Array]], Iterator[l
     return texts.mapInArrow(emit, from_arrow_schema(_PACKET))
 
 
+def _relayed(packets: DataFrame, shards: int, resend: Callable[[pa.Table, int], list]) -> DataFrame:
+    """Merge the packets for a range of shards and ``resend`` them, until each is for one shard.
+
+    A range has as many tasks as shards, so a task handles about one shard's worth.
+    """
+    for stop, span in enumerate(_spans(shards)[:-1], 1):
+        way = F.expr(f"shard - shard % {span} + spark_partition_id() % {span}")
+        dealt = packets.withColumn("way", way).repartitionById(shards, "way").groupBy("way")
+        packets = dealt.applyInArrow(_relay(resend, stop), from_arrow_schema(_PACKET))
+    return packets
+
+
+def _relay(resend: Callable[[pa.Table, int], list], stop: int) -> Callable[[pa.Table], pa.Table]:
+    def apply(own: pa.Table) -> pa.Table:
+        totals = own.select(["shard", "totals"]).drop_null().to_pylist()
+        return pa.Table.from_pylist(resend(own, stop) + totals, _PACKET)
+
+    return apply
+
+
 def _reduce(packets: DataFrame, shards: int, merge: Callable[[int, pa.Table], list]) -> DataFrame:
     """Call ``merge`` for every shard, also for one that was sent nothing."""
 
@@ -155,14 +190,24 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
         vocabulary.write(shard, hashes[ranking], [counts[ranking], ids])
         return [{"totals": [int(counts.sum()), len(counts)]}]
 
-    return tuple(_grand_totals(_reduce(_map(texts, packets_of), vocabulary.shards, merge), 2))
+    def resend(packets: pa.Table, stop: int) -> list[dict]:
+        hashes, counts = _received(packets, 2)
+        return _send(vocabulary, [hashes], [counts], hashes.astype(np.uint64), stop)
+
+    packets = _relayed(_map(texts, packets_of), vocabulary.shards, resend)
+    return tuple(_grand_totals(_reduce(packets, vocabulary.shards, merge), 2))
+
+
+def row_width(n: int, order: int) -> int:
+    """How many values an n-gram has in a model of the given order."""
+    return 1 if n == order else 5
 
 
 def _merger(levels: Sequence[HashArrays], n: int) -> Callable[[int, pa.Table], list[dict]]:
     """Store a shard of n-grams, and send on what they say about their prefixes and suffixes."""
 
     def merge(shard: int, packets: pa.Table) -> list[dict]:
-        columns = _received(packets, n + (1 if n == len(levels) else 5))
+        columns = _received(packets, n + row_width(n, len(levels)))
         hashes = arrays.chain_hash(columns[:n])
         hashes, ids, values = _summed(hashes, np.argsort(hashes), columns[:n], columns[n:])
         # Two start symbols are mere padding, which hands its plain count to the shorter n-gram.
@@ -201,7 +246,12 @@ def count_ngrams(
                 grams = [ids[ends - back] for back in reversed(range(len(levels)))]
                 yield _send(levels[-1], grams, [np.ones(len(ends), np.uint8)])
 
+    def resend(n: int, packets: pa.Table, stop: int) -> list[dict]:
+        columns = _received(packets, n + row_width(n, len(levels)))
+        return _send(levels[n - 1], columns[:n], columns[n:], stop=stop)
+
     packets = _map(texts, packets_of)
     for n in range(len(levels), 0, -1):
+        packets = _relayed(packets, levels[n - 1].shards, partial(resend, n))
         packets = _reduce(packets, levels[n - 1].shards, _merger(levels, n))
     return np.reshape(_grand_totals(packets, TOTALS * len(levels)), (-1, TOTALS)).tolist()

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyarrow import fs as arrow_fs
+from pyspark import SparkFiles
 
-from linemine.llm import hash_arrays, kneser_ney, ngram_counts
+from linemine.llm import kneser_ney, mapped, ngram_counts
 from linemine.llm.hash_arrays import HashArrays
 from linemine.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_rows, words_of
@@ -95,6 +97,34 @@ def test_texts_longer_than_a_window_are_counted_and_scored_whole(spark, monkeypa
     assert scores == pytest.approx(list(map(textbook.score, TRAINING)))
 
 
+def test_relayed_counts_and_routed_lookups_equal_the_textbook(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_MOST_ADDRESSES", 2)
+    monkeypatch.setattr(kneser_ney, "_SLICE_BYTES", 2000)
+    model = fit_kneser_ney(documents(spark, enumerate(TRAINING)), shard_tokens=300)
+    assert len(ngram_counts._spans(model.gram_shards)) == 3
+    texts = [*TRAINING, *map(babble, range(100, 120)), *ODD_TEXTS]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    routed = sorted(model.score(docs, mapped_tokens=0).collect())
+    assert_rows(model.score(docs), routed)
+    expected = list(map(Textbook(TRAINING, 3).score, texts))
+    assert [row.score for row in routed[1:]] == pytest.approx(expected)
+    assert model.score(documents(spark, []), mapped_tokens=0).isEmpty()
+
+
+@pytest.mark.parametrize("shards", [78, 78_000, 4_000_000])
+def test_packets_stay_large_however_many_shards_there_are(shards):
+    grams = list(np.random.default_rng(0).integers(0, 5000, (3, 100_000), np.uint16))
+    packets = ngram_counts._send(HashArrays("", shards), grams, [np.ones(100_000, np.uint8)])
+    assert 1 < len(packets) <= 128
+
+
+def test_words_whose_hashes_differ_in_one_bit_are_told_apart(tmp_path):
+    table = HashArrays(f"file:{tmp_path}/table", 1, whole=True)
+    hashes = np.uint64(5) + (np.arange(4, dtype=np.uint64) << np.uint64(32))
+    table.write(0, hashes[1:3], [np.array([7, 9], np.uint64)])
+    assert table.reader()(hashes).ravel().tolist() == [0, 7, 9, 0]
+
+
 def test_stored_model_scores_odd_rows_in_another_run(spark, tmp_path):
     docs = documents(spark, odd_rows())
     model = fit_kneser_ney(docs, str(tmp_path))
@@ -116,7 +146,7 @@ def test_model_of_nothing_gives_probability_one(spark):
 def test_hash_arrays_return_what_was_stored(spark, tmp_path, monkeypatch, remote):
     if remote:
         store = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
-        monkeypatch.setattr(hash_arrays, "task_filesystem", lambda uri: (store, uri.split("/")[-1]))
+        monkeypatch.setattr(mapped, "task_filesystem", lambda uri: (store, uri.split("/")[-1]))
     hashes = np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64)
     rows = np.column_stack((hashes % 7, hashes >> 20))
     table = HashArrays(f"file:{tmp_path}/table", 5)
@@ -124,4 +154,7 @@ def test_hash_arrays_return_what_was_stored(spark, tmp_path, monkeypatch, remote
     for shard in [0, *range(5)]:
         own = stored & (table.shard_of(hashes) == shard)
         table.write(shard, hashes[own], list(rows[own].T))
+    copies = set(Path(SparkFiles.getRootDirectory()).iterdir())
+    assert np.array_equal(table.reader(keep=False)(hashes), rows * stored[:, None])
+    assert set(Path(SparkFiles.getRootDirectory()).iterdir()) == copies
     assert np.array_equal(table.reader()(hashes), rows * stored[:, None])
