@@ -6,12 +6,11 @@ packed b-bit signatures are screened, and those that look alike are confirmed on
 Pairs are never listed. A bucket's members are first compared with one *pivot*, which joins a group
 of any size with one comparison each. Only members that are then still in different groups are
 compared with each other, in tiles that return just enough links to connect what belongs together.
-So no bucket is capped, and no link that matters is skipped.
+Where many are left, an exact prefix filter splits them first. So no bucket is capped, and no link
+that matters is skipped.
 """
 
 import math
-from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from linemine import storage
 from linemine.llm import arrays
 from linemine.llm.minhash import SKETCH, MinHash, intersection_sizes
+from linemine.llm.prefix_filter import ROW_COST, prefix_groups
 from linemine.llm.texts import Terms, id_and_text, map_documents, map_texts
 from linemine.llm.tiles import Side, compare_in_tiles, with_slices
 from linemine.operators.graph import connected_components, least_linked
@@ -33,15 +33,18 @@ _SHINGLES_PER_PLACE = 1024
 _LONERS = np.iinfo(np.int64).min
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    return storage.materialize(rows, "near-duplicates")
+
+
 @dataclass(frozen=True)
 class _Linker:
-    """Links the ``nodes`` of a corpus. ``store`` keeps a table until the work is done."""
+    """Links the ``nodes`` of a corpus."""
 
     docs: DataFrame
     nodes: DataFrame
     minhash: MinHash
     tile: int
-    store: Callable[[DataFrame], DataFrame]
 
     def screen(self, groups: DataFrame) -> DataFrame:
         """Keep the members that look like one on their group's other side, in another component.
@@ -78,7 +81,7 @@ class _Linker:
 
     def confirm(self, groups: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that connect what the truly similar left and right members connect."""
-        minhash, groups = self.minhash, self.store(groups)
+        minhash, groups = self.minhash, _store(groups)
 
         def compare(left: Side, right: Side) -> tuple[np.ndarray, np.ndarray]:
             sets = (Terms(side["set"], arrays.offsets_of(side["size"])) for side in (left, right))
@@ -97,7 +100,7 @@ class _Linker:
         A member's ``own`` shingles, which no other has, enlarge a union but no intersection. A
         loner has so many that it falls short with any partner that has as many, so no two match.
         """
-        sets = self.store(self.full_sets(members))
+        sets = _store(self.full_sets(members))
         holders = sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
         private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
         sums = "count(size) AS texts", "sum(size) AS size", "count(shingle) AS own"
@@ -118,7 +121,7 @@ class _Linker:
 
     def unsettled(self, members: DataFrame) -> DataFrame:
         """The buckets with several components, and their furthest-reaching member as ``pivot``."""
-        members = self.store(members)
+        members = _store(members)
         slices = members.groupBy("bucket", "slice").agg(
             F.max(F.struct("reach", "node", "component")).alias("best"),
             F.min("component").alias("low"),
@@ -128,7 +131,7 @@ class _Linker:
         mixed = (F.min("low").over(whole) < F.max("high").over(whole)).alias("mixed")
         slices = slices.select("bucket", "slice", F.max("best").over(whole).alias("pivot"), mixed)
         open_slices = slices.where("mixed").drop("mixed").hint("merge")
-        return self.store(members.join(open_slices, ["bucket", "slice"]))
+        return _store(members.join(open_slices, ["bucket", "slice"]))
 
     def links(self) -> DataFrame:
         """Links ``a``, ``b`` that connect all near duplicates among the nodes."""
@@ -141,7 +144,7 @@ class _Linker:
                 "stack(2, pivot.node, pivot.component, true, node, component, false)"
                 " AS (node, component, is_left)",
             )
-            found = self.confirm(self.screen(self.store(stars.distinct())))
+            found = self.confirm(self.screen(_store(stars.distinct())))
             components = connected_components(found if links is None else found.union(links))
             links = components.toDF("a", "b")
             rest = members.where("node != pivot.node").join(components, "node", "left")
@@ -157,13 +160,29 @@ class _Linker:
             # Further pivots pay only while much is left and each takes a good part of it away.
             if work <= size * self.tile or work > 0.75 * earlier:
                 break
-        sides = F.explode(F.when(outside, F.lit([False, True])).otherwise(F.lit([False])))
+        groups = self.last_groups(members.withColumn("is_left", outside), size, work)
+        sides = F.explode(F.when(F.col("is_left"), F.lit([False, True])).otherwise(F.lit([False])))
+        return links.union(self.confirm(self.screen(groups.withColumn("is_left", sides))))
+
+    def last_groups(self, members: DataFrame, size: int, work: float) -> DataFrame:
+        """Groups in which those that are left meet: their buckets, unless that is much ``work``.
+
+        A pair meets in every bucket that it shares. Splitting by rare shingles instead costs a row
+        for each shingle, but never leaves more than one meeting of everyone with everyone.
+        """
+        if work > ROW_COST * size:
+            nodes = members.select("node", "component").distinct().hint("merge")
+            shingles = self.nodes.join(nodes, "node").agg(F.sum("n_shingles")).first()[0]
+            if work > ROW_COST * shingles:
+                sets = self.full_sets(members).join(nodes, "node")
+                groups, cost = prefix_groups(sets, self.minhash.threshold)
+                if cost < work:
+                    return groups.withColumn("key", F.col("group"))
         # Buckets with one pivot have much the same members, whose sets should travel only once.
-        groups = members.select("bucket", "pivot.node", "node", "component", sides)
-        groups = groups.toDF("group", "key", "node", "component", "is_left")
-        return links.union(self.confirm(self.screen(groups)))
+        return members.selectExpr("bucket group", "pivot.node key", "node", "component", "is_left")
 
 
+@storage.stored("duplicate-groups")
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile: int = 512) -> DataFrame:
     """For each input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -173,27 +192,21 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile: int
     that share an id are one document with all their texts. Texts of any length are read whole.
     Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
-    with ExitStack() as tables:
-
-        def store(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(storage.materialized(rows, "near-duplicates"))
-
-        sketches = store(map_documents(docs, minhash.sketch, SKETCH))
-        usable = sketches.withColumnRenamed("doc_id", "node").dropna().where("n_shingles > 0")
-        equal = usable.groupBy("content").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-        marked = lookup(usable, equal.where("n > 1").drop("n"), "content")
-        firsts = store(marked.where("node = first").distinct())
-        nodes = marked.where("first IS NULL").unionByName(firsts)
-        links = _Linker(docs, nodes, minhash, tile, store).links()
-        copies = marked.where("node != first").select("node", "first")
-        components = connected_components(links.union(copies)).toDF("doc_id", "root")
-        result = sketches.join(components, "doc_id", "left").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(root, doc_id) AS component_id",
-            "coalesce(root = doc_id, true) AS kept",
-        )
-        return storage.materialize(result, "duplicate-groups")
+    sketches = _store(map_documents(docs, minhash.sketch, SKETCH))
+    usable = sketches.withColumnRenamed("doc_id", "node").dropna().where("n_shingles > 0")
+    equal = usable.groupBy("content").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    marked = lookup(usable, equal.where("n > 1").drop("n"), "content")
+    firsts = _store(marked.where("node = first").distinct())
+    nodes = marked.where("first IS NULL").unionByName(firsts)
+    links = _Linker(docs, nodes, minhash, tile).links()
+    copies = marked.where("node != first").select("node", "first")
+    components = connected_components(links.union(copies)).toDF("doc_id", "root")
+    return sketches.join(components, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(root, doc_id) AS component_id",
+        "coalesce(root = doc_id, true) AS kept",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -1,12 +1,14 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from linemine.llm import arrays
+from linemine.llm import arrays, prefix_filter
 from linemine.llm import minhash as module
 from linemine.llm.minhash import MinHash
 from linemine.llm.near_duplicates import _Linker, drop_near_duplicates, near_duplicates
@@ -62,6 +64,50 @@ def test_pages_that_share_only_a_template_are_never_compared_with_each_other(spa
     assert max(sizes) == 2
 
 
+def template_pages(count: int, fillers: int, ragged: bool = False) -> list[tuple]:
+    """Pages of one template, with six slots that each take one of some three-word fillers."""
+    draw, template = random.Random(count), prose(0, 80)
+
+    def slot(number: int) -> str:
+        filler = draw.randrange(fillers)
+        words = [f"s{number}f{filler}w{n}" for n in range(3 + ragged * (filler % 5 - 2))]
+        return " ".join([f"slot{number}", *words])
+
+    return [(n, " ".join([template, *map(slot, range(6))])) for n in range(count)]
+
+
+def test_a_crowd_of_template_pages_is_split_without_losing_a_link(spark, monkeypatch):
+    compared, screen = [], _Linker.screen
+
+    def watched(linker, groups):
+        pairs = F.expr("count_if(is_left) * count_if(NOT is_left) AS pairs")
+        compared.append(groups.groupBy("group").agg(pairs).agg(F.sum("pairs")).first()[0] or 0)
+        return screen(linker, groups)
+
+    monkeypatch.setattr(_Linker, "screen", watched)
+    rows, minhash = template_pages(8000, 30), MinHash(2)
+    found = near_duplicates(documents(spark, rows), minhash).select("doc_id", "component_id")
+    sets = minhash.sets(pa.array(text for _, text in rows))
+    shared = module.intersection_sizes(sets, sets)
+    links = np.argwhere(9 * shared >= 4 * 2 * 103).tolist()
+    assert set(sets.sizes) == {103} and len(links) > len(rows) + 500
+    assert_rows(found, least_reachable(range(8000), links).items())
+    assert sum(compared) < 8000 * 7999 / 2 / 10
+
+
+def test_prefix_groups_hold_every_similar_pair_of_unequal_sets(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "ROW_COST", 1)
+    sets = MinHash(2).sets(pa.array(text for _, text in template_pages(500, 12, ragged=True)))
+    rows = [(n, n // 2, size, sets.of(n).view(np.int64)) for n, size in enumerate(sets.sizes)]
+    table = frame(spark, rows, "node long, component long, size long, set array<long>")
+    groups, cost = prefix_filter.prefix_groups(table, 0.8)
+    met = groups.where("is_left").join(groups.toDF("group", "other", "c", "l"), "group")
+    met = {frozenset(row) for row in met.select("node", "other").collect()}
+    similar = 9 * module.intersection_sizes(sets, sets) >= 4 * (sets.sizes[:, None] + sets.sizes)
+    wanted = {frozenset((a, b)) for a, b in np.argwhere(similar).tolist() if a // 2 != b // 2}
+    assert len(wanted) > 100 and wanted <= met and cost < 500 * 500 / 2
+
+
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     edge = [(10 * n + k, prose(n, size)) for n in range(20) for k, size in enumerate([41, 51, 64])]
     twice = [(7000, prose(70, 30)), (7000, prose(71, 30)), (7001, prose(71, 31)), (7002, "X")]
