@@ -15,6 +15,7 @@ from linemine.llm import arrays
 
 _KMEANS_STEPS = 10
 _TRIALS = 4000
+_CODE_BITS = 128
 _ROWS_AT_ONCE = 2048
 
 
@@ -25,13 +26,27 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors of any lengths as unit rows of one width, which serves only to choose their cells."""
+def _folded(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors of any lengths as unit rows of one width, which serves only to find candidates.
+
+    Entries beyond the width are added to random places with random signs, which about keeps angles.
+    """
     values, offsets = arrays.flattened(vectors)
-    sizes = np.minimum(np.diff(offsets), width)
-    rows = np.zeros((len(sizes), width))
-    rows[np.arange(width) < sizes[:, None]] = values[arrays.ranges(offsets[:-1], sizes)]
-    return unit_rows(rows)
+    owners = arrays.owners_of(offsets)
+    places = np.arange(len(values)) - offsets[owners]
+    values = values / np.maximum.reduceat(np.abs(values.astype(float)), offsets[:-1])[owners]
+    beyond = np.flatnonzero(places >= width)
+    hashes = arrays.chain_hash([places[beyond].view(np.uint64)]).view(np.int64)
+    places[beyond], values[beyond] = hashes % width, values[beyond] * np.sign(hashes)
+    rows = np.bincount(owners * width + places, values, len(vectors) * width)
+    return unit_rows(rows.reshape(-1, width))
+
+
+def code_radius(cosine: float) -> int:
+    """In how many bits the codes of two vectors with this cosine differ, bar one pair in 1,000."""
+    flip = math.acos(cosine) / math.pi
+    chances = np.polynomial.polynomial.polypow([1 - flip, flip], _CODE_BITS, _CODE_BITS)
+    return int(np.cumsum(chances).searchsorted(0.999))
 
 
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
@@ -77,13 +92,19 @@ class MultiIndex:
             visited[each, row] += 1
             frontier[each, row] = rows[each, row] + columns[each, column + 1]
 
-    def cells(self, vectors: pa.Array) -> pa.Array:
-        """For each vector, the cells that it visits, beginning with its own."""
-        width, found = self.first.shape[1] + self.second.shape[1], []
+    def describe(self, vectors: pa.Array) -> pa.StructArray:
+        """The ``cells`` that each vector visits, its own first, and its code, ``high`` and ``low``.
+
+        A code has a bit for the side of each of some random planes that the vector lies on.
+        """
+        width, cells, codes = self.first.shape[1] + self.second.shape[1], [], []
+        planes = np.random.default_rng(0).standard_normal((width, _CODE_BITS))
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            some = _padded(vectors[start : start + _ROWS_AT_ONCE], width)
-            found.append(np.column_stack(list(islice(self.traverse(some), self.visits))))
-        return arrays.matrix_array(np.concatenate(found))
+            some = _folded(vectors[start : start + _ROWS_AT_ONCE], width)
+            cells.append(np.column_stack(list(islice(self.traverse(some), self.visits))))
+            codes.append(np.packbits(some @ planes > 0, axis=1).view(np.int64))
+        columns = [arrays.matrix_array(np.concatenate(cells)), *np.concatenate(codes).T]
+        return pa.StructArray.from_arrays(columns, ["cells", "high", "low"])
 
 
 def fit_multi_index(sample: pa.Array, size: int, cosine: float, recall: float) -> MultiIndex:
@@ -94,7 +115,7 @@ def fit_multi_index(sample: pa.Array, size: int, cosine: float, recall: float) -
     """
     if len(sample) < 2:
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)), 1, 1.0)
-    points = _padded(sample, max(2, int(np.median(sample.value_lengths().to_numpy()))))
+    points = _folded(sample, max(2, int(np.median(sample.value_lengths().to_numpy()))))
     fitting, tuning = points[::2], points[1::2]
     size = max(1, min(size, len(fitting) // 8))
     first, second = (_kmeans(half, size) for half in np.array_split(fitting, 2, axis=1))

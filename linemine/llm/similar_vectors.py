@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings, found through an inverted multi-index.
 
 Equal vectors become one node with a weight. Every node *resides* in its nearest cell and *visits*
-the next nearest ones, where it is compared exactly with the residents. Of two cells only the lower
-visits the higher, so no pair is counted twice.
+the next nearest ones, where it meets the residents. Of two cells only the lower visits the higher,
+so no pair is counted twice. A visit carries an id and a 16-byte code. Only a node whose code is
+near another's has its vector fetched, to be compared exactly.
 
 Pairs are never listed: a tile returns each node's number of links and one link to stand for them.
 In a crowded cell, the *core* within half the threshold's angle of an anchor is all linked by the
@@ -10,7 +11,6 @@ triangle inequality, so a cloud of near copies is counted without comparing its
 """
 
 import math
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
-from linemine.llm.multi_index import MultiIndex, fit_multi_index, unit_rows
+from linemine.llm.multi_index import MultiIndex, code_radius, fit_multi_index, unit_rows
 from linemine.llm.tiles import Side, compare_in_tiles
 from linemine.operators.graph import connected_components, least_linked
-from linemine.operators.joins import lookup
+from linemine.operators.joins import lookup, measured
 
 _USABLE = """node IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
+# A tile of codes has so many times the rows of a tile of vectors on each side.
+_CODES_PER_VECTOR = 8
+_CODE_ROWS = 64
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    return storage.materialize(rows, "similar-vectors")
 
 
 def _dot(a: str, b: str) -> Column:
@@ -44,10 +51,12 @@ def _visits(nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
     """A row for each node and ``group`` (a cell of a label) that it resides in or visits."""
     each = nodes.selectExpr("*", "explode(filter(cells, cell -> cell >= cells[0])) AS cell")
     group = "struct(label, size(vector) AS width, cell) AS group"
-    visits = each.selectExpr(group, "node", "weight", "vector", "cell = cells[0] AS resides")
-    anchor = F.min_by(F.struct("node", "vector"), F.xxhash64("node")).alias("anchor")
+    own = "node", "weight", "vector", "high", "low"
+    visits = each.selectExpr(group, *own, "cell = cells[0] AS resides")
+    anchor = F.min_by("node", F.xxhash64("node")).alias("node")
     cells = visits.where("resides").groupBy("group").agg(anchor, F.count("*").alias("residents"))
-    anchored = lookup(visits, cells.where(F.col("residents") > tile).drop("residents"), "group")
+    anchors = nodes.join(measured(cells.where(F.col("residents") > tile)), "node")
+    anchored = lookup(visits, anchors.selectExpr("group", "struct(node, vector) anchor"), "group")
     squares = _dot("vector", "vector"), _dot("anchor.vector", "anchor.vector")
     safe = F.col("anchor").isNotNull() & (F.least(*squares) > 1e-99) & (F.greatest(*squares) < 1e99)
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
@@ -64,8 +73,20 @@ def _core_links(visits: DataFrame) -> DataFrame:
     return counted.selectExpr("node", links, "anchor AS root")
 
 
-def _compared_links(visits: DataFrame, threshold: float, tile: int) -> DataFrame:
+def _compared_links(visits: DataFrame, nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
     """The same for all pairs of a node and a resident that are not both in the core."""
+    radius, kept = code_radius(threshold), ["key", "node", "resides"]
+
+    def screen(left: Side, right: Side) -> list[np.ndarray]:
+        ours, theirs = (np.zeros(len(side["node"]), bool) for side in (left, right))
+        for some in (slice(at, at + _CODE_ROWS) for at in range(0, len(ours), _CODE_ROWS)):
+            halves = (left[half][some, None] ^ right[half] for half in ("high", "low"))
+            high, low = (np.bitwise_count(half.view(np.uint64)) for half in halves)
+            a, b = np.nonzero(high + low <= radius)
+            others = left["node"][some][a] != right["node"][b]
+            ours[some][a[others]] = theirs[b[others]] = True
+        columns = [np.concatenate((left[name][ours], right[name][theirs])) for name in kept]
+        return [*columns, np.arange(len(columns[0])) < ours.sum()]
 
     def compare(left: Side, right: Side) -> tuple[np.ndarray, ...]:
         x, y = (unit_rows(side["vector"].reshape(len(side["node"]), -1)) for side in (left, right))
@@ -87,12 +108,29 @@ def _compared_links(visits: DataFrame, threshold: float, tile: int) -> DataFrame
             false, true, resides AND NOT core AND anchor IS NOT NULL
         ) AS (is_left, for_core, plays)""",
     )
-    rows = roles.where("plays").selectExpr(
-        "struct(group, for_core) AS group", "is_left", "node", "weight", "vector", "resides"
-    )
-    return compare_in_tiles(rows, compare, ["node", "links", "root"], tile)
+    rows = roles.where("plays").withColumn("key", F.xxhash64("group", "for_core"))
+    rows = rows.selectExpr("key AS group", "is_left", *kept, "high", "low")
+    near = compare_in_tiles(rows, screen, [*kept, "side"], tile * _CODES_PER_VECTOR).distinct()
+    near = _store(near.selectExpr("key group", "side = 1 is_left", "node", "resides = 1 resides"))
+    wanted = nodes.join(measured(near.select("node").distinct()), "node", "left_semi")
+    details = wanted.select("node", "weight", "vector")
+    return compare_in_tiles(near, compare, ["node", "links", "root"], tile, details)
+
 
+def _distinct_vectors(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each id's ``content`` hash, and for each of those a ``node`` with its vector and ``weight``.
 
+    Ids and hashes decide which rows stand for the others, so a vector is shuffled only once.
+    """
+    content = F.array(F.xxhash64("label", "vector"), F.xxhash64("vector", "label"))
+    single = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own"))
+    vectors = _store(single.select("node", "own.*").withColumn("content", content))
+    equal = vectors.groupBy("content").agg(F.expr("min(node) first"), F.expr("count(*) weight"))
+    marked = lookup(vectors, equal.where("weight > 1"), "content").fillna(1, ["weight"])
+    return vectors.select("node", "content"), marked.where("first IS NULL OR node = first")
+
+
+@storage.stored("vector-groups")
 def similar_vectors(
     embeddings: DataFrame,
     threshold: float,
@@ -116,35 +154,26 @@ def similar_vectors(
     """
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("long"), label, "embedding")
-    usable = rows.toDF("node", "label", "vector").where(_USABLE)
-    content = F.array(F.xxhash64("label", "vector"), F.xxhash64("vector", "label")).alias("content")
-    with ExitStack() as tables:
-
-        def store(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(storage.materialized(rows, "similar-vectors"))
-
-        single = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own"))
-        vectors = store(single.select("node", "own.*"))
-        equal = vectors.groupBy("label", "vector")
-        nodes = store(equal.agg(F.min("node").alias("node"), F.count("*").alias("weight")))
-        index = _fit(nodes, threshold, recall, sample_rows, tile)
-
-        @F.arrow_udf("array<long>")
-        def cells(vector: pa.Array) -> pa.Array:
-            return index.cells(vector)
-
-        visits = _visits(store(nodes.withColumn("cells", cells("vector"))), threshold, tile)
-        found = store(_compared_links(visits, threshold, tile).union(_core_links(visits)))
-        components = connected_components(found.selectExpr("node AS a", "root AS b"))
-        counts = found.select("node", "links").union(nodes.selectExpr("node", "weight - 1"))
-        totals = counts.groupBy("node").agg(F.sum("links").alias("n_links")).where("n_links > 0")
-        linked = nodes.select("node", content).join(totals, "node").join(components, "node", "left")
-        linked = linked.select("content", "n_links", F.coalesce("root", "node").alias("root"))
-        members = lookup(vectors.select(F.col("node").alias("vec_id"), content), linked, "content")
-        result = rows.join(members.dropna(), "vec_id", "left").selectExpr(
-            "vec_id",
-            "coalesce(n_links, 0) AS n_links",
-            "coalesce(root, vec_id) AS component_id",
-            "coalesce(root = vec_id, true) AS kept",
-        )
-        return storage.materialize(result, "vector-groups")
+    contents, nodes = _distinct_vectors(rows.toDF("node", "label", "vector").where(_USABLE))
+    index = _fit(nodes, threshold, recall, sample_rows, tile * _CODES_PER_VECTOR)
+
+    @F.arrow_udf("cells array<long>, high long, low long")
+    def described(vector: pa.Array) -> pa.Array:
+        return index.describe(vector)
+
+    nodes = nodes.withColumn("own", described("vector"))
+    nodes = _store(nodes.selectExpr("* EXCEPT (own, first)", "own.*"))
+    visits = _visits(nodes, threshold, tile * _CODES_PER_VECTOR)
+    found = _store(_compared_links(visits, nodes, threshold, tile).union(_core_links(visits)))
+    components = connected_components(found.selectExpr("node AS a", "root AS b"))
+    counts = found.select("node", "links").union(nodes.selectExpr("node", "weight - 1"))
+    totals = counts.where("links > 0").groupBy("node").agg(F.sum("links").alias("n_links"))
+    linked = nodes.select("node", "content").join(totals, "node").join(components, "node", "left")
+    linked = linked.select("content", "n_links", F.coalesce("root", "node").alias("root"))
+    members = lookup(contents, linked, "content").withColumnRenamed("node", "vec_id")
+    return rows.join(members.dropna(), "vec_id", "left").selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
+        "coalesce(root = vec_id, true) AS kept",
+    )

@@ -39,6 +39,17 @@ def test_recall_of_pairs_at_the_threshold_and_none_below_it(spark):
     assert all(found[1500 + n][1:] == (1, n, False) for n in linked)
 
 
+def test_recall_of_wider_vectors_whose_start_says_nothing(spark):
+    random = np.random.default_rng(3)
+    origins, noise = unit(random.normal(size=(300, 100))), random.normal(size=(300, 100))
+    across = unit(noise - (noise * origins).sum(axis=1, keepdims=True) * origins)
+    pairs = np.vstack((origins, 0.9301 * origins + np.sqrt(1 - 0.9301**2) * across))
+    wide = np.hstack((random.normal(size=(600, 32)) * 1e-6, pairs))
+    vectors = wide.tolist() + random.normal(size=(2000, 32)).tolist()
+    found = similar_vectors(embeddings(spark, [(n, v, 1) for n, v in enumerate(vectors)]), 0.93)
+    assert found.where("n_links = 1").count() >= 0.9 * 600
+
+
 @pytest.mark.parametrize("tile", [8, 512])
 def test_links_of_crowds_are_counted_exactly(spark, tile):
     random = np.random.default_rng(2)
