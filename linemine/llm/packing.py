@@ -25,7 +25,7 @@ _SEQUENCE = """ids binary, n_tokens int, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 _SLICE_BYTES = 3 << 20
 _BATCH_TOKENS = 1 << 20
-_OPEN_TOKENS = 1 << 23
+_OPEN_WINDOWS = 4096
 
 
 class Piece(NamedTuple):
@@ -44,8 +44,8 @@ class Piece(NamedTuple):
 class Packer:
     """The open windows of one stream. One that lacks at most ``slack`` ids counts as full."""
 
-    def __init__(self, length: int, slack: int):
-        self.length, self.full = length, length - slack
+    def __init__(self, length: int, slack: int, open_windows: int = _OPEN_WINDOWS):
+        self.length, self.full, self.open_windows = length, length - slack, open_windows
         self._start_afresh()
 
     def _start_afresh(self) -> None:
@@ -99,7 +99,7 @@ class Packer:
                 whole, piece = piece.cut(self.length)
                 yield [whole]
             yield from self.place(piece._replace(ids=piece.ids.copy()))
-            if self.open * self.length > _OPEN_TOKENS:
+            if self.open > self.open_windows:
                 yield from self.drain()
         yield from self.drain()
 
@@ -112,6 +112,7 @@ def pack_documents(
     length: int = 2048,
     pad_id: int = 0,
     slack: int = 8,
+    open_windows: int = _OPEN_WINDOWS,
 ) -> DataFrame:
     """One row for each sequence: ``sequence_id``, ``ids``, ``n_tokens`` and its ``pieces``.
 
@@ -120,10 +121,11 @@ def pack_documents(
     ``offset``. Every document ends in ``end_id``, and each of its ids lies in exactly one piece.
 
     A document is cut only if it is longer than a sequence or tops up a window that was still open
-    when its stream was drained. Every sequence but a stream's last lacks at most ``slack`` ids. A
-    null or empty text is just ``end_id``; repeated rows and null ids are packed like any other.
-    Sequence ids are unique, not consecutive. To mix sources, repartition ``docs`` first. Other
-    columns are ignored, whatever their names, and an empty table gives no rows.
+    when its stream was drained: at its end, and whenever more than ``open_windows`` are open, which
+    bounds a task's memory. Every sequence but a stream's last lacks at most ``slack`` ids. A null
+    or empty text is just ``end_id``; repeated rows and null ids are packed like any other. Sequence
+    ids are unique, not consecutive. To mix sources, repartition ``docs`` first. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     if not 0 <= slack < length:
         raise ValueError("slack must be at least 0 and less than length")
@@ -147,7 +149,7 @@ def pack_documents(
         return {"ids": ids.tobytes(), "n_tokens": offset, "pieces": pieces}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = map(as_row, Packer(length, slack).pack(tokenized(batches)))
+        rows = map(as_row, Packer(length, slack, open_windows).pack(tokenized(batches)))
         for some in batched(rows, 1 + _BATCH_TOKENS // length):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from linemine.llm import packing, tokens
+from linemine.llm import tokens
 from linemine.llm.packing import Packer, Piece, pack_documents, sequence_pieces
 from linemine.llm.queries import tokenizer_file
 from linemine.llm.tokens import Encoder
@@ -81,9 +81,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         levels = after(best, size)
 
 
-def test_sizes_that_never_fit_together_are_drained_with_little_padding(monkeypatch):
-    monkeypatch.setattr(packing, "_OPEN_TOKENS", 5000)
-    packer, used = Packer(100, 2), []
+def test_sizes_that_never_fit_together_are_drained_with_little_padding():
+    packer, used = Packer(100, 2, open_windows=50), []
     for window in packer.pack(Piece(n, 0, 61, np.zeros(61)) for n in range(1000)):
         used.append(sum(len(piece.ids) for piece in window))
         assert packer.open <= 51

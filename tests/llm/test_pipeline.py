@@ -46,6 +46,12 @@ def test_each_stage_removes_just_its_own_documents(spark, tmp_path):
     assert ids == {n: [*tokenizer.encode(text).ids, 1] for n, text in GOOD.items()}
 
 
+def test_a_run_packs_what_all_stages_keep(spark, tmp_path):
+    write_tables(spark, tmp_path, GOOD | {n: t for own in REMOVED.values() for n, t in own.items()})
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in pieces} == set(GOOD)
+
+
 def test_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -23,6 +23,19 @@ def test_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[:, np.argsort(index)])).sum(axis=0) == 1).all()
 
 
+def test_plane_curve_equals_the_one_built_from_four_copies_of_itself():
+    path = [(0, 0)]
+    for bits in range(1, 6):
+        side = 1 << bits - 1
+        path = [
+            *((y, x) for x, y in path),
+            *((x, y + side) for x, y in path),
+            *((x + side, y + side) for x, y in path),
+            *((2 * side - 1 - y, side - 1 - x) for x, y in path),
+        ]
+        assert hilbert_index(list(zip(*path)), bits).tolist() == list(range(len(path)))
+
+
 def assert_even_runs(rows: list[dict], shards: int):
     rows = sorted(rows, key=lambda row: (row["shard"], row["slot"]))
     sizes = [Counter(row["shard"] for row in rows)[shard] for shard in range(shards)]
