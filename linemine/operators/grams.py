@@ -272,8 +272,10 @@ class GramIndex:
         return cls(texts, postings.select(*keys, "tile", "places"), uses)
 
     @classmethod
-    def stored(cls, texts: DataFrame, postings: DataFrame, passages: DataFrame) -> "GramIndex":
-        """An index of editions whose tables were written and read back."""
+    def stored(
+        cls, texts: DataFrame, postings: DataFrame, passages: DataFrame | None = None
+    ) -> "GramIndex":
+        """An index whose tables were written and read back."""
         return cls(texts, postings, postings.select("gram", "ref", "doc"), passages)
 
     def with_editions(self, editions: "GramIndex") -> "GramIndex":

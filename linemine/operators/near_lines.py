@@ -11,6 +11,7 @@ each line, with the set of its closest passages.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,10 +25,11 @@ from linemine import storage
 from linemine.functions.alignment import GAP, escape_hyphens
 from linemine.functions.closest import Passages, cut_passages
 from linemine.functions.edits import align_whole
+from linemine.functions.offsets import let
 from linemine.functions.rowwise import per_row
 from linemine.functions.text import flatten_newlines, strip
 from linemine.operators.documents import text_lines
-from linemine.operators.joins import lookup_in, many_to_many_join, salted_join
+from linemine.operators.joins import lookup, many_to_many_join, salted_join
 from linemine.session import spread, use_all_cores
 
 # Passages reach this far beyond their cores. Longer lines get passages of 4, 16, ... times that.
@@ -57,6 +59,11 @@ class LineSearch:
         if min(self.min_length, self.per_edit) < 2:
             raise ValueError("a line needs at least 2 characters, and as many for each edit")
 
+    @property
+    def usual_length(self) -> int:
+        """The longest line that passages of the usual reach can serve."""
+        return USUAL_REACH * self.per_edit // (self.per_edit + 1)
+
 
 def _passages(editions: DataFrame, reach: int) -> DataFrame:
     """Every ``passage`` of every edition ``src``, named by a hash, with its ``offset`` there."""
@@ -78,20 +85,19 @@ def _passages(editions: DataFrame, reach: int) -> DataFrame:
     return texts.mapInArrow(cut, schema).withColumn("passage", name)
 
 
-def passage_classes(editions: DataFrame, reach: int = USUAL_REACH) -> DataFrame:
-    """The distinct passages of editions (``src``, ``text``), each with its ``first`` place."""
-    same = _passages(editions, reach).groupBy("passage", "core", "size", "text")
-    return spread(same.agg(F.expr("min(struct(src, offset)) AS first")))
-
+def passage_classes(editions: DataFrame, reach: int, widths: Sequence[int]) -> DataFrame:
+    """The distinct passages of editions (``src``, ``text``), each with its ``first`` place.
 
-def _postings(classes: DataFrame, reach: int, widths: Sequence[int]) -> DataFrame:
-    """A ``key`` for every stretch of one of the widths that starts in a passage's core."""
-    cores = classes.selectExpr("passage", "size", f"substr(text, core + 2, size + {max(widths)}) t")
-    return (
-        cores.withColumn("width", F.explode(F.lit(widths)))
-        .selectExpr("*", "explode(sequence(1, int(size))) AS at")
-        .selectExpr(f"xxhash64({reach}, substr(t, at, width)) AS key", f"{reach} reach", "passage")
+    ``keys`` has a hash for every stretch of one of the widths that starts in the passage's core.
+    """
+    same = _passages(editions, reach).groupBy("passage", "core", "size", "text")
+    keys = (
+        f"transform(sequence(1, int(size)), at -> xxhash64({reach}, substr(own, at, {width})))"
+        for width in sorted(widths)
     )
+    distinct = let(f"array_distinct({' || '.join(keys)})", own="substr(text, int(core) + 2)")
+    classes = spread(same.agg(F.expr("min(struct(src, offset)) AS first")))
+    return classes.selectExpr("passage", "text", "first", f"{distinct} AS keys")
 
 
 def _measured_needles(needles: DataFrame, per_edit: int) -> DataFrame:
@@ -111,29 +117,27 @@ def _measured_needles(needles: DataFrame, per_edit: int) -> DataFrame:
     )
 
 
-def segment_tiles(needles: DataFrame, classes: DataFrame, postings: DataFrame) -> DataFrame:
+def segment_tiles(needles: DataFrame, classes: DataFrame) -> DataFrame:
     """A row for each ``line`` and each ``held`` passage in each tile of a key that both have."""
     segments = needles.selectExpr("*", "explode(sequence(0, allowed)) AS n").selectExpr(
         "xxhash64(reach, substr(needle, n * step + 1, width)) AS key",
         "reach",
         "struct(needle, allowed) AS line",
     )
-    both = segments.selectExpr("key", "reach AS asked", "0 AS offered").union(
-        postings.selectExpr("key", "0", "reach")
-    )
-    sides = (F.ceil(F.sum(name) / (_TILE_SIDE * USUAL_REACH)) for name in ("asked", "offered"))
-    grid = both.groupBy("key").agg(*sides).toDF("key", "rows", "columns")
-    with_grid = lookup_in(grid.where("rows > 0 AND columns > 0"), "key")
-    lines = with_grid(segments).where("rows > 0").selectExpr(
-        "key", "pmod(xxhash64(line), rows) row", "explode(sequence(0, columns - 1)) column", "line"
+    slices = F.ceil(F.sum("reach") / (_TILE_SIDE * USUAL_REACH))
+    asked = segments.groupBy("key").agg(slices.alias("rows"), F.max("reach").alias("reach"))
+    postings = classes.selectExpr("passage", "explode(keys) AS key")
+    postings = storage.materialize(lookup(postings, asked, "key").where("rows > 0"), "postings")
+    offered = postings.groupBy("key", "rows").agg(slices.alias("columns"))
+    held = postings.join(classes.hint("merge"), "passage").selectExpr(
+        "key", "struct(first.src, first.offset, passage, text) AS held"
     )
-    held = with_grid(postings).where("rows > 0").join(classes.hint("merge"), "passage").selectExpr(
-        "key",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(passage), columns) AS column",
-        "struct(first.src, first.offset, passage, text) AS held",
-    )
-    return lines.unionByName(held, allowMissingColumns=True)
+    members = segments.drop("reach").unionByName(held, allowMissingColumns=True)
+    tiles = """if(held IS NULL,
+        transform(sequence(0, columns - 1), n -> (pmod(hash(line), rows) AS row, n AS column)),
+        transform(sequence(0, rows - 1), n -> (n AS row, pmod(hash(held), columns) AS column)))"""
+    placed = lookup(members, offered, "key").where("rows > 0")
+    return placed.selectExpr("key", f"inline({tiles})", "line", "held")
 
 
 def _search_tile(needles: list, allowed: list, sources: list, names: list, texts: list) -> list:
@@ -152,19 +156,10 @@ def _search_tile(needles: list, allowed: list, sources: list, names: list, texts
     return answers
 
 
-def _answers(
-    needles: DataFrame, editions: DataFrame, per_edit: int, usual: DataFrame | None
-) -> DataFrame:
+def _answers(needles: DataFrame, classes: DataFrame) -> DataFrame:
     """For each ``needle`` and tile, the ``best`` piece and the ``tie`` of passages as close."""
-    needles = storage.materialize(_measured_needles(needles, per_edit), "needles")
-    widths = dict(needles.groupBy("reach").agg(F.collect_set("width")).collect())
-    classes, postings = [], []
-    for reach, own in (widths or {USUAL_REACH: [_WIDTHS[-1]]}).items():
-        stored = usual if reach == USUAL_REACH else None
-        classes.append(stored or storage.materialize(passage_classes(editions, reach), "passages"))
-        postings.append(_postings(classes[-1], reach, sorted(own)))
-    members = segment_tiles(needles, *(reduce(DataFrame.union, own) for own in (classes, postings)))
-    tiles = spread(members, "key", "row", "column").groupBy("key", "row", "column")
+    tile = "key", "row", "column"
+    tiles = spread(segment_tiles(needles, classes), *tile).groupBy(*tile)
     gathered = "collect_set(line) AS lines", "sort_array(collect_set(held)) AS held"
     tiles = tiles.agg(*map(F.expr, gathered))
     sides = "lines.needle", "lines.allowed", "held.src", "held.passage", "held.text"
@@ -196,9 +191,8 @@ def _edition_counts(answers: DataFrame, editions: DataFrame, reaches: Sequence[i
 
 
 def _sought_lines(docs: DataFrame, key: str, search: LineSearch) -> DataFrame:
-    lines = text_lines(use_all_cores(docs.select(key, "text")), key)
-    lines = lines.withColumn("needle", strip("text"))
-    return storage.materialize(lines.where(F.length("needle") >= search.min_length), "lines")
+    lines = text_lines(docs.select(key, "text"), key).withColumn("needle", strip("text"))
+    return lines.where(F.length("needle") >= search.min_length)
 
 
 @storage.stored("closest")
@@ -212,10 +206,15 @@ def closest_labels(
     piece as close, and ``src`` is the first of them by id. The label stands at ``src_begin`` there,
     between white space if it can, and ``following`` is the next character, a space at the very end.
     """
-    lines, editions = _sought_lines(docs, "id", search), editions.selectExpr("id AS src", "text")
-    answers = storage.materialize(_answers(lines, editions, search.per_edit, None), "answers")
-    reaches = _measured_needles(answers, search.per_edit).select("reach").distinct().collect()
-    counts = _edition_counts(answers, editions, [row.reach for row in reaches] or [USUAL_REACH])
+    editions = editions.selectExpr("id AS src", "text")
+    lines = storage.materialize(_sought_lines(docs, "id", search), "lines")
+    needles = _measured_needles(lines, search.per_edit)
+    shapes = needles.groupBy("reach").agg(F.collect_set("width")).collect()
+    shapes = shapes or [(USUAL_REACH, _WIDTHS[-1:])]
+    classes = reduce(DataFrame.union, (passage_classes(editions, *shape) for shape in shapes))
+    answers = _answers(needles, storage.materialize(classes, "passages"))
+    answers = storage.materialize(answers, "answers")
+    counts = _edition_counts(answers, editions, [reach for reach, _ in shapes])
     best = answers.groupBy("needle").agg(F.min("best").alias("best"))
     found = salted_join(lines, best.join(counts.hint("merge"), "needle"), "needle")
     return found.where("best IS NOT NULL").selectExpr(
@@ -231,11 +230,23 @@ def line_passages(
     """The stretches of numbered texts in which lines and their closest pieces run side by side.
 
     The columns are those of passages, so that collation can fit the lines between and around them,
-    which are too short or too badly read to be found alone. ``classes`` may hold
-    ``numbered_classes`` of the same editions, so that they are cut only once for many calls.
+    which are too short or too badly read to be found alone. A long line is sought part by part.
+    ``classes`` may hold ``numbered_classes`` of the editions, to cut them once for many calls.
     """
-    lines = _sought_lines(pages, "doc", search)
-    answers = _answers(lines, _numbered(editions), search.per_edit, classes)
+    start, end = (f"int(length(needle) * {part} div parts)" for part in ("part", "(part + 1)"))
+    lines = storage.materialize(
+        _sought_lines(pages, "doc", search)
+        .withColumn("parts", F.ceil(F.length("needle") / search.usual_length))
+        .selectExpr("*", "instr(text, needle) - 1 indent", "explode(sequence(0, parts - 1)) part")
+        .selectExpr(
+            "doc",
+            f"begin + indent + {start} AS begin",
+            f"substr(needle, {start} + 1, {end} - {start}) AS needle",
+        ),
+        "lines",
+    )
+    classes = classes or storage.materialize(numbered_classes(editions, search), "passages")
+    answers = _answers(_measured_needles(lines, search.per_edit), classes)
     best = answers.groupBy("needle").agg(F.min("best").alias("best"))
     found = salted_join(lines, best, "needle").where("best IS NOT NULL")
     stretch, diagonal = "begin div 2048", "floor((best.src_begin - begin) / 256)"
@@ -244,19 +255,18 @@ def line_passages(
         "src_begin": "min(best.src_begin)",
         "src_end": "max(best.src_begin + length(best.label))",
         "dst_begin": "min(begin)",
-        "dst_end": "max(begin + length(text))",
+        "dst_end": "max(begin + length(needle))",
     }
     spans = runs.agg(*(F.expr(edge).alias(name) for name, edge in edges.items()))
     return spans.select("src_doc", "dst_doc", *edges)
 
 
-def _numbered(editions: DataFrame) -> DataFrame:
-    return editions.selectExpr("struct(id, doc) AS src", "text")
-
-
-def numbered_classes(editions: DataFrame) -> DataFrame:
-    """``passage_classes`` of numbered editions, for ``line_passages``."""
-    return passage_classes(_numbered(editions))
+def numbered_classes(editions: DataFrame, search: LineSearch) -> DataFrame:
+    """``passage_classes`` of numbered editions, for all that ``line_passages`` may seek."""
+    lengths = range(min(search.min_length, search.usual_length // 2), search.usual_length + 1)
+    steps = (length // (math.ceil(length / search.per_edit) + 1) for length in lengths)
+    widths = {max(width for width in _WIDTHS if width <= step) for step in steps}
+    return passage_classes(editions.selectExpr("struct(id, doc) src", "text"), USUAL_REACH, widths)
 
 
 def _witness(line: str, label: str, following: str) -> tuple[int, str, str]:
