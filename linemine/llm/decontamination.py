@@ -45,7 +45,9 @@ from linemine.llm.texts import (
 
 _MATCH = "struct<item_id: long, similarity: double, first_word: long, n_words: long>"
 _STRIDE = 4
-_STRIP = 1 << 15
+# A strip's bit counts fit a processor's cache, and many strips share the cost of a search.
+_STRIP = 1 << 12
+_STRIPS_AT_ONCE = 64
 _ROUNDING = 1e-9
 
 
@@ -79,27 +81,30 @@ def _window_indexes(items: Terms, search: Search) -> Iterator[np.ndarray]:
 def _windows(docs: Terms, sizes: list[int], words: int) -> Iterator[tuple]:
     """A size, and the fingerprints, documents and offsets of some windows that stand for it.
 
-    They come a strip of words at a time. Documents are padded, so that each starts in step.
+    They come a few strips at a time. Documents are padded, so that each starts in step.
     """
     padding, longest = -docs.sizes % _STRIDE, max(sizes)
     hashes = np.insert(docs.hashes, docs.offsets[1:].repeat(padding), 0)
     bounds, lengths = arrays.offsets_of(docs.sizes + padding), docs.sizes
-    strip = max(_STRIP, longest)
+    strip, found = max(_STRIP, longest), defaultdict(list)
     for first, stride in product(range(0, len(hashes), strip), set(map(_stride, sizes))):
         wide = widened(hashes[first : first + strip + longest + _STRIDE], words)
         running = running_bit_counts(wide, longest, stride)
         starts = np.arange(first, min(first + strip, len(hashes)), stride)
         owners = bounds.searchsorted(starts, "right") - 1
         starts -= bounds[owners]
+        room, openings = lengths[owners] - starts, np.flatnonzero(starts == 0)
         for size in (size for size in sizes if _stride(size) == stride):
-            prints = window_fingerprints(running, size, stride)
-            inside = np.flatnonzero(starts + size <= lengths[owners])
+            prints, inside = window_fingerprints(running, size, stride), room >= size
+            prints = prints.compress(inside[: len(prints)], axis=0)
+            found[size].append((prints, owners[inside], starts[inside]))
             # A document that is shorter than a window is its own window.
-            short = np.flatnonzero((starts == 0) & (lengths[owners] < size))
-            own = lengths[owners[short]]
-            whole = majorities(running[short], running[short - own // -stride], own[:, None])
-            both = np.concatenate((inside, short))
-            yield size, np.vstack((prints.take(inside, axis=0), whole)), owners[both], starts[both]
+            if len(short := openings[room[openings] < size]):
+                own = room[short]
+                whole = majorities(running[short], running[short - own // -stride], own[:, None])
+                found[size].append((whole, owners[short], starts[short]))
+            if len(found[size]) >= _STRIPS_AT_ONCE or first + strip >= len(hashes):
+                yield size, *map(np.concatenate, zip(*found.pop(size)))
 
 
 class _Searcher:
@@ -111,7 +116,7 @@ class _Searcher:
         for block, file in enumerate(index.item_files):
             ids, unnamed, hashes, offsets, *by_size = map_arrays(file)
             self.blocks.append((ids, unnamed, Terms(hashes, offsets)))
-            for (size,), items, starts, *hamming in batched(by_size, 6):
+            for (size,), items, starts, *hamming in batched(by_size, 3 + len(HammingIndex._fields)):
                 self.windows[int(size)].append((block, items, starts, HammingIndex(*hamming)))
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:

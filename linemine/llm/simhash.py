@@ -4,6 +4,8 @@ A fingerprint is a row of 64-bit words. The lower the similarity that has to be
 """
 
 import math
+from collections.abc import Iterator
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +71,8 @@ def running_bit_counts(hashes: np.ndarray, longest: int, stride: int = 1) -> np.
     for phase in range(stride):
         own = np.ascontiguousarray(hashes[phase : steps * stride : stride])
         counts[1:] += np.unpackbits(own.view(np.uint8)).reshape(-1, width)
-    return np.cumsum(counts.view(np.uint64), axis=0).view(counts.dtype)
+    np.cumsum(counts.view(np.uint64), axis=0, out=counts.view(np.uint64))
+    return counts
 
 
 def majorities(earlier: np.ndarray, later: np.ndarray, sizes: int | np.ndarray) -> np.ndarray:
@@ -83,45 +86,65 @@ def window_fingerprints(running: np.ndarray, size: int, stride: int = 1) -> np.n
     return majorities(running[: -(size // stride)], running[size // stride :], size)
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that exist. Checking them would take a fifth of the time."""
+    return values.take(places, mode="wrap")
+
+
 class HammingIndex(NamedTuple):
     """Multi-index hashing (Norouzi et al. 2012) of fingerprints in blocks of 16 bits.
 
     Two fingerprints within a radius have a word with at most its share of the differing bits, and
     in that a block with at most its share. Each fingerprint is filed under all keys that near to
     each of its blocks, so one exact probe per block misses nothing.
+
+    A block's keys have ``ranks``, the fullest first. Its ``entries`` lie in ``layers``: the first
+    of every key, then the second, and so on. Of queries sorted by rank, each layer thus concerns a
+    prefix, and a search never holds more pairs than queries, however full the keys are.
     """
 
     words: np.ndarray
-    offsets: np.ndarray
+    ranks: np.ndarray
+    layers: np.ndarray
     entries: np.ndarray
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, radius: int) -> "HammingIndex":
         keys, blocks = np.arange(_KEYS, dtype=np.uint16), fingerprints.view(np.uint16).T
         flips = keys[np.bitwise_count(keys) <= radius // len(blocks)]
-        offsets, entries = [], []
-        for block in blocks:
+        ranks, layers, entries = np.empty((len(blocks), _KEYS), np.uint16), [], []
+        for block, rank in zip(blocks, ranks):
             filed = (block[:, None] ^ flips).ravel()
-            offsets.append(arrays.narrowed(arrays.offsets_of(np.bincount(filed, minlength=_KEYS))))
-            entries.append(arrays.narrowed(np.argsort(filed, kind="stable") // len(flips)))
-        return cls(fingerprints.T.copy(), np.array(offsets), np.array(entries))
+            sizes = np.bincount(filed, minlength=_KEYS)
+            fullest = np.argsort(-sizes, kind="stable")
+            rank[fullest] = keys
+            depths = arrays.narrowed(arrays.ranges(np.zeros_like(sizes), sizes[fullest]))
+            order = np.argsort(rank[filed], kind="stable")[np.argsort(depths, kind="stable")]
+            entries.append(arrays.narrowed(order // len(flips)))
+            layers.append(np.bincount(depths))
+        layers = np.array(list(zip_longest(*layers, fillvalue=0))).T
+        return cls(fingerprints.T.copy(), ranks, layers, np.array(entries))
+
+    def _probe(self, block: int, asked: np.ndarray, reach: int) -> Iterator[tuple]:
+        """Queries and what is filed under their keys, if the words with that block are near too."""
+        word, place = divmod(block, _WORD_BLOCKS)
+        ranks = _take(self.ranks[block], asked[word].view(np.uint16)[place::_WORD_BLOCKS])
+        layers, entries, theirs = self.layers[block], self.entries[block], self.words[word]
+        (asking,) = (ranks < int(layers[0])).nonzero()
+        asking = _take(asking, _take(ranks, asking).argsort(kind="stable"))
+        ranks, ours = _take(ranks, asking).astype(np.intp), _take(asked[word], asking)
+        for size, n in zip(layers, filter(None, ranks.searchsorted(layers).tolist())):
+            filed, entries = _take(entries, ranks[:n]), entries[size:]
+            (near,) = (np.bitwise_count(ours[:n] ^ _take(theirs, filed)) <= reach).nonzero()
+            yield asking[near], filed[near]
 
     def search(self, queries: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a near fingerprint, by index, some repeatedly."""
-        askers, answers, asked = [], [], queries.T.copy()
-        for block, keys in enumerate(queries.view(np.uint16).T.astype(np.intp, order="C")):
-            starts = self.offsets[block].take(keys)
-            sizes = self.offsets[block, 1:].take(keys) - starts
-            asking = np.flatnonzero(sizes > 0)
-            sizes = sizes.take(asking).astype(np.intp)
-            filed = self.entries[block].take(arrays.ranges(starts.take(asking), sizes))
-            word, asking = block // _WORD_BLOCKS, asking.repeat(sizes)
-            apart = np.bitwise_count(asked[word].take(asking) ^ self.words[word].take(filed))
-            near = np.flatnonzero(apart <= search.word_reach)
-            askers.append(asking[near])
-            answers.append(filed[near])
-        asking, filed = np.concatenate(askers), np.concatenate(answers).astype(np.intp)
+        asked, pairs = queries.T.copy(), [np.empty((2, 0), np.intp)]
+        for block in range(len(self.ranks)):
+            pairs += self._probe(block, asked, search.word_reach)
+        asking, filed = map(np.concatenate, zip(*pairs))
         apart = np.zeros(len(asking), np.uint16)
         for ours, theirs in zip(asked, self.words):
-            apart += np.bitwise_count(ours.take(asking) ^ theirs.take(filed))
+            apart += np.bitwise_count(_take(ours, asking) ^ _take(theirs, filed))
         return asking[apart <= search.reach], filed[apart <= search.reach]
