@@ -4,12 +4,14 @@ import os
 from collections.abc import Callable
 from itertools import chain, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from linemine.llm import arrays
 
@@ -18,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 64 << 20
 _CALL_BYTES = 1 << 14
 _RUN_WORDS = 64
-_MARKER = " \a "
+_MARKER, _LETTER_MARKER = " \a ", " 0 "
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE_WORDS = ("a", "Word's", "'t", "42", "(é).", "\u0301", "語", "The", "Élan,", "ETC.", "café.")
 _PROBE_BLANKS = (" ", "  ", "\t\v\f", "\r\n\n")
@@ -32,6 +34,42 @@ def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    starts = arrays.offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
+    cuts = arrays.run_offsets(starts // _CALL_BYTES)
+    ids, sizes = [np.empty(0, ID_TYPE)], []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        some = texts[start:end].to_pylist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
+        sizes.extend(map(len, lists))
+    return arrays.list_array(np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64)))
+
+
+def _in_runs(tokenizer: Tokenizer, between: str, words: pa.Array) -> pa.ListArray:
+    """Starting a text costs more than a word does, so words go in runs, parted by a marker."""
+    marker = tokenizer.encode(between, add_special_tokens=False).ids
+    marked = pc.binary_join_element_wise(words, "", between)
+    cuts = np.append(np.arange(0, len(words), _RUN_WORDS), len(words))
+    runs = pc.binary_join(arrays.list_array(marked, cuts), "")
+    ids = _encoded(tokenizer, runs).values.to_numpy()
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(words):
+        return _encoded(tokenizer, words)
+    return arrays.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _for_small_letters(tokenizer: Tokenizer, added: list[str]) -> Tokenizer:
+    """The tokenizer's model alone, if the steps before it do nothing to words of a to z."""
+    alone = Tokenizer(tokenizer.model)
+    alone.pre_tokenizer = WhitespaceSplit()
+    pairs = [*map("".join, product(ascii_lowercase, repeat=2))]
+    probes = pa.array([*ascii_lowercase, *pairs, "".join(pairs)])
+    same = _encoded(alone, probes).equals(_encoded(tokenizer, probes))
+    return alone if same and not any(map(str.isalpha, added)) else tokenizer
+
+
 class Encoder:
     """``encode`` gives the list of ids of each of some texts, without adding special tokens.
 
@@ -47,27 +85,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._for_letters = _for_small_letters(self._tokenizer, added)
         probes = pa.array([*added, *map("".join, product(*[_PROBE_BLANKS, _PROBE_WORDS] * 2))])
         expected = self.whole_texts(probes)
         ways = Encoder.bare_words, Encoder.words, Encoder.whole_texts
         self.way = next(way for way in ways if way(self, probes).equals(expected))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = self.way(self, texts)
-        pa.default_memory_pool().release_unused()
-        return ids
+        return self.way(self, texts)
 
     def whole_texts(self, texts: pa.Array) -> pa.ListArray:
-        starts = arrays.offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
-        cuts = arrays.run_offsets(starts // _CALL_BYTES)
-        ids, sizes = [np.empty(0, ID_TYPE)], []
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            some = texts[start:end].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-            sizes.extend(map(len, lists))
-        return arrays.list_array(np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64)))
+        return _encoded(self._tokenizer, texts)
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         return _word_by_word(texts, self._remembered)
@@ -80,18 +108,6 @@ class Encoder:
 
         return _word_by_word(texts, encode)
 
-    def _in_runs(self, words: pa.Array) -> pa.ListArray:
-        """Starting a text costs more than a word does, so words go in runs, parted by a marker."""
-        marker = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
-        marked = pc.binary_join_element_wise(words, "", _MARKER)
-        cuts = np.append(np.arange(0, len(words), _RUN_WORDS), len(words))
-        runs = pc.binary_join(arrays.list_array(marked, cuts), "")
-        ids = self.whole_texts(runs).values.to_numpy()
-        ends = np.flatnonzero(np.isin(ids, marker))
-        if len(marker) != 1 or len(ends) != len(words):
-            return self.whole_texts(words)
-        return arrays.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
         self._ids = self.whole_texts(self._known)
@@ -104,10 +120,13 @@ class Encoder:
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._known) + np.arange(len(unseen))
-        new_words = distinct.take(unseen).cast(pa.string())
-        self._ids = pa.concat_arrays([self._ids, self._in_runs(new_words)])
-        self._known = pa.concat_arrays([self._known, new_words])
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(unseen), "^[a-z]+$"), bool)
+        kinds = unseen[is_plain], unseen[~is_plain]
+        places[np.concatenate(kinds)] = len(self._known) + np.arange(len(unseen))
+        plain, others = (distinct.take(kind).cast(pa.string()) for kind in kinds)
+        new = _in_runs(self._for_letters, _LETTER_MARKER, plain)
+        self._ids = pa.concat_arrays([self._ids, new, _in_runs(self._tokenizer, _MARKER, others)])
+        self._known = pa.concat_arrays([self._known, plain, others])
         return self._ids.take(places)
 
 

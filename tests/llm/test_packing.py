@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from linemine.llm import tokens
 from linemine.llm.packing import Packer, Piece, pack_documents, sequence_pieces
@@ -61,6 +61,17 @@ def test_tokenizer_that_keeps_white_space_sees_whole_texts():
     assert encoded(encoder, [text, ""]) == [ids_of(Tokenizer.from_str(definition), text), []]
 
 
+@pytest.mark.parametrize("change", ["spelling", "added word"])
+def test_steps_that_change_plain_words_are_not_skipped(change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "another photograph, Other phrases"
+    if change == "spelling":
+        respelling = normalizers.Replace("ph", "f")
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), respelling])
+    else:
+        tokenizer.add_tokens(["other"])
+    assert encoded(Encoder(tokenizer.to_str()), [text]) == [ids_of(tokenizer, text)]
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     packer, draw, levels = Packer(30, 1), random.Random(0), []
 
