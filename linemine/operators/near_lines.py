@@ -3,11 +3,11 @@
 Collation ignores grams that too many documents share, so it misses a much-copied text altogether.
 This join is exact and needs no such limit:
 
-* A line that may have ``k`` edits is cut into ``k + 1`` *segments*. One of them must be intact. *
-Editions are cut into overlapping passages by their content, and equal passages count once. Copies,
-near copies and anthologies thus add little to the join. * The lines and passages that share a
-segment meet in tiles of bounded size. No pair of them ever becomes a row: a tile answers once for
-each line, with the set of its closest passages.
+* A line that may have ``k`` edits is cut into ``k + 1`` *segments*. One of them must be intact.
+* Editions are cut into overlapping passages by their content, and equal passages count once.
+  Copies, near copies and anthologies thus add little to the join.
+* The lines and passages that share a segment meet in tiles of bounded size. No pair of them ever
+  becomes a row: a tile answers once for each line, with the set of its closest passages.
 """
 
 import hashlib
