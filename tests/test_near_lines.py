@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from linemine.cli import main
 from linemine.functions.closest import Passages, cut_passages
-from linemine.operators import joins, near_lines
+from linemine.operators import collation, joins, near_lines
+from linemine.operators.grams import Collation
 from linemine.operators.near_lines import LineSearch, closest_labels
 from linemine.plans.align import Scoring
 from linemine.plans.mining import Mining
@@ -144,6 +145,25 @@ def test_join_rows_grow_with_the_copies_and_not_with_their_pairs(spark, monkeypa
     assert sizes[1] < 15 * sizes[0]
 
 
+def test_lines_within_a_passage_are_fitted_once_and_those_beyond_it_too(spark, monkeypatch):
+    rare, opening, common = prose(1, 140), prose(2, 35), prose(3, 140)
+    editions = dict(rare=rare, mixed=f"{opening} {common}") | {f"z{n}": common for n in range(4)}
+    pages = dict(rare=page_of(rare), mixed=page_of(editions["mixed"]))
+    rows = [(ref, *own) for ref, side in enumerate((pages, editions)) for own in side.items()]
+    fitted, excerpts = Counter(), collation.with_excerpts
+
+    def counted(*tables):
+        fitted.update(row.id for row in excerpts(*tables).collect())
+        return excerpts(*tables)
+
+    monkeypatch.setattr(collation, "with_excerpts", counted)
+    corpus = frame(spark, rows, "ref int, id string, text string")
+    aligned = collation.collate(corpus, Collation(max_docs=3, whole_lines=LineSearch())).collect()
+    labels = {doc.id: [line.wits[0].alg.strip(" -") for line in doc.lines] for doc in aligned}
+    assert labels == {name: page.splitlines() for name, page in pages.items()}
+    assert fitted == dict(rare=1, mixed=2)
+
+
 @pytest.mark.parametrize("count", [100, 1000])
 def test_misread_lines_of_a_much_copied_text_are_mined(spark, tmp_path, count):
     work, editions, pages = copies(count)
