@@ -8,19 +8,21 @@ Items of about the same length share a window size, and each is indexed by all i
 size. It has at least as many as the words by which a document's window advances, so one of them is
 always in step, and a verbatim copy is always found.
 
-Tasks index the benchmark in blocks, into files that the searching tasks memory-map. So a benchmark
-may have any size, and a document is fingerprinted once for all of it.
+Tasks index the benchmark in blocks, into files that the searching tasks memory-map. A task maps a
+bounded number of blocks, and fingerprints a document once for all of them. A larger benchmark takes
+several passes over the corpus, with the weights of the whole and therefore the same results.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
@@ -42,8 +44,10 @@ from linemine.llm.texts import (
     plain_words,
     valid_text,
 )
+from linemine.operators.joins import lookup
+from linemine.session import use_all_cores
 
-_MATCH = "struct<item_id: long, similarity: double, first_word: long, n_words: long>"
+_MATCHES = "matches array<struct<item_id:long,similarity:double,first_word:long,n_words:long>>"
 _STRIDE = 4
 # A strip's bit counts fit a processor's cache, and many strips share the cost of a search.
 _STRIP = 1 << 12
@@ -108,13 +112,13 @@ def _windows(docs: Terms, sizes: list[int], words: int) -> Iterator[tuple]:
 
 
 class _Searcher:
-    """The mapped files of a benchmark, within one task."""
+    """The mapped files of a benchmark, within one task. Its executor may ``keep`` the blocks."""
 
-    def __init__(self, index: "BenchmarkIndex"):
+    def __init__(self, index: "BenchmarkIndex", keep: bool):
         self.index, self.blocks, self.windows = index, [], defaultdict(list)
         self.common = [map_arrays(file) for file in index.weight_files]
         for block, file in enumerate(index.item_files):
-            ids, unnamed, hashes, offsets, *by_size = map_arrays(file)
+            ids, unnamed, hashes, offsets, *by_size = map_arrays(file, keep)
             self.blocks.append((ids, unnamed, Terms(hashes, offsets)))
             for (size,), items, starts, *hamming in batched(by_size, 3 + len(HammingIndex._fields)):
                 self.windows[int(size)].append((block, items, starts, HammingIndex(*hamming)))
@@ -191,13 +195,19 @@ class BenchmarkIndex:
     shingle_words: int
     threshold: float
     search: Search
+    mapped_blocks: int
 
-    def _matcher(self, threshold: float | None) -> Callable[[pa.Array], list[list[tuple]]]:
+    @property
+    def passes(self) -> int:
+        """How often a corpus has to be searched."""
+        return max(math.ceil(len(self.item_files) / self.mapped_blocks), 1)
+
+    def _matcher(self, threshold: float | None, keep: bool = True) -> Callable[[pa.Array], list]:
         opened = []
 
         def matches(texts: pa.Array) -> list[list[tuple]]:
             if not opened:
-                opened.append(_Searcher(self))
+                opened.append(_Searcher(self, keep))
             return opened[0].matches(texts, self.threshold if threshold is None else threshold)
 
         return matches
@@ -211,8 +221,12 @@ class BenchmarkIndex:
         has similarity 0. Texts of any length are read whole, and none is shuffled. Other columns
         are ignored, whatever their names, and an empty table gives no rows.
         """
-        matches = self._matcher(threshold)
-        found = map_documents(docs, lambda texts: [matches(texts)], f"matches array<{_MATCH}>")
+        if self.passes > 1:
+            found = _in_passes(docs, F.col("doc_id").cast("long"), self, threshold)
+            found = found.selectExpr("row AS doc_id", "coalesce(matches, array()) AS matches")
+        else:
+            matches = self._matcher(threshold)
+            found = map_documents(docs, lambda texts: [matches(texts)], _MATCHES)
         return found.selectExpr(
             "doc_id",
             "size(matches) > 0 AS contaminated",
@@ -222,10 +236,36 @@ class BenchmarkIndex:
 
     def keep_clean(self, docs: DataFrame, threshold: float | None = None) -> DataFrame:
         """The rows in which ``find`` finds nothing, unchanged."""
+        if self.passes > 1:
+            found = _in_passes(docs, F.struct("*"), self, threshold)
+            return found.where("matches IS NULL").select("row.*")
         matches = self._matcher(threshold)
         return filter_documents(docs, lambda texts: np.array([not own for own in matches(texts)]))
 
 
+@storage.stored("leaks")
+def _leaks(texts: DataFrame, index: BenchmarkIndex, threshold: float | None) -> DataFrame:
+    """The ``matches`` of each ``digest`` that has any. One pass ends before the next one starts."""
+
+    def one_pass(files: tuple[str, ...]) -> DataFrame:
+        matches = replace(index, item_files=list(files))._matcher(threshold, keep=False)
+        found = map_texts(texts, lambda some: [matches(some)], _MATCHES).where("size(matches) > 0")
+        once = found.withColumn("matches", F.array_sort("matches")).distinct()
+        return storage.materialize(once, "pass")
+
+    found = reduce(DataFrame.union, map(one_pass, batched(index.item_files, index.mapped_blocks)))
+    return found.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+
+
+def _in_passes(
+    docs: DataFrame, row: Column, index: BenchmarkIndex, threshold: float | None
+) -> DataFrame:
+    """Each document's ``row`` and its ``matches``, if any. Ids may repeat, so texts are the key."""
+    digest = F.unhex(F.sha2(valid_text(), 256)).alias("digest")
+    leaks = _leaks(use_all_cores(docs.select(digest, valid_text())), index, threshold)
+    return lookup(docs.select(digest, row.alias("row")), leaks, "digest")
+
+
 def _write_blocks(
     rows: DataFrame, key: str, n_blocks: int, prefix: str, content: Callable[[pa.Table], Iterator]
 ) -> list[str]:
@@ -248,16 +288,21 @@ def index_benchmark(
     threshold: float = 0.6,
     recall: float = 0.98,
     block_shingles: int = 100_000,
+    mapped_blocks: int = 16,
 ) -> BenchmarkIndex:
     """Index the ``text`` of every ``item_id``, about ``block_shingles`` shingles to a task.
 
     The index is made to find about the share ``recall`` of the copies whose similarity is just
-    ``threshold``, and more of closer ones. Its files take about a kilobyte for each shingle.
+    ``threshold``, and more of closer ones. Its files take about a kilobyte for each shingle, and
+    no task maps more than ``mapped_blocks`` of them. Only the weights, 16 bytes for each shingle
+    that several items hold, are mapped whole.
 
     A shingle weighs ``log((1 + items) / items that hold it)`` over the whole benchmark, so a prompt
     that many items share counts little. Items with equal words count once, under the least id. An
     item that is null or shorter than a shingle matches nothing.
     """
+    if mapped_blocks < 1:
+        raise ValueError("a task must map at least one block")
     search = Search.for_similarity(threshold, recall)
 
     def shingled(texts: pa.Array) -> list[pa.Array]:
@@ -284,4 +329,5 @@ def index_benchmark(
         shared, n = uses.groupBy("shingle").count().where("count > 1"), 1 + total // block_shingles
         item_files = _write_blocks(items, "shingles", n, f"{folder}/items", indexed)
         weight_files = _write_blocks(shared, "shingle", n, f"{folder}/weights", in_order)
-    return BenchmarkIndex(item_files, weight_files, n_items, shingle_words, threshold, search)
+    settings = shingle_words, threshold, search, mapped_blocks
+    return BenchmarkIndex(item_files, weight_files, n_items, *settings)

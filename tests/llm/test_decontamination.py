@@ -10,6 +10,7 @@ import pytest
 
 from linemine.llm.decontamination import index_benchmark
 from linemine.llm.simhash import HammingIndex, Search, running_bit_counts, window_fingerprints
+from linemine.operators import joins
 from tests.llm.support import by_id, documents, edited, odd_rows, with_clashing_columns
 from tests.support import assert_rows, frame, prose
 
@@ -90,11 +91,11 @@ def test_edited_copies_are_found_down_to_the_threshold(spark):
     assert all(caught[band] >= 0.99 * copies[band] > 0 for band in (7, 8, 9))
 
 
-@pytest.mark.parametrize("block_shingles", [250_000, 150])
-def test_planted_items_are_found_and_located(spark, block_shingles):
+@pytest.mark.parametrize(("block_shingles", "mapped_blocks"), [(250_000, 1), (150, 16), (150, 1)])
+def test_planted_items_are_found_and_located(spark, block_shingles, mapped_blocks):
     odd_items = [(1, None), (3, "?"), (4, "single"), (999, ITEMS[20].upper())]
     items = benchmark(spark, [*ITEMS.items(), *odd_items])
-    index = index_benchmark(items, block_shingles=block_shingles)
+    index = index_benchmark(items, block_shingles=block_shingles, mapped_blocks=mapped_blocks)
     planted = [(n, within(text.upper().replace(" ", ",\n"), n)) for n, text in ITEMS.items()]
     both = (1000, within(f"{ITEMS[14]} single {ITEMS[59]}", 1, before=8170))
     docs = documents(spark, [*planted, both, *odd_rows(), (1001, "single")])
@@ -108,6 +109,20 @@ def test_planted_items_are_found_and_located(spark, block_shingles):
     assert_rows(kept.select("doc_id"), clean)
 
 
+def test_passes_over_a_large_benchmark_use_the_weights_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    items = [f"{prose(n % 3, 6)} {prose(70_000 + n, 20 + n)}" for n in range(30)]
+    texts = [text for _, text, _ in planted_copies(items, 60)] + [" ".join(items)]
+    docs = documents(spark, [*enumerate(texts), *[(0, texts[-1]), (None, texts[-1])] * 20])
+    whole = index_benchmark(table := benchmark(spark, enumerate(items)))
+    parted = index_benchmark(table, block_shingles=320, mapped_blocks=2)
+    assert (whole.passes, parted.passes) == (1, 2)
+    expected, found = (index.find(docs).collect() for index in (whole, parted))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert sum(len(row.matches) == 30 for row in found) == 41
+    assert sum(0.6 < row.similarity < 1 for row in found) > 20
+
+
 def test_light_edits_are_found_but_stray_phrases_are_not(spark):
     index, item = index_benchmark(benchmark(spark, ITEMS.items())), ITEMS[59].split()
     changed = [(n, within(edited(ITEMS[59], 1 + n % 2, n), n)) for n in range(100)]
