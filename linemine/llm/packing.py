@@ -21,7 +21,7 @@ from linemine.llm import arrays
 from linemine.llm.texts import id_and_text, text_slices
 from linemine.llm.tokens import ID_TYPE, shared_encoder
 
-_SEQUENCE = """ids binary, n_tokens int, pieces array<struct<
+_SEQUENCE = """ids binary, n_tokens int, moved_tokens int, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 _SLICE_BYTES = 3 << 20
 _BATCH_TOKENS = 1 << 20
@@ -29,12 +29,16 @@ _OPEN_WINDOWS = 4096
 
 
 class Piece(NamedTuple):
-    """The ``ids`` of a document from ``start`` on, and the whole document's number of ids."""
+    """The ``ids`` of a document from ``start`` on, and the whole document's number of ids.
+
+    A piece was ``moved`` if it tops up another window than the one that the rule chose for it.
+    """
 
     doc_id: int | None
     start: int
     doc_tokens: int
     ids: np.ndarray
+    moved: bool = False
 
     def cut(self, size: int) -> tuple["Piece", "Piece"]:
         rest = self._replace(start=self.start + size, ids=self.ids[size:])
@@ -84,7 +88,7 @@ class Packer:
             gap = self.length - sum(len(piece.ids) for piece in window)
             while gap > self.length - self.full and index < len(waiting) - 1:
                 taken, rest = waiting[-1].pop().cut(gap)
-                window.append(taken)
+                window.append(taken._replace(moved=True))
                 gap -= len(taken.ids)
                 if len(rest.ids):
                     waiting[-1].append(rest)
@@ -126,6 +130,9 @@ def pack_documents(
     or empty text is just ``end_id``; repeated rows and null ids are packed like any other. Sequence
     ids are unique, not consecutive. To mix sources, repartition ``docs`` first. Other columns are
     ignored, whatever their names, and an empty table gives no rows.
+
+    ``moved_tokens`` counts the ids that draining, not the rule, put into a sequence. If they are a
+    large share of ``n_tokens``, give the streams more documents or more ``open_windows``.
     """
     if not 0 <= slack < length:
         raise ValueError("slack must be at least 0 and less than length")
@@ -143,11 +150,12 @@ def pack_documents(
 
     def as_row(window: list[Piece]) -> dict:
         ids, pieces, offset = np.full(length, pad_id, ID_TYPE), [], 0
-        for doc_id, start, doc_tokens, own in window:
+        for doc_id, start, doc_tokens, own, _ in window:
             ids[offset : offset + len(own)] = own
             pieces.append((doc_id, start, len(own), doc_tokens, offset))
             offset += len(own)
-        return {"ids": ids.tobytes(), "n_tokens": offset, "pieces": pieces}
+        moved = sum(len(piece.ids) for piece in window if piece.moved)
+        return {"ids": ids.tobytes(), "n_tokens": offset, "moved_tokens": moved, "pieces": pieces}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = map(as_row, Packer(length, slack, open_windows).pack(tokenized(batches)))

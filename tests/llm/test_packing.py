@@ -126,5 +126,12 @@ def test_sequences_give_back_every_document(spark, tokenizer):
     assert_rows({piece[:1] for piece in found}, {row[:1] for row in rows})
 
 
+@pytest.mark.parametrize(("sizes", "moved"), [([6, 4, 7, 3], [0, 0]), ([6, 6, 6], [4, 2])])
+def test_only_ids_that_draining_places_count_as_moved(spark, sizes, moved):
+    docs = documents(spark, [(n, "the " * (size - 1)) for n, size in enumerate(sizes)]).coalesce(1)
+    packed = pack_documents(docs, tokenizer_file(), end_id=1, length=10, slack=0)
+    assert [row.moved_tokens for row in packed.collect()] == moved
+
+
 def test_empty_table_gives_no_sequence(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(), end_id=1).isEmpty()
