@@ -7,12 +7,10 @@ in tasks. No process holds more than a page, however large a folder is.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileType
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +49,8 @@ def _paged(
     spark: SparkSession, items: Iterable, store: Callable[[tuple, str], None], schema: str
 ) -> DataFrame:
     """Let ``store`` write each page of items as Parquet below a folder of its own, and read all."""
-    folder, store = storage.scratch_table(spark, "pages"), inheritable_thread_target(spark)(store)
-    with ThreadPoolExecutor(_PAGES_AT_ONCE) as writers:
+    folder = storage.scratch_table(spark, "pages")
+    with storage.JobPool(spark, _PAGES_AT_ONCE) as writers:
         running = []
         for number, page in enumerate(batched(items, _PAGE)):
             if len(running) == _PAGES_AT_ONCE:

@@ -8,12 +8,13 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark import SparkFiles
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from linemine.session import is_local
@@ -24,7 +25,7 @@ SCHEMA_NOTE = "_SCHEMA"
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
-# For each thread that is within a ``stored`` function, the scratch folders made there so far.
+# For each thread that is within a ``scratch_scope``, the scratch folders made there so far.
 _INTERMEDIATE: dict[int, list[str]] = {}
 
 
@@ -163,7 +164,7 @@ def _remove_scratch(spark: SparkSession, folder: str) -> None:
 
 
 def scratch_table(spark: SparkSession, label: str) -> str:
-    """A ``scratch_folder`` that, within a ``stored`` function, lasts only until that returns."""
+    """A ``scratch_folder`` that, within a ``scratch_scope``, lasts only until that ends."""
     folder = scratch_folder(spark, label)
     _INTERMEDIATE.get(threading.get_ident(), []).append(folder)
     return folder
@@ -189,6 +190,30 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         _remove_scratch(rows.sparkSession, folder)
 
 
+@contextmanager
+def _noting_tables(made: list[str]) -> Iterator[None]:
+    thread = threading.get_ident()
+    outer, _INTERMEDIATE[thread] = _INTERMEDIATE.get(thread), made
+    try:
+        yield
+    finally:
+        del _INTERMEDIATE[thread]
+        if outer is not None:
+            _INTERMEDIATE[thread] = outer
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes once it ends, whether or not it fails."""
+    made = []
+    try:
+        with _noting_tables(made):
+            yield
+    finally:
+        for table in made:
+            _remove_scratch(spark, table)
+
+
 def stored(label: str) -> Callable:
     """Make an operator ``materialize`` its result, and remove the tables that it made on the way.
 
@@ -198,18 +223,39 @@ def stored(label: str) -> Callable:
     def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         @wraps(operator)
         def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
-            spark, thread, made = rows.sparkSession, threading.get_ident(), []
-            folder, outer = scratch_table(spark, label), _INTERMEDIATE.get(thread)
-            _INTERMEDIATE[thread] = made
-            try:
+            folder = scratch_table(rows.sparkSession, label)
+            with scratch_scope(rows.sparkSession):
                 return _stored_in(folder, operator(rows, *arguments, **options))
-            finally:
-                del _INTERMEDIATE[thread]
-                if outer is not None:
-                    _INTERMEDIATE[thread] = outer
-                for table in made:
-                    _remove_scratch(spark, table)
 
         return run
 
     return decorate
+
+
+class JobPool(ThreadPoolExecutor):
+    """Threads that run Spark jobs with the job group, tags and scratch scope of who submits them.
+
+    Spark keeps a running query's id and settings among its thread's local properties. Each job
+    therefore gets a copy of its own, since threads that share one overwrite each other's.
+    """
+
+    def __init__(self, spark: SparkSession, at_once: int | None = None):
+        super().__init__(at_once)
+        self._spark = spark
+
+    def submit(self, job: Callable, /, *arguments, **options) -> Future:
+        made = _INTERMEDIATE.get(threading.get_ident(), [])
+
+        @inheritable_thread_target(self._spark)
+        def run() -> object:
+            with _noting_tables(made):
+                return job(*arguments, **options)
+
+        return super().submit(run)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs that share the cluster. All end before an error is raised."""
+    with JobPool(spark, len(jobs)) as pool:
+        started = [pool.submit(job) for job in jobs]
+    return [future.result() for future in started]

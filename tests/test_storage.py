@@ -4,6 +4,8 @@ import hashlib
 import io
 import os
 import struct
+import threading
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -42,6 +44,35 @@ def test_table_for_a_block_is_gone_after_it(spark):
     assert not storage.exists(spark, file)
 
 
+def test_jobs_side_by_side_inherit_properties_without_sharing_them(spark):
+    context, both = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def job(name: str) -> tuple[str, str]:
+        inherited = context.getLocalProperty("owner")
+        both.wait()
+        context.setLocalProperty("owner", name)
+        both.wait()
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    found = storage.side_by_side(spark, partial(job, "first"), partial(job, "second"))
+    assert found == [("caller", "first"), ("caller", "second")]
+    assert context.getLocalProperty("owner") == "caller"
+    context.setLocalProperty("owner", None)
+
+
+def test_failed_scope_waits_for_its_threads_and_removes_only_its_own_tables(spark):
+    earlier, files = storage.materialize(spark.range(3), "earlier"), []
+
+    def store() -> None:
+        files.extend(storage.materialize(spark.range(3), "numbers").inputFiles())
+
+    with pytest.raises(ZeroDivisionError), storage.scratch_scope(spark):
+        storage.side_by_side(spark, lambda: 1 / 0, store)
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert earlier.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
