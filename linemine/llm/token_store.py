@@ -5,7 +5,7 @@ A store is a folder. All numbers in its binary files are little-endian::
     shard-<n>.bin   nothing but ids, of 16 bits if the vocabulary allows, by ascending doc_id
     index-<n>.bin   the pilots of a perfect hash over a part of the keys, then an entry per slot
     keys/           doc_id and copy of every document, as Parquet
-    manifest.json   the type of the ids and the size of each file; written last
+    manifest.json   the type of the ids, and the size and CRC-32 of each file; written last
 
 An entry holds its key's 64-bit fingerprint, which tells absent keys apart, and the shard, offset
 and number of its ids. Any document is thus three small reads away, however large the store is.
@@ -14,9 +14,11 @@ and number of its ids. Any document is thus three small reads away, however larg
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.functions.rowwise import per_row
 from linemine.llm import arrays
 from linemine.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from linemine.llm.texts import id_and_text, text_slices
@@ -67,8 +70,23 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int,
             yield int(values[start]), batch[start:end]
 
 
+def _name(kind: str, number: int) -> str:
+    return f"{kind}-{number:06d}.bin"
+
+
 def _file(folder: str, kind: str, number: int) -> tuple:
-    return task_filesystem(f"{folder}/{kind}-{number:06d}.bin")
+    return task_filesystem(f"{folder}/{_name(kind, number)}")
+
+
+def _problem(uri: str, size: int, checksum: int) -> str | None:
+    fs, path = task_filesystem(uri)
+    if (stored := fs.get_file_info(path).size) != size:
+        return "missing" if stored is None else "size"
+    found = 0
+    with fs.open_input_stream(path, compression=None) as stream:
+        while piece := stream.read(_SLICE_BYTES):
+            found = zlib.crc32(piece, found)
+    return None if found == checksum else "content"
 
 
 @contextmanager
@@ -101,6 +119,8 @@ class TokenStore:
     id_type: str
     shard_tokens: list[int]
     part_keys: list[int]
+    checksums: dict[str, list[int]]
+    """The CRC-32 of each ``shard`` and of each part of the ``index``."""
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenStore":
@@ -125,6 +145,50 @@ class TokenStore:
         with _reading(self.folder, "shard", entry["shard"]) as read:
             return read(id_type, entry["n_tokens"], entry["offset"] * id_type.itemsize)
 
+    @cached_property
+    def shard_starts(self) -> np.ndarray:
+        """The number of ids before each shard, and then of all."""
+        return arrays.offsets_of(self.shard_tokens)
+
+    def span(self, start: int, length: int) -> np.ndarray:
+        """The ids from ``start`` on, across documents and shards; fewer where the store ends.
+
+        A data loader takes its training windows from here, without a session or the index.
+        """
+        if min(start, length) < 0:
+            raise ValueError("a span's start and length must not be negative")
+        id_type, starts = np.dtype(self.id_type), self.shard_starts
+        pieces, end = [np.empty(0, id_type)], min(start + length, starts[-1])
+        while start < end:
+            shard = starts.searchsorted(start, "right") - 1
+            count = min(end, starts[shard + 1]) - start
+            with _reading(self.folder, "shard", shard) as read:
+                pieces.append(read(id_type, count, (start - starts[shard]) * id_type.itemsize))
+            start += count
+        return np.concatenate(pieces)
+
+    def damaged_files(self, spark: SparkSession) -> DataFrame:
+        """Each binary ``file`` that differs from the manifest, as after a copy that went wrong.
+
+        Its ``problem`` is ``missing``, ``size`` or ``content``. Tasks stream all files whole.
+        """
+        sizes = {
+            "shard": [n * np.dtype(self.id_type).itemsize for n in self.shard_tokens],
+            "index": [
+                n and bucket_count(n) * PILOT.itemsize + n * ENTRY.itemsize for n in self.part_keys
+            ],
+        }
+        listed = [
+            (_name(kind, number), size, self.checksums[kind][number])
+            for kind in sizes
+            for number, size in enumerate(sizes[kind])
+            if size
+        ]
+        files = spread(spark.createDataFrame(listed, "file string, size long, checksum long"))
+        uri = F.concat(F.lit(f"{self.folder}/"), "file")
+        problem = per_row(_problem, "string")(uri, "size", "checksum")
+        return files.select("file", problem.alias("problem")).dropna()
+
     def keys(self, spark: SparkSession) -> DataFrame:
         """``doc_id`` and ``copy`` of all documents."""
         return spark.read.schema(_KEY).parquet(f"{self.folder}/keys")
@@ -135,7 +199,7 @@ class TokenStore:
         ``start`` counts the ids of all documents before it. ``copy`` may name a column that chooses
         among the documents of one id. Keys travel to their part of the index, not the reverse.
         """
-        folder, sizes, starts = self.folder, self.part_keys, arrays.offsets_of(self.shard_tokens)
+        folder, sizes, starts = self.folder, self.part_keys, self.shard_starts
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = None
@@ -188,19 +252,23 @@ class TokenStore:
 def _write_shards(
     docs: DataFrame, folder: str, encode: Callable, end_id: int, id_type: str, shards: int
 ) -> DataFrame:
-    """Write each range of documents as a shard. Gives every document's place and ``rank`` in it."""
-    names = ["doc_id", "shard", "rank", "offset", "n_tokens"]
+    """Write each range of documents as a shard. Gives every document's place and ``rank`` in it.
+
+    The ``checksum`` of a shard's last document is that of the whole file.
+    """
+    names = ["doc_id", "shard", "rank", "offset", "n_tokens", "checksum"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, rank, written = TaskContext.get().partitionId(), 0, 0
+        shard, rank, written, checksum = TaskContext.get().partitionId(), 0, 0, 0
         with _writing(folder, "shard", shard) as stream:
             for others, texts in text_slices(batches, _SLICE_BYTES):
                 ids, offsets = arrays.flattened(encode(texts))
-                stream.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
+                stream.write(ids := np.insert(ids.astype(id_type), offsets[1:], end_id))
+                checksum = zlib.crc32(ids, checksum)
                 offsets = written + offsets + np.arange(len(offsets))
                 place = np.full(len(texts), shard), rank + np.arange(len(texts)), offsets[:-1]
                 columns = [others["doc_id"], *place, np.diff(offsets)]
-                yield pa.record_batch(columns, names)
+                yield pa.record_batch([*columns, np.full(len(texts), checksum)], names)
                 rank, written = rank + len(texts), offsets[-1]
         pa.default_memory_pool().release_unused()
 
@@ -227,8 +295,16 @@ def _with_copies(places: DataFrame, shard_rows: list[int]) -> DataFrame:
     return marked.select("doc_id", copy.alias("copy"), "shard", "offset", "n_tokens")
 
 
-def _write_index(places: DataFrame, folder: str, parts: int) -> list[int]:
-    """Hash the keys into parts, and write a perfect hash for each. Returns their sizes."""
+def _by_number(totals: DataFrame, files: int) -> list[list[int]]:
+    """The columns after the first, which numbers the files, with zeros for files without a row."""
+    columns = np.zeros((len(totals.columns) - 1, files), np.int64)
+    for number, *values in totals.collect():
+        columns[:, number] = values
+    return columns.tolist()
+
+
+def _write_index(places: DataFrame, folder: str, parts: int) -> list[list[int]]:
+    """Hash the keys into parts, and write a perfect hash for each. Returns sizes and checksums."""
 
     def write(own: pa.Table) -> pa.Table:
         part, hashes, n = own["part"][0].as_py(), _hashed(own), len(own)
@@ -238,12 +314,11 @@ def _write_index(places: DataFrame, folder: str, parts: int) -> list[int]:
         for name in ENTRY.names[1:]:
             entries[name][slots] = own[name].to_numpy()
         with _writing(folder, "index", part) as stream:
-            stream.write(pilots.tobytes() + entries.tobytes())
-        return pa.table({"part": [part], "n": [n]})
+            stream.write(content := pilots.tobytes() + entries.tobytes())
+        return pa.table({"part": [part], "n": [n], "checksum": [zlib.crc32(content)]})
 
     by_part = spread(_with_part(places, parts), "part").groupBy("part")
-    sizes = dict(by_part.applyInArrow(write, "part long, n long").collect())
-    return [sizes.get(part, 0) for part in range(parts)]
+    return _by_number(by_part.applyInArrow(write, "part long, n long, checksum long"), parts)
 
 
 def write_token_store(
@@ -274,13 +349,12 @@ def write_token_store(
     folder, encode = storage.qualified(spark, folder), shared_encoder(spark, tokenizer_file)
     written = _write_shards(docs, folder, encode, end_id, id_type, shards)
     with storage.materialized(written, "places") as places:
-        rows, tokens = [0] * shards, [0] * shards
-        for own in places.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect():
-            rows[own.shard], tokens[own.shard] = own[1:]
+        totals = F.count("*"), F.sum("n_tokens"), F.max_by("checksum", "rank")
+        rows, tokens, shard_sums = _by_number(places.groupBy("shard").agg(*totals), shards)
         places = _with_copies(places, rows)
         places.select("doc_id", "copy").write.parquet(f"{folder}/keys")
-        part_keys = _write_index(places, folder, n // index_keys + 1)
-    store = TokenStore(folder, id_type, tokens, part_keys)
+        part_keys, part_sums = _write_index(places, folder, n // index_keys + 1)
+    store = TokenStore(folder, id_type, tokens, part_keys, dict(shard=shard_sums, index=part_sums))
     described = {name: value for name, value in asdict(store).items() if name != "folder"}
     storage.write_note(spark, f"{folder}/{MANIFEST}", json.dumps(described))
     return store

@@ -59,6 +59,27 @@ def test_round_trip(spark, tmp_path, name, end_id, id_type):
     assert [store.get(row.doc_id, row.copy).tolist() for row in found] == ids
     assert store.get(0, 200) is None and all(store.get(n) is None for n in range(3000, 3300))
 
+    windows = [store.span(at, 2048) for at in range(0, store.shard_starts[-1], 2048)]
+    assert {len(window) for window in windows[:-1]} == {2048}
+    assert np.concatenate(windows).tobytes() == store.span(0, 2**62).tobytes() == raw
+    assert [store.span(row.start, row.n_tokens).tolist() for row in found] == ids
+    assert store.damaged_files(spark).isEmpty()
+
+
+def test_files_that_differ_from_the_manifest_are_named(spark, tmp_path):
+    docs, folder = documents(spark, [(n, paragraph(n, 1)) for n in range(80)]), tmp_path / "store"
+    write_token_store(docs, str(folder), tokenizer_file(), end_id=1, index_keys=50)
+    # The damage is made up for this test.
+    (folder / "shard-000000.bin").unlink()
+    os.truncate(folder / "shard-000001.bin", 10)
+    flipped = ["shard-000002.bin", "index-000001.bin"]
+    for name in flipped:
+        *others, last = (folder / name).read_bytes()
+        (folder / name).write_bytes(bytes([*others, last ^ 1]))
+    expected = [("shard-000000.bin", "missing"), ("shard-000001.bin", "size")]
+    expected += [(name, "content") for name in flipped]
+    assert_rows(TokenStore.load(spark, str(folder)).damaged_files(spark), expected)
+
 
 def test_only_stored_keys_are_fetched_each_time_they_are_asked_for(spark, tmp_path):
     docs = documents(spark, [(n, paragraph(n, 1)) for n in range(0, 100, 2)])
@@ -75,3 +96,6 @@ def test_empty_table_gives_an_empty_store(spark, tmp_path):
     store = write_token_store(documents(spark, []), folder, tokenizer_file(), end_id=1)
     assert store.read(spark).isEmpty() and store.get(1) is None
     assert store.fetch(documents(spark, [(1, None)])).isEmpty()
+    assert len(store.span(0, 5)) == 0 and store.damaged_files(spark).isEmpty()
+    with pytest.raises(ValueError, match="negative"):
+        store.span(-1, 5)
