@@ -10,15 +10,17 @@ product ``R`` of all factors has the singular values and directions of ``A``.
 is shuffled but square matrices of the vectors' width.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemine import storage
 from linemine.llm import arrays
 from linemine.llm.sums import sum_in_tasks
 
@@ -92,6 +94,23 @@ class Whitening:
     components: np.ndarray
     variances: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON, without loss, so that later vectors enter the same space.
+
+        What was at the path before is set aside.
+        """
+        storage.set_aside(spark, path)
+        storage.write_note(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        if (note := storage.read_note(spark, path)) is None:
+            raise FileNotFoundError(f"{path} holds no whitening model")
+        saved = json.loads(note)
+        centre, variances = np.array(saved["centre"]), np.array(saved["variances"])
+        components = np.reshape(saved["components"], (len(variances), centre.shape[1]))
+        return cls(saved["n"], centre, components, variances)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

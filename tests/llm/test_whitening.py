@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linemine.llm.whitening import fit_whitening, solve_triangular
+from linemine.llm.whitening import Whitening, fit_whitening, solve_triangular
 from tests.llm.support import with_clashing_columns
 from tests.support import frame
 
@@ -85,3 +85,14 @@ def test_without_variance_there_is_no_component(spark, vectors, expected):
     rows = embeddings(spark, vectors)
     model = fit_whitening(rows)
     assert whitened(model, rows) == expected and model.identity_error(rows) == 0
+
+
+@pytest.mark.parametrize("vectors", [with_spreads([9, 2, 1e-5]) + 10**6, [[0.1, 0.7, 2.0]], []])
+def test_saved_model_whitens_later_vectors_to_the_same_digits(spark, remote, vectors):
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, f"{remote}/model.json")
+    model = fit_whitening(embeddings(spark, vectors))
+    model.save(spark, f"{remote}/model.json")
+    loaded = Whitening.load(spark, f"{remote}/model.json")
+    later = embeddings(spark, [[1e6, 1e6 + 1, 1e6 - 3], None, [1.0]])
+    assert loaded.n == len(vectors) and whitened(loaded, later) == whitened(model, later)
