@@ -27,7 +27,7 @@ from linemine.llm.edit_search import (
     cheapest,
 )
 from linemine.llm.texts import valid_text
-from linemine.operators.groups import with_position
+from linemine.operators.groups import with_position, with_running_totals
 from linemine.operators.joins import lookup
 from linemine.session import spread
 
@@ -224,3 +224,22 @@ def repair_report(segments: DataFrame) -> DataFrame:
     audit = "array_join(sort_array(collect_list(struct(segment, audit))).audit, '') AS audit"
     totals = (F.try_sum(name).alias(name) for name in COUNTS)
     return segments.groupBy("conv_id").agg(*totals, F.expr(audit))
+
+
+def repaired_turns(segments: DataFrame) -> DataFrame:
+    """Repaired segments as rows ``conv_id``, ``turn``, ``role``, ``text`` and ``source_turn``.
+
+    Turns are numbered anew from 0, without gaps. ``source_turn`` is the earlier number, and null
+    for an inserted turn. A conversation that lost all its turns has no rows. Only conversations of
+    several segments are shuffled. ``segments`` is read more than once, so it should be stored.
+    """
+    keyed = segments.selectExpr("struct(conv_id) AS key", "segment", "segments", "turns")
+    short, long = keyed.where("segments = 1"), keyed.where("segments > 1")
+    sizes = long.selectExpr("key", "segment", "size(turns) AS size")
+    starts = with_running_totals(sizes, "key", ["segment"], start="size").drop("size")
+    return (
+        short.selectExpr("*", "0L AS start")
+        .unionByName(long.join(starts.hint("merge"), ["key", "segment"]))
+        .selectExpr("key.conv_id", "start", "posexplode(turns) AS (at, own)")
+        .selectExpr("conv_id", "start + at AS turn", "own.role", "own.text", "own.turn source_turn")
+    )

@@ -6,8 +6,9 @@ from itertools import pairwise, product
 
 import pytest
 
-from linemine.llm.conversations import repair_conversations, repair_report
+from linemine.llm.conversations import repair_conversations, repair_report, repaired_turns
 from linemine.llm.edit_search import END, START, EditCosts, cheapest, suffix_bounds
+from linemine.storage import materialize
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -130,6 +131,22 @@ def test_a_long_conversation_is_repaired_in_segments_as_if_whole(spark, segment_
     assert max(len(segment.audit.replace("I", "")) for segment in segments) == segment_turns
 
 
+def test_repaired_turns_are_numbered_anew_across_segments(spark):
+    rows = random_turns(1, 40) + random_turns(None, 20) + [(2, 7, "assistant", "Hello.")]
+    rows += [(3, 0, "user", None)] + [(4, 5, "user", "The same row.")] * 30
+    turns = with_clashing_columns(frame(spark, rows, TURN))
+    segments = materialize(repair_conversations(turns, segment_turns=8), "segments")
+    found = repaired_turns(segments).collect()
+    expected = [
+        (key, *numbered)
+        for key in {row[0] for row in rows}
+        for numbered in enumerate(repair_by_table([row[1:] for row in rows if row[0] == key])[-1])
+    ]
+    assert_rows([(row.conv_id, row.turn, f"{row.role}:{row.text}") for row in found], expected)
+    assert {row.turn: row.source_turn for row in found if row.conv_id == 2} == {0: None, 1: 7}
+    assert repaired_turns(segments.limit(0)).isEmpty()
+
+
 def test_costs_are_the_callers(spark):
     turns = frame(spark, [(1, 0, "user", "Anyone there?")], TURN)
     assert repair_conversations(turns).first().audit == "KI"
