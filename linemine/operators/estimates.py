@@ -3,15 +3,21 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.functions.segments import counted_out
+from linemine.operators.bundles import bucket_count, bundled_join, by_bucket, counted_uses
 from linemine.operators.grams import Collation, chunk_grams, spread_grams, text_chunks
-from linemine.operators.holders import first_holders, holder_limits, with_held
-from linemine.operators.joins import lookup, salted_join
+from linemine.operators.holders import holder_limits, placed_holders
+from linemine.operators.joins import lookup, measured, salted_join
+from linemine.operators.overlap_scan import best_editions
 from linemine.schemas import EDITION_SIDE, OCR_SIDE
 from linemine.session import task_count
+from linemine.sources.stores import tasks_can_open
 
 _BUCKET_BITS = 16
 
@@ -88,49 +94,73 @@ def seed_join_size(
     return every_length.join(totals, "n", "left").fillna(0)
 
 
-def _gram_classes(texts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """What pages ask for and what editions hold, with all that is interchangeable merged.
+def _numbered(corpus: DataFrame) -> DataFrame:
+    """The stored texts with a small number ``doc``, which compresses. Rows of one id share it."""
+    texts = corpus.selectExpr("ref", "id", "text", "monotonically_increasing_id() AS doc")
+    texts, least = storage.materialize(texts, "rows"), "min(doc) OVER (PARTITION BY ref, id)"
+    return storage.materialize(texts.withColumn("doc", F.expr(least)), "texts")
 
-    Editions with the same grams count once. Grams with the same editions become one ``gram``, which
-    has so many ``holders``, and of which a page has ``weight`` many.
-    """
-    uses = spread_grams(texts, "doc", [n]).select("ref", "doc", F.xxhash64("gram").alias("gram"))
-    uses = storage.materialize(uses.distinct(), "uses")
-    editions = uses.where(f"ref = {EDITION_SIDE}")
-    sets = editions.groupBy("doc").agg(F.expr("count(*) size"), F.expr("bit_xor(gram) content"))
-    distinct = sets.groupBy("size", "content").agg(F.min("doc").alias("doc")).drop("content")
-    editions = lookup(editions, distinct, "doc").dropna()
-    classes = editions.groupBy("gram").agg(
-        F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(doc)) AS class")
-    )
-    both = editions.unionByName(uses.where(f"ref = {OCR_SIDE}"), allowMissingColumns=True)
-    merged = salted_join(both, classes, "gram").where("holders > 0")
-    merged = merged.groupBy("ref", "doc", "size", "holders", F.expr("class AS gram"))
-    merged = storage.materialize(merged.agg(F.expr("count(*) AS weight")), "classes")
+
+def _ranked_editions(uses: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``doc`` and ``src`` for each set of grams. The largest has the least ``src_doc``."""
+    sets = uses.where(f"ref = {EDITION_SIDE}").groupBy("doc")
+    sets = sets.agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(gram)) AS content"))
+    same = sets.join(texts.drop("text").hint("merge"), "doc").groupBy("size", "content")
+    firsts = same.agg(F.expr("min(struct(xxhash64(ref, id) AS draw, id, doc)) AS first"))
+    named = "first.doc", "first.id AS src", "monotonically_increasing_id() AS src_doc"
+    return storage.materialize(firsts.orderBy(F.desc("size"), "first").selectExpr(*named), "ranks")
+
+
+def _place_holders(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("gram", "ascending"), ("src_doc", "ascending")])
+    grams, numbers = counted_out(np.unique(table["gram"].to_numpy(), return_counts=True)[1])
+    is_edition = table["src_doc"].is_valid().to_numpy()
+    holders = np.bincount(grams, is_edition).astype(np.int64)[grams]
+    numbers = pa.array(np.where(is_edition, numbers + 1, holders))
+    return table.append_column("number", numbers).filter(holders > 0)
+
+
+def _both_sides(uses: DataFrame, editions: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Pages' grams with their number of ``holders``, and each holder with its ``place`` from 1."""
+    pages, held = (uses.where(f"shared AND ref = {side}") for side in (OCR_SIDE, EDITION_SIDE))
+    held = lookup(held.select("gram", "doc"), editions.drop("src"), "doc").dropna().drop("doc")
+    both = pages.select("gram", "doc").unionByName(held, allowMissingColumns=True)
+    schema = "gram bigint, doc bigint, src_doc bigint, number bigint"
+    both = storage.materialize(by_bucket(both, ["gram"], buckets, _place_holders, schema), "sides")
     return (
-        merged.where(f"ref = {OCR_SIDE}").select("doc", "gram", "holders", "weight"),
-        merged.where(f"ref = {EDITION_SIDE}").selectExpr("gram", "doc AS src_doc", "size"),
+        both.where("doc IS NOT NULL").selectExpr("doc", "gram", "number AS holders"),
+        both.where("doc IS NULL").selectExpr("gram", "src_doc", "number AS place"),
     )
 
 
-def _leaders(asked: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+def _count_votes(table: pa.Table) -> pa.Table:
+    sums = [("sure", "count"), ("sure", "sum")]
+    votes = table.group_by(["doc", "src_doc"], use_threads=False).aggregate(sums)
+    names = "doc", "src_doc", "sure_count", "sure_sum"
+    doc, src_doc, count, sure = (votes[name].to_numpy().astype(np.int64) for name in names)
+    order = np.lexsort((src_doc, -count, doc))
+    docs, starts = np.unique(doc[order], return_index=True)
+    leaders = {"doc": docs, "src_doc": src_doc[order[starts]], "overlap": sure[order[starts]]}
+    sure[order[starts]] = 0
+    return pa.table(leaders | {"bound": np.maximum.reduceat(sure[order], starts)})
+
+
+def _leaders(asked: DataFrame, held: DataFrame, limit: int, buckets: int) -> DataFrame:
     """Each page's leading edition, its exact ``overlap``, and a ``bound`` on every other's.
 
     A gram votes for its first ``limit`` holders. Of a gram that has more, it is only known that the
     leader has it or not, so all others are given the benefit of the doubt.
     """
-    votes = first_holders(asked, held, limit).groupBy("doc", "src_doc", "size").agg(
-        F.expr("sum(weight) AS votes"), F.expr(f"sum(if(holders <= {limit}, weight, 0)) AS sure")
-    )
-    order = Window.partitionBy("doc").orderBy(F.desc("votes"), F.desc("size"), "src_doc")
-    leaders = votes.withColumn("leads", F.row_number().over(order) == 1).groupBy("doc").agg(
-        F.expr("max(src_doc) FILTER (WHERE leads) AS src_doc"),
-        F.expr("max(if(leads, sure, 0)) AS overlap"),
-        F.expr("max(if(leads, 0, sure)) AS bound"),
-    )
+    votes = placed_holders(asked, held, limit, buckets)
+    votes = votes.selectExpr("doc", "src_doc", f"holders <= {limit} AS sure")
+    schema = "doc bigint, src_doc bigint, overlap bigint, bound bigint"
+    leaders = by_bucket(votes, ["doc"], buckets, _count_votes, schema)
     leaders = storage.materialize(leaders, "leaders")
-    doubtful = asked.where(f"holders > {limit}").join(leaders.hint("merge"), "doc")
-    rest = with_held(doubtful, held).selectExpr("doc", "src_doc", "if(held, weight, 0)", "weight")
+    doubtful = asked.where(f"holders > {limit}").drop("holders")
+    doubtful = doubtful.join(measured(leaders.select("doc", "src_doc")), "doc")
+    known = held.selectExpr("gram", "src_doc", "true AS held")
+    rest = bundled_join(doubtful, known, ["gram", "src_doc"], buckets, "left outer")
+    rest = rest.selectExpr("doc", "src_doc", "if(held, 1L, 0L)", "1L")
     totals = (F.sum(name).alias(name) for name in ("overlap", "bound"))
     return leaders.union(rest).groupBy("doc", "src_doc").agg(*totals)
 
@@ -142,19 +172,27 @@ def guess_editions(
     """For each OCR document, an edition ``src`` that shares many distinct grams with it, or null.
 
     The edition provably has at least ``share`` of the greatest overlap that any has, unless none
-    reaches ``least_overlap``. Rare grams name the candidates. A document goes on to the editions of
-    commoner grams only while those could still hide a much better one, so a stock phrase that
-    every edition has costs a document a few rows, not one for each edition.
+    reaches ``least_overlap``. Rare grams name the candidates, so a stock phrase that every edition
+    has costs a document a few rows. Only where commoner grams could still hide a much better
+    edition is a document counted against all of them, by ``best_editions``. If tasks cannot open
+    the scratch folder, such documents are joined with ever more holders instead.
     """
-    texts = _hashed(corpus)
-    (asked, held), guesses = _gram_classes(texts, n), []
+    spark, texts = corpus.sparkSession, _numbered(corpus)
+    buckets, folder = bucket_count(texts), storage.scratch_table(spark, "pages")
+    uses = storage.materialize(counted_uses(spread_grams(texts, "doc", [n]), buckets), "uses")
+    editions = _ranked_editions(uses, texts)
+    (asked, held), guesses = _both_sides(uses, editions, buckets), []
     is_proved = F.expr(f"overlap >= {share} * bound OR bound < {least_overlap}")
     for limit in holder_limits():
-        leaders = storage.materialize(_leaders(asked, held, limit), "guesses")
-        guesses.append(leaders.where(is_proved))
-        if (unproved := leaders.where(~is_proved)).isEmpty():
+        leaders = storage.materialize(_leaders(asked, held, limit, buckets), "guesses")
+        guesses.append(leaders.where(is_proved).select("doc", "src_doc"))
+        if (unproved := leaders.where(~is_proved).select("doc", "overlap")).isEmpty():
+            break
+        asked = asked.join(measured(unproved), "doc")
+        if tasks_can_open(spark, folder):
+            guesses.append(storage.materialize(best_editions(asked, held, folder), "best"))
             break
-        asked = storage.materialize(asked.join(unproved.hint("merge"), "doc", "left_semi"), "asked")
-    names = texts.where(f"ref = {EDITION_SIDE}").selectExpr("doc AS src_doc", "id AS src")
-    named = salted_join(reduce(DataFrame.union, guesses), names.distinct(), "src_doc").hint("merge")
-    return texts.where(f"ref = {OCR_SIDE}").join(named, "doc", "left").select("id", "src")
+        asked = storage.materialize(asked.drop("overlap"), "asked")
+    named = salted_join(reduce(DataFrame.union, guesses), editions.drop("doc"), "src_doc")
+    pages = texts.where(f"ref = {OCR_SIDE}")
+    return pages.join(named.hint("merge"), "doc", "left").select("id", "src")

@@ -30,6 +30,11 @@ def first_holders(asked: DataFrame, held: DataFrame, limit: int) -> DataFrame:
     return many_to_many_join(asked, storage.materialize(firsts, "holders"), "gram")
 
 
+def placed_holders(asked: DataFrame, held: DataFrame, limit: int, buckets: int) -> DataFrame:
+    """``first_holders`` where each edition's ``place`` among a gram's holders is known already."""
+    return many_to_many_join(asked, held.where(f"place <= {limit}").drop("place"), "gram", buckets)
+
+
 def with_held(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Add whether each row's ``gram`` is ``held`` by its ``src_doc``."""
     pair = F.struct("gram", "src_doc").alias("pair")

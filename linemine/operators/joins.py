@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemine import storage
+from linemine.operators.bundles import bundled_join
 from linemine.session import stored_bytes, task_count
 
 BROADCAST_ROWS = 500_000
@@ -44,12 +45,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, stored, key)
 
 
-def many_to_many_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(
+    rows: DataFrame, others: DataFrame, key: str, buckets: int | None = None
+) -> DataFrame:
     """An inner join that spreads a key's pairs over all tasks, even if it is hot on both sides.
 
     ``rows`` are dealt into slices, and ``others`` are copied to the slices that their key has. Both
-    are read twice.
+    are read twice. Where no key has many ``others``, give a number of ``buckets``: both sides are
+    then shuffled just once, in bundles, and a key's pairs are made by one task.
     """
+    if buckets:
+        return bundled_join(rows, others, [key], buckets)
     sliced = rows.withColumn("_slice", _salt(rows))
     slices = sliced.groupBy(key).agg(F.collect_set("_slice").alias("_slice"))
     copies = salted_join(others, slices, key).withColumn("_slice", F.explode("_slice"))
