@@ -6,6 +6,7 @@ from collections.abc import Callable
 import pyarrow as pa
 
 from linemine.functions.rowwise import per_row
+from linemine.sinks.files import _tuples
 
 
 def with_peak(job: Callable[[], object]) -> tuple[object, int]:
@@ -25,3 +26,10 @@ def test_a_function_never_holds_a_whole_batch_of_inputs_or_results(spark):
     found, peak = with_peak(lambda: apply(column))
     assert all(own.as_py() == words(text) for own, text in zip(found, texts, strict=True))
     assert peak < 30 << 20 and len(apply(column[:0])) == 0
+
+
+def test_the_file_sink_never_holds_a_whole_batch():
+    paths = list(map(str, range(2000)))
+    batch = pa.record_batch({"path": paths, "content": [bytes(20_000)] * len(paths)})
+    sizes, peak = with_peak(lambda: [(path, len(content)) for path, content in _tuples([batch])])
+    assert sizes == [(str(n), 20_000) for n in range(2000)] and peak < 5 << 20
