@@ -15,7 +15,7 @@ from linemine import storage
 from linemine.functions.alignment import label_text, match_rate, without_gaps
 from linemine.functions.weighted import Costs, realign
 from linemine.operators.characters import PAIR, column_counts
-from linemine.operators.collation import align_lines
+from linemine.operators.collation import best_witnesses
 from linemine.operators.grams import Collation, GramIndex
 from linemine.operators.selection import QUALITY_TESTS
 
@@ -90,17 +90,10 @@ def refit_alignments(
     would have lost to the default filter. ``settled`` is false if the costs were still moving.
     """
     loose = replace(settings, min_match=_LOOSE_MATCH)
-    witnesses = align_lines(GramIndex.of(corpus, loose), loose)
-    best = witnesses.groupBy("id", "begin").agg(
-        F.expr("min(struct(-matches, src, matches, alg AS srcAlg, alg2 AS dstAlg)) AS best")
-    )
-    rate = match_rate("best.matches", without_gaps("best.dstAlg"), without_gaps("best.srcAlg"))
-    lines = storage.materialize(
-        best.select(
-            "id", "begin", "best.src", "best.srcAlg", "best.dstAlg", rate.alias("matchRate")
-        ),
-        "lines",
-    )
+    rate = match_rate("matches", without_gaps("alg2"), without_gaps("alg"))
+    best = best_witnesses(GramIndex.of(corpus, loose), loose).withColumn("matchRate", rate)
+    columns = "id", "begin", "src", "alg AS srcAlg", "alg2 AS dstAlg", "matchRate"
+    lines = storage.materialize(best.selectExpr(*columns), "lines")
     costs, settled = settle_costs(lines, min_score, tolerance, max_steps)
     return (
         realign_lines(lines, costs)
